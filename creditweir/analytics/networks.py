@@ -1,0 +1,106 @@
+"""Graphs that evaluations form: documents that share accounts, and stores that share borrowers."""
+
+from pyspark.sql import DataFrame
+
+from creditweir.functions.evaluation import DECIDED, DENIED, HAS_REAL_DOCUMENT
+from creditweir.operators.components import connected_components
+from creditweir.operators.grouping import aggregate
+from creditweir.operators.joins import broadcast_if_few, look_up
+from creditweir.sources.scratch import Scratch, materialize
+
+_STEPS_PER_PASS = 5
+# From a store to its borrowers and back, a deviation is halved twice.
+_SHRINKAGE_PER_STEP = 4
+
+
+def identity_clusters(staging: DataFrame) -> DataFrame:
+    """Each document with the cluster that shared accounts tie it into, named by its least document."""
+    holdings = materialize(
+        staging.where(HAS_REAL_DOCUMENT)
+        .selectExpr("document", "nullif(borrower_id, '') AS account")
+        .distinct()
+    )
+    held = holdings.where("account IS NOT NULL")
+    accounts = aggregate(held, ["account"], first_holder="min(document)", holders="count(*)")
+    # Tying each holder to the first one connects them all, without listing their pairs.
+    ties = look_up(held, accounts.where("holders > 1"), ["account"])
+    roots = connected_components(ties.select("document", "first_holder")).toDF("document", "root")
+
+    # An account is counted at its first holder, and so once in its cluster.
+    documents = aggregate(
+        holdings.selectExpr("document", "0 AS accounts").union(accounts.selectExpr("first_holder", "1")),
+        ["document"],
+        accounts="sum(accounts)",
+    )
+    members = materialize(
+        documents.join(roots, "document", "left").selectExpr(
+            "document", "coalesce(root, document) AS cluster_id", "accounts"
+        )
+    )
+    sizes = aggregate(
+        members, ["cluster_id"], cluster_documents="count(*)", cluster_accounts="sum(accounts)"
+    )
+    return look_up(members.drop("accounts"), sizes, ["cluster_id"])
+
+
+def store_risk(staging: DataFrame, tolerance: float = 1e-8) -> DataFrame:
+    """Each store's risk: half its own denial rate and half the mean risk of its borrowers.
+
+    A borrower's risk follows from their stores in the same way. Substituting it gives one equation
+    per store, ``risk = base + weight * sum over shared borrowers of their stores' mean risk``, which
+    is iterated until the error is provably below ``tolerance``. A borrower of a single store only
+    reflects that store, so their part is solved for at once and they stay out of the iteration.
+    """
+    decided = staging.where(f"{DECIDED} AND store_id IS NOT NULL AND {HAS_REAL_DOCUMENT}")
+    visits = aggregate(
+        decided, ["store_id", "document"], decided="count(*)", denied=f"count_if({DENIED})"
+    )
+    borrowers = aggregate(
+        visits, ["document"], stores="count(*)", borrower_rate="sum(denied) / sum(decided)"
+    )
+    with Scratch(staging.sparkSession) as scratch:
+        edges = scratch.materialize(look_up(visits, borrowers, ["document"]))
+        stores = materialize(_store_equations(edges))
+        shared = edges.where("stores > 1").select("store_id", "document")
+        links = scratch.materialize(
+            look_up(shared, stores.select("store_id", "base", "weight"), ["store_id"])
+        )
+        risks = _solve(links, stores.selectExpr("store_id", "denial_rate AS risk"), tolerance)
+    return stores.join(risks, "store_id", "left").selectExpr(
+        "store_id", "borrowers", "denial_rate", "coalesce(risk, base) AS risk"
+    )
+
+
+def _store_equations(edges: DataFrame) -> DataFrame:
+    stores = aggregate(
+        edges,
+        ["store_id"],
+        borrowers="count(*)",
+        denial_rate="sum(denied) / sum(decided)",
+        borrower_rate="avg(borrower_rate)",
+        not_reflected="1 - count_if(stores = 1) / count(*) / 4",
+    )
+    return stores.selectExpr(
+        "store_id",
+        "borrowers",
+        "denial_rate",
+        "(denial_rate / 2 + borrower_rate / 4) / not_reflected AS base",
+        "1 / (4 * borrowers * not_reflected) AS weight",
+    )
+
+
+def _solve(links: DataFrame, risks: DataFrame, tolerance: float) -> DataFrame:
+    store_count, link_count = risks.count(), links.count()
+    error_bound = 1.0
+    while error_bound > tolerance:
+        risks = risks.selectExpr("store_id", "risk", "risk AS at_start")
+        earlier = risks.select("store_id", "at_start")
+        for _ in range(_STEPS_PER_PASS):
+            sent = look_up(links, broadcast_if_few(risks, store_count), ["store_id"])
+            means = aggregate(sent, ["document"], mean_risk="avg(risk)")
+            returned = look_up(links, broadcast_if_few(means, link_count // 2), ["document"])
+            risks = aggregate(returned, ["store_id"], risk="max(base) + sum(weight * mean_risk)")
+        risks = materialize(risks.join(earlier, "store_id"))
+        moved = risks.selectExpr("coalesce(max(abs(risk - at_start)), 0)").first()[0]
+        error_bound = moved / (_SHRINKAGE_PER_STEP**_STEPS_PER_PASS - 1)
+    return risks
