@@ -25,21 +25,24 @@ def segment_stores(staging: DataFrame, segments: int = 4) -> DataFrame:
         **{trait: KPIS[trait] for trait in _TRAITS},
     )
     stores = materialize(profiles.dropna())
-    if stores.isEmpty():
+    coordinates = _standardised(stores)
+    if not coordinates:
         return stores.selectExpr("*", "0L AS segment")
 
-    points = stores.withColumn("features", array_to_vector(F.array(*columns(*_standardised(stores)))))
-    starts = [partial(KMeans(k=segments, seed=seed, maxIter=100).fit, points) for seed in _SEEDS]
-    best = min(concurrently(staging.sparkSession, *starts), key=_shortfall)
+    points = stores.withColumn("features", array_to_vector(F.array(*columns(*coordinates))))
+    starts = [KMeans(k=segments, seed=seed, maxIter=100, solver="row") for seed in _SEEDS]
+    fits = concurrently(staging.sparkSession, *(partial(start.fit, points) for start in starts))
+    best = min(fits, key=_shortfall)
     return best.transform(points).selectExpr("store_id", *_TRAITS, "bigint(prediction) AS segment")
 
 
 def _standardised(stores: DataFrame) -> list[str]:
-    """Each trait as an expression with mean 0 and deviation 1 across stores; 0 if constant."""
+    """Each trait that varies across stores, as an expression with mean 0 and deviation 1."""
     moments = stores.selectExpr(*(f"array(avg({t}), stddev_pop({t}))" for t in _TRAITS)).first()
     return [
-        f"({trait} - {mean}D) / {deviation}D" if deviation else "0D"
+        f"({trait} - {mean}D) / {deviation}D"
         for trait, (mean, deviation) in zip(_TRAITS, moments, strict=True)
+        if deviation
     ]
 
 

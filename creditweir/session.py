@@ -33,6 +33,8 @@ _PREFERRED = {
 _PREFERRED_ON_ONE_MACHINE = {
     # One machine lists daily folders faster by itself than with one task per folder.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
+    # Opening a file costs more than filling it with a small day, so such writes use every core.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k",
 }
 _CONFIGURED = "spark.creditweir.configured"
 _MAX_CONCURRENT_ACTIONS = 8

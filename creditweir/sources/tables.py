@@ -18,6 +18,11 @@ from creditweir.sources.folders import Folder
 
 _DAY_COLUMN = "partition_date"
 _NULL_DAY = "__HIVE_DEFAULT_PARTITION__"
+# On a local disk Hadoop would add a checksum file to every data file. Parquet has its own checksums.
+_NO_CHECKSUM_FILES = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
 
 
 @dataclass(frozen=True)
@@ -141,7 +146,7 @@ class Table:
             )
         else:
             writer = rows.write
-        writer.parquet(f"{self.path}/{folder}", mode="append")
+        writer.options(**_NO_CHECKSUM_FILES).parquet(f"{self.path}/{folder}", mode="append")
         return folder
 
     def _publish(self, version: Version) -> None:

@@ -4,8 +4,9 @@ from pathlib import Path
 import pytest
 
 from creditweir import build_session
-
-pytest.register_assert_rewrite("tests.support")
+from creditweir.sources.inputs import INPUT_SCHEMAS
+from tests.made_up import AwkwardTables
+from tests.support import add_rows
 
 
 @pytest.fixture(scope="session")
@@ -42,3 +43,18 @@ def settings(spark):
     yield change
     for name, value in original.items():
         spark.conf.set(name, value)
+
+
+@pytest.fixture(scope="session")
+def awkward_tables():
+    return AwkwardTables(seed=1).tables
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(awkward_tables, tmp_path_factory):
+    return add_rows(tmp_path_factory.mktemp("awkward"), **awkward_tables)
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory):
+    return add_rows(tmp_path_factory.mktemp("empty"), **dict.fromkeys(INPUT_SCHEMAS, ()))
