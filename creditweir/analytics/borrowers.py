@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from creditweir.events.versions import VERSION, newest_in_staging
 from creditweir.functions.evaluation import APPROVED, DENIED, HAS_DOCUMENT
 from creditweir.functions.temporal import earliness, elapsed_ms, month_of
-from creditweir.operators.grouping import aggregate, best_per_key, named
+from creditweir.operators.grouping import aggregate, best_per_key
 from creditweir.operators.joins import look_up
 from creditweir.operators.running import Running, by_minute, with_running
 from creditweir.plans.layers import feature_items
@@ -72,11 +72,11 @@ def history_features(staging: DataFrame) -> DataFrame:
                 THEN greatest(creation_timestamp, update_timestamp) END AS denial_known_at""",
         )
     )
-    timeline = aggregate(
-        _request_changes(requests).union(_issuer_changes(requests)),
-        _MOMENT,
-        **{f"{name}_change": f"sum(if(counter = '{name}', change, 0))" for name in _HISTORY_COUNTERS},
-    )
+    changes = _request_changes(requests).union(_issuer_changes(requests))
+    net_changes = {
+        f"{name}_change": f"sum(if(counter = '{name}', change, 0))" for name in _HISTORY_COUNTERS
+    }
+    timeline = aggregate(changes, _MOMENT, **net_changes)
     histories = with_running(
         timeline,
         ["document"],
@@ -136,12 +136,9 @@ def reapplications(staging: DataFrame) -> DataFrame:
     )
     # An evaluation created after its own denial could find itself. It therefore also looks from
     # its creation, at the runner-up of that instant and at what follows.
+    instants = "array_distinct(array(denied_at, greatest(denied_at, creation_timestamp)))"
     vantage_points = evaluations.where("denied_at IS NOT NULL").selectExpr(
-        "evaluation_id",
-        "issuer_id",
-        "document",
-        "denied_at",
-        "explode(array_distinct(array(denied_at, greatest(denied_at, creation_timestamp)))) instant",
+        "evaluation_id", "issuer_id", "document", "denied_at", f"explode({instants}) AS instant"
     )
     timeline = with_running(
         _first_two_applications(evaluations, vantage_points.select(*_MOMENT)),
@@ -159,7 +156,9 @@ def reapplications(staging: DataFrame) -> DataFrame:
     )
     return found.selectExpr(
         "* EXCEPT (again)",
-        *named(**{f"next_{name}": f"again.{name}" for name in ("evaluation_id", "issuer_id", "status")}),
+        "again.evaluation_id AS next_evaluation_id",
+        "again.issuer_id AS next_issuer_id",
+        "again.status AS next_status",
         f"{elapsed_ms('denied_at', 'again.instant')} AS wait_ms",
     )
 

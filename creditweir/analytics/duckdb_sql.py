@@ -36,7 +36,8 @@ KPI_ROLLUP = f"""
 
 ISSUER_APPROVAL_TREND = """
     WITH used AS (
-        SELECT issuer_id, update_timestamp::DATE AS day, status IS NOT DISTINCT FROM 'APPROVED' AS yes
+        SELECT issuer_id, update_timestamp::DATE AS day,
+            status IS NOT DISTINCT FROM 'APPROVED' AS yes
         FROM staged_evaluations WHERE issuer_id IS NOT NULL AND update_timestamp IS NOT NULL),
     calendar AS (
         SELECT issuer_id,
@@ -127,7 +128,7 @@ DAILY_STATUS_SNAPSHOTS = f"""
 BORROWER_LATEST_FEATURES = f"""
     WITH used AS (FROM staged_evaluations WHERE issuer_id IS NOT NULL AND document != '')
     SELECT {ONLINE_COLUMNS}
-    FROM {newest('used', 'evaluation_id DESC NULLS LAST, ingested_at', key='issuer_id, document')}"""
+    FROM {newest('used', 'evaluation_id DESC NULLS LAST, ingested_at', 'issuer_id, document')}"""
 
 BORROWER_COHORTS = """
     WITH used AS (
@@ -138,7 +139,9 @@ BORROWER_COHORTS = """
         cohort_size, count(DISTINCT document) AS active_borrowers,
         count(DISTINCT document) FILTER (status = 'APPROVED') AS approved_borrowers,
         active_borrowers / cohort_size AS return_rate
-    FROM (SELECT *, count(DISTINCT document) OVER (PARTITION BY cohort_month) AS cohort_size FROM used)
+    FROM (
+        SELECT *, count(DISTINCT document) OVER (PARTITION BY cohort_month) AS cohort_size
+        FROM used)
     GROUP BY cohort_month, months_since, cohort_size"""
 
 BORROWER_HISTORY_FEATURES = f"""
@@ -149,7 +152,8 @@ BORROWER_HISTORY_FEATURES = f"""
         count(*) FILTER (h.creation_timestamp + INTERVAL 720 HOURS >= e.creation_timestamp)
             AS prior_30d,
         count(DISTINCT h.issuer_id)
-            FILTER (h.creation_timestamp + INTERVAL 720 HOURS >= e.creation_timestamp) AS issuers_30d,
+            FILTER (h.creation_timestamp + INTERVAL 720 HOURS >= e.creation_timestamp)
+            AS issuers_30d,
         count(*) FILTER (h.status = 'DENIED' AND h.update_timestamp < e.creation_timestamp)
             AS known_denials,
         min({millis('h.creation_timestamp', 'e.creation_timestamp')}) AS since_previous_ms

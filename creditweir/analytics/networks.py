@@ -1,5 +1,7 @@
 """Graphs that evaluations form: documents that share accounts, and stores that share borrowers."""
 
+import math
+
 from pyspark.sql import DataFrame
 
 from creditweir.functions.evaluation import DECIDED, DENIED, HAS_REAL_DOCUMENT
@@ -8,48 +10,53 @@ from creditweir.operators.grouping import aggregate
 from creditweir.operators.joins import broadcast_if_few, look_up
 from creditweir.sources.scratch import Scratch, materialize
 
-_STEPS_PER_PASS = 5
+_TRIAL_STEPS = 4
 # From a store to its borrowers and back, a deviation is halved twice.
 _SHRINKAGE_PER_STEP = 4
 
 
 def identity_clusters(staging: DataFrame) -> DataFrame:
-    """Each document with the cluster that shared accounts tie it into, named by its least document."""
-    holdings = materialize(
+    """Each document with the cluster that shared accounts tie it into, and that cluster's size.
+
+    A cluster is named after its least document.
+    """
+    holdings = (
         staging.where(HAS_REAL_DOCUMENT)
         .selectExpr("document", "nullif(borrower_id, '') AS account")
         .distinct()
     )
+    with Scratch(staging.sparkSession) as scratch:
+        members = materialize(_cluster_members(scratch.materialize(holdings), scratch))
+    sizes = aggregate(
+        members, ["cluster_id"], cluster_documents="count(*)", cluster_accounts="sum(accounts)"
+    )
+    return look_up(members.drop("accounts"), sizes, ["cluster_id"])
+
+
+def _cluster_members(holdings: DataFrame, scratch: Scratch) -> DataFrame:
+    """Each document with its ``cluster_id`` and the ``accounts`` that it is the first holder of."""
     held = holdings.where("account IS NOT NULL")
     accounts = aggregate(held, ["account"], first_holder="min(document)", holders="count(*)")
     # Tying each holder to the first one connects them all, without listing their pairs.
     ties = look_up(held, accounts.where("holders > 1"), ["account"])
-    roots = connected_components(ties.select("document", "first_holder")).toDF("document", "root")
+    roots = connected_components(ties.select("document", "first_holder"), scratch)
 
-    # An account is counted at its first holder, and so once in its cluster.
+    credited = accounts.selectExpr("first_holder AS document", "1 AS accounts")
     documents = aggregate(
-        holdings.selectExpr("document", "0 AS accounts").union(accounts.selectExpr("first_holder", "1")),
-        ["document"],
-        accounts="sum(accounts)",
-    )
-    members = materialize(
-        documents.join(roots, "document", "left").selectExpr(
-            "document", "coalesce(root, document) AS cluster_id", "accounts"
-        )
+        credited.union(holdings.selectExpr("document", "0")), ["document"], accounts="sum(accounts)"
     )
-    sizes = aggregate(
-        members, ["cluster_id"], cluster_documents="count(*)", cluster_accounts="sum(accounts)"
+    return documents.join(roots.toDF("document", "root"), "document", "left").selectExpr(
+        "document", "coalesce(root, document) AS cluster_id", "accounts"
     )
-    return look_up(members.drop("accounts"), sizes, ["cluster_id"])
 
 
 def store_risk(staging: DataFrame, tolerance: float = 1e-8) -> DataFrame:
     """Each store's risk: half its own denial rate and half the mean risk of its borrowers.
 
     A borrower's risk follows from their stores in the same way. Substituting it gives one equation
-    per store, ``risk = base + weight * sum over shared borrowers of their stores' mean risk``, which
-    is iterated until the error is provably below ``tolerance``. A borrower of a single store only
-    reflects that store, so their part is solved for at once and they stay out of the iteration.
+    per store, ``risk = base + weight * sum over shared borrowers of their stores' mean risk``,
+    which is iterated until the error is provably below ``tolerance``. A borrower of a single store
+    only reflects that store, so their part is solved for at once and is not iterated.
     """
     decided = staging.where(f"{DECIDED} AND store_id IS NOT NULL AND {HAS_REAL_DOCUMENT}")
     visits = aggregate(
@@ -65,7 +72,8 @@ def store_risk(staging: DataFrame, tolerance: float = 1e-8) -> DataFrame:
         links = scratch.materialize(
             look_up(shared, stores.select("store_id", "base", "weight"), ["store_id"])
         )
-        risks = _solve(links, stores.selectExpr("store_id", "denial_rate AS risk"), tolerance)
+        guess = stores.selectExpr("store_id", "denial_rate AS risk")
+        risks = materialize(_solve(links, guess, tolerance, scratch))
     return stores.join(risks, "store_id", "left").selectExpr(
         "store_id", "borrowers", "denial_rate", "coalesce(risk, base) AS risk"
     )
@@ -89,18 +97,21 @@ def _store_equations(edges: DataFrame) -> DataFrame:
     )
 
 
-def _solve(links: DataFrame, risks: DataFrame, tolerance: float) -> DataFrame:
-    store_count, link_count = risks.count(), links.count()
-    error_bound = 1.0
-    while error_bound > tolerance:
-        risks = risks.selectExpr("store_id", "risk", "risk AS at_start")
-        earlier = risks.select("store_id", "at_start")
-        for _ in range(_STEPS_PER_PASS):
+def _solve(links: DataFrame, guess: DataFrame, tolerance: float, scratch: Scratch) -> DataFrame:
+    """Iterate from the guess. How far a few trial steps move it tells how many more are needed."""
+    store_count, link_count = guess.count(), links.count()
+
+    def iterate(risks: DataFrame, steps: int) -> DataFrame:
+        for _ in range(steps):
             sent = look_up(links, broadcast_if_few(risks, store_count), ["store_id"])
             means = aggregate(sent, ["document"], mean_risk="avg(risk)")
-            returned = look_up(links, broadcast_if_few(means, link_count // 2), ["document"])
+            returned = look_up(links, broadcast_if_few(means, link_count), ["document"])
             risks = aggregate(returned, ["store_id"], risk="max(base) + sum(weight * mean_risk)")
-        risks = materialize(risks.join(earlier, "store_id"))
-        moved = risks.selectExpr("coalesce(max(abs(risk - at_start)), 0)").first()[0]
-        error_bound = moved / (_SHRINKAGE_PER_STEP**_STEPS_PER_PASS - 1)
-    return risks
+        return risks
+
+    trial = scratch.materialize(iterate(guess, _TRIAL_STEPS))
+    compared = trial.join(guess.withColumnRenamed("risk", "guess"), "store_id")
+    moved = compared.selectExpr("coalesce(max(abs(risk - guess)), 0)").first()[0]
+    error_bound = moved / (_SHRINKAGE_PER_STEP**_TRIAL_STEPS - 1)
+    steps_left = math.ceil(math.log(max(error_bound / tolerance, 1), _SHRINKAGE_PER_STEP))
+    return iterate(trial, steps_left)

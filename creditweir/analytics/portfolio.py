@@ -69,10 +69,11 @@ def approval_trend(staging: DataFrame) -> DataFrame:
     )
     by_day = "PARTITION BY issuer_id ORDER BY reference_date"
     week = f"OVER ({by_day} ROWS BETWEEN 6 PRECEDING AND CURRENT ROW)"
+    weekly_rate = f"try_divide(sum(total_approved) {week}, sum(total_evaluations) {week})"
     return all_days.selectExpr(
         "*",
         f"sum(total_evaluations) {week} AS evaluations_7d",
-        f"try_divide(sum(total_approved) {week}, sum(total_evaluations) {week}) AS approval_rate_7d",
+        f"{weekly_rate} AS approval_rate_7d",
     ).selectExpr("*", f"lag(approval_rate_7d, 7) OVER ({by_day}) AS previous_rate_7d")
 
 

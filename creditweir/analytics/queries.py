@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from creditweir.analytics import borrowers, lifecycle, networks, portfolio, reach, scores
-from creditweir.sources.inputs import read_table
+from creditweir.sources.inputs import read_table, read_texts
 from creditweir.sources.scratch import output_folder
 from creditweir.sources.tables import SnapshotTable
 
@@ -35,27 +35,27 @@ def duration_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def retailer_category_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approvals under every category that a retailer has."""
-    return portfolio.category_kpis(read_table(spark, data_dir, "raw_events"))
+    return portfolio.category_kpis(read_texts(spark, data_dir, "raw_events"))
 
 
 def evaluation_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full history of each evaluation as intervals of validity."""
-    return lifecycle.version_history(read_table(spark, data_dir, "raw_events"))
+    return lifecycle.version_history(read_texts(spark, data_dir, "raw_events"))
 
 
 def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Moves between statuses, reversed decisions among them, and how long each takes."""
-    return lifecycle.transitions(read_table(spark, data_dir, "raw_events"))
+    return lifecycle.transitions(read_texts(spark, data_dir, "raw_events"))
 
 
 def time_to_decision(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many pending evaluations of each day got a decision, and how long borrowers waited."""
-    return lifecycle.decision_waits(read_table(spark, data_dir, "raw_events"))
+    return lifecycle.decision_waits(read_texts(spark, data_dir, "raw_events"))
 
 
 def daily_status_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """What was known at the end of each day: evaluations per issuer and status."""
-    return lifecycle.end_of_day_snapshots(read_table(spark, data_dir, "raw_events"))
+    return lifecycle.end_of_day_snapshots(read_texts(spark, data_dir, "raw_events"))
 
 
 def borrower_latest_features(spark: SparkSession, data_dir: str) -> DataFrame:

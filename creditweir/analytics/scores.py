@@ -25,7 +25,7 @@ _BIN_PRIOR = 0.5
 
 
 def band_approval(staging: DataFrame) -> DataFrame:
-    """Approval per issuer and bureau-score band, and what a cutoff at the band would let through."""
+    """Approval per issuer and bureau-score band, and what a cutoff there would let through."""
     bands = aggregate(
         staging,
         ["issuer_id", _BAND],
@@ -44,7 +44,7 @@ def band_approval(staging: DataFrame) -> DataFrame:
 
 
 def store_outliers(staging: DataFrame) -> DataFrame:
-    """Each store's approvals against those expected from its applicants' issuers and score bands."""
+    """Each store's approvals against those expected from its mix of issuers and score bands."""
     cells = aggregate(
         staging.where(f"{DECIDED} AND store_id IS NOT NULL AND {VALID_BUREAU_SCORE}"),
         ["store_id", "issuer_id", _BAND],

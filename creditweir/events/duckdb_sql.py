@@ -49,7 +49,9 @@ def same_event(one: str, other: str) -> str:
 
 
 FIELD_NAMES = ", ".join(PAYLOAD_FIELDS)
-_FIELDS = ", ".join(f"{json_value('doc', *field)} AS {name}" for name, field in PAYLOAD_FIELDS.items())
+_FIELDS = ", ".join(
+    f"{json_value('doc', *field)} AS {name}" for name, field in PAYLOAD_FIELDS.items()
+)
 
 
 def routed(messages: str) -> str:

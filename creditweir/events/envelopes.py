@@ -3,7 +3,13 @@
 from pyspark.sql import DataFrame
 
 from creditweir.functions.casts import matches_whole
-from creditweir.functions.json_values import JsonReader, is_json, json_object, one_line
+from creditweir.functions.json_values import (
+    JsonReader,
+    evaluated_once,
+    is_json,
+    json_object,
+    one_line,
+)
 from creditweir.operators.grouping import named
 from creditweir.sources import schemas
 
@@ -18,7 +24,7 @@ def outbox_messages(outbox: DataFrame) -> DataFrame:
     The payload is nested as it is, or as JSON null if it is not JSON. Nothing else is checked:
     validating an event is the consumer's job, which keeps a record of what it refuses.
     """
-    headers = f"rtrim('}}', {json_object(*schemas.HEADERS.names)})"
+    headers = f"trim(TRAILING '}}' FROM {json_object(*schemas.HEADERS.names)})"
     payload = f"CASE WHEN {is_json('payload')} THEN {one_line('payload')} ELSE 'null' END"
     return outbox.selectExpr(
         "concat('outbox-', event_id) AS message_id",
@@ -29,7 +35,8 @@ def outbox_messages(outbox: DataFrame) -> DataFrame:
 
 def header_values(reader: JsonReader) -> list[str]:
     """Select items for the four headers of the envelopes that the reader parses."""
-    return named(**{h.name: reader.value(h.name, h.dataType.simpleString()) for h in schemas.HEADERS})
+    types = {header.name: header.dataType.simpleString() for header in schemas.HEADERS}
+    return named(**{name: reader.value(name, sql_type) for name, sql_type in types.items()})
 
 
 def envelope_headers(messages: DataFrame) -> DataFrame:
@@ -44,7 +51,8 @@ def envelope_headers(messages: DataFrame) -> DataFrame:
 def webhook_messages(requests: DataFrame) -> DataFrame:
     """One message per request whose body is a JSON value that is not empty."""
     has_content = f"{is_json('body')} AND NOT {matches_whole('body', _EMPTY_VALUE)}"
-    return requests.where(has_content).selectExpr(
+    checked = requests.selectExpr("*", evaluated_once(has_content, "has_content"))
+    return checked.where("has_content").selectExpr(
         f"{_WEBHOOK_MESSAGE_ID} AS message_id",
         "current_timestamp() AS publish_time",
         f"{one_line('body')} AS body",

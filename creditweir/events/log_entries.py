@@ -27,6 +27,7 @@ STAGE_MESSAGES = {
 STAGES = tuple(STAGE_MESSAGES)
 
 _QUARANTINE_KEY = "struct(sha2(payload, 256) AS text, error_stage) AS quarantine_key"
+_UUID_GROUPS = "(.{8})(.{4})(.{4})(.{4})(.{12}).*"
 
 
 class Outcome(NamedTuple):
@@ -50,7 +51,7 @@ class Outcome(NamedTuple):
 
 
 def event_key(text: str = "if(event_id IS NULL, sha2(payload, 256), NULL)") -> str:
-    """A select item for what repeats of an event share: its headers and, without an id, its text."""
+    """A select item for what an event's repeats share: its headers and, lacking an id, its text."""
     return f"struct(event_id, entity_id, event_type, {text} AS text) AS event_key"
 
 
@@ -116,5 +117,5 @@ def new_audit_entries(entries: DataFrame, audit: DataFrame) -> DataFrame:
 def _identified(entries: DataFrame, subject: str) -> DataFrame:
     """Derive ``audit_id``, in the form of a UUID, from what the entry is about."""
     digest = f"sha2(to_json(struct({subject}, status, stage)), 256)"
-    audit_id = f"regexp_replace({digest}, '(.{{8}})(.{{4}})(.{{4}})(.{{4}})(.{{12}}).*', '$1-$2-$3-$4-$5')"
+    audit_id = f"regexp_replace({digest}, '{_UUID_GROUPS}', '$1-$2-$3-$4-$5')"
     return entries.selectExpr("*", f"{audit_id} AS audit_id").selectExpr(*schemas.AUDIT.names)

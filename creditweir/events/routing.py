@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from creditweir.events.envelopes import header_values
-from creditweir.functions.casts import base64_text
+from creditweir.functions.casts import base64_text, is_padded_base64
 from creditweir.functions.json_values import JsonReader, evaluated_once
 from creditweir.operators.grouping import named
 from creditweir.sources import schemas
@@ -33,15 +33,11 @@ _REASON_BY_PATH = {
 
 def decode_deliveries(deliveries: DataFrame) -> DataFrame:
     """Unwrap push records into arrivals, each with its text in ``body`` or a ``decode_error``."""
-    return deliveries.selectExpr(
-        "delivery_id",
-        "received_at",
-        "message.*",
-        evaluated_once(base64_text("nullif(message.data, '')"), "body"),
-    ).selectExpr(
-        "*",
-        """CASE WHEN coalesce(data, '') = '' THEN 'missing message.data'
-            WHEN body IS NULL THEN 'invalid encoding' END AS decode_error""",
+    error = f"""CASE WHEN coalesce(data, '') = '' THEN 'missing message.data'
+        WHEN text IS NULL OR NOT {is_padded_base64('data', 'text')} THEN 'invalid encoding' END"""
+    unwrapped = deliveries.selectExpr("delivery_id", "received_at", "message.*")
+    return unwrapped.selectExpr("*", evaluated_once(base64_text("data"), "text")).selectExpr(
+        "* EXCEPT (text)", f"if({error} IS NULL, text, NULL) AS body", f"{error} AS decode_error"
     )
 
 

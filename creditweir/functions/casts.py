@@ -12,7 +12,6 @@ _SHAPES = {
         r"([ T]\d\d:\d\d:\d\d(\.\d{1,6})?(Z|[+-]\d\d(:\d\d)?)?)?"
     ),
 }
-_BASE64_SHAPE = r"[A-Za-z0-9+/]*+={0,2}"
 
 
 def matches_whole(text: str, pattern: str) -> str:
@@ -27,6 +26,14 @@ def strict_cast(text: str, sql_type: str) -> str:
 
 
 def base64_text(data: str) -> str:
-    """The UTF-8 text behind padded standard base64, or null if either encoding is broken."""
-    well_formed = f"octet_length({data}) % 4 = 0 AND {matches_whole(data, _BASE64_SHAPE)}"
-    return f"CASE WHEN {well_formed} THEN try_validate_utf8(CAST(unbase64({data}) AS STRING)) END"
+    """The UTF-8 text behind standard base64, or null if either encoding is broken."""
+    return f"try_validate_utf8(string(try_to_binary({data}, 'base64')))"
+
+
+def is_padded_base64(data: str, text: str) -> str:
+    """Whether the data that gave ``text`` has its padding and no white space.
+
+    Spark's decoder overlooks both faults, but either one shows in the length.
+    """
+    padding = f"int(endswith({data}, '=')) + int(endswith({data}, '=='))"
+    return f"3L * octet_length({data}) = 4L * (octet_length({text}) + {padding})"

@@ -84,15 +84,14 @@ def _cells(staging: DataFrame) -> DataFrame:
     ).where("requests_that_day > 1")
     in_context = look_up(evaluations, borrower_days, ["document", "day"], "left")
     cells = {
-        aspect: f"struct('{aspect}' AS aspect, string({context}) AS context, string({seen}) AS seen)"
-        for aspect, (seen, context) in _ASPECTS.items()
+        name: f"struct('{name}' AS aspect, string({context}) AS context, string({seen}) AS seen)"
+        for name, (seen, context) in _ASPECTS.items()
     }
     return in_context.selectExpr("evaluation_id", "issuer_id", "store_id", *named(**cells))
 
 
 def _surprises(cells: DataFrame) -> DataFrame:
-    counts = aggregate(
-        cells.selectExpr(f"explode(array({', '.join(_ASPECTS)})) AS cell"), ["cell"], size="count(*)"
-    )
+    occurrences = cells.selectExpr(f"explode(array({', '.join(_ASPECTS)})) AS cell")
+    counts = aggregate(occurrences, ["cell"], size="count(*)")
     commonest = "max(size) OVER (PARTITION BY cell.aspect, cell.context)"
     return counts.selectExpr("cell", f"log2({commonest} / size) AS surprise")

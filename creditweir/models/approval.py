@@ -24,8 +24,8 @@ from creditweir.sources import schemas
 from creditweir.sources.scratch import materialize
 from creditweir.sources.tables import no_rows
 
-_CATEGORIES = ("issuer_id", "store_state", "retailer_category_id")
-# The scores get wide units, so that the penalty restrains rare categories and not them.
+_CATEGORIES = ("issuer_id",)
+# The scores get wide units, so that the penalty only restrains the offsets of small issuers.
 _NUMBERS = {
     "bureau_points": f"if({VALID_BUREAU_SCORE}, (bvs_score - 500) / 10, 0)",
     "lender_points": f"10 * {CONVENTIONAL_LOG_ODDS}",
@@ -35,7 +35,6 @@ _NUMBERS = {
 _INPUTS = ("bvs_score", "conventional_score", *_CATEGORIES)
 STAGING_COLUMNS = (*_INPUTS, "decision_approved")
 
-_VECTOR_WIDTH = 2**10
 _PENALTY = 25.0
 _PROBABILITY_FLOOR = 1e-15
 _BACKTEST = schemas.struct(
@@ -56,7 +55,7 @@ def train(staging: DataFrame, labelled_rows: int | None = None) -> PipelineModel
     classifier = LogisticRegression(
         regParam=_PENALTY / max(size, 1), standardization=False, tol=1e-4
     )
-    stages = [*preparation(_NUMBERS, _CATEGORIES, _VECTOR_WIDTH), classifier]
+    stages = [*preparation(_NUMBERS, _CATEGORIES), classifier]
     return Pipeline(stages=stages).fit(with_prior(examples, "label", (0, 1)))
 
 
@@ -68,6 +67,19 @@ def score(model: PipelineModel, staging: DataFrame) -> DataFrame:
     )
 
 
+def calibration(scores: DataFrame) -> DataFrame:
+    """Scored, labelled rows in ten bands of probability: what was predicted and what happened."""
+    band = "least(floor(approval_probability * 10), 9) / 10"
+    return aggregate(
+        scores.where("target_approved IS NOT NULL"),
+        [f"{band} AS probability_from"],
+        evaluations="count(*)",
+        predicted_rate="avg(approval_probability)",
+        observed_rate="avg(target_approved)",
+        brier_score="avg(pow(approval_probability - target_approved, 2))",
+    )
+
+
 class _Fold(NamedTuple):
     test_month: date
     training_rows: int

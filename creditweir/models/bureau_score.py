@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from creditweir.functions.evaluation import VALID_BUREAU_SCORE, VALID_CONVENTIONAL_SCORE
 from creditweir.models.features import CONVENTIONAL_LOG_ODDS, preparation, with_prior
 
-_CATEGORIES = ("issuer_id", "store_state", "retailer_id", "store_id")
+_CATEGORIES = ("issuer_id",)
 _NUMBERS = {
     "lender_points": f"10 * {CONVENTIONAL_LOG_ODDS}",
     "no_lender_score": f"if({VALID_CONVENTIONAL_SCORE}, 0, 1)",
@@ -16,12 +16,11 @@ _INPUTS = ("conventional_score", *_CATEGORIES)
 STAGING_COLUMNS = (*_INPUTS, "bvs_score")
 
 _KNOWN_SCORE = f"if({VALID_BUREAU_SCORE}, bvs_score, NULL)"
-_VECTOR_WIDTH = 2**16
 _SHRINKAGE_ROWS = 25
 
 
 def train(staging: DataFrame) -> PipelineModel:
-    """A ridge regression on the lender's score, with an offset per issuer, place and store."""
+    """A ridge regression on the lender's score, with an offset per issuer."""
     known = staging.selectExpr(*_INPUTS, f"{_KNOWN_SCORE} AS label").where("label IS NOT NULL")
     examples = with_prior(known, "label", (400, 600))
     size, spread = examples.selectExpr("count(*)", "stddev(label)").first()
@@ -30,7 +29,7 @@ def train(staging: DataFrame) -> PipelineModel:
     regression = LinearRegression(
         regParam=_SHRINKAGE_ROWS * spread / size, standardization=False, solver="l-bfgs", tol=1e-4
     )
-    stages = [*preparation(_NUMBERS, _CATEGORIES, _VECTOR_WIDTH), regression]
+    stages = [*preparation(_NUMBERS, _CATEGORIES), regression]
     return Pipeline(stages=stages).fit(examples)
 
 

@@ -9,12 +9,14 @@ from pyspark.sql import DataFrame
 from creditweir.functions.evaluation import VALID_CONVENTIONAL_SCORE
 from creditweir.operators.grouping import named
 
+_WIDTH = 2**10
+
 # The lender's score on the log-odds scale, kept away from the poles; 0 where there is none.
 CONVENTIONAL_LOG_ODDS = f"""if({VALID_CONVENTIONAL_SCORE},
     ln((conventional_score + 0.01) / (1.01 - conventional_score)), 0)"""
 
 
-def preparation(numbers: Mapping[str, str], categories: Sequence[str], width: int) -> list[Transformer]:
+def preparation(numbers: Mapping[str, str], categories: Sequence[str]) -> list[Transformer]:
     """Stages that turn numeric expressions and categorical columns into ``features``.
 
     Categories are hashed into a vector of fixed width. That needs no vocabulary, whose size would
@@ -23,7 +25,7 @@ def preparation(numbers: Mapping[str, str], categories: Sequence[str], width: in
     doubles = named(**{name: f"double({value})" for name, value in numbers.items()})
     return [
         SQLTransformer(statement=f"SELECT *, {', '.join(doubles)} FROM __THIS__"),
-        FeatureHasher(inputCols=[*numbers, *categories], outputCol="features", numFeatures=width),
+        FeatureHasher(inputCols=[*numbers, *categories], outputCol="features", numFeatures=_WIDTH),
     ]
 
 

@@ -33,6 +33,14 @@ def approval_model(
     return scored.select("evaluation_id", "target_approved", "approval_probability")
 
 
+def approval_model_calibration(
+    spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF
+) -> DataFrame:
+    """Whether the approval model's probabilities come true on later evaluations, band by band."""
+    past, later = _split_at(spark, data_dir, approval.STAGING_COLUMNS, cutoff)
+    return approval.calibration(approval.score(approval.train(past), later))
+
+
 def approval_model_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the approval model would have done in each month, had it been retrained monthly."""
     return approval.backtest(read_table(spark, data_dir, "staged_evaluations"))

@@ -41,8 +41,8 @@ def lateness(raw: DataFrame) -> DataFrame:
 
 def _overtaken(raw: DataFrame) -> DataFrame:
     """The rows that arrived strictly after a strictly newer version of their evaluation."""
-    fields = ["evaluation_id", "update_timestamp"]
-    versions = materialize(flatten(raw, fields, ["published_at", "event_type"]).where(DATED_VERSION))
+    flat = flatten(raw, ["evaluation_id", "update_timestamp"], keep=["published_at", "event_type"])
+    versions = materialize(flat.where(DATED_VERSION))
     arrival = ["evaluation_id", "published_at"]
     arrivals = aggregate(
         versions, arrival, oldest="min(update_timestamp)", newest="max(update_timestamp)"
@@ -77,6 +77,31 @@ def lag_quantiles(raw: DataFrame) -> DataFrame:
     )
 
 
+def delivery_health(deliveries: DataFrame) -> DataFrame:
+    """Per day of receipt: how many deliveries were repeats, and how long first ones travelled."""
+    identified = deliveries.where("message.message_id IS NOT NULL").selectExpr(
+        "message.message_id", "message.publish_time", "received_at"
+    )
+    message_days = aggregate(
+        identified,
+        ["message_id", "publish_time", "to_date(received_at) AS received_date"],
+        deliveries="count(*)",
+        received_at="min(received_at)",
+    )
+    is_first = "received_at = min(received_at) OVER (PARTITION BY message_id, publish_time)"
+    transit_ms = f"if(is_first, {elapsed_ms('publish_time', 'received_at')}, NULL)"
+    return aggregate(
+        message_days.selectExpr("*", f"{is_first} AS is_first"),
+        ["received_date"],
+        deliveries="sum(deliveries)",
+        new_messages="count_if(is_first)",
+        redelivery_rate="1 - count_if(is_first) / sum(deliveries)",
+        most_deliveries="max(deliveries)",
+        avg_transit_ms=f"avg({transit_ms})",
+        max_transit_ms=f"max({transit_ms})",
+    )
+
+
 def hot_keys(raw: DataFrame) -> DataFrame:
     """Keys with a large share of the log: all from 1% up and none below 0.5%.
 

@@ -37,7 +37,8 @@ OUTBOX_RECONCILIATION = f"""
         {millis('event_timestamp', 'first_published_at')} AS lag_ms
     FROM (
         SELECT *, (SELECT count(*) FROM raw_events WHERE event_id = o.event_id) AS raw_rows,
-            (SELECT count(*) FROM quarantined_events WHERE event_id = o.event_id) AS quarantine_rows,
+            (SELECT count(*) FROM quarantined_events WHERE event_id = o.event_id)
+                AS quarantine_rows,
             (SELECT min(published_at) FROM raw_events WHERE event_id = o.event_id)
                 AS first_published_at
         FROM outbox_events o)"""
@@ -48,7 +49,8 @@ AUDIT_RECONCILIATION = f"""
         min(logged_at) AS first_seen_at
     FROM {_LOG_ENTRIES}
     WHERE event_id IS NOT NULL
-        AND (log_name != 'audit' OR status = 'ERROR' OR (status = 'SUCCESS' AND stage = 'raw_insert'))
+        AND (log_name != 'audit' OR status = 'ERROR'
+            OR (status = 'SUCCESS' AND stage = 'raw_insert'))
     GROUP BY {_EVENT}, stage HAVING least(log_rows, audit_entries) = 0"""
 
 ENTITY_TRACE = f"""
@@ -56,7 +58,8 @@ ENTITY_TRACE = f"""
         {millis('lag(logged_at) OVER steps', 'logged_at')} AS gap_ms
     FROM (SELECT DISTINCT entity_id, logged_at, log_name, stage, event_id FROM {_LOG_ENTRIES})
     WHERE entity_id IS NOT NULL
-    WINDOW steps AS (PARTITION BY entity_id ORDER BY logged_at, log_name, stage, event_id NULLS FIRST)"""
+    WINDOW steps AS (
+        PARTITION BY entity_id ORDER BY logged_at, log_name, stage, event_id NULLS FIRST)"""
 
 UNFINISHED_EVENTS = f"""
     WITH events AS (
@@ -68,7 +71,9 @@ UNFINISHED_EVENTS = f"""
         HAVING NOT bool_or(status = 'ERROR' AND stage IN ('json_parse', 'validation')))
     SELECT {_EVENT}, missing[1] AS first_missing_stage, 4 - len(missing) AS stages_done, failures,
         last_error, last_seen_at
-    FROM (SELECT *, list_filter({_STAGES}, lambda s: NOT list_contains(done, s)) AS missing FROM events)
+    FROM (
+        SELECT *, list_filter({_STAGES}, lambda s: NOT list_contains(done, s)) AS missing
+        FROM events)
     WHERE len(missing) > 0"""
 
 AUDIT_STAGE_LATENCY = f"""
@@ -90,7 +95,8 @@ PROCESSING_OUTAGES = f"""
             {_FAILED} AS failed
         FROM audit_log WHERE failed OR (status = 'SUCCESS' AND stage = 'ml_refresh')),
     bad AS (SELECT slot FROM entries GROUP BY slot HAVING 2 * sum(failed::INT) >= count(*)),
-    starts AS (SELECT slot AS outage_start FROM bad WHERE slot - INTERVAL 10 MINUTES NOT IN (FROM bad))
+    starts AS (
+        SELECT slot AS outage_start FROM bad WHERE slot - INTERVAL 10 MINUTES NOT IN (FROM bad))
     SELECT outage_start, max(slot) + INTERVAL 10 MINUTES AS outage_end,
         count(*) FILTER (failed) AS failures, count(*) FILTER (NOT failed) AS completions,
         count(DISTINCT entity_id) FILTER (failed) AS entities_hit
@@ -126,7 +132,8 @@ PAYLOAD_SCHEMA_DRIFT = f"""
 QUARANTINE_DAILY_REPORT = """
     SELECT *, row_count / (
         (SELECT count(*) FROM quarantined_events WHERE quarantined_at::DATE = quarantine_date)
-        + (SELECT count(*) FROM raw_events WHERE published_at::DATE = quarantine_date)) AS traffic_share
+        + (SELECT count(*) FROM raw_events WHERE published_at::DATE = quarantine_date)
+    ) AS traffic_share
     FROM (
         SELECT quarantined_at::DATE AS quarantine_date, error_stage,
             regexp_replace(error_message, '[0-9]+', '#', 'g') AS error_pattern,
@@ -138,7 +145,8 @@ STAGING_QUALITY_CHECKS = """
     WITH totals AS (
         SELECT count(*) AS checked_rows, count(*) - count(evaluation_id) AS id_missing,
             count(*) FILTER (copies > 1) AS id_repeated,
-            count(*) FILTER (update_timestamp IS NULL OR source_timestamp IS NULL) AS version_missing,
+            count(*) FILTER (update_timestamp IS NULL OR source_timestamp IS NULL)
+                AS version_missing,
             count(*) - count(*) FILTER (document SIMILAR TO '[0-9]{11}') AS document_malformed,
             count(*) FILTER (borrower_cpf != document) AS cpf_mismatch,
             count(*) FILTER (retailer_issuer_id != issuer_id) AS issuer_mismatch,
@@ -148,4 +156,28 @@ STAGING_QUALITY_CHECKS = """
             FROM staged_evaluations))
     SELECT check_name, checked_rows, failed_rows,
         failed_rows / nullif(checked_rows, 0) AS failed_share
-    FROM (UNPIVOT totals ON COLUMNS(* EXCLUDE checked_rows) INTO NAME check_name VALUE failed_rows)"""
+    FROM (UNPIVOT totals ON COLUMNS(* EXCLUDE checked_rows)
+        INTO NAME check_name VALUE failed_rows)"""
+
+REDELIVERY_REPORT = f"""
+    SELECT received_at::DATE AS received_date, count(*) AS deliveries,
+        count(*) FILTER (attempt = 1) AS new_messages, avg((attempt > 1)::INT) AS redelivery_rate,
+        max(same_day) AS most_deliveries, avg(transit) FILTER (attempt = 1) AS avg_transit_ms,
+        max(transit) FILTER (attempt = 1) AS max_transit_ms
+    FROM (
+        SELECT received_at, {millis('publish_time', 'received_at')} AS transit,
+            row_number() OVER (PARTITION BY message_id, publish_time ORDER BY received_at) attempt,
+            count(*) OVER (PARTITION BY message_id, publish_time, received_at::DATE) AS same_day
+        FROM (SELECT received_at, unnest(message) FROM push_deliveries)
+        WHERE message_id IS NOT NULL)
+    GROUP BY ALL"""
+
+_DISAGREEMENTS = ", ".join(
+    f"CASE WHEN count(DISTINCT [{name}]) > 1 THEN '{name}' END" for name in PAYLOAD_FIELDS
+)
+CONFLICTING_VERSIONS = f"""
+    SELECT evaluation_id, update_timestamp, source_timestamp, count(*) AS row_count,
+        min(published_at) AS first_published_at,
+        concat_ws(',', {_DISAGREEMENTS}) AS conflicting_columns
+    FROM {RAW_VERSIONS} WHERE evaluation_id IS NOT NULL
+    GROUP BY ALL HAVING conflicting_columns != ''"""

@@ -1,7 +1,8 @@
-"""Bad data that was caught, in the quarantine, and bad data that got through, in staging."""
+"""Bad data that was caught, in the quarantine, and bad data that got through."""
 
 from pyspark.sql import DataFrame
 
+from creditweir.events.versions import ALL_FIELDS, VERSIONED_ID, flatten
 from creditweir.functions.casts import matches_whole
 from creditweir.operators.grouping import aggregate
 from creditweir.operators.joins import look_up
@@ -35,6 +36,25 @@ def quarantine_summary(quarantine: DataFrame, raw: DataFrame) -> DataFrame:
     )
 
 
+def version_conflicts(raw: DataFrame) -> DataFrame:
+    """Versions that the log holds with different contents, and the columns they disagree on.
+
+    The merge cannot order such rows, so what staging shows depends on which arrived first.
+    """
+    compared = [name for name in ALL_FIELDS if name not in VERSIONED_ID]
+    # Hashes keep the aggregation's state small and of fixed size, whatever the texts' length.
+    disagreements = ", ".join(
+        f"if(min(xxhash64({name})) < max(xxhash64({name})), '{name}', NULL)" for name in compared
+    )
+    return aggregate(
+        flatten(raw).where("evaluation_id IS NOT NULL"),
+        VERSIONED_ID,
+        row_count="count(*)",
+        first_published_at="min(published_at)",
+        conflicting_columns=f"concat_ws(',', {disagreements})",
+    ).where("conflicting_columns != ''")
+
+
 def staging_checks(staging: DataFrame) -> DataFrame:
     """One row per check with the rows that fail it. Validation only asks that keys are present."""
     repeated_rows = (

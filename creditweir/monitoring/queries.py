@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from creditweir.monitoring import arrivals, audit_trail, payloads, quality, reconciliation
-from creditweir.sources.inputs import read_table
+from creditweir.sources.inputs import read_table, read_texts
 
 
 def late_event_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late events arrive each day, and how many come after a newer version."""
-    return arrivals.lateness(read_table(spark, data_dir, "raw_events"))
+    return arrivals.lateness(read_texts(spark, data_dir, "raw_events"))
 
 
 def approx_ingest_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,7 +18,7 @@ def approx_ingest_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame
 
 def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The evaluations, borrowers and stores that flood the raw log."""
-    return arrivals.hot_keys(read_table(spark, data_dir, "raw_events"))
+    return arrivals.hot_keys(read_texts(spark, data_dir, "raw_events"))
 
 
 def outbox_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,12 +65,12 @@ def processing_outages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def payload_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day and staging column, the values that were absent, null or lost in conversion."""
-    return payloads.field_profile(read_table(spark, data_dir, "raw_events"))
+    return payloads.field_profile(read_texts(spark, data_dir, "raw_events"))
 
 
 def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every path and type that producers send, and when it first appeared."""
-    return payloads.discovered_paths(read_table(spark, data_dir, "raw_events"))
+    return payloads.discovered_paths(read_texts(spark, data_dir, "raw_events"))
 
 
 def quarantine_daily_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,3 +84,13 @@ def quarantine_daily_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def staging_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many staged rows break the table's grain or contradict themselves."""
     return quality.staging_checks(read_table(spark, data_dir, "staged_evaluations"))
+
+
+def redelivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often the topic delivers a message again, and how long messages travel, per day."""
+    return arrivals.delivery_health(read_table(spark, data_dir, "push_deliveries"))
+
+
+def conflicting_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events that claim the same version of an evaluation but disagree on its content."""
+    return quality.version_conflicts(read_texts(spark, data_dir, "raw_events"))

@@ -9,21 +9,21 @@ from pyspark.sql import DataFrame
 
 from creditweir.operators.grouping import aggregate
 from creditweir.operators.joins import look_up
-from creditweir.sources.scratch import materialize
+from creditweir.sources.scratch import Scratch
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
     """Rows of ``node`` and ``root``, the least node that it is connected to.
 
     ``edges`` has two non-null columns, the ends of each edge. A root gets no row of its own.
     """
-    links = materialize(
+    links = scratch.materialize(
         edges.toDF("a", "b")
         .where("a != b")
         .selectExpr("greatest(a, b) AS node", "least(a, b) AS parent")
     )
     while not _is_forest_of_stars(links):
-        links = materialize(_small_star(_large_star(links)))
+        links = scratch.materialize(_small_star(_large_star(links)))
     return links.withColumnRenamed("parent", "root")
 
 

@@ -19,17 +19,14 @@ def describe_integers(
     A percentile is the smallest value with at least that share of the non-null values at or below
     it. Spark's own exact percentiles would hold all of a group's values in one task's memory.
     """
-    counted = aggregate(
-        rows, [*keys, f"{value} AS value"], row_count="count(*)", weight=f"count({value})"
-    )
+    counted = aggregate(rows, [*keys, f"{value} AS value"], row_count="count(*)")
     ranked = with_running(
-        counted,
+        counted.selectExpr("*", "if(value IS NULL, 0, row_count) AS weight"),
         keys,
         ["value"],
         f"shiftright(value, {_SLICE_BITS})",
         below=Running("sum", "weight"),
         total=Running("sum", "weight", "all"),
-        group_rows=Running("sum", "row_count", "all"),
     )
     percentiles = {
         f"p{percent}": f"min(value) FILTER (WHERE 100 * (below + weight) >= {percent} * total)"
@@ -38,7 +35,7 @@ def describe_integers(
     return aggregate(
         ranked,
         keys,
-        row_count="max(group_rows)",
+        row_count="sum(row_count)",
         value_count="max(total)",
         mean="try_divide(sum(double(value) * weight), max(total))",
         maximum="max(value)",

@@ -38,9 +38,9 @@ def fit_logistic_per_group(
             for _ in range(_STEPS_PER_PASS):
                 fitted = look_up(points, broadcast_if_few(fits, groups), [key])
                 fits = _newton_step(_derivatives(fitted, key, size), key, size)
-            fits = materialize(fits)
+            fits = scratch.materialize(fits)
             if fits.where(f"coalesce(movement > {_TOLERANCE}, true)").isEmpty():
-                return fits.select(key, "training_rows", "positives", "coefficients")
+                return materialize(fits.select(key, "training_rows", "positives", "coefficients"))
     raise ArithmeticError("the logistic fit did not converge")
 
 
@@ -54,7 +54,7 @@ def _intercept_only(points: DataFrame, key: str, size: int) -> DataFrame:
 
 
 def _derivatives(fitted: DataFrame, key: str, size: int) -> DataFrame:
-    """Each group's penalised loss, gradient ``g<i>`` and Hessian ``h<i><j>`` at its coefficients."""
+    """Each group's penalised loss, gradient ``g<i>`` and Hessian ``h<i><j>`` where it stands."""
     log_odds = " + ".join(f"coefficients[{i}] * x{i}" for i in range(size))
     scored = fitted.selectExpr("*", f"{log_odds} AS z").selectExpr("*", "1 / (1 + exp(-z)) AS p")
     penalty = " + ".join(f"pow(coefficients[{i}], 2) / 2" for i in range(1, size))

@@ -17,6 +17,7 @@ from creditweir.functions.temporal import MINUTE_SECONDS, slot_of
 from creditweir.operators.grouping import aggregate, named
 from creditweir.sources.scratch import materialize
 
+_ROWS_PER_SLICE = 2048
 _COMBINED = {
     "sum": "coalesce({0}, 0) + coalesce({1}, 0)",
     "min": "least({0}, {1})",
@@ -54,14 +55,13 @@ def with_running(
     """Add the measures to rows that are unique in ``keys`` and ``order`` (ascending, nulls first).
 
     ``slices`` is an integer expression that never decreases along ``order``. Without one, the rows
-    are range-partitioned and written once, which costs a pass but suits any distribution.
+    are sorted across the cluster and written once, which costs a pass but suits any distribution.
     """
     if slices is None:
-        ranges = rows.repartitionByRange(*keys, *order)
-        rows = materialize(ranges.selectExpr("*", "spark_partition_id() AS _range"))
-        slices = "_range"
+        rows = _with_position(rows, [*keys, *order])
+        order, slices = ["_position"], f"_position div {_ROWS_PER_SLICE}"
     slice_id = f"struct(struct({', '.join(keys)}) AS owner, {slices} AS place)"
-    sliced = rows.selectExpr("*", f"{slice_id} AS _slice").drop("_range")
+    sliced = rows.selectExpr("*", f"{slice_id} AS _slice")
 
     summaries = aggregate(
         sliced, ["_slice"], **{name: f"{m.function}({m.value})" for name, m in measures.items()}
@@ -83,10 +83,16 @@ def with_running(
         sliced.selectExpr("*", *named(**inner))
         .join(handed_over, "_slice", "left")
         .selectExpr("*", *named(**{name: _combined(name, m) for name, m in measures.items()}))
-        .drop("_slice", *inner, *outer)
+        .drop("_slice", "_position", *inner, *outer)
     )
 
 
+def _with_position(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Add a number that rises along the order. It is written down, as range bounds are sampled."""
+    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    return materialize(ordered.selectExpr("*", "monotonically_increasing_id() AS _position"))
+
+
 def _window(measure: Running, partition: str, order: Sequence[str]) -> str:
     call = f"{measure.function}({measure.value})"
     if measure.over == "all":

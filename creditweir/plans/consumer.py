@@ -17,6 +17,7 @@ from creditweir.operators.merge import merge_into
 from creditweir.plans.layers import ANALYTICS, ML, update_layer
 from creditweir.session import concurrently
 from creditweir.sources.scratch import Scratch
+from creditweir.sources.tables import LogTable
 from creditweir.sources.warehouse import Warehouse
 
 
@@ -24,10 +25,17 @@ class Consumer:
     """Applies arrivals to a warehouse, for the batch job and the stream alike.
 
     Every step can be repeated without effect, so a batch that failed anywhere is simply run again.
+
+    To recognise a repeat of any age, each batch scans the key columns of the three logs. If the
+    transport bounds how late a repeat can come, ``repeat_horizon_days`` limits that scan to each
+    log's newest days. An older repeat is then logged again, but still cannot change staging.
     """
 
-    def __init__(self, warehouse: Warehouse):
+    def __init__(self, warehouse: Warehouse, repeat_horizon_days: int | None = None):
+        if repeat_horizon_days is not None and repeat_horizon_days < 1:
+            raise ValueError("repeat_horizon_days must be at least 1")
         self.warehouse = warehouse
+        self._horizon = repeat_horizon_days
 
     def consume(self, arrivals: DataFrame) -> None:
         """Quarantine the rejected arrivals, take the others through the four stages, and audit.
@@ -56,7 +64,7 @@ class Consumer:
     def append_raw(self, events: DataFrame) -> None:
         """Log the events that are new."""
         raw = self.warehouse.raw
-        raw.append(log_entries.new_raw_entries(events, raw.read()))
+        raw.append(log_entries.new_raw_entries(events, self._known(raw)))
 
     def merge_staging(self, accepted: DataFrame) -> None:
         """Offer every accepted arrival to staging.
@@ -91,11 +99,14 @@ class Consumer:
 
     def _quarantine(self, routed: DataFrame) -> None:
         quarantine = self.warehouse.quarantine
-        quarantine.append(log_entries.new_quarantine_entries(routed, quarantine.read()))
+        quarantine.append(log_entries.new_quarantine_entries(routed, self._known(quarantine)))
 
     def _audit(self, routed: DataFrame, events: DataFrame, outcomes: list[Outcome]) -> None:
         entries = log_entries.rejection_audits(routed)
         if outcomes:
             entries = entries.unionByName(log_entries.stage_audits(events, outcomes))
         audit = self.warehouse.audit
-        audit.append(log_entries.new_audit_entries(entries, audit.read()))
+        audit.append(log_entries.new_audit_entries(entries, self._known(audit)))
+
+    def _known(self, log: LogTable) -> DataFrame:
+        return log.read(log.days()[-self._horizon :] if self._horizon else None)

@@ -139,7 +139,8 @@ _UNLOGGED_VERSIONS = f"""(
     WHERE evaluation_id IS NOT NULL)"""
 BACKFILL_FROM_OUTBOX = f"""
     WITH offered AS (SELECT {FIELD_NAMES} FROM {newest(_UNLOGGED_VERSIONS, 'sent_at')})
-    SELECT *, 'insert' AS merge_action FROM offered ANTI JOIN staged_evaluations USING (evaluation_id)
+    SELECT *, 'insert' AS merge_action
+    FROM offered ANTI JOIN staged_evaluations USING (evaluation_id)
     UNION ALL SELECT *, 'update' FROM offered n SEMI JOIN staged_evaluations o ON {_REPLACES}"""
 
 _PROCESSING_FAILURES = """(

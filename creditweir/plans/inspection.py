@@ -13,11 +13,11 @@ from creditweir.sources.tables import Table
 def partition_report(tables: Mapping[str, Table]) -> DataFrame:
     """The size and time span of each daily partition that holds rows."""
     instants = [
-        table.read().selectExpr(f"'{name}' AS table_name", f"{table.layout.partition_by} AS instant")
+        table.read().selectExpr(f"'{name}'", table.layout.partition_by)
         for name, table in tables.items()
     ]
     return aggregate(
-        reduce(DataFrame.union, instants),
+        reduce(DataFrame.union, instants).toDF("table_name", "instant"),
         ["table_name", "to_date(instant) AS partition_date"],
         row_count="count(*)",
         first_at="min(instant)",

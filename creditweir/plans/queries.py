@@ -15,18 +15,17 @@ from creditweir.plans import ingestion, inspection, layers, recovery, staging
 from creditweir.plans.consumer import Consumer
 from creditweir.session import concurrently
 from creditweir.sources import schemas
-from creditweir.sources.inputs import land_deliveries, read_landed_deliveries, read_table
+from creditweir.sources.inputs import (
+    BASE_TABLES,
+    land_deliveries,
+    read_landed_deliveries,
+    read_table,
+    read_texts,
+)
 from creditweir.sources.scratch import output_folder
 from creditweir.sources.tables import SnapshotTable
 from creditweir.sources.warehouse import DAILY_BY_DAY, Warehouse
 
-_BASE_TABLE_INPUTS = {
-    "raw": "raw_events",
-    "staging": "staged_evaluations",
-    "quarantine": "quarantined_events",
-    "audit": "audit_log",
-}
-
 
 def decode_push_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The text of every push delivery, or why it cannot be decoded."""
@@ -42,7 +41,7 @@ def decode_push_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def route_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each delivery goes, raw or quarantine, with its headers and its first fault."""
-    return route(decode_deliveries(read_table(spark, data_dir, "push_deliveries"))).selectExpr(
+    return route(decode_deliveries(read_texts(spark, data_dir, "push_deliveries"))).selectExpr(
         "delivery_id",
         *schemas.HEADERS.names,
         f"if({ACCEPTED}, 'raw', 'quarantine') AS destination",
@@ -53,7 +52,7 @@ def route_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flatten_raw_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw envelope as a flat, typed version of its evaluation."""
-    return flatten(read_table(spark, data_dir, "raw_events"), keep=("event_id", "published_at"))
+    return flatten(read_texts(spark, data_dir, "raw_events"), keep=("event_id", "published_at"))
 
 
 def analytics_detail(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,7 +62,7 @@ def analytics_detail(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def analytics_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily table straight from the raw log, each evaluation by its newest version."""
-    return layers.daily_rows(staging.staging_from_raw(read_table(spark, data_dir, "raw_events")))
+    return layers.daily_rows(staging.staging_from_raw(read_texts(spark, data_dir, "raw_events")))
 
 
 def analytics_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,13 +83,13 @@ def ml_online_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the next merge will insert, update or keep, and which columns will change."""
     return staging.change_feed(
-        read_table(spark, data_dir, "raw_events"), read_table(spark, data_dir, "staged_evaluations")
+        read_texts(spark, data_dir, "raw_events"), read_table(spark, data_dir, "staged_evaluations")
     )
 
 
 def inspect_layer_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Up to 1,000 rows of each of the ten tables, as JSON."""
-    base = {name: read_table(spark, data_dir, source) for name, source in _BASE_TABLE_INPUTS.items()}
+    base = {name: read_table(spark, data_dir, source) for source, name in BASE_TABLES.items()}
     derivations = layers.ANALYTICS | layers.ML
     derived = {name: derive(base["staging"]) for name, derive in derivations.items()}
     return inspection.preview(base | derived)
@@ -102,12 +101,12 @@ def create_base_tables(
     """Create and load raw, staging, quarantine and audit afresh, and report their partitions."""
     tables = Warehouse(spark, output_folder(spark, output_dir)).base_tables()
 
-    def create_and_load(name: str) -> None:
-        rows = read_table(spark, data_dir, _BASE_TABLE_INPUTS[name])
+    def create_and_load(source: str, name: str) -> None:
+        rows = read_table(spark, data_dir, source)
         tables[name].create()
         tables[name].replace(rows)
 
-    concurrently(spark, *(partial(create_and_load, name) for name in tables))
+    concurrently(spark, *(partial(create_and_load, *names) for names in BASE_TABLES.items()))
     return inspection.partition_report(tables)
 
 
@@ -116,7 +115,7 @@ def ingest_raw_events(
 ) -> DataFrame:
     """Land the deliveries as JSON lines and append the new valid events in them to raw."""
     warehouse = _seeded_warehouse(spark, data_dir, output_dir, "raw")
-    deliveries = read_table(spark, data_dir, "push_deliveries")
+    deliveries = read_texts(spark, data_dir, "push_deliveries")
     landed = land_deliveries(deliveries, f"{warehouse.root}/landing")
     return ingestion.append_accepted(warehouse.raw, read_landed_deliveries(spark, landed))
 
@@ -126,7 +125,7 @@ def quarantine_rejected_messages(
 ) -> DataFrame:
     """Append the rejected deliveries that are new to the quarantine."""
     warehouse = _seeded_warehouse(spark, data_dir, output_dir, "quarantine")
-    deliveries = read_table(spark, data_dir, "push_deliveries")
+    deliveries = read_texts(spark, data_dir, "push_deliveries")
     return ingestion.append_rejected(warehouse.quarantine, deliveries)
 
 
@@ -145,7 +144,7 @@ def rebuild_staging_from_raw(
 ) -> DataFrame:
     """Replace staging with the newest version of every evaluation in the raw log."""
     table = Warehouse(spark, output_folder(spark, output_dir)).staging
-    table.replace(staging.staging_from_raw(read_table(spark, data_dir, "raw_events")))
+    table.replace(staging.staging_from_raw(read_texts(spark, data_dir, "raw_events")))
     return table.read()
 
 
@@ -154,7 +153,7 @@ def merge_raw_into_staging(
 ) -> DataFrame:
     """Upsert whatever is newer in the raw log into staging, and return the merged table."""
     table = _seeded_warehouse(spark, data_dir, output_dir, "staging").staging
-    staging.merge_raw(table, read_table(spark, data_dir, "raw_events"))
+    staging.merge_raw(table, read_texts(spark, data_dir, "raw_events"))
     return table.read()
 
 
@@ -164,7 +163,7 @@ def incremental_daily_refresh(
     """Merge the raw log, rewrite only the daily rows of touched days, and report those groups."""
     warehouse = _seeded_warehouse(spark, data_dir, output_dir, "staging")
     daily = SnapshotTable(spark, f"{warehouse.root}/daily_by_day", DAILY_BY_DAY)
-    raw = read_table(spark, data_dir, "raw_events")
+    raw = read_texts(spark, data_dir, "raw_events")
     return staging.merge_and_update_daily(warehouse.staging, daily, raw)
 
 
@@ -190,7 +189,7 @@ def consume_batch_with_audit(
 ) -> DataFrame:
     """Take all deliveries through the ten tables in one batch, and return the audit trail."""
     warehouse = Warehouse(spark, output_folder(spark, output_dir))
-    Consumer(warehouse).consume(decode_deliveries(read_table(spark, data_dir, "push_deliveries")))
+    Consumer(warehouse).consume(decode_deliveries(read_texts(spark, data_dir, "push_deliveries")))
     return warehouse.audit.read()
 
 
@@ -199,7 +198,7 @@ def backfill_from_outbox(
 ) -> DataFrame:
     """Load the outbox events that no log holds, and return the staging rows they change."""
     warehouse = _seeded_warehouse(spark, data_dir, output_dir, "raw", "quarantine", "staging")
-    return recovery.backfill(warehouse, read_table(spark, data_dir, "outbox_events"))
+    return recovery.backfill(warehouse, read_texts(spark, data_dir, "outbox_events"))
 
 
 def replay_quarantine(
@@ -216,8 +215,10 @@ def _seeded_warehouse(
     """The warehouse, with each named base table loaded from its input unless it exists."""
     warehouse = Warehouse(spark, output_folder(spark, output_dir))
 
-    def seed(name: str) -> None:
-        warehouse.base_tables()[name].seed(read_table(spark, data_dir, _BASE_TABLE_INPUTS[name]))
+    def seed(source: str, name: str) -> None:
+        table = warehouse.tables()[name]
+        if name in names and not table.exists():
+            table.replace(read_table(spark, data_dir, source))
 
-    concurrently(spark, *(partial(seed, name) for name in names))
+    concurrently(spark, *(partial(seed, source, name) for source, name in BASE_TABLES.items()))
     return warehouse

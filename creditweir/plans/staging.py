@@ -79,8 +79,12 @@ def merge_and_update_daily(
     touched = left.unionByName(changes.selectExpr(*DAILY_GROUP)).selectExpr("*", "true AS touched")
 
     group = schemas.DAILY_GROUP.names
-    before = daily.read(days, daily_before).selectExpr(*group, "total_evaluations AS previous_total")
-    facts = touched.unionByName(before, True).unionByName(daily.read(days), True)
+    before = daily.read(days, daily_before).selectExpr(
+        *group, "total_evaluations AS previous_total"
+    )
+    facts = touched.unionByName(before, allowMissingColumns=True).unionByName(
+        daily.read(days), allowMissingColumns=True
+    )
     report = aggregate(
         facts,
         group,

@@ -16,14 +16,26 @@ class Folder:
         self._apache = apache
         self._files = self._to_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def contains(self, name: str) -> bool:
+        """Whether a file or folder of that name exists."""
+        return self._files.exists(self._at(name))
+
     def names(self, pattern: str) -> list[str]:
         """The sorted last path parts of whatever matches a glob pattern below the folder."""
-        found = self._apache.hadoop.fs.FileUtil.stat2Paths(self._files.globStatus(self._at(pattern)))
+        matches = self._files.globStatus(self._at(pattern))
+        found = self._apache.hadoop.fs.FileUtil.stat2Paths(matches)
         # Fetched as one string, because every element would cost several calls to the JVM.
         listing = self._apache.commons.lang3.ArrayUtils.toString(found).strip("{}")
         names = (path.rpartition("/")[2] for path in listing.split(","))
         return sorted(fnmatch.filter(names, pattern.rpartition("/")[2]))
 
+    def row_groups(self, name: str) -> int | None:
+        """The number of row groups in a Parquet file; none if the name is not a file's."""
+        if not self._files.isFile(self._at(name)):
+            return None
+        reader = self._apache.parquet.hadoop.ParquetFileReader
+        return reader.readFooter(self._files.getConf(), self._at(name)).getBlocks().size()
+
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._files.open(self._at(name))
@@ -34,13 +46,13 @@ class Folder:
 
     def publish_text(self, name: str, text: str) -> None:
         """Make a new file appear with its whole content; fail if the name is taken."""
-        draft, final = self._at(f"_draft-{uuid.uuid4().hex}"), self._at(name)
+        draft = self._at(f"_draft-{uuid.uuid4().hex}")
         stream = self._files.create(draft, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self._files.exists(final) or not self._files.rename(draft, final):
+        if self.contains(name) or not self._files.rename(draft, self._at(name)):
             raise FileExistsError(f"{self.path}/{name} was written by another job")
 
     def _at(self, name: str):

@@ -1,4 +1,8 @@
-"""Readers for the input tables, each a file or folder ``<name>.parquet`` in one data folder."""
+"""Readers for the input tables.
+
+A data folder holds each table as a Parquet file or folder ``<name>.parquet``. The root of a
+warehouse serves as a data folder too, for the four base tables that it has.
+"""
 
 import uuid
 
@@ -7,6 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from creditweir.functions.json_values import TIMESTAMP_FORMAT
 from creditweir.session import configure
 from creditweir.sources import schemas
+from creditweir.sources.folders import Folder
+from creditweir.sources.tables import LogTable, Table
+from creditweir.sources.warehouse import Warehouse
 
 INPUT_SCHEMAS = {
     "outbox_events": schemas.OUTBOX,
@@ -17,6 +24,13 @@ INPUT_SCHEMAS = {
     "quarantined_events": schemas.QUARANTINE,
     "audit_log": schemas.AUDIT,
 }
+# The input tables that a warehouse has as well, with their names there.
+BASE_TABLES = {
+    "raw_events": "raw",
+    "staged_evaluations": "staging",
+    "quarantined_events": "quarantine",
+    "audit_log": "audit",
+}
 
 # A backlog is worked off in micro-batches of this much input per core, so that a restart repeats
 # minutes of work, not days.
@@ -25,6 +39,8 @@ _BATCH_BYTES_PER_CORE = 2**30
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """All rows of an input table."""
+    if stored := _in_warehouse(spark, data_dir, name):
+        return stored.read()
     return configure(spark).read.schema(INPUT_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
@@ -40,8 +56,21 @@ def stream_table(
         reader = reader.option("maxBytesPerTrigger", cores * _BATCH_BYTES_PER_CORE)
     # Spark would skip a file whose modification time lies a week before the newest one's.
     reader = reader.option("maxFileAge", "36500d")
+
+    stored = _in_warehouse(spark, data_dir, name)
     # A stream refuses the path of a single file, but takes a pattern that matches it.
-    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
+    path = stored.location() if isinstance(stored, LogTable) else f"{data_dir}/{{{name}.parquet}}"
+    return reader.parquet(path, recursiveFileLookup=True)
+
+
+def read_texts(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Like ``read_table``, for a job that goes on to parse the table's JSON."""
+    return _spread(read_table(spark, data_dir, name), data_dir, name)
+
+
+def stream_texts(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Like ``stream_table``, for a job that goes on to parse the table's JSON."""
+    return _spread(stream_table(spark, data_dir, name), data_dir, name)
 
 
 def land_deliveries(deliveries: DataFrame, landing_dir: str) -> str:
@@ -54,3 +83,21 @@ def land_deliveries(deliveries: DataFrame, landing_dir: str) -> str:
 def read_landed_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     """Push records from JSON lines. A broken line becomes a delivery without a message."""
     return configure(spark).read.json(folder, schema=schemas.DELIVERY, mode="PERMISSIVE")
+
+
+def _in_warehouse(spark: SparkSession, data_dir: str, name: str) -> Table | None:
+    if name not in BASE_TABLES or Folder(spark, data_dir).contains(f"{name}.parquet"):
+        return None
+    table = Warehouse(spark, data_dir).tables()[BASE_TABLES[name]]
+    return table if table.exists() else None
+
+
+def _spread(rows: DataFrame, data_dir: str, name: str) -> DataFrame:
+    """Share out a single-file table that has too few row groups to keep half of the cores busy.
+
+    A row group is read by one task, and parsing a text costs several times more than moving it.
+    """
+    spark = rows.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    row_groups = Folder(spark, data_dir).row_groups(f"{name}.parquet")
+    return rows.repartition(cores) if row_groups and row_groups < cores / 2 else rows

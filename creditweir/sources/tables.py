@@ -6,6 +6,7 @@ table as it was. Nothing is ever deleted, and each table has one writer at a tim
 """
 
 import json
+import secrets
 import uuid
 from collections import defaultdict
 from collections.abc import Collection
@@ -18,7 +19,7 @@ from creditweir.sources.folders import Folder
 
 _DAY_COLUMN = "partition_date"
 _NULL_DAY = "__HIVE_DEFAULT_PARTITION__"
-# On a local disk Hadoop would add a checksum file to every data file. Parquet has its own checksums.
+# On a local disk Hadoop would add a checksum file to each data file. Parquet has its own checksums.
 _NO_CHECKSUM_FILES = {
     "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     "fs.file.impl.disable.cache": "true",
@@ -75,9 +76,15 @@ class Table:
 
     def exists(self) -> bool:
         """Whether the table was ever created or written."""
-        return bool(self._home.names(_version_file(1)))
+        return self._home.contains(_version_file(1))
 
-    def read(self, days: Collection[str] | None = None, version: Version | None = None) -> DataFrame:
+    def days(self) -> list[str]:
+        """The names of the days that hold rows, oldest first."""
+        return sorted(self._day_folders(self.version()))
+
+    def read(
+        self, days: Collection[str] | None = None, version: Version | None = None
+    ) -> DataFrame:
         """The rows of the given days, by default all. Other days are not even listed."""
         paths = self._paths(version or self.version(), days)
         if not paths:
@@ -86,7 +93,8 @@ class Table:
 
     def create(self) -> None:
         """Start the table afresh, without rows."""
-        self._publish(Version(self.version().number + 1))
+        number = self.version().number + 1
+        self._publish(Version(number, _new_folder(number)))
 
     def replace(self, rows: DataFrame, **notes: int | None) -> None:
         """Make ``rows`` the table's content. ``notes`` are published together with them."""
@@ -123,7 +131,8 @@ class Table:
 
     def _paths(self, version: Version, days: Collection[str] | None) -> list[str]:
         if not self.layout.partition_by:
-            return [f"{self.path}/{version.folder}"] if version.folder else []
+            written = version.folder and self._home.contains(version.folder)
+            return [f"{self.path}/{version.folder}"] if written else []
         wanted = defaultdict(list)
         for day, folder in self._day_folders(version).items():
             if days is None or day in days:
@@ -146,6 +155,8 @@ class Table:
             )
         else:
             writer = rows.write
+        # An attempt id of its own keeps this write from committing what a killed one left behind.
+        writer = writer.option("mapreduce.job.application.attempt.id", secrets.randbelow(2**31))
         writer.options(**_NO_CHECKSUM_FILES).parquet(f"{self.path}/{folder}", mode="append")
         return folder
 
@@ -164,6 +175,10 @@ class LogTable(Table):
         else:
             self.replace(rows)
 
+    def location(self) -> str:
+        """A pattern for the log's day folders, for streams and other readers of plain Parquet."""
+        return f"{self.path}/{self.version().folder}/{_DAY_COLUMN}=*"
+
     def read_added(self, earlier: DataFrame) -> DataFrame:
         """The rows that were appended after ``earlier`` was obtained from ``read``."""
         added = sorted(set(self.read().inputFiles()) - set(earlier.inputFiles()))

@@ -41,7 +41,7 @@ def recovery_drill(warehouse: Warehouse, arrivals: DataFrame, source: str) -> No
 
 
 def event_ledger(warehouse: Warehouse) -> DataFrame:
-    """For each identified event in raw: its rows in the three logs and its entity's staged state."""
+    """Each identified event in raw, with its rows in the logs and its entity's staged state."""
     event = schemas.EVENT.names
     audit_kind = """CASE WHEN status = 'SUCCESS' THEN 'success_audits'
         WHEN stage = 'processing' THEN 'failure_audits' END"""

@@ -38,7 +38,7 @@ class DecisionTimeouts:
     """Alerts for evaluations that were not decided within a day of becoming pending.
 
     A late event can move an opening back or bring a timely decision, which withdraws the alert.
-    So all openings and decisions are kept, and a touched evaluation is worked out from all of its.
+    So all openings and decisions are kept, and a touched evaluation is worked out afresh.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -86,9 +86,9 @@ class DeliveryCheck:
     def writer(self, outbox: DataFrame, raw: DataFrame) -> DataStreamWriter:
         """Apply a stream of outbox rows and a stream of raw rows."""
         sent = outbox.selectExpr("event_id", f"event_timestamp + {_DELIVERY_ALLOWANCE} AS due_at")
-        sightings = sent.unionByName(raw.select("event_id", "published_at"), True)
+        arrived = raw.select("event_id", "published_at")
         events = aggregate(
-            sightings,
+            sent.unionByName(arrived, allowMissingColumns=True),
             ["event_id"],
             due_at="min(due_at)",
             first_published_at="min(published_at)",
@@ -139,7 +139,7 @@ def _advance(
     passed = []
     if now != before:
         first = "" if before is None else _day_of(before)
-        passed = [day for day in deadlines.version().day_folders if first <= day <= _day_of(now)]
+        passed = [day for day in deadlines.days() if first <= day <= _day_of(now)]
     clock = f"timestamp_micros({'NULL' if now is None else now})"
     follow(target, deadlines, lambda rows: assess(rows, clock), also_days=passed, stream_time=now)
 

@@ -42,7 +42,8 @@ class ErrorRate:
             for name, (status, stage) in _COUNTERS.items()
         )
         entries = audit.selectExpr("audit_id", "created_at", f"CASE {cases} END AS counter")
-        return each_batch(entries.where("counter IS NOT NULL"), self._root, "error_rate", self._apply)
+        counted = entries.where("counter IS NOT NULL")
+        return each_batch(counted, self._root, "error_rate", self._apply)
 
     def read(self) -> DataFrame:
         """Every window with a counted entry, open ones included, and its share of errors."""

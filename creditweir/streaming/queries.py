@@ -17,7 +17,7 @@ from creditweir.events.versions import VERSION, newest_per_evaluation
 from creditweir.models import approval
 from creditweir.models.store import ModelStore
 from creditweir.plans.consumer import Consumer
-from creditweir.sources.inputs import read_table, stream_table
+from creditweir.sources.inputs import read_table, stream_table, stream_texts
 from creditweir.sources.scratch import output_folder
 from creditweir.sources.topic import Topic
 from creditweir.sources.warehouse import Warehouse
@@ -34,7 +34,7 @@ from creditweir.streaming.scoring import ApprovalScores
 def outbox_to_topic(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish one envelope per outbox row, and return the topic with the headers read back."""
     topic = Topic(spark, output_folder(spark, output_dir), "outbox")
-    drain(topic.writer(outbox_messages(stream_table(spark, data_dir, "outbox_events"))))
+    drain(topic.writer(outbox_messages(stream_texts(spark, data_dir, "outbox_events"))))
     return envelope_headers(topic.read())
 
 
@@ -45,7 +45,7 @@ def publish_webhooks(
     topic = Topic(spark, output_folder(spark, output_dir), "webhooks")
     # Listed first, so that a request which arrives during the run is not reported as rejected.
     requests = read_table(spark, data_dir, "webhook_requests")
-    drain(topic.writer(webhook_messages(stream_table(spark, data_dir, "webhook_requests"))))
+    drain(topic.writer(webhook_messages(stream_texts(spark, data_dir, "webhook_requests"))))
     return webhook_outcomes(requests, topic.read())
 
 
@@ -56,7 +56,7 @@ def consume_deliveries(
     warehouse = Warehouse(spark, output_folder(spark, output_dir))
     staged = read_table(spark, data_dir, "staged_evaluations")
     warehouse.staging.seed(newest_per_evaluation(staged, "ingested_at"))
-    arrivals = decode_deliveries(stream_table(spark, data_dir, "push_deliveries"))
+    arrivals = decode_deliveries(stream_texts(spark, data_dir, "push_deliveries"))
     drain(consumer_stream(Consumer(warehouse), arrivals, "deliveries"))
     return warehouse.staging.read()
 
@@ -66,7 +66,7 @@ def consume_with_restart(
 ) -> DataFrame:
     """Rehearse a failed merge and a restart, and return what the tables hold for each event."""
     warehouse = Warehouse(spark, output_folder(spark, output_dir))
-    arrivals = decode_deliveries(stream_table(spark, data_dir, "push_deliveries"))
+    arrivals = decode_deliveries(stream_texts(spark, data_dir, "push_deliveries"))
     recovery_drill(warehouse, arrivals, "deliveries")
     return event_ledger(warehouse)
 
@@ -74,11 +74,11 @@ def consume_with_restart(
 def outbox_to_layers(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Run the whole flow, from the outbox over the topic to all ten tables; return the daily one."""
+    """Run the whole flow, from outbox over topic to all ten tables, and return the daily one."""
     warehouse = Warehouse(spark, output_folder(spark, output_dir))
     warehouse.create_missing()
     topic = Topic(spark, warehouse.root, "outbox")
-    drain(topic.writer(outbox_messages(stream_table(spark, data_dir, "outbox_events"))))
+    drain(topic.writer(outbox_messages(stream_texts(spark, data_dir, "outbox_events"))))
     drain(consumer_stream(Consumer(warehouse), receive_messages(topic.subscribe()), "outbox"))
     return warehouse.daily.read()
 
@@ -89,7 +89,7 @@ def stream_late_event_upsert(
     """Apply out-of-order events to the staged state, and return the evaluations that had any."""
     state = EvaluationState(spark, output_folder(spark, output_dir))
     state.seed(read_table(spark, data_dir, "staged_evaluations"))
-    drain(state.writer(stream_table(spark, data_dir, "raw_events")))
+    drain(state.writer(stream_texts(spark, data_dir, "raw_events")))
     shown = ("evaluation_id", "document", "issuer_id", "status", *VERSION, "source_uuid")
     return state.read().where("arrivals > 0").selectExpr(*shown, "origin", "arrivals")
 
@@ -99,7 +99,7 @@ def stream_daily_analytics(
 ) -> DataFrame:
     """Keep the daily table live from the event stream."""
     daily = DailyAnalytics(spark, output_folder(spark, output_dir))
-    drain(daily.writer(stream_table(spark, data_dir, "raw_events")))
+    drain(daily.writer(stream_texts(spark, data_dir, "raw_events")))
     return daily.read()
 
 
@@ -108,7 +108,7 @@ def stream_online_features(
 ) -> DataFrame:
     """Keep the inference table fresh from the event stream."""
     features = OnlineFeatures(spark, output_folder(spark, output_dir))
-    drain(features.writer(stream_table(spark, data_dir, "raw_events")))
+    drain(features.writer(stream_texts(spark, data_dir, "raw_events")))
     return features.read()
 
 
@@ -145,7 +145,7 @@ def stream_borrower_bursts(
 ) -> DataFrame:
     """Detect borrowers who request several evaluations in quick succession."""
     bursts = BorrowerBursts(spark, output_folder(spark, output_dir))
-    drain(bursts.writer(stream_table(spark, data_dir, "raw_events")))
+    drain(bursts.writer(stream_texts(spark, data_dir, "raw_events")))
     return bursts.read()
 
 
@@ -154,7 +154,7 @@ def stream_decision_timeouts(
 ) -> DataFrame:
     """Raise an alert for each evaluation that stays undecided for more than a day."""
     timeouts = DecisionTimeouts(spark, output_folder(spark, output_dir))
-    drain(timeouts.writer(stream_table(spark, data_dir, "raw_events")))
+    drain(timeouts.writer(stream_texts(spark, data_dir, "raw_events")))
     return timeouts.read()
 
 
@@ -167,5 +167,5 @@ def stream_approval_scoring(
     if not store.exists():
         store.save(approval.train(read_table(spark, data_dir, "staged_evaluations")))
     scores = ApprovalScores(spark, root)
-    drain(scores.writer(stream_table(spark, data_dir, "raw_events"), store.load()))
+    drain(scores.writer(stream_texts(spark, data_dir, "raw_events"), store.load()))
     return scores.read()

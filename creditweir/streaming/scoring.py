@@ -18,6 +18,7 @@ _SCORE = schemas.struct(
     target_approved="bigint",
     approval_probability="double",
 )
+_LAYOUT = Layout(schemas.struct(_SCORE, TIE_BREAKERS), "update_timestamp", ("evaluation_id",))
 
 
 class ApprovalScores:
@@ -25,15 +26,14 @@ class ApprovalScores:
 
     def __init__(self, spark: SparkSession, root: str):
         self._root = root
-        layout = Layout(schemas.struct(_SCORE, TIE_BREAKERS), "update_timestamp", ("evaluation_id",))
-        self._table = SnapshotTable(spark, f"{root}/approval_scores", layout)
+        self._table = SnapshotTable(spark, f"{root}/approval_scores", _LAYOUT)
 
     def writer(self, raw: DataFrame, model: PipelineModel) -> DataStreamWriter:
         """Score a stream of raw rows with a trained model, which the stream never changes."""
 
         def apply(batch: DataFrame, _batch_id: int) -> None:
             scored = approval.score(model, newest_in_raw(batch, approval.STAGING_COLUMNS))
-            rows = scored.selectExpr(*self._table.layout.schema.names)
+            rows = scored.selectExpr(*_LAYOUT.schema.names)
             merge_into(self._table, rows, NEWEST_THEN_EARLIEST)
 
         return each_batch(payloads(raw), self._root, "approval_scores", apply)

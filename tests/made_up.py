@@ -5,11 +5,13 @@ import json
 import random
 from datetime import datetime, timedelta, timezone
 
+from creditweir.events.versions import VERSIONED_ID
 from creditweir.sources.schemas import PAYLOAD_FIELDS
 
 START = datetime(2025, 3, 31, 22, 0, tzinfo=timezone.utc)
 ABSENT = object()
 
+_REQUIRED = {"evaluation_id": "a", "document": "00000000001", "issuer_id": "1", "status": "PENDING"}
 _STAGES = ("raw_insert", "staging_merge", "analytics_refresh", "ml_refresh")
 
 
@@ -19,9 +21,8 @@ def at(**offset):
 
 def payload(**columns):
     """A payload with the four required keys, and the given staging columns at their paths."""
-    required = {"evaluation_id": "a", "document": "00000000191", "issuer_id": "1", "status": "PENDING"}
     root = {}
-    for name, value in (required | columns).items():
+    for name, value in (_REQUIRED | columns).items():
         if value is ABSENT:
             continue
         *parents, leaf = PAYLOAD_FIELDS[name].path.split(".")[1:]
@@ -106,7 +107,7 @@ class AwkwardTables:
             "status": self._pick("APPROVED", "DENIED", "DENIED", "PENDING", "PENDING", "denied "),
             "creation_timestamp": self._instant(-1500, -720, -24, 0, 0, 1),
             "update_timestamp": self._instant(-720, -24, 0, 0, 1, 24),
-            "borrower_cpf": self._mostly(document, "000.000.001-91"),
+            "borrower_cpf": self._mostly(document, "000.000.000-01"),
             "borrower_id": self._mostly(f"{self._random.randrange(900):011d}", ""),
             "store_city": self._pick("Águas Claras", "Águas Claras", "{x}", "[y]"),
             "store_state": self._pick("SP", "sp"),
@@ -188,15 +189,14 @@ class AwkwardTables:
         for _ in range(500):
             evaluation, headers = self._evaluation(self._entity()), self._headers()
             published_at = self._instant(0, 1, 2, 26, 25)
-            version = [evaluation[n] for n in ("evaluation_id", "update_timestamp", "source_timestamp")]
+            version = [evaluation[name] for name in VERSIONED_ID]
             claims = {(published_at, *version), (published_at, *headers.values())}
             if taken.isdisjoint(claims):
                 taken |= claims
                 text = envelope(headers["event_id"], self._payload(evaluation))
                 sent_at = self._mostly(self._instant(0, 1, 25))
-                rows.append(
-                    headers | {"event_timestamp": sent_at, "payload": text, "published_at": published_at}
-                )
+                times = {"event_timestamp": sent_at, "published_at": published_at}
+                rows.append(headers | times | {"payload": text})
         return [*rows, {"payload": "not json", "published_at": at(days=-3)}]
 
     def _staged_row(self, number):

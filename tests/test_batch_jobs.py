@@ -29,8 +29,14 @@ def test_appending_keeps_old_rows_and_happens_once(spark, awkward_dir, tmp_path,
     "job, others",
     [
         (queries.create_base_tables, {}),
-        (queries.refresh_analytics, {"detail": queries.analytics_detail, "kpis": queries.analytics_kpis}),
-        (queries.refresh_ml, {"training": queries.ml_training_rows, "online": queries.ml_online_features}),
+        (
+            queries.refresh_analytics,
+            {"detail": queries.analytics_detail, "kpis": queries.analytics_kpis},
+        ),
+        (
+            queries.refresh_ml,
+            {"training": queries.ml_training_rows, "online": queries.ml_online_features},
+        ),
     ],
 )
 def test_a_rerun_replaces_all_of_a_jobs_tables(spark, awkward_dir, tmp_path, job, others):
@@ -67,10 +73,9 @@ def test_replay_logs_and_audits_each_event_once(spark, awkward_dir, awkward_tabl
 
     warehouse = Warehouse(spark, str(tmp_path))
     assert warehouse.raw.read().count() == len(awkward_tables["raw_events"]) + len(recovered)
-    assert_same_rows(
-        records(warehouse.audit.read()),
-        [{"event_id": r["event_id"], "status": "SUCCESS", "stage": "raw_insert"} for r in recovered],
-    )
+    inserted = {"status": "SUCCESS", "stage": "raw_insert"}
+    expected = [inserted | {"event_id": row["event_id"]} for row in recovered]
+    assert_same_rows(records(warehouse.audit.read()), expected)
 
 
 def test_preview_shows_up_to_a_thousand_whole_rows_of_each_table(spark, sample_dir):

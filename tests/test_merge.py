@@ -61,7 +61,8 @@ def test_only_newer_versions_replace(spark, tmp_path, rule, verdict):
     "rule, statuses", [(STRICTLY_NEWER, ["new", "old"]), (NEWEST_WINS, ["new"])]
 )
 def test_null_ids_match_only_under_the_total_order(spark, tmp_path, rule, statuses):
-    table = merged(spark, tmp_path, [version(None, 1, 1, "old")], [version(None, 2, 1, "new")], rule)
+    stored, offered = [version(None, 1, 1, "old")], [version(None, 2, 1, "new")]
+    table = merged(spark, tmp_path, stored, offered, rule)
     assert sorted(row["status"] for row in records(table.read())) == statuses
 
 

@@ -21,7 +21,8 @@ def column(rows, name):
 
 
 def labelled(rows):
-    return [r | {"label": LABELS[r["decision_approved"]]} for r in rows if r["decision_approved"] in LABELS]
+    decided = (row for row in rows if row["decision_approved"] in LABELS)
+    return [row | {"label": LABELS[row["decision_approved"]]} for row in decided]
 
 
 def log_loss(labels, probabilities):
@@ -68,6 +69,16 @@ def test_approval_model_holds_up_on_later_evaluations(spark, sample_dir, past_an
     assert_as_good_as_the_bureau_score(*past_and_later, scores)
 
 
+def test_probabilities_come_true_within_sampling_error(spark, sample_dir, past_and_later):
+    bands = records(queries.approval_model_calibration(spark, sample_dir))
+    labels = column(labelled(past_and_later[1]), "label")
+    sizes, observed = column(bands, "evaluations"), column(bands, "observed_rate")
+    predicted = column(bands, "predicted_rate")
+    assert (sizes.sum(), sizes @ observed) == pytest.approx((len(labels), labels.sum()))
+    assert np.floor(predicted * 10) / 10 == pytest.approx(column(bands, "probability_from"))
+    assert all(abs(observed - predicted) < 4 * np.sqrt(predicted * (1 - predicted) / sizes))
+
+
 def test_streamed_scores_hold_up_on_arriving_evaluations(spark, sample_dir, staged):
     scores = by_key(stream_approval_scoring(spark, sample_dir), "evaluation_id")
     assert_as_good_as_the_bureau_score(staged, run_sql(sample_dir, f"FROM {NEWEST_IN_RAW}"), scores)
@@ -82,7 +93,8 @@ def test_bureau_score_estimate_beats_the_mean(spark, sample_dir, past_and_later)
     mean = np.mean([row["bvs_score"] for row in past if row["bvs_score"] in range(1001)])
     known = [row for row in estimates if row["known_score"] is not None]
     truth = column(known, "known_score")
-    assert np.linalg.norm(column(known, "estimated_score") - truth) <= 0.85 * np.linalg.norm(mean - truth)
+    error = np.linalg.norm(column(known, "estimated_score") - truth)
+    assert error <= 0.85 * np.linalg.norm(mean - truth)
 
 
 @pytest.mark.parametrize(
@@ -107,7 +119,8 @@ def test_later_outcomes_do_not_reach_the_model(
 
 
 def test_models_without_any_history_give_neutral_answers(spark, tmp_path):
-    data_dir = add_rows(tmp_path, staged_evaluations=[{"evaluation_id": "a", "update_timestamp": CUTOFF}])
+    only_row = {"evaluation_id": "a", "update_timestamp": CUTOFF}
+    data_dir = add_rows(tmp_path, staged_evaluations=[only_row])
     assert queries.approval_model(spark, data_dir).first()[-1] == pytest.approx(0.5)
     assert queries.bureau_score_estimation(spark, data_dir).first()[-1] == pytest.approx(500)
 
@@ -140,14 +153,16 @@ def test_scorecards_equal_a_direct_fit(spark, request, tables):
         own = [row for row in rows if row["issuer_id"] == issuer]
         inputs = np.array([[1, row["bvs_score"] / 1000, row["conventional_score"]] for row in own])
         fitted = [card["intercept"], card["bvs_weight"], card["conventional_weight"]]
-        assert fitted == pytest.approx(newton_fit(inputs, column(own, "label"), [0, 1, 1]), abs=1e-8)
+        direct = newton_fit(inputs, column(own, "label"), [0, 1, 1])
+        assert fitted == pytest.approx(direct, abs=1e-8)
         assert card["training_rows"] == len(own)
 
 
 @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
 def test_store_segments_are_tight_and_settled(spark, request, tables):
     stores = records(queries.store_segments(spark, request.getfixturevalue(tables)))
-    traits = np.array([column(stores, t) for t in ("approval_rate", "avg_bvs_score", "avg_duration_ms")]).T
+    names = ("approval_rate", "avg_bvs_score", "avg_duration_ms")
+    traits = np.column_stack([column(stores, name) for name in names])
     points = (traits - traits.mean(axis=0)) / traits.std(axis=0)
     segments = column(stores, "segment").astype(int)
     assert set(segments) == {0, 1, 2, 3}
@@ -190,8 +205,9 @@ def test_forecast_covers_dormant_and_brand_new_issuers(spark, tmp_path):
         {"issuer_id": name, "creation_timestamp": CUTOFF + timedelta(days=offset)}
         for name, offset in [("dormant", -400), ("new", -1), ("future", 3)]
     ]
-    days = records(queries.daily_volume_forecast(spark, add_rows(tmp_path, staged_evaluations=rows)))
-    assert {(day["issuer_id"], day["forecast_volume"]) for day in days} == {("dormant", 0), ("new", 1)}
+    forecast = queries.daily_volume_forecast(spark, add_rows(tmp_path, staged_evaluations=rows))
+    volumes = {(day["issuer_id"], day["forecast_volume"]) for day in records(forecast)}
+    assert volumes == {("dormant", 0), ("new", 1)}
 
 
 def test_planted_oddities_lead_the_review_queue(spark, tmp_path):

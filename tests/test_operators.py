@@ -12,6 +12,7 @@ from creditweir.operators.distributions import describe_integers, separation
 from creditweir.operators.logistic import fit_logistic_per_group
 from creditweir.operators.running import Running, with_running
 from creditweir.sources import schemas
+from creditweir.sources.scratch import Scratch
 from tests.support import assert_same_rows, by_key, frame, records
 
 KEYS = ["hot", "hot", "hot", "a", "b", None]
@@ -107,8 +108,10 @@ def test_components_of_long_chains_stars_and_random_graphs(spark):
         component.update(dict.fromkeys(joined, joined))
     expected = [{"node": n, "root": min(c)} for n, c in component.items() if n != min(c)]
 
-    table = frame(spark, [{"a": a, "b": b} for a, b in edges], schemas.struct(a="bigint", b="bigint"))
-    assert_same_rows(records(connected_components(table)), expected)
+    rows = [{"a": a, "b": b} for a, b in edges]
+    table = frame(spark, rows, schemas.struct(a="bigint", b="bigint"))
+    with Scratch(spark) as scratch:
+        assert_same_rows(records(connected_components(table, scratch)), expected)
 
 
 def test_logistic_fits_reach_the_minimum_even_when_classes_separate(spark):

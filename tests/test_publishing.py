@@ -36,7 +36,7 @@ def test_only_json_with_content_is_published(spark, tmp_path):
     empty = ["{}", " { }\n", "[]", "null", "false", '""', "0", "-0.0", "0e5"]
     # Broken bodies, made up for this test.
     unparseable = [None, "", "  ", "{'a': 1}", '{"a": 1', '{"a": 1} x', "a=1&b=2"]
-    published = ["[null]", '"0"', '" "', "true", "0.01", '{\n"aviso": "manuten\\u00e7ão"}', "7", "7"]
+    published = ["[null]", '"0"', '" "', "true", "0.01", '{\n"aviso": "a\\u00e7ão"}', "7", "7"]
     bodies = [*published, *empty, *unparseable]
     requests = [{"request_id": n, "received_at": START, "body": b} for n, b in enumerate(bodies)]
 
@@ -47,6 +47,5 @@ def test_only_json_with_content_is_published(spark, tmp_path):
     assert [json.loads(a["message"]) for a in accepted] == [json.loads(b) for b in published]
     assert not any("\n" in a["message"] or "\\u" in a["message"] for a in accepted)
     assert len({a["message_id"] for a in accepted}) == len(published)
-    assert {(a["outcome"], a["error"], a["message_id"], a["message"]) for a in answers.values()} == {
-        ("rejected", "empty body", None, None)
-    }
+    for answer in answers.values():
+        assert list(answer.values())[2:] == ["rejected", "empty body", None, None]

@@ -1,5 +1,9 @@
 """Decoding and validation. The broken messages are made up for these tests."""
 
+import base64
+import re
+from itertools import product
+
 from creditweir.events.routing import decode_deliveries, route
 from creditweir.sources import schemas
 from creditweir.sources.inputs import land_deliveries, read_landed_deliveries
@@ -73,8 +77,25 @@ def test_undecodable_data_is_kept_as_it_came(spark):
     }
 
 
+def test_only_padded_standard_base64_of_utf8_is_decoded(spark):
+    def decoded(data):
+        if len(data) % 4 or not re.fullmatch("[A-Za-z0-9+/]+={0,2}", data):
+            return None
+        try:
+            return base64.b64decode(data).decode()
+        except UnicodeDecodeError:
+            return None
+
+    candidates = ["".join(chars) for n in range(1, 9) for chars in product("Q= ", repeat=n)]
+    candidates += ["w6k=", "7aCA", "wIA=", "QQ\u00a0=", "Qé=="]
+    deliveries = frame(spark, [delivery(1, data=data) for data in candidates], schemas.DELIVERY)
+    bodies = {row["data"]: row["body"] for row in records(decode_deliveries(deliveries))}
+    assert bodies == {data: decoded(data) for data in candidates}
+
+
 def test_headers_of_an_invalid_event_are_still_read(spark):
-    [row] = routed(spark, [delivery(1, envelope(42, payload(status=ABSENT), event_timestamp=START))])
+    text = envelope(42, payload(status=ABSENT), event_timestamp=START)
+    [row] = routed(spark, [delivery(1, text)])
     assert [row[name] for name in schemas.HEADERS.names] == ["42", "a", "UPDATE", START]
 
 

@@ -2,6 +2,7 @@
 
 from collections import Counter, defaultdict
 from datetime import timedelta
+from operator import itemgetter
 
 import pytest
 
@@ -23,7 +24,8 @@ def crowded_dir(tmp_path_factory):
     ]
 
     def key(n):
-        return "third" if n % 3 == 0 else "1%" if n % 99 == 1 else "0.4%" if n % 249 == 2 else str(n)
+        shares = {"a third": n % 3 == 0, "1%": n % 99 == 1, "0.4%": n % 249 == 2}
+        return next((name for name, hit in shares.items() if hit), str(n))
 
     raw = [
         raw_row(str(n), at(seconds=n), evaluation_id=key(n), document=None, store_id=key(n + 1))
@@ -39,7 +41,7 @@ def data_dir(request):
 
 
 def paired(estimates, truths, *key):
-    left, right = ({tuple(row[k] for k in key): row for row in rows} for rows in (estimates, truths))
+    left, right = ({itemgetter(*key)(row): row for row in rows} for rows in (estimates, truths))
     assert left.keys() == right.keys()
     return [(left[k], right[k]) for k in right]
 

@@ -115,7 +115,8 @@ def test_an_alert_comes_with_time_and_goes_with_a_late_decision(spark, tmp_path)
     feed = Feed(spark, queries.stream_decision_timeouts, tmp_path)
 
     def alerts_after(published_at, **columns):
-        return list(by_key(feed(raw_events=[raw_row("1", published_at, **columns)]), "evaluation_id"))
+        alerts = feed(raw_events=[raw_row("1", published_at, **columns)])
+        return list(by_key(alerts, "evaluation_id"))
 
     assert alerts_after(at(hours=24), update_timestamp=at()) == []
     assert alerts_after(at(days=3), evaluation_id=None) == ["a"]

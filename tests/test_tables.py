@@ -5,11 +5,14 @@ import pyarrow.parquet as pq
 import pytest
 
 from creditweir import Warehouse
+from creditweir.monitoring.queries import audit_reconciliation
+from creditweir.plans.queries import create_base_tables, merge_change_feed
 from creditweir.sources import schemas, scratch
 from creditweir.sources.folders import Folder
 from creditweir.sources.tables import Layout, LogTable, SnapshotTable
+from creditweir.streaming.queries import stream_error_rate
 from tests.made_up import at
-from tests.support import frame, records
+from tests.support import assert_same_rows, frame, records, run_sql, sql_of
 
 EVENTS = schemas.struct(name="string", happened_at="timestamp")
 LAYOUT = Layout(EVENTS, "happened_at", ("name",))
@@ -91,6 +94,23 @@ def test_a_log_grows_and_tells_what_was_added(spark, tmp_path):
     assert before < files(log)
 
 
+def test_an_append_ignores_what_a_killed_append_left_behind(spark, tmp_path):
+    log = LogTable(spark, str(tmp_path), LAYOUT)
+    log.append(events(spark, a=1))
+    [stored] = files(log)
+    finished_task = stored.parents[1] / "_temporary/0/task_1_0001_m_000000" / stored.parent.name
+    finished_task.mkdir(parents=True)
+    (finished_task / "part-0.parquet").write_bytes(stored.read_bytes())
+    log.append(events(spark, b=1))
+    assert names(log.read()) == "ab"
+
+
+def test_a_warehouse_serves_as_input_for_reports_and_streams(spark, awkward_dir, tmp_path):
+    create_base_tables(spark, awkward_dir, str(tmp_path))
+    for query in (audit_reconciliation, merge_change_feed, stream_error_rate):
+        assert_same_rows(records(query(spark, str(tmp_path))), run_sql(awkward_dir, sql_of(query)))
+
+
 def test_creating_empties_a_table_only_on_request(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path))
     warehouse.create_missing()
