@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from creditweir.functions.evaluation import HAS_DOCUMENT
-from creditweir.operators.grouping import aggregate
+from creditweir.operators.grouping import aggregate, sketch_in_parts
 from creditweir.sources import schemas
 from creditweir.sources.scratch import materialize
 from creditweir.sources.tables import Layout
@@ -51,11 +51,13 @@ def issuer_overlap(staging: DataFrame) -> DataFrame:
     Staging is reduced to one theta sketch per issuer in a single pass, so that only sketches are
     paired, one pair for each row of the result.
     """
-    sketches = aggregate(
+    parts = sketch_in_parts(
         staging.where(f"issuer_id IS NOT NULL AND {HAS_DOCUMENT}"),
         ["issuer_id"],
         sketch=f"theta_sketch_agg(document, {_THETA_PRECISION})",
     )
+    merged = f"theta_union_agg(sketch, {_THETA_PRECISION})"
+    sketches = aggregate(parts, ["issuer_id"], sketch=merged)
     numbered = materialize(sketches.selectExpr("*", "row_number() OVER (ORDER BY issuer_id) place"))
     later = numbered.where("place > 1").selectExpr(
         "issuer_id AS issuer_b", "sketch AS sketch_b", "explode(sequence(1, place - 1)) AS place"

@@ -41,14 +41,12 @@ def decode_deliveries(deliveries: DataFrame) -> DataFrame:
     )
 
 
-def receive_messages(messages: DataFrame) -> DataFrame:
+def receive_messages(messages: DataFrame, received_at: str = "current_timestamp()") -> DataFrame:
     """Arrivals straight from topic messages, which have no transport encoding to undo."""
     return messages.selectExpr(
         "xxhash64(message_id) AS delivery_id",
-        "publish_time AS received_at",
+        f"{received_at} AS received_at",
         "body AS data",
-        "message_id",
-        "publish_time",
         "body",
         "string(NULL) AS decode_error",
     )

@@ -22,13 +22,16 @@ STRICTLY_NEWER = MergeRule(
         new.update_timestamp > old.update_timestamp)""",
     null_keys_match=False,
 )
-# A total order with null as the oldest version and as one id. Streams need it: under SQL
-# comparison the outcome would depend on where micro-batches happen to end.
-NEWEST_WINS = MergeRule(
-    key="evaluation_id",
-    replaces="""struct(new.update_timestamp, new.source_timestamp)
-        > struct(old.update_timestamp, old.source_timestamp)""",
-)
+
+
+def newest_wins(precedence: str) -> MergeRule:
+    """A total order: null is the oldest version and one id, and a column settles equal versions.
+
+    Streams need it, since under SQL comparison the outcome would depend on where micro-batches end.
+    ``precedence`` is an expression over ``{row}.<column>``, and the greater value wins.
+    """
+    rank = f"struct({{row}}.update_timestamp, {{row}}.source_timestamp, {precedence} AS precedence)"
+    return MergeRule("evaluation_id", f"{rank.format(row='new')} > {rank.format(row='old')}")
 
 
 def payload_reader(fields: Sequence[str]) -> JsonReader:
@@ -71,6 +74,6 @@ def newest_in_staging(staging: DataFrame, columns: Sequence[str]) -> DataFrame:
     return newest_per_evaluation(versions, "ingested_at")
 
 
-def as_staging_rows(versions: DataFrame) -> DataFrame:
-    """Versions in the shape of staging, stamped with the time of the run."""
-    return versions.selectExpr(*ALL_FIELDS, "current_timestamp() AS ingested_at")
+def as_staging_rows(versions: DataFrame, *extra: str) -> DataFrame:
+    """Versions in the shape of staging, stamped with the time of the run, plus ``extra`` items."""
+    return versions.selectExpr(*ALL_FIELDS, "current_timestamp() AS ingested_at", *extra)

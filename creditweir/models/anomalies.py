@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from creditweir.events.versions import newest_in_staging
 from creditweir.functions.evaluation import (
-    DECIDED,
+    APPROVED,
+    DENIED,
     DURATION_MS,
     HAS_REAL_DOCUMENT,
     LABEL,
@@ -29,17 +30,21 @@ _USED_COLUMNS = (
     "evaluation_start_ts",
     "evaluation_end_ts",
 )
-# Each aspect is an observation and the context it is expected in. Both are coarse codes, so all
-# aspects together have a few thousand cells at most, whatever the data.
+_BUREAU_DECILE = f"{SCORE_BAND} div 100"
+_LENDER_DECILE = f"if({VALID_CONVENTIONAL_SCORE}, least(floor(conventional_score * 10), 9), NULL)"
+_OUTCOME = f"CASE WHEN {APPROVED} THEN 1 WHEN {DENIED} THEN 0 ELSE 2 END * 3 + coalesce({LABEL}, 2)"
+_DURATION_MAGNITUDE = f"if({DURATION_MS} < 0, 0, 1 + ceil(log2({DURATION_MS} + 1)))"
+_BORROWER_DAY = "least(requests_that_day, 8) * 10 + least(stores_that_day, 8)"
+
+# Each aspect is an observation and the context it is expected in. Both are null or a code below
+# 99, so an aspect has at most 10,000 cells whatever the data, and their table can be broadcast.
+_CODES = 100
 _ASPECTS = {
-    "scores": (
-        f"if({VALID_CONVENTIONAL_SCORE}, least(floor(conventional_score * 10), 9), NULL)",
-        SCORE_BAND,
-    ),
-    "outcome": (f"concat_ws('/', if({DECIDED}, status, 'OPEN'), string({LABEL}))", SCORE_BAND),
-    "duration": (f"sign({DURATION_MS}) * ceil(log2(abs({DURATION_MS}) + 1))", "NULL"),
-    "hour": ("hour(creation_timestamp)", "dayofweek(creation_timestamp) IN (1, 7)"),
-    "borrower": ("concat(least(requests_that_day, 8), '/', least(stores_that_day, 8))", "NULL"),
+    "scores": (_LENDER_DECILE, _BUREAU_DECILE),
+    "outcome": (_OUTCOME, _BUREAU_DECILE),
+    "duration": (_DURATION_MAGNITUDE, "0"),
+    "hour": ("hour(creation_timestamp)", "int(dayofweek(creation_timestamp) IN (1, 7))"),
+    "borrower": (_BORROWER_DAY, "0"),
 }
 
 
@@ -51,10 +56,11 @@ def review_queue(staging: DataFrame) -> DataFrame:
     at an odd hour, a borrower in several stores on one day. A typical evaluation scores about 0.
     """
     cells = materialize(_cells(staging))
-    surprises = F.broadcast(materialize(_surprises(cells)))
+    surprises = materialize(_surprises(cells))
     scored = cells
     for aspect in _ASPECTS:
-        scored = scored.join(surprises.toDF(aspect, f"{aspect}_surprise"), aspect)
+        own = surprises.where(f"aspect = '{aspect}'").drop("aspect")
+        scored = scored.join(F.broadcast(own.toDF(aspect, f"{aspect}_surprise")), aspect)
 
     parts = [f"{aspect}_surprise" for aspect in _ASPECTS]
     strongest = ", ".join(f"struct({a}_surprise AS bits, '{a}' AS aspect)" for a in _ASPECTS)
@@ -83,15 +89,16 @@ def _cells(staging: DataFrame) -> DataFrame:
         stores_that_day="count(DISTINCT store_id)",
     ).where("requests_that_day > 1")
     in_context = look_up(evaluations, borrower_days, ["document", "day"], "left")
+    missing = _CODES - 1
     cells = {
-        name: f"struct('{name}' AS aspect, string({context}) AS context, string({seen}) AS seen)"
-        for name, (seen, context) in _ASPECTS.items()
+        aspect: f"int(coalesce({context}, {missing}) * {_CODES} + coalesce({seen}, {missing}))"
+        for aspect, (seen, context) in _ASPECTS.items()
     }
     return in_context.selectExpr("evaluation_id", "issuer_id", "store_id", *named(**cells))
 
 
 def _surprises(cells: DataFrame) -> DataFrame:
-    occurrences = cells.selectExpr(f"explode(array({', '.join(_ASPECTS)})) AS cell")
-    counts = aggregate(occurrences, ["cell"], size="count(*)")
-    commonest = "max(size) OVER (PARTITION BY cell.aspect, cell.context)"
-    return counts.selectExpr("cell", f"log2({commonest} / size) AS surprise")
+    occurrences = cells.unpivot([], list(_ASPECTS), "aspect", "cell")
+    counts = aggregate(occurrences, ["aspect", "cell"], size="count(*)")
+    commonest = f"max(size) OVER (PARTITION BY aspect, cell div {_CODES})"
+    return counts.selectExpr("aspect", "cell", f"log2({commonest} / size) AS surprise")

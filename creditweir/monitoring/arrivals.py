@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from creditweir.analytics.lifecycle import DATED_VERSION
 from creditweir.events.versions import flatten
 from creditweir.functions.temporal import DAY_SECONDS, HOUR_SECONDS, MINUTE_SECONDS, elapsed_ms
-from creditweir.operators.grouping import aggregate, columns, named
+from creditweir.operators.grouping import aggregate, columns, named, sketch_in_parts
 from creditweir.operators.joins import look_up
 from creditweir.operators.running import Running, by_minute, with_running
 from creditweir.sources.scratch import materialize
@@ -15,7 +15,7 @@ _ARRIVAL_DATE = "to_date(published_at) AS arrival_date"
 _LATE_SECONDS = {"over_minute": MINUTE_SECONDS, "over_hour": HOUR_SECONDS, "over_day": DAY_SECONDS}
 
 # A percentile's rank is off by at most one part in this many.
-_QUANTILE_ACCURACY = 10_000
+_QUANTILE_ACCURACY = 2_000
 
 _WATCHED_KEYS = ("evaluation_id", "document", "store_id")
 _HOT_SHARE = 0.0075
@@ -107,15 +107,20 @@ def hot_keys(raw: DataFrame) -> DataFrame:
 
     One pass fills a frequent-items sketch of fixed size for each kind of key.
     """
-    candidates = int(1 / _HOT_SHARE) + 1
-    sketched = aggregate(
-        flatten(raw, _WATCHED_KEYS, keep=()),
-        [],
+    keys = flatten(raw, _WATCHED_KEYS, keep=()).unpivot([], None, "key_name", "key_value")
+    parts = sketch_in_parts(
+        keys,
+        ["key_name"],
         total_rows="count(*)",
-        **{key: f"approx_top_k({key}, {candidates}, {_SKETCH_COUNTERS})" for key in _WATCHED_KEYS},
+        sketch=f"approx_top_k_accumulate(key_value, {_SKETCH_COUNTERS})",
     )
-    return (
-        sketched.unpivot("total_rows", list(_WATCHED_KEYS), "key_name", "frequent")
-        .selectExpr("key_name", "inline(frequent) AS (key_value, estimated_rows)", "total_rows")
-        .where(f"key_value IS NOT NULL AND estimated_rows >= {_HOT_SHARE} * total_rows")
+    merged = aggregate(
+        parts,
+        ["key_name"],
+        total_rows="sum(total_rows)",
+        sketch=f"approx_top_k_combine(sketch, {_SKETCH_COUNTERS})",
     )
+    most_frequent = f"approx_top_k_estimate(sketch, {int(1 / _HOT_SHARE) + 1})"
+    return merged.selectExpr(
+        "key_name", f"inline({most_frequent}) AS (key_value, estimated_rows)", "total_rows"
+    ).where(f"key_value IS NOT NULL AND estimated_rows >= {_HOT_SHARE} * total_rows")

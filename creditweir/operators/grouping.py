@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_SKETCH_PARTS = 512
+
 
 def named(**expressions: str) -> list[str]:
     """Select items of the form ``expression AS name``."""
@@ -21,6 +23,15 @@ def aggregate(rows: DataFrame, keys: Sequence[str], /, **measures: str) -> DataF
     return rows.groupBy(*columns(*keys)).agg(*columns(*named(**measures)))
 
 
+def sketch_in_parts(rows: DataFrame, keys: Sequence[str], /, **sketches: str) -> DataFrame:
+    """Aggregate each of a few keys into a bounded number of parts, which the caller merges.
+
+    Every task emits a whole sketch per key. One reducer cannot take those of a million tasks.
+    """
+    part = f"spark_partition_id() % {_SKETCH_PARTS} AS _part"
+    return aggregate(rows.selectExpr("*", part), [*keys, "_part"], **sketches).drop("_part")
+
+
 def best_per_key(
     rows: DataFrame, keys: Sequence[str], rank: Sequence[str], /, **measures: str
 ) -> DataFrame:

@@ -52,10 +52,13 @@ def plan_merge(table: SnapshotTable, offered: DataFrame, rule: MergeRule) -> Dat
     )
 
 
-def apply_merge(table: SnapshotTable, changes: DataFrame, rule: MergeRule) -> None:
+def apply_merge(
+    table: SnapshotTable, changes: DataFrame, rule: MergeRule, **notes: int | None
+) -> None:
     """Rewrite the days that the result of ``plan_merge`` touches, and only those."""
     days = distinct_days(changes, "explode(touched_days)")
     if not days:
+        table.annotate(**notes)
         return
     inserts, updates = (
         changes.where(f"merge_action = '{action}'").to(table.layout.schema)
@@ -69,7 +72,7 @@ def apply_merge(table: SnapshotTable, changes: DataFrame, rule: MergeRule) -> No
         .selectExpr("coalesce(new._row, struct(old.*)) AS _row")
         .select("_row.*")
     )
-    table.replace_days(revised.unionByName(inserts), days)
+    table.replace_days(revised.unionByName(inserts), days, **notes)
 
 
 def merge_with_changes(
@@ -77,17 +80,20 @@ def merge_with_changes(
     offered: DataFrame,
     rule: MergeRule,
     materialize: Callable[[DataFrame], DataFrame],
+    **notes: int | None,
 ) -> DataFrame:
     """Merge one row per key into the table; return the changes, as kept by ``materialize``."""
     changes = materialize(plan_merge(table, materialize(offered), rule))
-    apply_merge(table, changes, rule)
+    apply_merge(table, changes, rule, **notes)
     return changes
 
 
-def merge_into(table: SnapshotTable, offered: DataFrame, rule: MergeRule) -> None:
-    """Merge one row per key into the table."""
-    if not table.version().day_folders:
-        table.replace(offered)
+def merge_into(
+    table: SnapshotTable, offered: DataFrame, rule: MergeRule, **notes: int | None
+) -> None:
+    """Merge one row per key into the table, and publish ``notes`` with the result."""
+    if not table.days():
+        table.replace(offered, **notes)
         return
     with Scratch(table.spark) as scratch:
-        merge_with_changes(table, offered, rule, scratch.materialize)
+        merge_with_changes(table, offered, rule, scratch.materialize, **notes)

@@ -1,40 +1,53 @@
 """The consumer: one batch of arrivals through all ten tables."""
 
 from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
 from creditweir.events import log_entries
 from creditweir.events.log_entries import STAGES, Outcome
 from creditweir.events.routing import ACCEPTED, route
-from creditweir.events.versions import (
-    ALL_FIELDS,
-    NEWEST_WINS,
-    as_staging_rows,
-    newest_per_evaluation,
-)
+from creditweir.events.versions import ALL_FIELDS, VERSION, as_staging_rows, newest_wins
+from creditweir.functions.temporal import earliness
+from creditweir.operators.grouping import best_per_key
 from creditweir.operators.merge import merge_into
 from creditweir.plans.layers import ANALYTICS, ML, update_layer
 from creditweir.session import concurrently
+from creditweir.sources import schemas
 from creditweir.sources.scratch import Scratch
-from creditweir.sources.tables import LogTable
-from creditweir.sources.warehouse import Warehouse
+from creditweir.sources.tables import LogTable, SnapshotTable
+from creditweir.sources.warehouse import STAGING, Warehouse
+
+# The consumer stores one column that readers of staging do not see. It settles equal versions that
+# come in different batches. A row that another job loaded lacks it, and yields to no equal version.
+_RANKED_STAGING = replace(STAGING, schema=schemas.struct(STAGING.schema, precedence="bigint"))
+_HIGHEST_PRECEDENCE = 2**63 - 1
+CONSUMER_RULE = newest_wins(f"coalesce({{row}}.precedence, {_HIGHEST_PRECEDENCE})")
 
 
 class Consumer:
     """Applies arrivals to a warehouse, for the batch job and the stream alike.
 
     Every step can be repeated without effect, so a batch that failed anywhere is simply run again.
+    Of two equal versions, the one with the earlier ``first_by`` is staged.
 
     To recognise a repeat of any age, each batch scans the key columns of the three logs. If the
     transport bounds how late a repeat can come, ``repeat_horizon_days`` limits that scan to each
     log's newest days. An older repeat is then logged again, but still cannot change staging.
     """
 
-    def __init__(self, warehouse: Warehouse, repeat_horizon_days: int | None = None):
+    def __init__(
+        self,
+        warehouse: Warehouse,
+        first_by: str = "received_at",
+        repeat_horizon_days: int | None = None,
+    ):
         if repeat_horizon_days is not None and repeat_horizon_days < 1:
             raise ValueError("repeat_horizon_days must be at least 1")
         self.warehouse = warehouse
+        self._staging = SnapshotTable(warehouse.spark, warehouse.staging.path, _RANKED_STAGING)
+        self._first_by = first_by
         self._horizon = repeat_horizon_days
 
     def consume(self, arrivals: DataFrame) -> None:
@@ -72,9 +85,10 @@ class Consumer:
         That includes events which the raw log already held: they may be there from an attempt at
         this batch that failed before its merge.
         """
-        arrival = ("received_at", "event_timestamp")
-        newest = newest_per_evaluation(accepted.selectExpr(*ALL_FIELDS, *arrival), *arrival)
-        merge_into(self.warehouse.staging, as_staging_rows(newest), NEWEST_WINS)
+        precedence = f"coalesce({earliness(self._first_by)}, -{_HIGHEST_PRECEDENCE}) AS precedence"
+        versions = accepted.selectExpr(*ALL_FIELDS, precedence)
+        newest = best_per_key(versions, ["evaluation_id"], [*VERSION, "precedence"])
+        merge_into(self._staging, as_staging_rows(newest, "precedence"), CONSUMER_RULE)
 
     def refresh_analytics(self) -> None:
         """Bring the detail, daily and KPI tables up to date."""

@@ -1,12 +1,14 @@
 """Looks at tables after a load."""
 
 from collections.abc import Mapping
-from functools import reduce
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 
 from creditweir.functions.json_values import json_object
 from creditweir.operators.grouping import aggregate
+from creditweir.session import concurrently
 from creditweir.sources.tables import Table
 
 
@@ -25,19 +27,22 @@ def partition_report(tables: Mapping[str, Table]) -> DataFrame:
     )
 
 
-def preview(tables: Mapping[str, DataFrame], rows_each: int = 1000) -> DataFrame:
-    """Any ``rows_each`` rows of every table, numbered and rendered as JSON objects."""
-    samples = [
-        rows.limit(rows_each).selectExpr(
+def preview(spark: SparkSession, tables: Mapping[str, DataFrame], size: int = 1000) -> DataFrame:
+    """Any ``size`` rows of every table, numbered and rendered as JSON objects.
+
+    Each sample is fetched by itself, so that Spark stops at the first partitions that fill it. A
+    limit in the middle of a plan would take that many rows from every partition of the table.
+    """
+
+    def sample(name: str, rows: DataFrame) -> pa.Table:
+        shown = rows.selectExpr(
             f"'{name}' AS table_name",
             f"{len(rows.columns)}L AS column_count",
             f"{json_object('*')} AS row_json",
         )
-        for name, rows in tables.items()
-    ]
-    return reduce(DataFrame.union, samples).selectExpr(
-        "table_name",
-        "bigint(row_number() OVER (PARTITION BY table_name ORDER BY row_json)) AS row_no",
-        "column_count",
-        "row_json",
-    )
+        fetched = shown.limit(size).toArrow()
+        return fetched.add_column(1, "row_no", pa.array(range(1, len(fetched) + 1), pa.int64()))
+
+    samples = concurrently(spark, *(partial(sample, *table) for table in tables.items()))
+    # In one chunk, because Spark stops reading an Arrow table at its first empty chunk.
+    return spark.createDataFrame(pa.concat_tables(samples).combine_chunks())

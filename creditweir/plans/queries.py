@@ -92,7 +92,7 @@ def inspect_layer_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     base = {name: read_table(spark, data_dir, source) for source, name in BASE_TABLES.items()}
     derivations = layers.ANALYTICS | layers.ML
     derived = {name: derive(base["staging"]) for name, derive in derivations.items()}
-    return inspection.preview(base | derived)
+    return inspection.preview(spark, base | derived)
 
 
 def create_base_tables(

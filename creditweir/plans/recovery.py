@@ -55,9 +55,10 @@ def replay_failures(warehouse: Warehouse, quarantine: DataFrame) -> DataFrame:
     quarantine keeps all its rows.
     """
     failed = quarantine.where("error_stage = 'processing'").selectExpr(
-        "event_id AS message_id", "quarantined_at AS publish_time", "payload AS body"
+        "event_id AS message_id", "quarantined_at", "payload AS body"
     )
-    sound = log_entries.distinct_events(route(receive_messages(failed)), failures="count(*)")
+    checked = route(receive_messages(failed, received_at="quarantined_at"))
+    sound = log_entries.distinct_events(checked, failures="count(*)")
     with Scratch(warehouse.spark) as scratch:
         candidates = scratch.materialize(sound)
         recovered = materialize(log_entries.new_raw_entries(candidates, warehouse.raw.read()))

@@ -7,17 +7,11 @@ compared with the table's key columns, and only the days that change are rewritt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from creditweir.events.versions import (
-    ALL_FIELDS,
-    VERSION,
-    VERSIONED_ID,
-    newest_in_raw,
-    newest_in_staging,
-)
+from creditweir.events.versions import ALL_FIELDS, VERSION, VERSIONED_ID, newest_in_raw, newest_wins
 from creditweir.functions.temporal import earliness
 from creditweir.operators.grouping import best_per_key
 from creditweir.operators.incremental import follow
-from creditweir.operators.merge import MergeRule, merge_into
+from creditweir.operators.merge import merge_into
 from creditweir.plans.layers import DAILY_INPUTS, daily_rows, feature_items
 from creditweir.sources import schemas, warehouse
 from creditweir.sources.scratch import Scratch
@@ -25,14 +19,7 @@ from creditweir.sources.tables import Layout, SnapshotTable, day_name, distinct_
 from creditweir.streaming.runner import already_counted, each_batch, payloads
 
 # Of two equal versions the one published first wins, whichever of them is read first.
-NEWEST_THEN_EARLIEST = MergeRule(
-    key="evaluation_id",
-    replaces=" > ".join(
-        f"struct({side}.update_timestamp, {side}.source_timestamp, "
-        f"{earliness(side + '.published_at')} AS earliness)"
-        for side in ("new", "old")
-    ),
-)
+NEWEST_THEN_EARLIEST = newest_wins(earliness("{row}.published_at"))
 # What a table stores besides update_timestamp, so that this rule can be applied to it.
 TIE_BREAKERS = schemas.struct(source_timestamp="bigint", published_at="timestamp")
 
@@ -56,8 +43,11 @@ class EvaluationState:
         self._table = SnapshotTable(spark, f"{root}/evaluation_state", self._LAYOUT)
 
     def seed(self, staging: DataFrame) -> None:
-        """Start from the staged rows, unless there is state already."""
-        stored = newest_in_staging(staging, ALL_FIELDS).selectExpr(
+        """Start from the staged rows, unless there is state already.
+
+        An id that is staged twice stays so until its first event arrives.
+        """
+        stored = staging.selectExpr(
             "*", "'stored' AS origin", "ingested_at AS known_since", "0L AS arrivals"
         )
         self._table.seed(stored)

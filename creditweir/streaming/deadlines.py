@@ -1,10 +1,9 @@
 """Streams that react to the passing of time: undecided evaluations and undelivered events.
 
-Stream time is the greatest ``published_at`` seen so far. Deadlines are stored by day, so that
-moving the clock looks only at the days it passes, and not at everything that is still open.
+Stream time is the greatest ``published_at`` seen so far. It is published together with the rows
+that it applies to.
 """
 
-from collections.abc import Callable
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,6 +38,7 @@ class DecisionTimeouts:
 
     A late event can move an opening back or bring a timely decision, which withdraws the alert.
     So all openings and decisions are kept, and a touched evaluation is worked out afresh.
+    Waits are stored by the day they fall due, so the clock looks only at the days that it passes.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -67,7 +67,19 @@ class DecisionTimeouts:
             )
             merge_into(self._waits, waits, _WAIT_CHANGED)
             self._marks.append(new)
-            _advance(self._alerts, self._waits, _timed_out, _latest(versions, "published_at"))
+            self._raise_alerts(_advanced_time(self._alerts, versions, "published_at"))
+
+    def _raise_alerts(self, now: int | None) -> None:
+        before = _stream_time(self._alerts)
+        passed = [day for day in self._waits.days() if _day_of(before) <= day <= _day_of(now)]
+        timed_out = f"due_at < {_instant(now)} AND (decided_at IS NULL OR decided_at > due_at)"
+        follow(
+            self._alerts,
+            self._waits,
+            lambda waits: waits.where(timed_out),
+            also_days=passed if now != before else (),
+            stream_time=now,
+        )
 
 
 class DeliveryCheck:
@@ -79,9 +91,7 @@ class DeliveryCheck:
 
     def __init__(self, spark: SparkSession, root: str):
         self._root = root
-        states = Layout(schemas.struct(_MATCH, delivery_state="string"), "due_at")
         self._matches = SnapshotTable(spark, f"{root}/delivery_matches", Layout(_MATCH, "due_at"))
-        self._states = SnapshotTable(spark, f"{root}/delivery_states", states)
 
     def writer(self, outbox: DataFrame, raw: DataFrame) -> DataStreamWriter:
         """Apply a stream of outbox rows and a stream of raw rows."""
@@ -94,55 +104,40 @@ class DeliveryCheck:
             first_published_at="min(published_at)",
             last_published_at="max(published_at)",
         )
-        return each_batch(events, self._root, "delivery_states", self._apply)
+        return each_batch(events, self._root, "delivery_matches", self._apply)
 
     def read(self) -> DataFrame:
         """The state of every outbox event that has a timestamp."""
-        return self._states.read()
+        return self._matches.read().selectExpr(
+            "*",
+            f"""CASE WHEN first_published_at <= due_at THEN 'on_time'
+                WHEN first_published_at > due_at THEN 'late'
+                WHEN {_instant(_stream_time(self._matches))} > due_at THEN 'overdue'
+                ELSE 'waiting' END AS delivery_state""",
+        )
 
     def _apply(self, events: DataFrame, _batch_id: int) -> None:
         with Scratch(self._matches.spark) as scratch:
             events = scratch.materialize(events)
-            merge_into(self._matches, events.where("due_at IS NOT NULL"), _MATCH_CHANGED)
-            seen = _latest(events, "last_published_at")
-            _advance(self._states, self._matches, _delivery_states, seen)
-
-
-def _timed_out(waits: DataFrame, now: str) -> DataFrame:
-    return waits.where(f"due_at < {now} AND (decided_at IS NULL OR decided_at > due_at)")
+            now = _advanced_time(self._matches, events, "last_published_at")
+            sent = events.where("due_at IS NOT NULL")
+            merge_into(self._matches, sent, _MATCH_CHANGED, stream_time=now)
 
 
-def _delivery_states(matches: DataFrame, now: str) -> DataFrame:
-    return matches.selectExpr(
-        "*",
-        f"""CASE WHEN first_published_at <= due_at THEN 'on_time'
-            WHEN first_published_at > due_at THEN 'late'
-            WHEN {now} > due_at THEN 'overdue'
-            ELSE 'waiting' END AS delivery_state""",
-    )
+def _stream_time(table: SnapshotTable) -> int | None:
+    """The time that the table is current for, in microseconds since the epoch."""
+    return table.version().notes.get("stream_time")
 
 
-def _latest(rows: DataFrame, instant: str) -> int | None:
-    """The greatest instant, in microseconds since the epoch."""
-    return rows.selectExpr(f"unix_micros(max({instant}))").first()[0]
+def _advanced_time(table: SnapshotTable, batch: DataFrame, instant: str) -> int | None:
+    latest = f"greatest(max({instant}), {_instant(_stream_time(table))})"
+    return batch.selectExpr(f"unix_micros({latest})").first()[0]
 
 
-def _advance(
-    target: SnapshotTable,
-    deadlines: SnapshotTable,
-    assess: Callable[[DataFrame, str], DataFrame],
-    seen: int | None,
-) -> None:
-    """Move stream time to ``seen``, if that is later, and assess what changed or fell due."""
-    before = target.version().notes.get("stream_time")
-    now = max((time for time in (before, seen) if time is not None), default=None)
-    passed = []
-    if now != before:
-        first = "" if before is None else _day_of(before)
-        passed = [day for day in deadlines.days() if first <= day <= _day_of(now)]
-    clock = f"timestamp_micros({'NULL' if now is None else now})"
-    follow(target, deadlines, lambda rows: assess(rows, clock), also_days=passed, stream_time=now)
+def _instant(micros: int | None) -> str:
+    return "timestamp(NULL)" if micros is None else f"timestamp_micros({micros})"
 
 
-def _day_of(micros: int) -> str:
-    return (date(1970, 1, 1) + timedelta(microseconds=micros)).isoformat()
+def _day_of(micros: int | None) -> str:
+    """The day's name. Before any time is known, a name that sorts before all others."""
+    return "" if micros is None else str(date(1970, 1, 1) + timedelta(microseconds=micros))

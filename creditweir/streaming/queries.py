@@ -79,7 +79,8 @@ def outbox_to_layers(
     warehouse.create_missing()
     topic = Topic(spark, warehouse.root, "outbox")
     drain(topic.writer(outbox_messages(stream_texts(spark, data_dir, "outbox_events"))))
-    drain(consumer_stream(Consumer(warehouse), receive_messages(topic.subscribe()), "outbox"))
+    consumer = Consumer(warehouse, first_by="event_timestamp")
+    drain(consumer_stream(consumer, receive_messages(topic.subscribe()), "outbox"))
     return warehouse.daily.read()
 
 

@@ -1,7 +1,7 @@
 import pytest
 
 from creditweir import Warehouse
-from creditweir.events.versions import NEWEST_WINS, STRICTLY_NEWER
+from creditweir.events.versions import STRICTLY_NEWER, newest_wins
 from creditweir.operators.merge import merge_into
 from creditweir.plans import queries
 from creditweir.plans.layers import daily_rows
@@ -11,6 +11,7 @@ from creditweir.sources.warehouse import DAILY_BY_DAY
 from tests.made_up import START, at, raw_row
 from tests.support import add_rows, assert_same_rows, by_key, frame, records
 
+NEWEST_WINS = newest_wins(precedence="0")
 # Stored and offered (day, source_timestamp); whether the strict and the total order replace.
 CASES = {
     "newer": ((1, 9), (2, 1), True, True),
