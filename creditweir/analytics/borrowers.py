@@ -1,21 +1,13 @@
-"""What each borrower did over time. A borrower is a document, the tax number."""
+"""Borrowers at a glance. A borrower is a document, the tax number."""
 
 from pyspark.sql import DataFrame
 
-from creditweir.events.versions import VERSION, newest_in_staging
-from creditweir.functions.evaluation import APPROVED, DENIED, HAS_DOCUMENT
-from creditweir.functions.temporal import earliness, elapsed_ms, month_of
+from creditweir.events.versions import VERSION
+from creditweir.functions.evaluation import APPROVED, HAS_DOCUMENT
+from creditweir.functions.temporal import earliness, month_of
 from creditweir.operators.grouping import aggregate, best_per_key
-from creditweir.operators.joins import look_up
-from creditweir.operators.running import Running, by_minute, with_running
 from creditweir.plans.layers import feature_items
 from creditweir.sources import schemas
-from creditweir.sources.scratch import materialize
-
-_ONE_DAY = "INTERVAL 24 HOURS"
-_THIRTY_DAYS = "INTERVAL 720 HOURS"
-_HISTORY_COUNTERS = ("prior_total", "prior_1d", "prior_30d", "issuers_30d", "known_denials")
-_MOMENT = ["document", "instant"]
 
 
 def latest_features(staging: DataFrame) -> DataFrame:
@@ -51,134 +43,3 @@ def cohorts(staging: DataFrame) -> DataFrame:
         "approved_borrowers",
         f"active_borrowers / {size} AS return_rate",
     )
-
-
-def history_features(staging: DataFrame) -> DataFrame:
-    """Each evaluation with its borrower's history, as far as it was known at the request.
-
-    No request is compared with another. Each one raises a counter when it starts to count and
-    lowers it when it ages out, so a feature is the running sum of those changes before a request.
-    """
-    used = ["document", "issuer_id", "status", "creation_timestamp"]
-    requests = materialize(
-        newest_in_staging(staging, used)
-        .where(f"creation_timestamp IS NOT NULL AND {HAS_DOCUMENT}")
-        .selectExpr(
-            "evaluation_id",
-            "document",
-            "issuer_id",
-            "creation_timestamp AS instant",
-            f"""CASE WHEN {DENIED} AND update_timestamp IS NOT NULL
-                THEN greatest(creation_timestamp, update_timestamp) END AS denial_known_at""",
-        )
-    )
-    changes = _request_changes(requests).union(_issuer_changes(requests))
-    net_changes = {
-        f"{name}_change": f"sum(if(counter = '{name}', change, 0))" for name in _HISTORY_COUNTERS
-    }
-    timeline = aggregate(changes, _MOMENT, **net_changes)
-    histories = with_running(
-        timeline,
-        ["document"],
-        ["instant"],
-        by_minute("instant"),
-        previous_request=Running("max", "if(prior_total_change > 0, instant, NULL)"),
-        **{name: Running("sum", f"{name}_change") for name in _HISTORY_COUNTERS},
-    )
-    return look_up(requests, histories.where("prior_total_change > 0"), _MOMENT).selectExpr(
-        "evaluation_id",
-        "document",
-        "instant AS creation_timestamp",
-        *_HISTORY_COUNTERS,
-        f"{elapsed_ms('previous_request', 'instant')} AS since_previous_ms",
-    )
-
-
-def _request_changes(requests: DataFrame) -> DataFrame:
-    changes = f"""stack(6,
-        'prior_total', instant, 1,
-        'prior_1d', instant, 1,
-        'prior_1d', instant + {_ONE_DAY}, -1,
-        'prior_30d', instant, 1,
-        'prior_30d', instant + {_THIRTY_DAYS}, -1,
-        'known_denials', denial_known_at, 1) AS (counter, instant, change)"""
-    return requests.selectExpr("document", changes).where("instant IS NOT NULL")
-
-
-def _issuer_changes(requests: DataFrame) -> DataFrame:
-    """An issuer counts from a request until thirty days pass without another one to it."""
-    days = aggregate(
-        requests.where("issuer_id IS NOT NULL"),
-        ["document", "issuer_id", "to_date(instant) AS day"],
-        first_at="min(instant)",
-        last_at="max(instant)",
-    )
-    resumed_at = "lead(first_at) OVER (PARTITION BY document, issuer_id ORDER BY day)"
-    spans = days.selectExpr("*", f"least(last_at + {_THIRTY_DAYS}, {resumed_at}) AS ends_at")
-    return spans.selectExpr(
-        "document",
-        "'issuers_30d' AS counter",
-        "stack(2, first_at, 1, ends_at, -1) AS (instant, change)",
-    )
-
-
-def reapplications(staging: DataFrame) -> DataFrame:
-    """Each denial with the borrower's next other application, if it came within thirty days.
-
-    Denials and applications share one timeline per borrower, on which every moment learns the
-    first application after it. That is a forward as-of join without any pairs.
-    """
-    used = ["document", "issuer_id", "status", "creation_timestamp"]
-    evaluations = materialize(
-        newest_in_staging(staging, used)
-        .where(HAS_DOCUMENT)
-        .selectExpr("evaluation_id", *used, f"if({DENIED}, update_timestamp, NULL) AS denied_at")
-    )
-    # An evaluation created after its own denial could find itself. It therefore also looks from
-    # its creation, at the runner-up of that instant and at what follows.
-    instants = "array_distinct(array(denied_at, greatest(denied_at, creation_timestamp)))"
-    vantage_points = evaluations.where("denied_at IS NOT NULL").selectExpr(
-        "evaluation_id", "issuer_id", "document", "denied_at", f"explode({instants}) AS instant"
-    )
-    timeline = with_running(
-        _first_two_applications(evaluations, vantage_points.select(*_MOMENT)),
-        ["document"],
-        ["instant"],
-        by_minute("instant"),
-        following=Running("min", "leader", "after"),
-    )
-    qualifies = f"""candidate.evaluation_id != evaluation_id
-        AND candidate.instant > denied_at AND candidate.instant <= denied_at + {_THIRTY_DAYS}"""
-    found = aggregate(
-        look_up(vantage_points, timeline, _MOMENT),
-        ["evaluation_id", "issuer_id", "denied_at"],
-        again=f"min(array_min(filter(array(runner_up, following), candidate -> {qualifies})))",
-    )
-    return found.selectExpr(
-        "* EXCEPT (again)",
-        "again.evaluation_id AS next_evaluation_id",
-        "again.issuer_id AS next_issuer_id",
-        "again.status AS next_status",
-        f"{elapsed_ms('denied_at', 'again.instant')} AS wait_ms",
-    )
-
-
-def _first_two_applications(evaluations: DataFrame, other_moments: DataFrame) -> DataFrame:
-    """Per borrower and instant, the ``leader`` and ``runner_up`` by id among those created then."""
-    place = "row_number() OVER (PARTITION BY document, instant ORDER BY evaluation_id)"
-    applications = (
-        evaluations.where("creation_timestamp IS NOT NULL")
-        .withColumnRenamed("creation_timestamp", "instant")
-        .selectExpr(
-            *_MOMENT,
-            "struct(instant, evaluation_id, issuer_id, status) AS application",
-            f"{place} AS place",
-        )
-        .where("place <= 2")
-    )
-    return aggregate(
-        applications.unionByName(other_moments, allowMissingColumns=True),
-        _MOMENT,
-        leader="min(application) FILTER (WHERE place = 1)",
-        runner_up="min(application) FILTER (WHERE place = 2)",
-    )

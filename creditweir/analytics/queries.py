@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from creditweir.analytics import borrowers, lifecycle, networks, portfolio, reach, scores
+from creditweir.analytics.borrower_history import history_features
+from creditweir.analytics.reapplications import reapplications
 from creditweir.sources.inputs import read_table, read_texts
 from creditweir.sources.scratch import output_folder
 from creditweir.sources.tables import SnapshotTable
@@ -70,12 +72,12 @@ def borrower_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def borrower_history_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each evaluation's borrower history, using only what was known when it was requested."""
-    return borrowers.history_features(read_table(spark, data_dir, "staged_evaluations"))
+    return history_features(read_table(spark, data_dir, "staged_evaluations"))
 
 
 def reapplication_after_denial(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether a denied borrower applied again within thirty days, where, and with what outcome."""
-    return borrowers.reapplications(read_table(spark, data_dir, "staged_evaluations"))
+    return reapplications(read_table(spark, data_dir, "staged_evaluations"))
 
 
 def borrower_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 
 from creditweir.functions.temporal import elapsed_ms
 from creditweir.operators.grouping import aggregate
-from creditweir.operators.running import Running, with_running
+from creditweir.operators.hot_keys import by_key_size
+from creditweir.operators.running import Running, with_running, with_running_unsliced
 from creditweir.sources import schemas
 
 
@@ -52,18 +53,23 @@ def logs_against_audit(raw: DataFrame, quarantine: DataFrame, audit: DataFrame)
     )
 
 
-def timelines(raw: DataFrame, quarantine: DataFrame, audit: DataFrame) -> DataFrame:
+def timelines(
+    raw: DataFrame, quarantine: DataFrame, audit: DataFrame, hot_above: int = 10_000
+) -> DataFrame:
     """Each entity's distinct log entries, numbered in order, with the time since the one before."""
     order = ["logged_at", "log_name", "stage", "event_id"]
+    measures = {"earlier_steps": Running("sum", "1"), "previous_at": Running("max", "logged_at")}
+
+    def ordinary(rows: DataFrame) -> DataFrame:
+        together = rows.repartition("entity_id").distinct()
+        return with_running_unsliced(together, ["entity_id"], order, **measures)
+
+    def hot(rows: DataFrame) -> DataFrame:
+        # A batch is audited at one instant, so slices of time would not split a busy entity.
+        return with_running(rows.distinct(), ["entity_id"], order, **measures)
+
     entries = _entries(raw, quarantine, audit).where("entity_id IS NOT NULL")
-    # A batch is audited at one instant, so slices of time would not split a busy entity.
-    steps = with_running(
-        entries.select("entity_id", *order).distinct(),
-        ["entity_id"],
-        order,
-        earlier_steps=Running("sum", "1"),
-        previous_at=Running("max", "logged_at"),
-    )
+    steps = by_key_size(entries.select("entity_id", *order), "entity_id", hot_above, ordinary, hot)
     return steps.selectExpr(
         "entity_id",
         "earlier_steps + 1 AS step_no",

@@ -20,7 +20,7 @@ class MergeRule:
     """
 
     key: str
-    replaces: str = "true"
+    replaces: str
     null_keys_match: bool = True
 
     def same_key(self) -> Column:

@@ -61,32 +61,44 @@ def with_running(
         rows = _with_position(rows, [*keys, *order])
         order, slices = ["_position"], f"_position div {_ROWS_PER_SLICE}"
     slice_id = f"struct(struct({', '.join(keys)}) AS owner, {slices} AS place)"
-    sliced = rows.selectExpr("*", f"{slice_id} AS _slice")
+    # Spark's sort compares a short prefix first, which a struct lacks. So a hash leads each sort.
+    sliced = rows.selectExpr("*", f"{slice_id} AS _slice", f"xxhash64({slice_id}) AS _hash")
 
     summaries = aggregate(
         sliced, ["_slice"], **{name: f"{m.function}({m.value})" for name, m in measures.items()}
     )
+    owner = "xxhash64(_slice.owner), _slice.owner"
     outer = {
-        f"_outer_{name}": _window(m._replace(value=name), "_slice.owner", ["_slice.place"])
+        f"_outer_{name}": _window(m._replace(value=name), owner, ["_slice.place"])
         for name, m in measures.items()
     }
-    handed_over = summaries.selectExpr("_slice", *named(**outer)).where(
-        " OR ".join(f"{name} IS NOT NULL" for name in outer)
-    )
+    carried = summaries.selectExpr("xxhash64(_slice) AS _hash", "_slice", *named(**outer))
+    handed_over = carried.where(" OR ".join(f"{name} IS NOT NULL" for name in outer))
 
     inner = {
-        f"_inner_{name}": _window(m, "_slice", order)
+        f"_inner_{name}": _window(m, "_hash, _slice", order)
         for name, m in measures.items()
         if m.over != "all"
     }
     return (
         sliced.selectExpr("*", *named(**inner))
-        .join(handed_over, "_slice", "left")
+        .join(handed_over, ["_hash", "_slice"], "left")
         .selectExpr("*", *named(**{name: _combined(name, m) for name, m in measures.items()}))
-        .drop("_slice", "_position", *inner, *outer)
+        .drop("_hash", "_slice", "_position", *inner, *outer)
     )
 
 
+def with_running_unsliced(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], **measures: Running
+) -> DataFrame:
+    """Like ``with_running`` in a single shuffle, for keys that are known to fit into one task."""
+    windows = {
+        name: _COMBINED[m.function].format(_window(m, ", ".join(keys), order), "NULL")
+        for name, m in measures.items()
+    }
+    return rows.selectExpr("*", *named(**windows))
+
+
 def _with_position(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """Add a number that rises along the order. It is written down, as range bounds are sampled."""
     ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)

@@ -23,7 +23,7 @@ from creditweir.sources.warehouse import STAGING, Warehouse
 # come in different batches. A row that another job loaded lacks it, and yields to no equal version.
 _RANKED_STAGING = replace(STAGING, schema=schemas.struct(STAGING.schema, precedence="bigint"))
 _HIGHEST_PRECEDENCE = 2**63 - 1
-CONSUMER_RULE = newest_wins(f"coalesce({{row}}.precedence, {_HIGHEST_PRECEDENCE})")
+_MERGE_RULE = newest_wins(f"coalesce({{row}}.precedence, {_HIGHEST_PRECEDENCE})")
 
 
 class Consumer:
@@ -88,7 +88,7 @@ class Consumer:
         precedence = f"coalesce({earliness(self._first_by)}, -{_HIGHEST_PRECEDENCE}) AS precedence"
         versions = accepted.selectExpr(*ALL_FIELDS, precedence)
         newest = best_per_key(versions, ["evaluation_id"], [*VERSION, "precedence"])
-        merge_into(self._staging, as_staging_rows(newest, "precedence"), CONSUMER_RULE)
+        merge_into(self._staging, as_staging_rows(newest, "precedence"), _MERGE_RULE)
 
     def refresh_analytics(self) -> None:
         """Bring the detail, daily and KPI tables up to date."""

@@ -52,7 +52,8 @@ def replay_failures(warehouse: Warehouse, quarantine: DataFrame) -> DataFrame:
     """Append to raw, audit and return the sound events that a processing failure kept out of it.
 
     Each text is validated again. Malformed and invalid messages are never retried, and the
-    quarantine keeps all its rows.
+    quarantine keeps all its rows. The events reach staging with the next merge from raw. A run
+    that stops between its two appends leaves a gap that the audit reconciliation reports.
     """
     failed = quarantine.where("error_stage = 'processing'").selectExpr(
         "event_id AS message_id", "quarantined_at", "payload AS body"

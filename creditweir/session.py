@@ -9,6 +9,14 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
+# These take effect only when a session starts.
+_AT_START = {
+    "spark.ui.enabled": "false",
+    # One micro-batch of the consumer generates more classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    # Recording the call site of every column expression costs several calls to the JVM.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
 _REQUIRED = {
     # Days, months and hours are UTC, and so is timestamp text without a zone.
     "spark.sql.session.timeZone": "UTC",
@@ -44,7 +52,7 @@ def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or reuse a configured session; without ``master``, spark-submit decides where."""
-    builder = SparkSession.builder.appName("creditweir").config("spark.ui.enabled", "false")
+    builder = SparkSession.builder.appName("creditweir").config(map=_AT_START)
     if master:
         builder = builder.master(master)
     return configure(builder.config(map=dict(settings or {})).getOrCreate())

@@ -68,15 +68,18 @@ class Table:
         self.path = path
         self.layout = layout
         self._home = Folder(spark, path)
+        self._last_seen = 0
 
     def version(self, number: int | None = None) -> Version:
         """The version with that number, by default the current one."""
-        names = [_version_file(number)] if number else self._home.names("_version-*.json")
-        return Version(**json.loads(self._home.read_text(names[-1]))) if names else Version()
+        number = self._current_number() if number is None else number
+        if not number:
+            return Version()
+        return Version(**json.loads(self._home.read_text(_version_file(number))))
 
     def exists(self) -> bool:
         """Whether the table was ever created or written."""
-        return self._home.contains(_version_file(1))
+        return self._current_number() > 0
 
     def days(self) -> list[str]:
         """The names of the days that hold rows, oldest first."""
@@ -93,12 +96,12 @@ class Table:
 
     def create(self) -> None:
         """Start the table afresh, without rows."""
-        number = self.version().number + 1
+        number = self._current_number() + 1
         self._publish(Version(number, _new_folder(number)))
 
     def replace(self, rows: DataFrame, **notes: int | None) -> None:
         """Make ``rows`` the table's content. ``notes`` are published together with them."""
-        number = self.version().number + 1
+        number = self._current_number() + 1
         folder = self._write(rows, _new_folder(number))
         self._publish(Version(number, folder, self._list_days(folder), notes))
 
@@ -122,6 +125,14 @@ class Table:
             unused += [f"{folder}/{_DAY_COLUMN}={day}" for day in replaced]
         return [f"{self.path}/{folder}" for folder in unused]
 
+    def _current_number(self) -> int:
+        """Lists the versions once. From then on a long-running job only looks for newer ones."""
+        number = self._last_seen or len(self._home.names("_version-*.json"))
+        while self._home.contains(_version_file(number + 1)):
+            number += 1
+        self._last_seen = number
+        return number
+
     def _day_folders(self, version: Version) -> dict[str, str]:
         return version.day_folders
 
@@ -211,7 +222,7 @@ class SnapshotTable(Table):
 
     def days_changed(self, since: int, until: Version) -> set[str]:
         """The days that were written or emptied after version number ``since``."""
-        before = self.version(since).day_folders if since else {}
+        before = self.version(since).day_folders
         return {day for day, _ in before.items() ^ until.day_folders.items()}
 
 

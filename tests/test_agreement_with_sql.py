@@ -2,7 +2,11 @@
 
 import pytest
 
+from creditweir.analytics.borrower_history import history_features
+from creditweir.analytics.reapplications import reapplications
 from creditweir.cli import entry_points
+from creditweir.monitoring.reconciliation import timelines
+from creditweir.sources.inputs import read_table
 from tests.support import assert_same_rows, records, run_sql, sql_of
 
 WITH_SQL = [query for query in entry_points().values() if sql_of(query)]
@@ -16,6 +20,20 @@ def test_result_equals_the_sql_statement(spark, request, query, tables):
     assert_same_rows(records(query(spark, data_dir)), run_sql(data_dir, sql_of(query)))
 
 
+@pytest.mark.parametrize("hot_above", [0, 80])
+@pytest.mark.parametrize(
+    "name, report, inputs",
+    [
+        ("borrower_history_features", history_features, ["staged_evaluations"]),
+        ("reapplication_after_denial", reapplications, ["staged_evaluations"]),
+        ("entity_trace", timelines, ["raw_events", "quarantined_events", "audit_log"]),
+    ],
+)
+def test_the_path_for_hot_keys_agrees_too(spark, awkward_dir, name, report, inputs, hot_above):
+    result = report(*(read_table(spark, awkward_dir, table) for table in inputs), hot_above)
+    assert_same_rows(records(result), run_sql(awkward_dir, sql_of(entry_points()[name])))
+
+
 @pytest.mark.parametrize("query", WITH_SQL)
 def test_awkward_tables_give_every_statement_something_to_compare(awkward_dir, query):
     assert run_sql(awkward_dir, sql_of(query))
