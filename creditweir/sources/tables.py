@@ -8,7 +8,6 @@ table as it was. Nothing is ever deleted, and each table has one writer at a tim
 import json
 import secrets
 import uuid
-from collections import defaultdict
 from collections.abc import Collection
 from dataclasses import asdict, dataclass, field
 
@@ -144,13 +143,13 @@ class Table:
         if not self.layout.partition_by:
             written = version.folder and self._home.contains(version.folder)
             return [f"{self.path}/{version.folder}"] if written else []
-        wanted = defaultdict(list)
-        for day, folder in self._day_folders(version).items():
-            if days is None or day in days:
-                wanted[folder].append(day)
+        stored = self._day_folders(version)
+        if days is None and set(stored.values()) == {version.folder}:
+            return [f"{self.path}/{version.folder}"]
         return [
-            f"{self.path}/{folder}/{_DAY_COLUMN}={{{','.join(names)}}}"
-            for folder, names in wanted.items()
+            f"{self.path}/{folder}/{_DAY_COLUMN}={day}"
+            for day, folder in stored.items()
+            if days is None or day in days
         ]
 
     def _write(self, rows: DataFrame, folder: str) -> str:
