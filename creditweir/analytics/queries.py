@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from creditweir.analytics import borrowers, lifecycle, networks, portfolio, reach, scores
+from creditweir.analytics import borrowers, identities, lifecycle, portfolio, reach, scores
 from creditweir.analytics.borrower_history import history_features
 from creditweir.analytics.reapplications import reapplications
+from creditweir.analytics.store_risk import store_risk
 from creditweir.sources.inputs import read_table, read_texts
 from creditweir.sources.scratch import output_folder
 from creditweir.sources.tables import SnapshotTable
@@ -82,12 +83,12 @@ def reapplication_after_denial(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def borrower_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tax numbers connected through shared accounts: duplicate identities and fraud rings."""
-    return networks.identity_clusters(read_table(spark, data_dir, "staged_evaluations"))
+    return identities.identity_clusters(read_table(spark, data_dir, "staged_evaluations"))
 
 
 def denial_risk_propagation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each store's risk from the denials around it, spread through shared borrowers."""
-    return networks.store_risk(read_table(spark, data_dir, "staged_evaluations"))
+    return store_risk(read_table(spark, data_dir, "staged_evaluations"))
 
 
 def score_band_approval(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ import pytest
 
 from creditweir.analytics.borrower_history import history_features
 from creditweir.analytics.reapplications import reapplications
+from creditweir.analytics.store_risk import store_risk
 from creditweir.cli import entry_points
 from creditweir.monitoring.reconciliation import timelines
 from creditweir.sources.inputs import read_table
@@ -26,6 +27,7 @@ def test_result_equals_the_sql_statement(spark, request, query, tables):
     [
         ("borrower_history_features", history_features, ["staged_evaluations"]),
         ("reapplication_after_denial", reapplications, ["staged_evaluations"]),
+        ("denial_risk_propagation", store_risk, ["staged_evaluations"]),
         ("entity_trace", timelines, ["raw_events", "quarantined_events", "audit_log"]),
     ],
 )
