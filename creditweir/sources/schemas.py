@@ -37,11 +37,6 @@ class PayloadField(NamedTuple):
 
 
 # The producers' payload format: the path of each staging column, in column order.
-_REQUEST = "payload.evaluation_request"
-_RESPONSE = "payload.evaluation_response"
-_BUREAU = f"{_RESPONSE}.decisions.bvs"
-_VERDICT = f"{_BUREAU}.data.acertaCompletoPositivo.decisao"
-_LENDER = f"{_RESPONSE}.decisions.conventionalApplication"
 PAYLOAD_FIELDS = {
     "evaluation_id": PayloadField("payload.id"),
     "document": PayloadField("payload.document"),
@@ -49,24 +44,34 @@ PAYLOAD_FIELDS = {
     "status": PayloadField("payload.status"),
     "creation_timestamp": PayloadField("payload.creation_timestamp", "timestamp"),
     "update_timestamp": PayloadField("payload.update_timestamp", "timestamp"),
-    "borrower_cpf": PayloadField(f"{_REQUEST}.borrower.cpf"),
-    "borrower_id": PayloadField(f"{_REQUEST}.borrower.id"),
-    "store_city": PayloadField(f"{_REQUEST}.store.address.city"),
-    "store_state": PayloadField(f"{_REQUEST}.store.address.federativeUnit"),
-    "retailer_id": PayloadField(f"{_REQUEST}.retailer.id"),
-    "retailer_issuer_id": PayloadField(f"{_REQUEST}.retailer.issuerId"),
-    "retailer_category_id": PayloadField(f"{_REQUEST}.retailer.categories[0].id"),
-    "store_id": PayloadField(f"{_REQUEST}.store.id"),
-    "bvs_score": PayloadField(f"{_BUREAU}.data.score", "bigint"),
-    "bvs_status": PayloadField(f"{_BUREAU}.status"),
-    "bvs_reason": PayloadField(f"{_BUREAU}.reason"),
-    "bvs_timestamp": PayloadField(f"{_BUREAU}.data.timestamp", "timestamp"),
-    "decision_approved": PayloadField(f"{_VERDICT}.aprova"),
-    "decision_text": PayloadField(f"{_VERDICT}.texto"),
-    "decision_score_code": PayloadField(f"{_VERDICT}.score"),
-    "conventional_score": PayloadField(f"{_LENDER}.data.score", "double"),
-    "evaluation_start_ts": PayloadField(f"{_RESPONSE}.startTimestamp", "timestamp"),
-    "evaluation_end_ts": PayloadField(f"{_RESPONSE}.endTimestamp", "timestamp"),
+    "borrower_cpf": PayloadField("payload.evaluation_request.borrower.cpf"),
+    "borrower_id": PayloadField("payload.evaluation_request.borrower.id"),
+    "store_city": PayloadField("payload.evaluation_request.store.address.city"),
+    "store_state": PayloadField("payload.evaluation_request.store.address.federativeUnit"),
+    "retailer_id": PayloadField("payload.evaluation_request.retailer.id"),
+    "retailer_issuer_id": PayloadField("payload.evaluation_request.retailer.issuerId"),
+    "retailer_category_id": PayloadField("payload.evaluation_request.retailer.categories[0].id"),
+    "store_id": PayloadField("payload.evaluation_request.store.id"),
+    "bvs_score": PayloadField("payload.evaluation_response.decisions.bvs.data.score", "bigint"),
+    "bvs_status": PayloadField("payload.evaluation_response.decisions.bvs.status"),
+    "bvs_reason": PayloadField("payload.evaluation_response.decisions.bvs.reason"),
+    "bvs_timestamp": PayloadField(
+        "payload.evaluation_response.decisions.bvs.data.timestamp", "timestamp"
+    ),
+    "decision_approved": PayloadField(
+        "payload.evaluation_response.decisions.bvs.data.acertaCompletoPositivo.decisao.aprova"
+    ),
+    "decision_text": PayloadField(
+        "payload.evaluation_response.decisions.bvs.data.acertaCompletoPositivo.decisao.texto"
+    ),
+    "decision_score_code": PayloadField(
+        "payload.evaluation_response.decisions.bvs.data.acertaCompletoPositivo.decisao.score"
+    ),
+    "conventional_score": PayloadField(
+        "payload.evaluation_response.decisions.conventionalApplication.data.score", "double"
+    ),
+    "evaluation_start_ts": PayloadField("payload.evaluation_response.startTimestamp", "timestamp"),
+    "evaluation_end_ts": PayloadField("payload.evaluation_response.endTimestamp", "timestamp"),
     "source_uuid": PayloadField("payload.datastream_metadata.uuid"),
     "source_timestamp": PayloadField("payload.datastream_metadata.source_timestamp", "bigint"),
 }
@@ -111,10 +116,22 @@ DAILY_GROUP = struct(
 DAILY = struct(DAILY_GROUP, _VOLUMES, _AVERAGES)
 KPIS = struct(struct(generated_at="timestamp"), _VOLUMES, struct(approval_rate="double"), _AVERAGES)
 FEATURES = struct(
-    pick(STAGING, "evaluation_id", "document", "issuer_id", "status"),
-    pick(STAGING, "creation_timestamp", "update_timestamp", "borrower_cpf", "borrower_id"),
-    pick(STAGING, "store_city", "store_state", "retailer_id", "retailer_issuer_id"),
-    pick(STAGING, "retailer_category_id", "store_id", "bvs_score", "conventional_score"),
+    evaluation_id="string",
+    document="string",
+    issuer_id="string",
+    status="string",
+    creation_timestamp="timestamp",
+    update_timestamp="timestamp",
+    borrower_cpf="string",
+    borrower_id="string",
+    store_city="string",
+    store_state="string",
+    retailer_id="string",
+    retailer_issuer_id="string",
+    retailer_category_id="string",
+    store_id="string",
+    bvs_score="bigint",
+    conventional_score="double",
     decision_approved="string",
     target_approved="bigint",
     evaluation_duration_ms="bigint",
@@ -123,8 +140,19 @@ FEATURES = struct(
     event_month="bigint",
     ingested_at="timestamp",
 )
-ONLINE = struct(
-    pick(FEATURES, "evaluation_id", "document", "issuer_id", "store_city", "store_state"),
-    pick(FEATURES, "retailer_id", "retailer_category_id", "bvs_score", "conventional_score"),
-    pick(FEATURES, "event_hour", "day_of_week", "event_month", "update_timestamp"),
+ONLINE = pick(
+    FEATURES,
+    "evaluation_id",
+    "document",
+    "issuer_id",
+    "store_city",
+    "store_state",
+    "retailer_id",
+    "retailer_category_id",
+    "bvs_score",
+    "conventional_score",
+    "event_hour",
+    "day_of_week",
+    "event_month",
+    "update_timestamp",
 )

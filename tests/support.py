@@ -2,8 +2,6 @@
 
 import math
 import uuid
-from importlib import import_module
-from importlib.util import find_spec
 from pathlib import Path
 
 import duckdb
@@ -44,12 +42,6 @@ def by_key(result, key):
     return keyed
 
 
-def sql_of(query):
-    """The DuckDB statement that is kept beside an entry point under its name, if there is one."""
-    module = query.__module__.replace("queries", "duckdb_sql")
-    return find_spec(module) and getattr(import_module(module), query.__name__.upper(), None)
-
-
 def run_sql(data_dir, sql):
     """The rows that DuckDB computes over the input tables in the folder."""
     with duckdb.connect() as connection:

@@ -8,17 +8,17 @@ from creditweir.analytics.store_risk import store_risk
 from creditweir.cli import entry_points
 from creditweir.monitoring.reconciliation import timelines
 from creditweir.sources.inputs import read_table
-from tests.support import assert_same_rows, records, run_sql, sql_of
+from tests.statements import SQL
+from tests.support import assert_same_rows, records, run_sql
 
-WITH_SQL = [query for query in entry_points().values() if sql_of(query)]
-WITHOUT_SQL = [query for query in entry_points().values() if not sql_of(query)]
+WITHOUT_SQL = [query for query in entry_points().values() if query not in SQL]
 
 
 @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir", "empty_dir"])
-@pytest.mark.parametrize("query", WITH_SQL)
+@pytest.mark.parametrize("query", SQL)
 def test_result_equals_the_sql_statement(spark, request, query, tables):
     data_dir = request.getfixturevalue(tables)
-    assert_same_rows(records(query(spark, data_dir)), run_sql(data_dir, sql_of(query)))
+    assert_same_rows(records(query(spark, data_dir)), run_sql(data_dir, SQL[query]))
 
 
 @pytest.mark.parametrize("hot_above", [0, 80])
@@ -33,12 +33,12 @@ def test_result_equals_the_sql_statement(spark, request, query, tables):
 )
 def test_the_path_for_hot_keys_agrees_too(spark, awkward_dir, name, report, inputs, hot_above):
     result = report(*(read_table(spark, awkward_dir, table) for table in inputs), hot_above)
-    assert_same_rows(records(result), run_sql(awkward_dir, sql_of(entry_points()[name])))
+    assert_same_rows(records(result), run_sql(awkward_dir, SQL[entry_points()[name]]))
 
 
-@pytest.mark.parametrize("query", WITH_SQL)
+@pytest.mark.parametrize("query", SQL)
 def test_awkward_tables_give_every_statement_something_to_compare(awkward_dir, query):
-    assert run_sql(awkward_dir, sql_of(query))
+    assert run_sql(awkward_dir, SQL[query])
 
 
 @pytest.mark.parametrize("query", WITHOUT_SQL)

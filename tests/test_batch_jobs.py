@@ -8,7 +8,8 @@ import pytest
 from creditweir import Warehouse
 from creditweir.plans import queries
 from creditweir.sources.inputs import read_table
-from tests.support import assert_same_rows, records, run_sql, sql_of
+from tests.statements import SQL
+from tests.support import assert_same_rows, records, run_sql
 
 
 @pytest.mark.parametrize(
@@ -42,10 +43,10 @@ def test_appending_keeps_old_rows_and_happens_once(spark, awkward_dir, tmp_path,
 def test_a_rerun_replaces_all_of_a_jobs_tables(spark, awkward_dir, tmp_path, job, others):
     job(spark, awkward_dir, str(tmp_path))
     again = job(spark, awkward_dir, str(tmp_path))
-    assert_same_rows(records(again), run_sql(awkward_dir, sql_of(job)))
+    assert_same_rows(records(again), run_sql(awkward_dir, SQL[job]))
     tables = Warehouse(spark, str(tmp_path)).tables()
     for name, query in others.items():
-        assert_same_rows(records(tables[name].read()), run_sql(awkward_dir, sql_of(query)))
+        assert_same_rows(records(tables[name].read()), run_sql(awkward_dir, SQL[query]))
 
 
 def test_backfill_accounts_for_every_outbox_event(spark, awkward_dir, awkward_tables, tmp_path):

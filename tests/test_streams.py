@@ -14,7 +14,8 @@ from creditweir.sources.inputs import stream_table
 from creditweir.streaming import queries
 from creditweir.streaming.consumer import event_ledger, recovery_drill
 from tests.made_up import at, delivery, envelope, payload, raw_row
-from tests.support import add_rows, assert_same_rows, by_key, records, run_sql, sql_of
+from tests.statements import SQL
+from tests.support import add_rows, assert_same_rows, by_key, records, run_sql
 
 INSTALMENTS = 2
 ORDER_FREE = [
@@ -60,12 +61,12 @@ def test_shuffled_instalments_and_a_replay_give_the_batch_result(
     streamed = {
         name: random.Random(2).sample(rows, len(rows))
         for name, rows in awkward_tables.items()
-        if name != "staged_evaluations" and re.search(rf"\b{name}\b", sql_of(job))
+        if name != "staged_evaluations" and re.search(rf"\b{name}\b", SQL[job])
     }
     for part in range(INSTALMENTS):
         feed(**{name: rows[part::INSTALMENTS] for name, rows in streamed.items()})
     feed.lose_last_commit()
-    assert_same_rows(records(feed()), run_sql(feed.data_dir, sql_of(job)))
+    assert_same_rows(records(feed()), run_sql(feed.data_dir, SQL[job]))
 
 
 def test_the_consumer_resumes_without_losing_or_doubling(spark, awkward_tables, tmp_path):
@@ -76,7 +77,7 @@ def test_the_consumer_resumes_without_losing_or_doubling(spark, awkward_tables,
     feed.lose_last_commit()
     staging = feed(raw_events=[], quarantined_events=[])
 
-    assert_same_rows(records(staging), run_sql(feed.data_dir, sql_of(queries.consume_deliveries)))
+    assert_same_rows(records(staging), run_sql(feed.data_dir, SQL[queries.consume_deliveries]))
     warehouse = Warehouse(spark, feed.output_dir)
     for log, statement in [
         (warehouse.raw, batch_sql.INGEST_RAW_EVENTS),

@@ -12,7 +12,8 @@ from creditweir.sources.folders import Folder
 from creditweir.sources.tables import Layout, LogTable, SnapshotTable
 from creditweir.streaming.queries import stream_error_rate
 from tests.made_up import at
-from tests.support import assert_same_rows, frame, records, run_sql, sql_of
+from tests.statements import SQL
+from tests.support import assert_same_rows, frame, records, run_sql
 
 EVENTS = schemas.struct(name="string", happened_at="timestamp")
 LAYOUT = Layout(EVENTS, "happened_at", ("name",))
@@ -108,7 +109,7 @@ def test_an_append_ignores_what_a_killed_append_left_behind(spark, tmp_path):
 def test_a_warehouse_serves_as_input_for_reports_and_streams(spark, awkward_dir, tmp_path):
     create_base_tables(spark, awkward_dir, str(tmp_path))
     for query in (audit_reconciliation, merge_change_feed, stream_error_rate):
-        assert_same_rows(records(query(spark, str(tmp_path))), run_sql(awkward_dir, sql_of(query)))
+        assert_same_rows(records(query(spark, str(tmp_path))), run_sql(awkward_dir, SQL[query]))
 
 
 def test_creating_empties_a_table_only_on_request(spark, tmp_path):
