@@ -14,9 +14,10 @@ from creditweir.events.versions import (
 from creditweir.functions.evaluation import (
     APPROVAL_RATE,
     APPROVED,
-    AVERAGED,
     DENIED,
     DURATION_MS,
+    KPI_SUMS,
+    KPIS_FROM_SUMS,
     UPDATE_MONTH,
     VOLUMES,
 )
@@ -33,21 +34,10 @@ def kpi_drill_down(staging: DataFrame) -> DataFrame:
     """The KPIs overall and by month, issuer, state and city, told apart by ``drill_level``."""
     levels = ["reference_month", "issuer_id", "store_state", "store_city"]
     # A rollup copies its input once per level, so it gets the finest groups and not the rows.
-    finest = aggregate(
-        staging,
-        [_MONTH, *levels[1:]],
-        **VOLUMES,
-        **{f"sum_{name}": f"sum(double({value}))" for name, value in AVERAGED.items()},
-        **{f"count_{name}": f"count({value})" for name, value in AVERAGED.items()},
-    )
-    measures = {
-        **{name: f"sum({name})" for name in VOLUMES},
-        "approval_rate": "sum(total_approved) / sum(total_evaluations)",
-        **{f"avg_{name}": f"try_divide(sum(sum_{name}), sum(count_{name}))" for name in AVERAGED},
-    }
+    finest = aggregate(staging, [_MONTH, *levels[1:]], **KPI_SUMS)
     drill_level = f"bigint({len(levels)} - bit_count(grouping_id()))"
-    rolled_up = finest.rollup(*levels).agg(*columns(*named(drill_level=drill_level, **measures)))
-    return rolled_up.selectExpr("drill_level", *levels, *measures)
+    measures = columns(*named(drill_level=drill_level, **KPIS_FROM_SUMS))
+    return finest.rollup(*levels).agg(*measures).selectExpr("drill_level", *levels, *KPIS_FROM_SUMS)
 
 
 def approval_trend(staging: DataFrame) -> DataFrame:

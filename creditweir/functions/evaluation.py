@@ -39,3 +39,15 @@ AVERAGED = {
 AVERAGES = {f"avg_{name}": f"avg({value})" for name, value in AVERAGED.items()}
 APPROVAL_RATE = f"try_divide(count_if({APPROVED}), count(*))"
 KPIS = {**VOLUMES, "approval_rate": APPROVAL_RATE, **AVERAGES}
+
+# The KPIs in two steps: sums that add up across groups, and the KPIs of any union of such groups.
+KPI_SUMS = {
+    **VOLUMES,
+    **{f"sum_{name}": f"sum(double({value}))" for name, value in AVERAGED.items()},
+    **{f"count_{name}": f"count({value})" for name, value in AVERAGED.items()},
+}
+KPIS_FROM_SUMS = {
+    **{name: f"coalesce(sum({name}), 0)" for name in VOLUMES},
+    "approval_rate": "try_divide(sum(total_approved), sum(total_evaluations))",
+    **{f"avg_{name}": f"try_divide(sum(sum_{name}), sum(count_{name}))" for name in AVERAGED},
+}

@@ -12,7 +12,7 @@ from creditweir.events.versions import ALL_FIELDS, VERSION, as_staging_rows, new
 from creditweir.functions.temporal import earliness
 from creditweir.operators.grouping import best_per_key
 from creditweir.operators.merge import merge_into
-from creditweir.plans.layers import ANALYTICS, ML, update_layer
+from creditweir.plans.layers import update_analytics, update_ml
 from creditweir.session import concurrently
 from creditweir.sources import schemas
 from creditweir.sources.scratch import Scratch
@@ -92,11 +92,11 @@ class Consumer:
 
     def refresh_analytics(self) -> None:
         """Bring the detail, daily and KPI tables up to date."""
-        update_layer(self.warehouse, ANALYTICS)
+        update_analytics(self.warehouse)
 
     def refresh_ml(self) -> None:
         """Bring the feature, training and online tables up to date."""
-        update_layer(self.warehouse, ML)
+        update_ml(self.warehouse)
 
     def _run_stages(
         self, routed: DataFrame, events: DataFrame, report: Callable[[Outcome], None]

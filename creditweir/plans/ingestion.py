@@ -13,7 +13,7 @@ from creditweir.functions.temporal import earliness
 from creditweir.operators.grouping import aggregate, best_per_key
 from creditweir.sources import schemas, warehouse
 from creditweir.sources.scratch import Scratch
-from creditweir.sources.tables import Layout, LogTable
+from creditweir.sources.tables import Layout, LogTable, day_name, distinct_days
 
 DEDUPLICATED_RAW = Layout(
     schemas.struct(
@@ -26,20 +26,18 @@ DEDUPLICATED_RAW = Layout(
 
 def append_accepted(raw: LogTable, deliveries: DataFrame) -> DataFrame:
     """Append each valid event that the raw log lacks, and return those rows as stored."""
-    logged = raw.read()
     with Scratch(raw.spark) as scratch:
         events = scratch.materialize(distinct_events(route(decode_deliveries(deliveries))))
-        raw.append(new_raw_entries(events, logged))
-    return raw.read_added(logged)
+        days = distinct_days(events, day_name("received_at"))
+        return raw.append_and_read(new_raw_entries(events, raw.read()), days)
 
 
 def append_rejected(quarantine: LogTable, deliveries: DataFrame) -> DataFrame:
     """Append each rejected message that the quarantine lacks, and return those rows as stored."""
-    known = quarantine.read()
     with Scratch(quarantine.spark) as scratch:
         rejected = scratch.materialize(route(decode_deliveries(deliveries)).where(REJECTED))
-        quarantine.append(new_quarantine_entries(rejected, known))
-    return quarantine.read_added(known)
+        days = distinct_days(rejected, day_name("received_at"))
+        return quarantine.append_and_read(new_quarantine_entries(rejected, quarantine.read()), days)
 
 
 def without_repeats(raw: DataFrame) -> DataFrame:

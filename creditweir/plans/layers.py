@@ -8,7 +8,9 @@ from creditweir.functions.evaluation import (
     AVERAGES,
     CALENDAR_FEATURES,
     DURATION_MS,
+    KPI_SUMS,
     KPIS,
+    KPIS_FROM_SUMS,
     LABEL,
     VOLUMES,
 )
@@ -16,9 +18,11 @@ from creditweir.operators.grouping import aggregate, named
 from creditweir.operators.incremental import Derivation, follow
 from creditweir.session import concurrently
 from creditweir.sources import schemas
+from creditweir.sources.tables import Layout, SnapshotTable
 from creditweir.sources.warehouse import Warehouse
 
-DAILY_GROUP = ["to_date(update_timestamp) AS reference_date", *schemas.DAILY_GROUP.names[1:]]
+_UPDATE_DAY = "to_date(update_timestamp) AS reference_date"
+DAILY_GROUP = [_UPDATE_DAY, *schemas.DAILY_GROUP.names[1:]]
 DAILY_INPUTS = [
     *schemas.DAILY_GROUP.names[1:],
     "bvs_score",
@@ -80,12 +84,33 @@ def rebuild_layer(warehouse: Warehouse, layer: Layer, staging: DataFrame) -> Non
     concurrently(warehouse.spark, *writes)
 
 
-def update_layer(warehouse: Warehouse, layer: Layer) -> None:
-    """Bring the layer up to date with the warehouse's staging table, day by day."""
-    tables = warehouse.tables()
-    day_columns = {"daily": "reference_date"}
-    updates = [
-        partial(follow, tables[name], warehouse.staging, derive, day_columns.get(name))
-        for name, derive in layer.items()
-    ]
+def update_analytics(warehouse: Warehouse) -> None:
+    """Bring the analytics layer up to date, reading only the days of staging that changed."""
+    concurrently(
+        warehouse.spark,
+        partial(follow, warehouse.detail, warehouse.staging, detail_rows),
+        partial(follow, warehouse.daily, warehouse.staging, daily_rows, "reference_date"),
+        partial(_update_kpis, warehouse),
+    )
+
+
+def update_ml(warehouse: Warehouse) -> None:
+    """Bring the ML layer up to date, reading only the days of staging that changed."""
+    tables, staging = warehouse.tables(), warehouse.staging
+    updates = [partial(follow, tables[name], staging, derive) for name, derive in ML.items()]
     concurrently(warehouse.spark, *updates)
+
+
+def _update_kpis(warehouse: Warehouse) -> None:
+    """The KPIs span all days, so they are put together from a helper table of sums per day."""
+    sums = SnapshotTable(warehouse.spark, f"{warehouse.root}/kpi_sums", Layout(schemas.DAILY_SUMS))
+    follow(sums, warehouse.staging, _daily_sums, "reference_date")
+    follow(warehouse.kpis, sums, _kpi_row_from_sums)
+
+
+def _daily_sums(staging: DataFrame) -> DataFrame:
+    return aggregate(staging, [_UPDATE_DAY], **KPI_SUMS)
+
+
+def _kpi_row_from_sums(sums: DataFrame) -> DataFrame:
+    return aggregate(sums, [], generated_at="current_timestamp()", **KPIS_FROM_SUMS)

@@ -115,6 +115,12 @@ DAILY_GROUP = struct(
 )
 DAILY = struct(DAILY_GROUP, _VOLUMES, _AVERAGES)
 KPIS = struct(struct(generated_at="timestamp"), _VOLUMES, struct(approval_rate="double"), _AVERAGES)
+DAILY_SUMS = struct(
+    struct(reference_date="date"),
+    _VOLUMES,
+    struct(sum_bvs_score="double", sum_conventional_score="double", sum_duration_ms="double"),
+    struct(count_bvs_score="bigint", count_conventional_score="bigint", count_duration_ms="bigint"),
+)
 FEATURES = struct(
     evaluation_id="string",
     document="string",

@@ -88,10 +88,7 @@ class Table:
         self, days: Collection[str] | None = None, version: Version | None = None
     ) -> DataFrame:
         """The rows of the given days, by default all. Other days are not even listed."""
-        paths = self._paths(version or self.version(), days)
-        if not paths:
-            return no_rows(self.spark, self.layout.schema)
-        return self.spark.read.schema(self.layout.schema).parquet(*paths, recursiveFileLookup=True)
+        return self._read_paths(self._paths(version or self.version(), days))
 
     def create(self) -> None:
         """Start the table afresh, without rows."""
@@ -152,6 +149,11 @@ class Table:
             if days is None or day in days
         ]
 
+    def _read_paths(self, paths: list[str]) -> DataFrame:
+        if not paths:
+            return no_rows(self.spark, self.layout.schema)
+        return self.spark.read.schema(self.layout.schema).parquet(*paths, recursiveFileLookup=True)
+
     def _write(self, rows: DataFrame, folder: str) -> str:
         """Add the rows to a folder. Rebalancing splits heavy days and packs light ones."""
         layout = self.layout
@@ -189,12 +191,11 @@ class LogTable(Table):
         """A pattern for the log's day folders, for streams and other readers of plain Parquet."""
         return f"{self.path}/{self.version().folder}/{_DAY_COLUMN}=*"
 
-    def read_added(self, earlier: DataFrame) -> DataFrame:
-        """The rows that were appended after ``earlier`` was obtained from ``read``."""
-        added = sorted(set(self.read().inputFiles()) - set(earlier.inputFiles()))
-        if not added:
-            return self.read(days=())
-        return self.spark.read.schema(self.layout.schema).parquet(*added)
+    def append_and_read(self, rows: DataFrame, days: Collection[str]) -> DataFrame:
+        """Append rows that lie within the given days, and read back just the files this added."""
+        earlier = set(self.read(days).inputFiles())
+        self.append(rows)
+        return self._read_paths(sorted(set(self.read(days).inputFiles()) - earlier))
 
     def _day_folders(self, version: Version) -> dict[str, str]:
         return self._list_days(version.folder)

@@ -88,10 +88,10 @@ def test_superseded_folders_hold_all_old_files_and_no_current_one(spark, table):
 def test_a_log_grows_and_tells_what_was_added(spark, tmp_path):
     log = LogTable(spark, str(tmp_path), LAYOUT)
     log.append(events(spark, a=1))
-    earlier, before = log.read(), files(log)
-    assert names(log.read_added(earlier)) == ""
-    log.append(events(spark, b=1, c=2))
-    assert (names(log.read()), names(log.read_added(earlier))) == ("abc", "bc")
+    before, days = files(log), ["2025-04-01", "2025-04-02"]
+    assert names(log.append_and_read(events(spark), days)) == ""
+    assert names(log.append_and_read(events(spark, b=1, c=2), days)) == "bc"
+    assert names(log.read()) == "abc"
     assert before < files(log)
 
 
