@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from creditweir.events.versions import VERSION, VERSIONED_ID, flatten
+from creditweir.events.versions import DATED_VERSION, VERSION, VERSIONED_ID, flatten
 from creditweir.functions.evaluation import DECIDED, PENDING
 from creditweir.functions.temporal import earliness, elapsed_ms
 from creditweir.operators.distributions import describe_integers
@@ -11,7 +11,6 @@ from creditweir.operators.joins import look_up
 from creditweir.operators.running import Running, by_minute, with_running
 from creditweir.sources.scratch import materialize
 
-DATED_VERSION = "evaluation_id IS NOT NULL AND update_timestamp IS NOT NULL"
 STATUS_FIELDS = ("evaluation_id", "update_timestamp", "status")
 STATUS_MARK = f"{DATED_VERSION} AND ({PENDING} OR {DECIDED})"
 

@@ -2,8 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from creditweir.analytics.lifecycle import DATED_VERSION
-from creditweir.events.versions import flatten
+from creditweir.events.versions import DATED_VERSION, flatten
 from creditweir.functions.temporal import DAY_SECONDS, HOUR_SECONDS, MINUTE_SECONDS, elapsed_ms
 from creditweir.operators.grouping import aggregate, columns, named, sketch_in_parts
 from creditweir.operators.joins import look_up

@@ -88,11 +88,16 @@ def merge_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def inspect_layer_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Up to 1,000 rows of each of the ten tables, as JSON."""
+    """Up to 1,000 rows of each of the ten tables, as JSON.
+
+    A derived table is shown as stored if ``data_dir`` is a warehouse that has it.
+    """
     base = {name: read_table(spark, data_dir, source) for source, name in BASE_TABLES.items()}
     derivations = layers.ANALYTICS | layers.ML
     derived = {name: derive(base["staging"]) for name, derive in derivations.items()}
-    return inspection.preview(spark, base | derived)
+    tables = Warehouse(spark, data_dir).tables()
+    stored = {name: tables[name].read() for name in derivations if tables[name].exists()}
+    return inspection.preview(spark, base | derived | stored)
 
 
 def create_base_tables(

@@ -11,6 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from creditweir.analytics.lifecycle import STATUS_FIELDS, STATUS_MARK, opening_and_decision
 from creditweir.events.versions import flatten
+from creditweir.functions.evaluation import PENDING
 from creditweir.operators.grouping import aggregate
 from creditweir.operators.incremental import follow
 from creditweir.operators.joins import look_up
@@ -37,7 +38,7 @@ class DecisionTimeouts:
     """Alerts for evaluations that were not decided within a day of becoming pending.
 
     A late event can move an opening back or bring a timely decision, which withdraws the alert.
-    So all openings and decisions are kept, and a touched evaluation is worked out afresh.
+    So a touched evaluation is worked out afresh, from marks of when it was pending or decided.
     Waits are stored by the day they fall due, so the clock looks only at the days that it passes.
     """
 
@@ -62,11 +63,10 @@ class DecisionTimeouts:
             new = versions.where(STATUS_MARK).drop("published_at")
             touched = new.select("evaluation_id").distinct()
             earlier = look_up(self._marks.read(), touched, ["evaluation_id"], "left_semi")
-            waits = opening_and_decision(earlier.unionByName(new)).selectExpr(
-                "*", f"opened_at + {_DECISION_ALLOWANCE} AS due_at"
-            )
-            merge_into(self._waits, waits, _WAIT_CHANGED)
-            self._marks.append(new)
+            waits = scratch.materialize(opening_and_decision(earlier.unionByName(new)))
+            due = waits.selectExpr("*", f"opened_at + {_DECISION_ALLOWANCE} AS due_at")
+            merge_into(self._waits, due, _WAIT_CHANGED)
+            self._marks.append(_marks_worth_keeping(new, waits))
             self._raise_alerts(_advanced_time(self._alerts, versions, "published_at"))
 
     def _raise_alerts(self, now: int | None) -> None:
@@ -124,6 +124,18 @@ class DeliveryCheck:
             merge_into(self._matches, sent, _MATCH_CHANGED, stream_time=now)
 
 
+def _marks_worth_keeping(marks: DataFrame, waits: DataFrame) -> DataFrame:
+    """An opening or a decision only ever moves back, so marks after the known one never count.
+
+    That keeps the state of an endlessly updated evaluation from growing.
+    """
+    known = f"if({PENDING}, opened_at, decided_at)"
+    relevant = look_up(marks, waits, ["evaluation_id"], "left").where(
+        f"{known} IS NULL OR update_timestamp <= {known}"
+    )
+    return relevant.select(*STATUS_FIELDS).distinct()
+
+
 def _stream_time(table: SnapshotTable) -> int | None:
     """The time that the table is current for, in microseconds since the epoch."""
     return table.version().notes.get("stream_time")

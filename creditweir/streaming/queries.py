@@ -54,8 +54,9 @@ def consume_deliveries(
 ) -> DataFrame:
     """Consume the deliveries into all ten tables on top of the staged rows; return staging."""
     warehouse = Warehouse(spark, output_folder(spark, output_dir))
-    staged = read_table(spark, data_dir, "staged_evaluations")
-    warehouse.staging.seed(newest_per_evaluation(staged, "ingested_at"))
+    if not warehouse.staging.exists():
+        staged = read_table(spark, data_dir, "staged_evaluations")
+        warehouse.staging.replace(newest_per_evaluation(staged, "ingested_at"))
     arrivals = decode_deliveries(stream_texts(spark, data_dir, "push_deliveries"))
     drain(consumer_stream(Consumer(warehouse), arrivals, "deliveries"))
     return warehouse.staging.read()

@@ -91,3 +91,10 @@ def test_preview_shows_up_to_a_thousand_whole_rows_of_each_table(spark, sample_d
     assert {table: sorted(numbers) for table, numbers in shown.items()} == {
         (name, width): list(range(1, sizes.get(name, 1000) + 1)) for name, width in widths.items()
     }
+
+
+def test_preview_of_a_warehouse_shows_what_is_stored(spark, awkward_dir, empty_dir, tmp_path):
+    queries.create_base_tables(spark, empty_dir, str(tmp_path))
+    queries.refresh_ml(spark, awkward_dir, str(tmp_path))
+    shown = records(queries.inspect_layer_tables(spark, str(tmp_path)))
+    assert {row["table_name"] for row in shown} == {"kpis", "features", "training", "online"}

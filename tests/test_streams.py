@@ -124,6 +124,22 @@ def test_an_alert_comes_with_time_and_goes_with_a_late_decision(spark, tmp_path)
     assert alerts_after(at(days=2), update_timestamp=at(hours=24), status="DENIED") == []
 
 
+def test_a_late_opening_finds_a_decision_that_came_before_the_known_one(spark, tmp_path):
+    feed = Feed(spark, queries.stream_decision_timeouts, tmp_path)
+
+    def alert_after(**days_by_status):
+        marks = [
+            raw_row("1", at(days=40), status=status, update_timestamp=at(days=day))
+            for status, days in days_by_status.items()
+            for day in days
+        ]
+        [alert] = records(feed(raw_events=marks))
+        return alert["opened_at"], alert["decided_at"]
+
+    assert alert_after(PENDING=range(5, 30), DENIED=[3, *range(7, 30)]) == (at(days=5), at(days=7))
+    assert alert_after(PENDING=[1]) == (at(days=1), at(days=3))
+
+
 def test_a_delivery_waits_becomes_overdue_and_turns_out_late(spark, tmp_path):
     feed = Feed(spark, queries.stream_delivery_check, tmp_path)
 
