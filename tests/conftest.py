@@ -8,6 +8,8 @@ from creditweir.sources.inputs import INPUT_SCHEMAS
 from tests.made_up import AwkwardTables
 from tests.support import add_rows
 
+JVM_OPTIONS_FOR_SHORT_JOBS = "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -15,6 +17,7 @@ def spark(tmp_path_factory):
         "local[*]",
         {
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
+            "spark.driver.extraJavaOptions": JVM_OPTIONS_FOR_SHORT_JOBS,
             "spark.driver.memory": "4g",
             "spark.log.level": "ERROR",
             "spark.sql.shuffle.partitions": "8",

@@ -1,5 +1,7 @@
 """Every entry point against its DuckDB statement, on sample, awkward and empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from creditweir.analytics.borrower_history import history_features
@@ -14,11 +16,21 @@ from tests.support import assert_same_rows, records, run_sql
 WITHOUT_SQL = [query for query in entry_points().values() if query not in SQL]
 
 
-@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir", "empty_dir"])
-@pytest.mark.parametrize("query", SQL)
-def test_result_equals_the_sql_statement(spark, request, query, tables):
-    data_dir = request.getfixturevalue(tables)
-    assert_same_rows(records(query(spark, data_dir)), run_sql(data_dir, SQL[query]))
+@pytest.fixture(scope="module", params=SQL)
+def results(request, spark, sample_dir, awkward_dir, empty_dir):
+    """One query's rows and its statement's, for all three kinds of tables at the same time."""
+
+    def both(data_dir):
+        return records(request.param(spark, data_dir)), run_sql(data_dir, SQL[request.param])
+
+    folders = {"sample": sample_dir, "awkward": awkward_dir, "empty": empty_dir}
+    with ThreadPoolExecutor() as pool:
+        return {tables: pool.submit(both, folder) for tables, folder in folders.items()}
+
+
+@pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
+def test_result_equals_the_sql_statement(results, tables):
+    assert_same_rows(*results[tables].result())
 
 
 @pytest.mark.parametrize("hot_above", [0, 80])
