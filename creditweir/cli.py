@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 from datetime import date
 
@@ -33,6 +34,8 @@ def entry_points() -> dict[str, Callable[..., DataFrame]]:
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the chosen entry point, and save its result or show its first rows."""
     options = vars(_parser().parse_args(arguments))
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("creditweir").setLevel(logging.INFO)
     run, save = entry_points()[options.pop("command")], options.pop("save")
     result = run(build_session(options.pop("master")), **options)
     if save:

@@ -1,5 +1,6 @@
 """The consumer: one batch of arrivals through all ten tables."""
 
+import logging
 from collections.abc import Callable
 from dataclasses import replace
 
@@ -19,6 +20,8 @@ from creditweir.sources.scratch import Scratch
 from creditweir.sources.tables import LogTable, SnapshotTable
 from creditweir.sources.warehouse import STAGING, Warehouse
 
+logger = logging.getLogger(__name__)
+
 # The consumer stores one column that readers of staging do not see. It settles equal versions that
 # come in different batches. A row that another job loaded lacks it, and yields to no equal version.
 _RANKED_STAGING = replace(STAGING, schema=schemas.struct(STAGING.schema, precedence="bigint"))
@@ -109,6 +112,7 @@ class Consumer:
         )
         for stage, step in zip(STAGES, steps, strict=True):
             step()
+            logger.info("stage %s finished", stage)
             report(Outcome.success(stage))
 
     def _quarantine(self, routed: DataFrame) -> None:

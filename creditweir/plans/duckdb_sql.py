@@ -61,7 +61,9 @@ ANALYTICS_KPIS = f"""
 
 REFRESH_ML = f"""
     SELECT * EXCLUDE (bvs_status, bvs_reason, bvs_timestamp, decision_text, decision_score_code,
-            evaluation_start_ts, evaluation_end_ts, source_uuid, source_timestamp, ingested_at),
+            evaluation_start_ts, evaluation_end_ts, source_uuid, source_timestamp, ingested_at,
+            decision_approved),
+        decision_approved,
         list_position(['N', 'S'], decision_approved)::BIGINT - 1 AS target_approved,
         {DURATION} AS evaluation_duration_ms, {CALENDAR}, ingested_at
     FROM staged_evaluations"""

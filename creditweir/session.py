@@ -27,6 +27,9 @@ _REQUIRED = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
 }
 _PREFERRED = {
+    # Among few partitions, a third of all rows is not yet the default of five times the median.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Unlike the default INT96, this type has min/max statistics for skipping row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",

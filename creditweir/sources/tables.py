@@ -6,6 +6,7 @@ table as it was. Nothing is ever deleted, and each table has one writer at a tim
 """
 
 import json
+import logging
 import secrets
 import uuid
 from collections.abc import Collection
@@ -16,6 +17,8 @@ from pyspark.sql.types import StructType
 
 from creditweir.sources.folders import Folder
 
+logger = logging.getLogger(__name__)
+
 _DAY_COLUMN = "partition_date"
 _NULL_DAY = "__HIVE_DEFAULT_PARTITION__"
 # On a local disk Hadoop would add a checksum file to each data file. Parquet has its own checksums.
@@ -174,6 +177,7 @@ class Table:
 
     def _publish(self, version: Version) -> None:
         self._home.publish_text(_version_file(version.number), json.dumps(asdict(version)))
+        logger.info("%s is at version %d", self.path, version.number)
 
 
 class LogTable(Table):
@@ -212,6 +216,7 @@ class SnapshotTable(Table):
         if strays := written.keys() - set(days):
             raise ValueError(f"rows lie outside the days to replace: {sorted(strays)}")
         kept = {day: home for day, home in current.day_folders.items() if day not in days}
+        logger.info("%s: %d days written, %d kept", self.path, len(written), len(kept))
         self._publish(Version(current.number + 1, folder, kept | written, notes))
 
     def annotate(self, **notes: int | None) -> None:

@@ -45,8 +45,8 @@ CONSUME_DELIVERIES = f"""
 # For deliveries that arrive in one micro-batch, which is then the one that fails.
 CONSUME_WITH_RESTART = f"""
     WITH accepted AS {ACCEPTED_DELIVERIES}
-    SELECT DISTINCT e.event_id, e.entity_id, e.event_type, 1 AS raw_rows, 4 AS success_audits,
-        1 AS failure_audits, 1 AS failure_quarantines,
+    SELECT DISTINCT e.event_id, e.entity_id, e.event_type, 1::BIGINT AS raw_rows,
+        4::BIGINT AS success_audits, 1::BIGINT AS failure_audits, 1::BIGINT AS failure_quarantines,
         s.status AS staged_status, s.update_timestamp AS staged_update_timestamp
     FROM accepted e LEFT JOIN {newest('accepted', 'received_at')} s ON s.evaluation_id = e.entity_id
     WHERE e.event_id IS NOT NULL"""

@@ -141,3 +141,11 @@ def test_scratch_lies_in_the_checkpoint_folder_and_removes_only_its_own(spark):
         assert temporary.is_relative_to(shared) and temporary.exists()
     assert not temporary.exists()
     assert kept.count() == 3
+
+
+def test_a_cluster_without_a_shared_folder_is_refused(spark, monkeypatch):
+    monkeypatch.setattr(spark.conf, "get", lambda _name, default: default)
+    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
+    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch.fresh_folder(spark, "step")
