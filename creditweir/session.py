@@ -46,6 +46,8 @@ _PREFERRED_ON_ONE_MACHINE = {
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
     # Opening a file costs more than filling it with a small day, so such writes use every core.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k",
+    # With few cores, a heavy day is worth splitting well before it reaches the default size.
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
 }
 _CONFIGURED = "spark.creditweir.configured"
 _MAX_CONCURRENT_ACTIONS = 8

@@ -21,6 +21,8 @@ logger = logging.getLogger(__name__)
 
 _DAY_COLUMN = "partition_date"
 _NULL_DAY = "__HIVE_DEFAULT_PARTITION__"
+# Enough that few days share one, so that adaptive execution can split and pack single days.
+_DAY_BUCKETS = 1024
 # On a local disk Hadoop would add a checksum file to each data file. Parquet has its own checksums.
 _NO_CHECKSUM_FILES = {
     "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
@@ -164,7 +166,7 @@ class Table:
         if layout.partition_by:
             writer = (
                 rows.selectExpr("*", f"to_date({layout.partition_by}) AS {_DAY_COLUMN}")
-                .hint("rebalance", _DAY_COLUMN)
+                .hint("rebalance", _DAY_BUCKETS, _DAY_COLUMN)
                 .sortWithinPartitions(_DAY_COLUMN, *layout.cluster_by)
                 .write.partitionBy(_DAY_COLUMN)
             )
