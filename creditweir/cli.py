@@ -5,6 +5,7 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -15,28 +16,32 @@ from creditweir.plans import queries as batch
 from creditweir.session import build_session
 from creditweir.streaming import queries as streaming
 
+Commands = dict[str, Callable[..., DataFrame]]
+
+_MODULES = (batch, streaming, analytics, monitoring, models)
 _OPTIONS = {
     "output_dir": {"help": "folder for the job's tables and progress; reuse it to continue"},
     "cutoff": {"help": "first UTC date that the model must not see", "type": date.fromisoformat},
 }
 
 
-def entry_points() -> dict[str, Callable[..., DataFrame]]:
-    """The public functions of every package's ``queries`` module, by name."""
+def entry_points(modules: Sequence[ModuleType] = _MODULES) -> Commands:
+    """The public functions of the ``queries`` modules, by name."""
     return {
         name: function
-        for module in (batch, streaming, analytics, monitoring, models)
+        for module in modules
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__ and not name.startswith("_")
     }
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, commands: Commands | None = None) -> None:
     """Run the chosen entry point, and save its result or show its first rows."""
-    options = vars(_parser().parse_args(arguments))
+    commands = commands or entry_points()
+    options = vars(_parser(commands).parse_args(arguments))
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("creditweir").setLevel(logging.INFO)
-    run, save = entry_points()[options.pop("command")], options.pop("save")
+    run, save = commands[options.pop("command")], options.pop("save")
     result = run(build_session(options.pop("master")), **options)
     if save:
         result.write.parquet(save)
@@ -44,11 +49,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.show()
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(functions: Commands) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="creditweir")
     parser.add_argument("--master", help="Spark master, unless spark-submit sets it")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
-    for name, function in entry_points().items():
+    for name, function in functions.items():
         summary = inspect.getdoc(function).splitlines()[0]
         command = commands.add_parser(name, help=summary, description=summary)
         command.add_argument("data_dir", help="folder that holds the input tables")

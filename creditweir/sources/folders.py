@@ -36,24 +36,36 @@ class Folder:
         reader = self._apache.parquet.hadoop.ParquetFileReader
         return reader.readFooter(self._files.getConf(), self._at(name)).getBlocks().size()
 
-    def read_text(self, name: str) -> str:
-        """The content of a small UTF-8 file."""
+    def uri(self) -> str:
+        """The folder's full address, which means the same on every machine."""
+        return self._files.makeQualified(self._to_path(self.path)).toUri().toASCIIString()
+
+    def read(self, name: str) -> bytes:
+        """The content of a small file."""
         stream = self._files.open(self._at(name))
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
-    def publish_text(self, name: str, text: str) -> None:
+    def publish(self, name: str, content: bytes) -> None:
         """Make a new file appear with its whole content; fail if the name is taken."""
         draft = self._at(f"_draft-{uuid.uuid4().hex}")
         stream = self._files.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self.contains(name) or not self._files.rename(draft, self._at(name)):
             raise FileExistsError(f"{self.path}/{name} was written by another job")
 
+    def read_text(self, name: str) -> str:
+        """Like ``read``, for UTF-8."""
+        return self.read(name).decode()
+
+    def publish_text(self, name: str, text: str) -> None:
+        """Like ``publish``, for UTF-8."""
+        self.publish(name, text.encode())
+
     def _at(self, name: str):
         return self._to_path(f"{self.path}/{name}")

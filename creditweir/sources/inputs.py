@@ -65,12 +65,12 @@ def stream_table(
 
 def read_texts(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Like ``read_table``, for a job that goes on to parse the table's JSON."""
-    return _spread(read_table(spark, data_dir, name), data_dir, name)
+    return spread(read_table(spark, data_dir, name), data_dir, name)
 
 
 def stream_texts(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Like ``stream_table``, for a job that goes on to parse the table's JSON."""
-    return _spread(stream_table(spark, data_dir, name), data_dir, name)
+    return spread(stream_table(spark, data_dir, name), data_dir, name)
 
 
 def land_deliveries(deliveries: DataFrame, landing_dir: str) -> str:
@@ -92,7 +92,7 @@ def _in_warehouse(spark: SparkSession, data_dir: str, name: str) -> Table | None
     return table if table.exists() else None
 
 
-def _spread(rows: DataFrame, data_dir: str, name: str) -> DataFrame:
+def spread(rows: DataFrame, data_dir: str, name: str) -> DataFrame:
     """Share out a single-file table that has too few row groups to keep half of the cores busy.
 
     A row group is read by one task, and parsing a text costs several times more than moving it.

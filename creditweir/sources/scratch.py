@@ -42,13 +42,17 @@ class Scratch:
         own_folder = self._spark._jvm.org.apache.hadoop.fs.Path(self._folder)
         own_folder.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(own_folder, True)
 
+    def new_path(self) -> str:
+        """An unused path that is removed when the block ends."""
+        return f"{self._folder}/{uuid.uuid4().hex}"
+
     def materialize(self, rows: DataFrame) -> DataFrame:
         """Compute the rows once, now; the returned table is valid until the block ends."""
-        return _write_and_read(self._spark, rows, f"{self._folder}/{uuid.uuid4().hex}")
+        return _write_and_read(self._spark, rows, self.new_path())
 
 
 def _write_and_read(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression="zstd")
     return spark.read.schema(rows.schema).parquet(path)
 
 
