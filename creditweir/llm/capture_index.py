@@ -1,9 +1,9 @@
 """A two-level index from URLs to the places of their captures in web archives.
 
-The lower level is one line per capture, ``key timestamp json`` (CDXJ), sorted across the cluster and
-stored in gzip blocks. The upper level is a sparse directory with the first and last key and the byte
-range of each block. Both are cut into shards, one per sorting task. A search bisects the directory,
-reads only the blocks that it points to, and bisects those.
+The lower level is one line per capture, ``key timestamp json`` (CDXJ), sorted across the cluster
+and stored in gzip blocks. The upper level is a sparse directory with the first and last key and the
+byte range of each block. Both are cut into shards, one per sorting task. A search bisects the
+directory, reads only the blocks that it points to, and bisects those.
 """
 
 import gzip
@@ -26,7 +26,10 @@ Match = Literal["exact", "prefix", "domain"]
 NO_URL = "about:blank"
 
 # Scheme, host, port, path and query of a URL; user and fragment are skipped.
-_URL = r"(?s)^(?:([a-z][a-z0-9+.-]*)://)?(?:[^/?#]*@)?(\[[^\]]*\]|[^/?#:]*)([^/?#]*)([^?#]*)\??([^#]*)"
+_URL = (
+    r"^(?:([a-z][a-z0-9+.-]*)://)?(?:[^/?#]*@)?"
+    r"(\[[^\]]*\]|[^/?#:]*)([^/?#]*)([^?#]*)\??([^#]*)"
+)
 
 
 def clean_url(url: Column) -> Column:
@@ -161,7 +164,8 @@ def _find_lines(uri: str, batches: Batches) -> Iterator[dict]:
 def _overlapping(entries: Sequence[Sequence[str]], prefix: str) -> Sequence[Sequence[str]]:
     """Of sorted entries that begin with a first and a last key, those that can hold the prefix."""
     low = bisect_left(entries, prefix, key=lambda entry: entry[1])
-    return entries[low : bisect_right(entries, prefix, low, key=lambda entry: entry[0][: len(prefix)])]
+    high = bisect_right(entries, prefix, low, key=lambda entry: entry[0][: len(prefix)])
+    return entries[low:high]
 
 
 def _lines(content: bytes) -> list[str]:

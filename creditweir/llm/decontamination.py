@@ -50,8 +50,9 @@ def find_contamination(
 
     A match is a run of at least ``window`` words of an item, or all words of a shorter item.
     ``matches`` lists the longest ones by their first word, counted from 0, and their length.
-    ``item_ids`` names their items, as sorted strings, and ``n_hit`` counts the words in them. A text
-    is ``contaminated`` if those are at least ``min_hit_percent`` of its ``n_words``, and not none.
+    ``item_ids`` names their items, as sorted strings, and ``n_hit`` counts the words in them. A
+    text is ``contaminated`` if those are at least ``min_hit_percent`` of its ``n_words``, and not
+    none.
 
     A null or empty text has no words and matches nothing, on either side. Items that share an id
     are named once, and a null id is named by the empty string. Repeated rows are judged one by one.
@@ -64,7 +65,8 @@ def find_contamination(
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
     """The rows that ``find_contamination`` finds clean under the same options, unchanged."""
-    judged = find_contamination(docs.select(F.struct("*").alias("row"), "text"), benchmark, **options)
+    packed = docs.select(F.struct("*").alias("row"), "text")
+    judged = find_contamination(packed, benchmark, **options)
     return judged.where("NOT contaminated").select("row.*")
 
 
@@ -147,7 +149,7 @@ def _pairs(items: np.ndarray, found: np.ndarray, holders: Ragged) -> Iterator[tu
 
 
 def _covered(texts: Ragged, longest: np.ndarray) -> dict:
-    """From the longest match at each word: the matches inside no other, and the words they cover."""
+    """From the longest match at each word: those inside no other, and the words they cover."""
     starts = np.flatnonzero(longest)
     ends = starts + longest[starts]
     reached = np.maximum.accumulate(np.append(0, ends))[:-1]

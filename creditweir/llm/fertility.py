@@ -81,11 +81,11 @@ def judge_quality(
     files = (read_vocabulary(spark, file) for file in (piece_model, rank_file))
     meter = spark.sparkContext.broadcast(_Meter(*files))
     measure = batched(lambda texts: meter.value.measure(texts), _MEASURES)
-    base_failed = f"n_words < {MIN_WORDS} OR 100 * n_repeat_words > {MAX_REPEATED_PERCENT} * n_words"
+    repetitive = f"100 * n_repeat_words > {MAX_REPEATED_PERCENT} * n_words"
     keys = ["lang", "script"] if "lang" in docs.columns else ["script"]
     return (
         with_fields(docs, measure(whole_text()))
-        .withColumn("base_failed", F.expr(base_failed))
+        .withColumn("base_failed", F.expr(f"n_words < {MIN_WORDS} OR {repetitive}"))
         .withColumn("reason", _reason(F.coalesce(*(_band(bands, key) for key in keys))))
         .withColumn("kept", F.col("reason").isNull())
     )

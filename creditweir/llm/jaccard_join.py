@@ -28,6 +28,7 @@ from creditweir.operators.grouping import aggregate
 from creditweir.operators.joins import broadcast_if_few, look_up
 from creditweir.sources.scratch import Scratch, materialize
 
+_SIGNATURE = "wording binary, size long, labels binary, sketch binary"
 _SIGNING_BYTES = 2**20
 
 
@@ -56,7 +57,7 @@ class JaccardJoin:
         return self._verdicts(docs).selectExpr("doc_id", "leader.doc_id AS class_id", "n_links")
 
     def one_per_class(self, docs: DataFrame) -> DataFrame:
-        """The row with the least ``doc_id`` of every class, unchanged, and once if it is repeated."""
+        """The row with the least ``doc_id`` of every class, unchanged, and once if repeated."""
         linked = aggregate(
             self._verdicts(docs).where("n_links > 0"),
             IDENTITY,
@@ -90,7 +91,8 @@ class JaccardJoin:
             signed = self._signed(docs, scratch)
             texts = self._distinct_texts(signed, scratch)
             schema = "text_id long, partner long, links long"
-            found = scratch.materialize(self._verified(docs, texts, scratch, self._summarise, schema))
+            verified = self._verified(docs, texts, scratch, self._summarise, schema)
+            found = scratch.materialize(verified)
             roots = connected_components(found.select("text_id", "partner").distinct(), scratch)
             linked = scratch.materialize(
                 texts.join(aggregate(found, ["text_id"], links="sum(links)"), "text_id", "left")
@@ -119,10 +121,10 @@ class JaccardJoin:
         def sign(texts: pa.Array) -> dict:
             shingles = hashed_shingles(texts, self.shingle_words)
             contents = np.asarray(shingles.to_binary())
-            wordings = [xxhash.xxh3_128_digest(content) if content else None for content in contents]
+            wordings = [xxhash.xxh3_128_digest(own) if own else None for own in contents]
             return self.forest.sign(shingles) | {"wording": wordings, "size": shingles.lengths}
 
-        signer = batched(sign, "wording binary, size long, labels binary, sketch binary", _SIGNING_BYTES)
+        signer = batched(sign, _SIGNATURE, _SIGNING_BYTES)
         row = "struct(doc_id IS NULL AS unknown, doc_id, fingerprint) AS row"
         rows = identified(docs).selectExpr(row, "text")
         return scratch.materialize(with_fields(rows, signer(whole_text())).drop("text"))
@@ -174,7 +176,8 @@ class JaccardJoin:
         """Per text and tile, the rows that it is linked to and one partner that connects them."""
         copies, text_ids = np.asarray(batch["copies"]), np.asarray(batch["text_id"])
         links, roots = np.zeros(len(batch), np.int64), np.arange(len(batch))
-        for start, end, (left, right, _) in zip(tiles.starts, tiles.ends, self._links(batch, tiles)):
+        by_tile = zip(tiles.starts, tiles.ends, self._links(batch, tiles))
+        for start, end, (left, right, _) in by_tile:
             np.add.at(links, left, copies[right])
             np.add.at(links, right, copies[left])
             roots[start:end] = start + unite(np.arange(end - start), left - start, right - start)

@@ -133,7 +133,8 @@ def find_personal_data(
     Positions count code points from 0, and the end is exclusive. Spans come in the recognizers'
     order, then by start. Those of one kind are leftmost and never overlap; a match that fails its
     validator is not tried again in part. At the default threshold, context cannot remove an email,
-    ip, card, phone or iban. A null or empty text has no spans. Repeated rows are searched one by one.
+    ip, card, phone or iban. A null or empty text has no spans. Repeated rows are searched one by
+    one.
     """
     text = F.col("text").cast("string")
     by_kind = F.array_compact(F.array(*(_spans(text, recognizer) for recognizer in recognizers)))
@@ -170,7 +171,7 @@ def redact(found: DataFrame) -> DataFrame:
         )
 
     replaced = let(F.sort_array(F.transform("spans", tagged)), replace)
-    return found.withColumn("redacted", F.when(F.size("spans") > 0, replaced).otherwise(F.col("text")))
+    return found.withColumn("redacted", F.coalesce(F.when(F.size("spans") > 0, replaced), "text"))
 
 
 def _spans(text: Column, recognizer: Recognizer) -> Column:
@@ -211,5 +212,6 @@ def _score(recognizer: Recognizer, before: Column, after: Column) -> Column:
     def mentions(words: str) -> Column:
         return nearby.rlike(rf"(?iu)(?<!\p{{L}})(?:{words})(?!\p{{L}})").cast("int")
 
-    adjustment = CONTEXT_BONUS * mentions(recognizer.context) - DOUBT_PENALTY * mentions(DOUBT_WORDS)
-    return F.least(F.round(recognizer.score + adjustment, 2), F.lit(1.0))
+    bonus = CONTEXT_BONUS * mentions(recognizer.context)
+    penalty = DOUBT_PENALTY * mentions(DOUBT_WORDS)
+    return F.least(F.round(recognizer.score + bonus - penalty, 2), F.lit(1.0))

@@ -1,7 +1,7 @@
 """Share out the comparisons within groups of any size as tiles of bounded size.
 
-A group's members are hashed into blocks. A tile holds one block, or two different ones, and every two
-members meet in exactly one tile as its business: within the block, or across the two.
+A group's members are hashed into blocks. A tile holds one block, or two different ones, and every
+two members meet in exactly one tile as its business: within the block, or across the two.
 """
 
 from collections.abc import Callable, Sequence

@@ -5,8 +5,8 @@ A folder holds three things:
 - ``code.json``: the length of every id's Huffman code, and the number of ids in a block.
 - ``ids/part-*.huff``: segments of whole documents, in ascending ``doc_id`` order. A segment is its
   checkpoints as little-endian 64-bit integers, then the codes, then a CRC-32 of both.
-- ``index``: a Parquet row per segment with its place in a file, the number of ids before it, and its
-  documents. It is written last, so a folder without it is unfinished.
+- ``index``: a Parquet row per segment with its place in a file, the number of ids before it, and
+  its documents. It is written last, so a folder without it is unfinished.
 """
 
 import json
@@ -132,8 +132,8 @@ def read_token_range(spark: SparkSession, folder: str, start: int, stop: int) ->
             yield pa.record_batch({"start": [segment["start"] + low], "token_ids": list_array(ids)})
 
     touched = index.where(f"greatest(start, {start}) < least(start + n_tokens, {stop})")
-    spread = touched.drop("doc_ids", "doc_tokens").repartition(spark.sparkContext.defaultParallelism)
-    return spread.mapInArrow(read, "start long, token_ids array<int>")
+    spread = touched.repartition(spark.sparkContext.defaultParallelism)
+    return spread.drop("doc_ids", "doc_tokens").mapInArrow(read, "start long, token_ids array<int>")
 
 
 def _count_ids(encoded: DataFrame, id_count: int, id_type: np.dtype) -> np.ndarray:

@@ -167,7 +167,7 @@ def _vectors(examples: DataFrame, buckets: np.ndarray, ratios: np.ndarray) -> Da
                 vectors = as_arrow(sparse, vector_type)
                 yield batch[part].select(["label", "weight"]).append_column("features", vectors)
 
-    schema = StructType().add("label", "double").add("weight", "double").add("features", VectorUDT())
+    schema = StructType.fromDDL("label double, weight double").add("features", VectorUDT())
     return examples.mapInArrow(vectorise, schema)
 
 
@@ -181,7 +181,7 @@ def _feature_numbers(buckets: np.ndarray) -> np.ndarray:
 def _scaled_features(
     texts: pa.Array, numbers: np.ndarray, ratios: np.ndarray
 ) -> tuple[Ragged, np.ndarray]:
-    """Each text's features and their values: the damped rate per 1,000 characters times the ratio."""
+    """Each text's features, valued by their damped rate per 1,000 characters times their ratio."""
     features, counts = _gram_counts(texts, numbers)
     chars = pc.utf8_length(texts).to_numpy() + _PRIOR_CHARS
     return features, np.log1p(1000 * counts / chars[features.owners()]) * ratios[features.values]

@@ -19,8 +19,8 @@ ODD_TEXTS = [
     "Same text, twice.",
     "Same text, twice.",
     "it's  they'll\t\tWE'RE   x \n y\r\n\r\nz  ",
-    "naïve İstanbul ǅ STRASSE ß   a  b   c　 \u0085 d \x1c e",
-    "汉字没有空格。😀😀 👩‍👩‍👧 é",
+    "naïve İstanbul ǅ STRASSE ß \u00a0 a\u00a0 b \u2003 c\u3000 \u0085 d \x1c e",
+    "汉字没有空格。😀😀 👩\u200d👩\u200d👧 e\u0301",
     "nul\x00byte <|endoftext|> 12,345.67 ...!!! \x0b\x0c",
 ]
 

@@ -23,7 +23,7 @@ from tests.support import by_key, records
 def plain():
     lines = map(bytes.split, tokenizer_path(MULTILINGUAL_RANKS).read_bytes().splitlines())
     ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
-    return tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("own", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
 @pytest.fixture(scope="module")
@@ -32,7 +32,7 @@ def in_tiny_chunks():
 
 
 @settings(deadline=None, max_examples=500)
-@given(st.text("as'l1² .$\n\t\x1cé́\u0085 —汉。", max_size=40))
+@given(st.text("as'l1² .$\n\t\x1cé\u0301\u0085\u00a0—汉。", max_size=40))
 def test_chunks_change_no_id(plain, in_tiny_chunks, text):
     assert in_tiny_chunks.encode(text) == plain.encode_ordinary(text)
 

@@ -10,7 +10,7 @@ group country problem hand part place case week company system program question
 number night point home water room mother area money story fact month lot right study book eye job
 word business issue side kind head house service friend father power hour game line end member law
 car city community name president team minute idea kid body information back parent face level
-office door health person art war history party result change morning reason research girl""".split()
+office door health person art war history party result change morning reason research""".split()
 FOOTER = "All rights reserved"
 
 

@@ -36,8 +36,10 @@ PROSE = {
     "Είναι προικισμένοι με λογική και συνείδηση.",
     "Hebrew": "כל בני האדם נולדו בני חורין ושווים בערכם ובזכויותיהם. כולם חוננו בתבונה ובמצפון.",
     "Arabic": "يولد جميع الناس أحرارا متساوين في الكرامة والحقوق. وقد وهبوا عقلا وضميرا.",
-    "Devanagari": "सभी मनुष्यों को गौरव और अधिकारों के मामले में जन्मजात स्वतन्त्रता और समानता प्राप्त है।",
-    "Thai": "มนุษย์ ทั้งหลาย เกิดมา มีอิสระ และเสมอภาคกัน ในเกียรติศักดิ์ และสิทธิ ต่างมี เหตุผล และมโนธรรม",
+    "Devanagari": "सभी मनुष्यों को गौरव और अधिकारों के मामले में जन्मजात "
+    "स्वतन्त्रता और समानता प्राप्त है।",
+    "Thai": "มนุษย์ ทั้งหลาย เกิดมา มีอิสระ และเสมอภาคกัน ในเกียรติศักดิ์ และสิทธิ "
+    "ต่างมี เหตุผล และมโนธรรม",
     "Hangul": "모든 인간은 태어날 때부터 자유로우며 그 존엄과 권리에 있어 동등하다.",
     "Han": "人人生而自由， 在尊严 和权利上 一律平等。 他们赋有 理性和良心， 并应以 兄弟关系 的精神 相对待。",
     "Other": "ყველა ადამიანი დაბადებულია თავისუფალი და თანასწორი თავისი ღირსებითა და უფლებებით.",

@@ -28,7 +28,7 @@ def outcomes(result):
 def test_equals_brute_force(spark, settings, broadcast_bytes):
     settings("spark.sql.autoBroadcastJoinThreshold", broadcast_bytes)
     chance = random.Random(0)
-    lines = ["", " \t", "Menu", " menu\r", "\x0bMENU", "Été", "été", "éTé", " menu"]
+    lines = ["", " \t", "Menu", " menu\r", "\x0bMENU", "Été", "été", "éTé", "\u00a0menu"]
     lines += [f"line {i}" for i in range(60)]
     texts = [*ODD_TEXTS, *("\n".join(chance.choices(lines, k=5)) for _ in range(40))]
     texts.append("\n".join(f"own {i}\nmenu" for i in range(100_000)))

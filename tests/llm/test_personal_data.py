@@ -44,7 +44,7 @@ def found(spark, texts):
 
 def test_basic_spans_equal_plain_patterns_on_tangled_texts(spark):
     chance = random.Random(0)
-    parts = [CARD, "a@b.c", "10.0.0.1", "256", "+1 (555) 010-9999", "😀", "é", " order ", *"_.@- +0\n"]
+    parts = [CARD, "a@b.c", "10.0.0.1", "256", "+1 (555) 010-9999", " order ", *"😀é_.@- +0\n"]
     texts = [*ODD_TEXTS, "a@b.c_d@e.f", "1.2.3.4.5.6.7.8", "00000000000001.2.3.4", f"1 {CARD}"]
     texts += ["".join(chance.choices(parts, k=chance.randrange(25))) for _ in range(600)]
     for text, spans in zip(texts, found(spark, texts), strict=True):

@@ -72,10 +72,11 @@ def test_every_block_decodes_by_itself(symbols, block_size, steep):
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.lists(st.text("as'l1 .\n\t\x1cé  —汉", max_size=20), min_size=1, max_size=5))
+@given(st.lists(st.text("as'l1 .\n\t\x1cé\u00a0\u2003—汉", max_size=20), min_size=1, max_size=5))
 def test_cutting_texts_into_pieces_changes_no_id(encode, by_pieces, texts):
     ids = by_pieces.encode(pa.array(texts))
-    assert [own.tolist() for own in np.split(ids.values, ids.starts[1:])] == list(map(encode, texts))
+    by_text = np.split(ids.values, ids.starts[1:])
+    assert [own.tolist() for own in by_text] == list(map(encode, texts))
 
 
 def test_a_tokenizer_of_another_kind_gets_whole_texts():

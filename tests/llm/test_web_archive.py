@@ -21,7 +21,7 @@ PAGES = [
     (1, None, None),
     (2, "", ""),
     (6, "https://example.org/b/deep", "é\r\n\r\nWARC/1.1\r\n\r\n"),
-    (7, "https://examples.org/x y\r\nWARC-Type: revisit ü", "long " * 1_000_000),
+    (7, "https://examples.org/x y\r\nWARC-Type: revisit\u2028ü", "long " * 1_000_000),
     *[(100 + i, "http://busy.example.net/", f"version {i}") for i in range(40)],
 ]
 
@@ -99,7 +99,8 @@ def test_the_index_is_sorted_across_shards_and_its_directory_is_sparse(archive):
     lines = b"".join(shards).splitlines()
     assert len(lines) == len(PAGES) and lines == sorted(lines)
     assert sum(b"busy" in shard for shard in shards) > 1
-    assert sum(file.read_text().count("\n") for file in archive.glob("index/*.idx")) < len(lines) / 2
+    entries = sum(file.read_text().count("\n") for file in archive.glob("index/*.idx"))
+    assert entries < len(lines) / 2
 
 
 @pytest.mark.parametrize(
@@ -132,7 +133,8 @@ def test_an_empty_archive_finds_nothing_and_is_not_overwritten(spark, tmp_path):
 
 def test_the_sample_survives_the_round_trip(spark, sample_dir):
     rows = by_key(queries.archived_pages(spark, sample_dir), "page_id")
-    assert {page_id: (row["payload_bytes"], row["payload_digest"]) for page_id, row in rows.items()} == {
-        page["page_id"]: (len(page["html"].encode()), digest(page["html"]))
-        for page in sample_rows(sample_dir, "pages")
-    }
+    for page in sample_rows(sample_dir, "pages"):
+        row = rows.pop(page["page_id"])
+        assert row["payload_bytes"] == len(page["html"].encode())
+        assert row["payload_digest"] == digest(page["html"])
+    assert not rows
