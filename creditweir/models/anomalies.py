@@ -34,7 +34,7 @@ _BUREAU_DECILE = f"{SCORE_BAND} div 100"
 _LENDER_DECILE = f"if({VALID_CONVENTIONAL_SCORE}, least(floor(conventional_score * 10), 9), NULL)"
 _OUTCOME = f"CASE WHEN {APPROVED} THEN 1 WHEN {DENIED} THEN 0 ELSE 2 END * 3 + coalesce({LABEL}, 2)"
 _DURATION_MAGNITUDE = f"if({DURATION_MS} < 0, 0, 1 + ceil(log2({DURATION_MS} + 1)))"
-_BORROWER_DAY = "least(requests_that_day, 8) * 10 + least(stores_that_day, 8)"
+_BORROWER_DAY = ["document", "day"]
 
 # Each aspect is an observation and the context it is expected in. Both are null or a code below
 # 99, so an aspect has at most 10,000 cells whatever the data, and their table can be broadcast.
@@ -44,8 +44,8 @@ _ASPECTS = {
     "outcome": (_OUTCOME, _BUREAU_DECILE),
     "duration": (_DURATION_MAGNITUDE, "0"),
     "hour": ("hour(creation_timestamp)", "int(dayofweek(creation_timestamp) IN (1, 7))"),
-    "borrower": (_BORROWER_DAY, "0"),
 }
+_REASONS = (*_ASPECTS, "borrower")
 
 
 def review_queue(staging: DataFrame) -> DataFrame:
@@ -53,17 +53,19 @@ def review_queue(staging: DataFrame) -> DataFrame:
 
     An aspect's surprise is the number of bits by which the observation is rarer than the most
     common one in its context: an approval at a very low score, two scores that disagree, a request
-    at an odd hour, a borrower in several stores on one day. A typical evaluation scores about 0.
+    at an odd hour. A borrower's surprise rises with every further request and store on that day.
+    A typical evaluation scores about 0.
     """
     cells = materialize(_cells(staging))
     surprises = materialize(_surprises(cells))
-    scored = cells
+    scored = look_up(cells, _busy_borrower_days(cells), _BORROWER_DAY, "left")
+    scored = scored.fillna(0.0, "borrower_surprise")
     for aspect in _ASPECTS:
         own = surprises.where(f"aspect = '{aspect}'").drop("aspect")
         scored = scored.join(F.broadcast(own.toDF(aspect, f"{aspect}_surprise")), aspect)
 
-    parts = [f"{aspect}_surprise" for aspect in _ASPECTS]
-    strongest = ", ".join(f"struct({a}_surprise AS bits, '{a}' AS aspect)" for a in _ASPECTS)
+    parts = [f"{aspect}_surprise" for aspect in _REASONS]
+    strongest = ", ".join(f"struct({a}_surprise AS bits, '{a}' AS aspect)" for a in _REASONS)
     shown = ["evaluation_id", "issuer_id", "store_id"]
     totals = scored.selectExpr(
         *shown,
@@ -79,22 +81,40 @@ def review_queue(staging: DataFrame) -> DataFrame:
 
 def _cells(staging: DataFrame) -> DataFrame:
     """Each evaluation with the cell that it falls into under every aspect."""
-    evaluations = newest_in_staging(staging, _USED_COLUMNS).selectExpr(
-        "*", "to_date(creation_timestamp) AS day"
-    )
-    borrower_days = aggregate(
-        evaluations.where(f"{HAS_REAL_DOCUMENT} AND day IS NOT NULL"),
-        ["document", "day"],
-        requests_that_day="count(*)",
-        stores_that_day="count(DISTINCT store_id)",
-    ).where("requests_that_day > 1")
-    in_context = look_up(evaluations, borrower_days, ["document", "day"], "left")
     missing = _CODES - 1
     cells = {
         aspect: f"int(coalesce({context}, {missing}) * {_CODES} + coalesce({seen}, {missing}))"
         for aspect, (seen, context) in _ASPECTS.items()
     }
-    return in_context.selectExpr("evaluation_id", "issuer_id", "store_id", *named(**cells))
+    kept = ["evaluation_id", "issuer_id", "store_id", "document"]
+    return newest_in_staging(staging, _USED_COLUMNS).selectExpr(
+        *kept, "to_date(creation_timestamp) AS day", *named(**cells)
+    )
+
+
+def _busy_borrower_days(cells: DataFrame) -> DataFrame:
+    """The surprise of each day on which a borrower made several requests.
+
+    It is the rarity of at least that many requests, plus the bits that name one of the stores.
+    Rarity is counted in borrower days, so a flood of requests does not make itself look common.
+    """
+    days = aggregate(
+        cells.where(f"{HAS_REAL_DOCUMENT} AND day IS NOT NULL"),
+        _BORROWER_DAY,
+        requests="count(*)",
+        stores="greatest(count(DISTINCT store_id), 1)",
+    )
+    tails = with_running(
+        aggregate(days, ["requests"], alike="count(*)"),
+        [],
+        ["requests"],
+        "requests div 1024",
+        busier=Running("sum", "alike", "after"),
+        total=Running("sum", "alike", "all"),
+    )
+    return look_up(days.where("requests > 1"), tails, ["requests"]).selectExpr(
+        *_BORROWER_DAY, "log2(total / (alike + busier)) + log2(stores) AS borrower_surprise"
+    )
 
 
 def _surprises(cells: DataFrame) -> DataFrame:

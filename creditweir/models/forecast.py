@@ -4,32 +4,36 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from creditweir.operators.grouping import aggregate
+from creditweir.operators.grouping import aggregate, named
 from creditweir.operators.joins import look_up
 from creditweir.sources.scratch import materialize
 
-_HISTORY_DAYS = 12 * 7
-_PER_ISSUER = "OVER (PARTITION BY issuer_id)"
+_HALF_LIFE_DAYS = 8 * 7
+# Without evidence, all weekdays are alike and nothing grows. That belief counts as one evaluation.
+_PRIOR = 1
 
 
 def forecast_volumes(staging: DataFrame, start: date, days: int = 28) -> DataFrame:
     """Each issuer's forecast from ``start`` on, next to the actual and the last week's volume.
 
-    A forecast is the issuer's recent level times a weekday factor times a linear growth. Factors
-    and growth are pooled over issuers, since a small issuer's own days are mostly noise.
+    A forecast is the issuer's level times a weekday factor times a linear growth. Factors and
+    growth are pooled over issuers, since a small issuer's own days are mostly noise. Every earlier
+    day counts, with a weight that halves every eight weeks.
     """
     first_day = f"DATE '{start.isoformat()}'"
     series = materialize(_daily_series(staging, first_day, days))
     past = series.where("day < 0")
-    weekdays = aggregate(past, ["weekday"], factor="try_divide(sum(volume), sum(level))")
+    factor = f"(sum(weight * volume) + {_PRIOR}) / (sum(weight * level) + {_PRIOR})"
+    weekdays = aggregate(past, ["weekday"], factor=factor)
 
     def with_baseline(rows: DataFrame) -> DataFrame:
         return look_up(rows, weekdays, ["weekday"], "left").selectExpr(
             "*", "level * coalesce(factor, 1) AS baseline", "day - mid_history AS age"
         )
 
+    evidence = f"sum(weight * baseline * age * age) + {_PRIOR * _HALF_LIFE_DAYS**2}"
     growth = with_baseline(past).selectExpr(
-        "coalesce(try_divide(sum((volume - baseline) * age), sum(baseline * age * age)), 0)"
+        f"sum(weight * (volume - baseline) * age) / ({evidence})"
     )
     return (
         with_baseline(series.where("day >= 0"))
@@ -45,14 +49,13 @@ def forecast_volumes(staging: DataFrame, start: date, days: int = 28) -> DataFra
 
 
 def _daily_series(staging: DataFrame, first_day: str, days: int) -> DataFrame:
-    """Every day of each known issuer's recent history and horizon; day 0 starts the horizon."""
+    """Every day of each known issuer's history and horizon; day 0 starts the horizon."""
     created = staging.where(f"issuer_id IS NOT NULL AND creation_timestamp < {first_day} + {days}")
-    # All older days share one number: they only tell that the issuer was there already.
-    day = f"greatest(datediff(creation_timestamp, {first_day}), {-_HISTORY_DAYS - 1}) AS day"
+    day = f"datediff(creation_timestamp, {first_day}) AS day"
     issuers = aggregate(
         aggregate(created, ["issuer_id", day], volume="count(*)"),
         ["issuer_id"],
-        since=f"greatest(min(day), {-_HISTORY_DAYS})",
+        since="min(day)",
         volumes="map_from_entries(collect_list(struct(day, volume)))",
     )
     return (
@@ -62,9 +65,14 @@ def _daily_series(staging: DataFrame, first_day: str, days: int) -> DataFrame:
             "issuer_id",
             "day",
             "pmod(day, 7) AS weekday",
-            "(since - 1) / 2 AS mid_history",
+            f"if(day < 0, pow(2, day / {_HALF_LIFE_DAYS}), 0) AS weight",
             "coalesce(try_element_at(volumes, day), 0) AS volume",
             "coalesce(try_element_at(volumes, pmod(day, 7) - 7), 0) AS naive_volume",
         )
-        .selectExpr("*", f"avg(if(day < 0, volume, NULL)) {_PER_ISSUER} AS level")
+        .selectExpr("*", *named(level=_issuer_mean("volume"), mid_history=_issuer_mean("day")))
     )
+
+
+def _issuer_mean(value: str) -> str:
+    per_issuer = "OVER (PARTITION BY issuer_id)"
+    return f"sum(weight * {value}) {per_issuer} / sum(weight) {per_issuer}"

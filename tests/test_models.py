@@ -206,8 +206,42 @@ def test_forecast_covers_dormant_and_brand_new_issuers(spark, tmp_path):
         for name, offset in [("dormant", -400), ("new", -1), ("future", 3)]
     ]
     forecast = queries.daily_volume_forecast(spark, add_rows(tmp_path, staged_evaluations=rows))
-    volumes = {(day["issuer_id"], day["forecast_volume"]) for day in records(forecast)}
-    assert volumes == {("dormant", 0), ("new", 1)}
+    levels = {"dormant": 0, "new": 1}
+    days = records(forecast)
+    assert {day["issuer_id"] for day in days} == levels.keys()
+    for day in days:
+        assert day["forecast_volume"] == pytest.approx(levels[day["issuer_id"]], abs=0.03)
+
+
+def test_volumes_of_half_a_year_ago_move_the_forecast(spark, tmp_path):
+    def total(old_volume):
+        rows = [
+            {"issuer_id": "1", "creation_timestamp": CUTOFF - timedelta(days=age)}
+            for age in range(1, 200)
+            for _ in range(old_volume if age > 150 else 10)
+        ]
+        data_dir = add_rows(tmp_path / str(old_volume), staged_evaluations=rows)
+        days = records(queries.daily_volume_forecast(spark, data_dir))
+        return column(days, "forecast_volume").sum()
+
+    assert total(10) == pytest.approx(280)
+    assert total(1) > 300
+
+
+def test_more_requests_in_a_day_never_score_lower(spark, tmp_path):
+    sizes = {"flood": 300, "busy": 9, "eight": 8, "two": 2} | {str(n): 1 for n in range(500)}
+    rows = [
+        {"evaluation_id": f"{name} {n}", "document": name, "store_id": str(n)}
+        | {"creation_timestamp": at()}
+        for name, size in sizes.items()
+        for n in range(size)
+    ]
+    queue = queries.unusual_evaluations(spark, add_rows(tmp_path, staged_evaluations=rows))
+    ranked = records(queue.orderBy("review_rank"))
+    surprises = {row["evaluation_id"].split()[0]: row["borrower_surprise"] for row in ranked}
+    assert list(surprises)[:4] == ["flood", "busy", "eight", "two"]
+    assert surprises["flood"] > surprises["busy"] > surprises["eight"] > surprises["two"] > 0
+    assert surprises["0"] == 0
 
 
 def test_planted_oddities_lead_the_review_queue(spark, tmp_path):
