@@ -5,8 +5,7 @@ from pyspark.sql import DataFrame
 from creditweir.events.versions import newest_in_staging
 from creditweir.functions.evaluation import DENIED, HAS_DOCUMENT
 from creditweir.functions.temporal import DAY_SECONDS, elapsed_ms
-from creditweir.operators.grouping import aggregate, named
-from creditweir.operators.hot_keys import by_key_size
+from creditweir.operators.grouping import aggregate
 from creditweir.operators.joins import look_up
 from creditweir.operators.running import Running, by_minute, with_running
 from creditweir.sources.scratch import materialize
@@ -17,7 +16,7 @@ _COUNTERS = ("prior_total", "prior_1d", "prior_30d", "issuers_30d", "known_denia
 _MOMENT = ["document", "instant"]
 
 
-def history_features(staging: DataFrame, hot_above: int = 500) -> DataFrame:
+def history_features(staging: DataFrame) -> DataFrame:
     """Each evaluation with counts over the requests that its borrower made strictly earlier.
 
     A denial counts only once it was both requested and decided, so nothing later leaks in.
@@ -35,7 +34,7 @@ def history_features(staging: DataFrame, hot_above: int = 500) -> DataFrame:
                 THEN greatest(creation_timestamp, update_timestamp) END AS denial_known_at""",
         )
     )
-    return by_key_size(requests, "document", hot_above, _by_windows, _by_sweep).selectExpr(
+    return _swept(requests).selectExpr(
         "evaluation_id",
         "document",
         "instant AS creation_timestamp",
@@ -44,26 +43,7 @@ def history_features(staging: DataFrame, hot_above: int = 500) -> DataFrame:
     )
 
 
-def _by_windows(requests: DataFrame) -> DataFrame:
-    """Look back from each request. The work is quadratic, so this suits short histories only."""
-
-    def since(span: str) -> str:
-        return f"""OVER (PARTITION BY document ORDER BY instant
-            RANGE BETWEEN {span} PRECEDING AND INTERVAL 1 MICROSECOND PRECEDING)"""
-
-    denials = f"collect_list(denial_known_at) {since('UNBOUNDED')}"
-    features = named(
-        prior_total=f"count(*) {since('UNBOUNDED')}",
-        prior_1d=f"count(*) {since(_ONE_DAY)}",
-        prior_30d=f"count(*) {since(_THIRTY_DAYS)}",
-        issuers_30d=f"bigint(size(collect_set(issuer_id) {since(_THIRTY_DAYS)}))",
-        known_denials=f"bigint(size(filter({denials}, known_at -> known_at < instant)))",
-        previous_request=f"max(instant) {since('UNBOUNDED')}",
-    )
-    return requests.selectExpr("*", *features)
-
-
-def _by_sweep(requests: DataFrame) -> DataFrame:
+def _swept(requests: DataFrame) -> DataFrame:
     """Sweep along a history of any length, without comparing one request with another.
 
     A request raises a counter when it starts to count and lowers it when it ages out, so a feature

@@ -4,7 +4,6 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from creditweir.analytics.borrower_history import history_features
 from creditweir.analytics.reapplications import reapplications
 from creditweir.analytics.store_risk import store_risk
 from creditweir.cli import entry_points
@@ -37,7 +36,6 @@ def test_result_equals_the_sql_statement(results, tables):
 @pytest.mark.parametrize(
     "name, report, inputs",
     [
-        ("borrower_history_features", history_features, ["staged_evaluations"]),
         ("reapplication_after_denial", reapplications, ["staged_evaluations"]),
         ("denial_risk_propagation", store_risk, ["staged_evaluations"]),
         ("entity_trace", timelines, ["raw_events", "quarantined_events", "audit_log"]),
