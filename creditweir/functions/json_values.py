@@ -25,6 +25,13 @@ _STRING_CONTENT = r'(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+'
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
 _UP_TO_NEXT_VALUE = rf'\G((?:[^"\d-]++|"{_STRING_CONTENT}"(?=\s*+:))*+)'
 _STRING_OR_NUMBER = rf'(?:("){_STRING_CONTENT}"|{_NUMBER})'
+_UP_TO_NEXT_NUMBER = rf'\G((?:[^"\d-]++|"{_STRING_CONTENT}")*+)'
+# How the streaming parser may have spelled a fraction, an exponent, an overflow or minus zero.
+_RESPELLED_NUMBER = r'^(?:-?\d+\.\d+(?:E-?\d+)?|"?-?Infinity"?|0)$'
+
+_SURROGATE_PAIR = r"\\ud[89ab]\p{XDigit}{2}\\ud[c-f]\p{XDigit}{2}"
+_NON_ASCII_ESCAPES = rf"(?i:{_SURROGATE_PAIR}|\\u(?!00[0-7]|d[89a-f])\p{{XDigit}}{{4}})++"
+_OTHER_TEXT = r"(?:[^\\]++|\\[^u])++|\\u"
 
 
 def is_json(text: str) -> str:
@@ -36,10 +43,15 @@ def is_json(text: str) -> str:
 def one_line(json_text: str) -> str:
     """Valid JSON text on one line, with its non-ASCII characters unescaped.
 
-    A line break can only stand between tokens, so most texts keep every token as it was sent.
+    A line break can only stand between tokens. Everything else stays as it was sent, including
+    numbers and the escape of half a surrogate pair, which UTF-8 cannot hold.
     """
-    return rf"""CASE WHEN contains({json_text}, r'\u') THEN to_json(try_parse_json({json_text}))
-        ELSE replace(replace({json_text}, '\n', ' '), '\r', ' ') END"""
+    pieces = f"regexp_extract_all({json_text}, r'{_NON_ASCII_ESCAPES}|{_OTHER_TEXT}', 0)"
+    unescaped = r"""CASE WHEN startswith(piece, r'\u') AND length(piece) > 2
+        THEN string(parse_json(concat('"', piece, '"'))) ELSE piece END"""
+    plain = rf"""CASE WHEN contains({json_text}, r'\u')
+        THEN array_join(transform({pieces}, piece -> {unescaped}), '') ELSE {json_text} END"""
+    return rf"replace(replace({plain}, '\n', ' '), '\r', ' ')"
 
 
 def skeleton(text: str) -> str:
@@ -71,7 +83,8 @@ class JsonReader:
 
     ``parse`` streams through each text once and keeps only those paths. Where the outcome is
     ambiguous (a branch of an unexpected kind, a null that may be an absent key, a brace that may
-    open a string) the row is looked at again as a variant, which is exact but slower.
+    open a string, a number that may have been respelled) the row is looked at again as a variant,
+    which is exact but slower. Either way a number is read as the text that was sent.
     """
 
     def __init__(self, column: str, paths: Iterable[str]):
@@ -88,7 +101,7 @@ class JsonReader:
             WHEN parsed.misfit IS NULL AND get(parsed.{_SEAL}, 1).{_SEAL} IS NOT NULL
                 THEN get(parsed.{_SEAL}, 0)
             WHEN {is_json(self._text)}
-                THEN try_variant_get(try_parse_json({self._text}), '$', '{self._type}') END"""
+                THEN try_variant_get({self._verbatim()}, '$', '{self._type}') END"""
         once = f"explode_outer(transform(array({streamed}), parsed -> {document}))"
         return rows.selectExpr("*", f"{once} AS {self._document}")
 
@@ -109,9 +122,14 @@ class JsonReader:
 
     def value(self, path: str, sql_type: str = "string") -> str:
         """The scalar at the path as the given type; null if it is missing or unreadable."""
+        member, path_sql = self._member(path), f"'$.{path}'"
         if sql_type == "string":
-            return self._scalar(self._member(path), f"'$.{path}'")
-        return strict_cast(self._member(path), sql_type)
+            return self._scalar(member, path_sql)
+        if sql_type == "double":
+            # Respelling keeps a double's value, unless it overflowed.
+            exact = strict_cast(self._own_text(path_sql), sql_type)
+            return f"if(contains({member}, 'Infinity'), {exact}, {strict_cast(member, sql_type)})"
+        return strict_cast(member, sql_type)
 
     def values(self, path: str) -> str:
         """Like ``value`` for a path ``list[0].key``, but an array over all of the list."""
@@ -130,10 +148,19 @@ class JsonReader:
     def _variant(self, path_sql: str) -> str:
         return f"try_variant_get(try_parse_json({self._text}), {path_sql})"
 
+    def _verbatim(self) -> str:
+        """The valid text as a variant in which every number is a string."""
+        pattern = f"{_UP_TO_NEXT_NUMBER}({_NUMBER})"
+        return f"""try_parse_json(regexp_replace({self._text}, r'{pattern}', '$1"$2"'))"""
+
+    def _own_text(self, path_sql: str) -> str:
+        return f"try_variant_get({self._verbatim()}, {path_sql}, 'string')"
+
     def _scalar(self, member: str, path_sql: str) -> str:
         """The member, unless it is an object or an array that the parser rendered as text."""
         return f"""CASE WHEN startswith({member}, '{{') OR startswith({member}, '[')
             THEN CASE WHEN schema_of_variant({self._variant(path_sql)}) = 'STRING' THEN {member} END
+            WHEN {member} RLIKE r'{_RESPELLED_NUMBER}' THEN {self._own_text(path_sql)}
             ELSE {member} END"""
 
 

@@ -1,6 +1,7 @@
 """What producers really send: the state of the known fields, and every path there is."""
 
 import json
+import re
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -76,14 +77,33 @@ def _typed_paths(texts: Column) -> Column:
     def refuse(constant: str) -> None:
         raise ValueError(f"{constant} is not JSON")
 
-    def walk(text: str) -> list[dict[str, str]]:
+    tokens = re.compile(r'"[^"\\]*(?:\\.[^"\\]*)*"?|[^"\[\]{}]+|.', re.DOTALL)
+
+    def flat_parts(text: str) -> list:
+        """Every container, and last the root, with a nested one replaced by ``[its number]``.
+
+        The parser then never recurses, however deep the text is.
+        """
+        parse = json.JSONDecoder(parse_constant=refuse).decode
+        parts, unfinished = [], [[]]
+        for token in tokens.findall(text):
+            if token in ("[", "{"):
+                unfinished.append([])
+            unfinished[-1].append(token)
+            if token in ("]", "}") and len(unfinished) > 1:
+                parts.append(parse("".join(unfinished.pop())))
+                unfinished[-1].append(f"[{len(parts) - 1}]")
+        return [*parts, parse("".join(unfinished[-1]))]
+
+    def walk(text: str | None) -> list[dict[str, str]]:
         try:
-            pending = [("$", json.loads(text, parse_constant=refuse))]
-        except (ValueError, TypeError, RecursionError):
+            parts = flat_parts(text or "")
+        except ValueError:
             return []
-        found = set()
+        found, pending = set(), [("$", parts[-1])]
         while pending:
             path, value = pending.pop()
+            value = parts[value[0]] if isinstance(value, list) else value
             found.add((path.encode(errors="replace").decode(), kinds.get(type(value), "number")))
             if isinstance(value, dict):
                 pending += [(f"{path}.{key}", member) for key, member in value.items()]
