@@ -13,8 +13,8 @@ _LAG_MS = elapsed_ms("event_timestamp", "published_at")
 _ARRIVAL_DATE = "to_date(published_at) AS arrival_date"
 _LATE_SECONDS = {"over_minute": MINUTE_SECONDS, "over_hour": HOUR_SECONDS, "over_day": DAY_SECONDS}
 
-# A percentile's rank is off by at most one part in this many.
-_QUANTILE_ACCURACY = 2_000
+# With sketches of this size, a percentile's rank is off by about 0.04% of the rows at most.
+_QUANTILE_SKETCH_SIZE = 8192
 
 _WATCHED_KEYS = ("evaluation_id", "document", "store_id")
 _HOT_SHARE = 0.0075
@@ -59,20 +59,27 @@ def _overtaken(raw: DataFrame) -> DataFrame:
 def lag_quantiles(raw: DataFrame) -> DataFrame:
     """Approximate lag percentiles per arrival day, and over all days under a null date."""
     lags = raw.where("event_timestamp IS NOT NULL").selectExpr(_ARRIVAL_DATE, f"{_LAG_MS} AS lag")
-    measures = named(
+    parts = sketch_in_parts(
+        lags,
+        ["arrival_date"],
         arrivals="count(*)",
-        quantiles=f"approx_percentile(lag, array(0.5, 0.95, 0.99), {_QUANTILE_ACCURACY})",
         max_lag_ms="max(lag)",
+        sketch=f"kll_sketch_agg_bigint(lag, {_QUANTILE_SKETCH_SIZE})",
     )
+    merged = {
+        "arrivals": "sum(arrivals)",
+        "max_lag_ms": "max(max_lag_ms)",
+        "sketch": f"kll_merge_agg_bigint(sketch, {_QUANTILE_SKETCH_SIZE})",
+    }
+    days = aggregate(parts, ["arrival_date"], **merged)
+    quantiles = {
+        f"p{percent}_lag_ms": f"kll_sketch_get_quantile_bigint(sketch, {percent / 100}D)"
+        for percent in (50, 95, 99)
+    }
     return (
-        lags.rollup("arrival_date")
-        .agg(*columns(*measures))
-        .selectExpr(
-            "arrival_date",
-            "arrivals",
-            *named(p50_lag_ms="quantiles[0]", p95_lag_ms="quantiles[1]", p99_lag_ms="quantiles[2]"),
-            "max_lag_ms",
-        )
+        days.rollup("arrival_date")
+        .agg(*columns(*named(**merged)))
+        .selectExpr("arrival_date", "arrivals", *named(**quantiles), "max_lag_ms")
     )
 
 
