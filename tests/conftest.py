@@ -6,7 +6,7 @@ import pytest
 from creditweir import build_session
 from creditweir.sources.inputs import INPUT_SCHEMAS
 from tests.made_up import AwkwardTables
-from tests.support import add_rows
+from tests.support import add_rows, assert_same_rows, records
 
 JVM_OPTIONS_FOR_SHORT_JOBS = "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m"
 
@@ -31,6 +31,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample_dir():
     """The sample tables at the middle one of their three sizes."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the folder of the sample tables")
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
@@ -48,6 +50,18 @@ def settings(spark):
         spark.conf.set(name, value)
 
 
+@pytest.fixture
+def expect(spark, tmp_path):
+    """Checks that a query turns the given tables into the given rows of values."""
+
+    def check(query, tables, rows):
+        result = query(spark, add_rows(tmp_path, **tables))
+        named = [dict(zip(result.columns, row, strict=True)) for row in rows]
+        assert_same_rows(records(result), named)
+
+    return check
+
+
 @pytest.fixture(scope="session")
 def awkward_tables():
     return AwkwardTables(seed=1).tables

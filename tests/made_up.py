@@ -19,6 +19,11 @@ def at(**offset):
     return START + timedelta(**offset)
 
 
+def table(columns, *rows, **shared):
+    """Rows of values for the space-separated columns; one that stops short takes shared values."""
+    return [shared | dict(zip(columns.split(), row)) for row in rows]
+
+
 def payload(**columns):
     """A payload with the four required keys, and the given staging columns at their paths."""
     root = {}

@@ -26,7 +26,9 @@ def add_rows(data_dir, **tables):
     for name, rows in tables.items():
         folder = Path(data_dir, f"{name}.parquet")
         folder.mkdir(parents=True, exist_ok=True)
-        pq.write_table(arrow_table(rows, INPUT_SCHEMAS[name]), folder / f"{uuid.uuid4()}.parquet")
+        # A running stream must not see half a file.
+        pq.write_table(arrow_table(rows, INPUT_SCHEMAS[name]), folder / "_draft")
+        (folder / "_draft").rename(folder / f"{uuid.uuid4()}.parquet")
     return str(data_dir)
 
 
