@@ -9,19 +9,28 @@ from types import ModuleType
 
 from pyspark.sql import DataFrame
 
+from creditweir import operations
 from creditweir.analytics import queries as analytics
 from creditweir.models import queries as models
 from creditweir.monitoring import queries as monitoring
 from creditweir.plans import queries as batch
 from creditweir.session import build_session
+from creditweir.sources.scratch import release_intermediates
 from creditweir.streaming import queries as streaming
 
 Commands = dict[str, Callable[..., DataFrame]]
 
 _MODULES = (batch, streaming, analytics, monitoring, models)
-_OPTIONS = {
+_PARAMETERS = {
+    "data_dir": {"help": "folder that holds the input tables"},
+    "warehouse_dir": {"help": "folder that holds the ten tables"},
     "output_dir": {"help": "folder for the job's tables and progress; reuse it to continue"},
+    "poll_seconds": {"help": "keep running, and look for new input this often", "type": float},
     "cutoff": {"help": "first UTC date that the model must not see", "type": date.fromisoformat},
+    "first_date": {"help": "first UTC date to read", "type": date.fromisoformat},
+    "last_date": {"help": "last UTC date to read", "type": date.fromisoformat},
+    "query": {"help": "a SQL query"},
+    "table": {"help": "name of a table that is partitioned by day"},
 }
 
 
@@ -37,16 +46,18 @@ def entry_points(modules: Sequence[ModuleType] = _MODULES) -> Commands:
 
 def main(arguments: Sequence[str] | None = None, commands: Commands | None = None) -> None:
     """Run the chosen entry point, and save its result or show its first rows."""
-    commands = commands or entry_points()
+    commands = commands or entry_points([operations, *_MODULES])
     options = vars(_parser(commands).parse_args(arguments))
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("creditweir").setLevel(logging.INFO)
     run, save = commands[options.pop("command")], options.pop("save")
-    result = run(build_session(options.pop("master")), **options)
+    spark = build_session(options.pop("master"))
+    result = run(spark, **options)
     if save:
         result.write.parquet(save)
     else:
         result.show()
+    release_intermediates(spark)
 
 
 def _parser(functions: Commands) -> argparse.ArgumentParser:
@@ -56,10 +67,13 @@ def _parser(functions: Commands) -> argparse.ArgumentParser:
     for name, function in functions.items():
         summary = inspect.getdoc(function).splitlines()[0]
         command = commands.add_parser(name, help=summary, description=summary)
-        command.add_argument("data_dir", help="folder that holds the input tables")
         command.add_argument("--save", help="new folder to write the whole result to, as Parquet")
-        for option, settings in _OPTIONS.items():
-            if option in inspect.signature(function).parameters:
-                flag = "--" + option.replace("_", "-")
+        _spark, *parameters = inspect.signature(function).parameters.values()
+        for parameter in parameters:
+            settings = _PARAMETERS[parameter.name]
+            if parameter.default is parameter.empty:
+                command.add_argument(parameter.name, **settings)
+            else:
+                flag = "--" + parameter.name.replace("_", "-")
                 command.add_argument(flag, default=argparse.SUPPRESS, **settings)
     return parser

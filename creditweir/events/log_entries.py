@@ -16,6 +16,8 @@ from creditweir.functions.temporal import earliness
 from creditweir.operators.grouping import best_per_key
 from creditweir.operators.joins import unseen
 from creditweir.sources import schemas
+from creditweir.sources.tables import LogTable
+from creditweir.sources.warehouse import EVENT_DIGEST, TEXT_DIGEST
 
 # The consumer's stages in order, with the audit message for each success.
 STAGE_MESSAGES = {
@@ -26,7 +28,6 @@ STAGE_MESSAGES = {
 }
 STAGES = tuple(STAGE_MESSAGES)
 
-_QUARANTINE_KEY = "struct(sha2(payload, 256) AS text, error_stage) AS quarantine_key"
 _UUID_GROUPS = "(.{8})(.{4})(.{4})(.{4})(.{12}).*"
 
 
@@ -50,7 +51,7 @@ class Outcome(NamedTuple):
         return cls("ERROR", "processing", text, datetime.now(timezone.utc))
 
 
-def event_key(text: str = "if(event_id IS NULL, sha2(payload, 256), NULL)") -> str:
+def event_key(text: str = EVENT_DIGEST) -> str:
     """A select item for what an event's repeats share: its headers and, lacking an id, its text."""
     return f"struct(event_id, entity_id, event_type, {text} AS text) AS event_key"
 
@@ -64,21 +65,19 @@ def distinct_events(routed: DataFrame, **measures: str) -> DataFrame:
     return best_per_key(accepted, ["event_key"], first, **measures)
 
 
-def new_raw_entries(events: DataFrame, raw: DataFrame) -> DataFrame:
+def new_raw_entries(events: DataFrame, raw: LogTable) -> DataFrame:
     """The distinct events that the raw log does not hold, however long ago they were logged."""
-    # Two scans, so that the wide text column is read only where an event lacks its id.
-    with_id = raw.where("event_id IS NOT NULL").selectExpr(event_key("string(NULL)"))
-    without_id = raw.where("event_id IS NULL").selectExpr(event_key())
-    fresh = unseen(events, with_id.unionByName(without_id), "event_key")
+    fresh = unseen(events, raw.read_with_digest().selectExpr(event_key("digest")), "event_key")
     return fresh.withColumnRenamed("received_at", "published_at")
 
 
-def new_quarantine_entries(routed: DataFrame, quarantine: DataFrame) -> DataFrame:
+def new_quarantine_entries(routed: DataFrame, quarantine: LogTable) -> DataFrame:
     """Each rejected text once per error stage, unless the quarantine holds it already."""
     rejected = routed.where(REJECTED).withColumnRenamed("received_at", "quarantined_at")
-    entries = rejected.selectExpr(_QUARANTINE_KEY, *schemas.QUARANTINE.names)
+    entries = rejected.selectExpr(_quarantine_key(TEXT_DIGEST), *schemas.QUARANTINE.names)
     first = best_per_key(entries, ["quarantine_key"], [earliness("quarantined_at")])
-    return unseen(first, quarantine.selectExpr(_QUARANTINE_KEY), "quarantine_key")
+    known = quarantine.read_with_digest().selectExpr(_quarantine_key("digest"))
+    return unseen(first, known, "quarantine_key")
 
 
 def as_failed(events: DataFrame, failure: Outcome) -> DataFrame:
@@ -109,9 +108,13 @@ def stage_audits(events: DataFrame, outcomes: Sequence[Outcome]) -> DataFrame:
     return _identified(entries, "event_key")
 
 
-def new_audit_entries(entries: DataFrame, audit: DataFrame) -> DataFrame:
+def new_audit_entries(entries: DataFrame, audit: LogTable) -> DataFrame:
     """The entries that the audit trail does not hold."""
-    return unseen(entries, audit, "audit_id")
+    return unseen(entries, audit.read(), "audit_id")
+
+
+def _quarantine_key(text: str) -> str:
+    return f"struct({text} AS text, error_stage) AS quarantine_key"
 
 
 def _identified(entries: DataFrame, subject: str) -> DataFrame:

@@ -21,7 +21,7 @@ from creditweir.operators.grouping import aggregate
 from creditweir.operators.logistic import fit_logistic_per_group
 from creditweir.session import concurrently
 from creditweir.sources import schemas
-from creditweir.sources.scratch import materialize
+from creditweir.sources.scratch import Scratch, materialize
 from creditweir.sources.tables import no_rows
 
 _CATEGORIES = ("issuer_id",)
@@ -88,14 +88,17 @@ class _Fold(NamedTuple):
 
 def backtest(staging: DataFrame) -> DataFrame:
     """Monthly retraining replayed: each month measured with a model of all months before it."""
+    spark = staging.sparkSession
     labelled = staging.where(f"update_timestamp IS NOT NULL AND {LABEL} IS NOT NULL").selectExpr(
-        *STAGING_COLUMNS, "update_timestamp", f"{UPDATE_MONTH} AS test_month"
+        *STAGING_COLUMNS, f"{UPDATE_MONTH} AS test_month"
     )
-    folds = _folds(labelled)
-    if not folds:
-        return no_rows(staging.sparkSession, _BACKTEST)
-    months = concurrently(staging.sparkSession, *(partial(_predict, labelled, f) for f in folds))
-    predictions = materialize(reduce(DataFrame.union, months))
+    with Scratch(spark) as scratch:
+        by_month = scratch.materialize(labelled.hint("rebalance", "test_month"), "test_month")
+        folds = _folds(by_month)
+        if not folds:
+            return no_rows(spark, _BACKTEST)
+        months = concurrently(spark, *(partial(_predict, by_month, fold) for fold in folds))
+        predictions = materialize(reduce(DataFrame.union, months))
     losses = aggregate(
         predictions,
         ["test_month", "training_rows"],
@@ -121,11 +124,8 @@ def _folds(labelled: DataFrame) -> list[_Fold]:
 
 def _predict(labelled: DataFrame, fold: _Fold) -> DataFrame:
     start = f"DATE '{fold.test_month.isoformat()}'"
-    model = train(labelled.where(f"update_timestamp < {start}"), fold.training_rows)
-    month = labelled.where(
-        f"update_timestamp >= {start} AND update_timestamp < add_months({start}, 1)"
-    )
-    return score(model, month).selectExpr(
+    model = train(labelled.where(f"test_month < {start}"), fold.training_rows)
+    return score(model, labelled.where(f"test_month = {start}")).selectExpr(
         "test_month",
         f"{fold.training_rows}L AS training_rows",
         f"{fold.training_share}D AS training_share",

@@ -7,16 +7,17 @@ from pyspark.sql import functions as F
 
 from creditweir.operators.grouping import aggregate
 
-# The filter is a table of 64-bit words. It has at most this many, 32 MB, however many keys it gets.
-_WORDS = 2**21
+# The filter is a table of 64-bit words. It has at most this many, 64 MB, however many keys it gets.
+_WORDS = 2**22
 _BITS_PER_KEY = 4
 
 
 def thin(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Every row whose keys are in ``wanted``, nulls included, and few others, without a shuffle.
 
-    Up to ten million wanted keys, under 1% of the other rows pass. Beyond that ever more do, so an
-    exact join that follows gets slower but stays right. Keys must have the same types on both sides.
+    Up to twenty million wanted keys, under 1% of the other rows pass. Beyond that ever more do, so
+    an exact join that follows gets slower but stays right. Keys must have the same types on both
+    sides.
     """
     digest = f"xxhash64({', '.join(keys)})"
     word = f"shiftrightunsigned({digest}, 32) % {_WORDS}"

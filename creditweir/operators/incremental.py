@@ -22,13 +22,14 @@ def follow(
 
     The target notes the source version it reflects, so after a crash it catches up on whatever it
     missed. A day of the target must depend on the same day of the source alone. An unpartitioned
-    target names its ``day_column``; without one it is rebuilt whole. ``also_days`` are recomputed
-    even if the source left them alone.
+    target names its ``day_column``; without one, or from an unpartitioned source, it is rebuilt
+    whole. ``also_days`` are recomputed even if the source left them alone.
     """
     current = source.version()
     reflected = target.version().notes.get("source_version")
     notes["source_version"] = current.number
-    if reflected is None:
+    has_no_days = not source.layout.partition_by
+    if reflected is None or (has_no_days and source.version(reflected).folder != current.folder):
         target.replace(derive(source.read(version=current)), **notes)
         return
 

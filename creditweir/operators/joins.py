@@ -9,6 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from creditweir.operators.bloom import thin
+
 _MAX_BROADCAST_ROWS = 500_000
 
 
@@ -32,11 +34,15 @@ def look_up(
     return joined.drop(*renamed.values())
 
 
+def matching(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of a large table whose keys a batch holds. Few others are shuffled."""
+    return look_up(thin(stored, batch, keys), batch.select(*keys).distinct(), keys, "left_semi")
+
+
 def unseen(rows: DataFrame, known: DataFrame, key: str) -> DataFrame:
     """The rows whose non-null ``key`` is not in ``known``, a table that may be far larger.
 
-    A plain anti join would shuffle all of ``known``. Narrowing it to the keys at hand first lets a
-    small batch be broadcast, so that the large table is only scanned.
+    A plain anti join would shuffle all of ``known``. A filter of the keys at hand leaves little
+    more than the matches, so that the large table is only scanned.
     """
-    seen = known.select(key).distinct().join(rows.select(key), key, "left_semi")
-    return rows.join(seen, key, "left_anti")
+    return rows.join(thin(known.select(key), rows, [key]).distinct(), key, "left_anti")

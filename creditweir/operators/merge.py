@@ -1,12 +1,13 @@
 """Conditional upserts: insert new keys, replace outdated rows whole, delete nothing."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from creditweir.operators.grouping import aggregate
+from creditweir.operators.bloom import thin
+from creditweir.operators.grouping import aggregate, best_per_key
 from creditweir.operators.joins import look_up
 from creditweir.sources.scratch import Scratch
 from creditweir.sources.tables import SnapshotTable, day_name, distinct_days
@@ -33,11 +34,13 @@ def plan_merge(table: SnapshotTable, offered: DataFrame, rule: MergeRule) -> Dat
     """The offered rows, at most one per key, that would change the table.
 
     ``merge_action`` is 'insert' or 'update', and ``touched_days`` names the partitions that the row
-    enters and that the rows it replaces leave. Of the table, only the rule's columns are read.
+    enters and that the rows it replaces leave. Of the table, only the rule's columns are read,
+    and only the rows that may have an offered key are shuffled.
     """
     day_column = table.layout.partition_by
+    rivals = thin(table.read(), offered, [rule.key])
     matches = aggregate(
-        table.read().alias("old").join(offered.alias("new"), rule.same_key()),
+        rivals.alias("old").join(offered.alias("new"), rule.same_key()),
         [f"new.{rule.key} AS {rule.key}"],
         _vacated=f"collect_set({day_name('old.' + day_column)}) FILTER (WHERE {rule.replaces})",
     )
@@ -97,3 +100,20 @@ def merge_into(
         return
     with Scratch(table.spark) as scratch:
         merge_with_changes(table, offered, rule, scratch.materialize, **notes)
+
+
+def keep_one_per_key(
+    table: SnapshotTable, key: str, rank: Sequence[str], **notes: int | None
+) -> None:
+    """Reduce each repeated key, null included, to its row of greatest ``rank``.
+
+    Only the days that hold such keys are rewritten.
+    """
+    copies = aggregate(table.read(), [key], copies="count(*)")
+    with Scratch(table.spark) as scratch:
+        repeated = scratch.materialize(copies.where("copies > 1").select(key))
+        rivals = look_up(thin(table.read(), repeated, [key]), repeated, [key], "left_semi")
+        rivals = scratch.materialize(rivals)
+        days = distinct_days(rivals, day_name(table.layout.partition_by))
+        single = look_up(table.read(days), repeated, [key], "left_anti")
+        table.replace_days(single.unionByName(best_per_key(rivals, [key], rank)), days, **notes)

@@ -12,12 +12,13 @@ from creditweir.events.routing import ACCEPTED, route
 from creditweir.events.versions import ALL_FIELDS, VERSION, as_staging_rows, newest_wins
 from creditweir.functions.temporal import earliness
 from creditweir.operators.grouping import best_per_key
-from creditweir.operators.merge import merge_into
-from creditweir.plans.layers import update_analytics, update_ml
+from creditweir.operators.merge import MergeRule, keep_one_per_key, merge_into
+from creditweir.plans.layers import update_analytics, update_derived, update_ml
+from creditweir.plans.staging import staging_from_raw
 from creditweir.session import concurrently
 from creditweir.sources import schemas
 from creditweir.sources.scratch import Scratch
-from creditweir.sources.tables import LogTable, SnapshotTable
+from creditweir.sources.tables import SnapshotTable
 from creditweir.sources.warehouse import STAGING, Warehouse
 
 logger = logging.getLogger(__name__)
@@ -27,31 +28,40 @@ logger = logging.getLogger(__name__)
 _RANKED_STAGING = replace(STAGING, schema=schemas.struct(STAGING.schema, precedence="bigint"))
 _HIGHEST_PRECEDENCE = 2**63 - 1
 _MERGE_RULE = newest_wins(f"coalesce({{row}}.precedence, {_HIGHEST_PRECEDENCE})")
+_STORED_RANK = [*VERSION, f"coalesce(precedence, {_HIGHEST_PRECEDENCE})", earliness("ingested_at")]
+_AS_LOADED = "bigint(NULL) AS precedence"
+# Published with the consumer's writes. Another job's write drops it, as ids may then repeat.
+_ONE_ROW_PER_ID = {"one_row_per_id": 1}
 
 
 class Consumer:
     """Applies arrivals to a warehouse, for the batch job and the stream alike.
 
     Every step can be repeated without effect, so a batch that failed anywhere is simply run again.
-    Of two equal versions, the one with the earlier ``first_by`` is staged.
+    Staging is left with one row per id, whichever job loaded it. Of two equal versions, the one
+    with the earlier ``first_by`` is staged.
 
-    To recognise a repeat of any age, each batch scans the key columns of the three logs. If the
-    transport bounds how late a repeat can come, ``repeat_horizon_days`` limits that scan to each
-    log's newest days. An older repeat is then logged again, but still cannot change staging.
+    To recognise a repeat of any age, each batch scans the key columns of the three logs.
     """
 
-    def __init__(
-        self,
-        warehouse: Warehouse,
-        first_by: str = "received_at",
-        repeat_horizon_days: int | None = None,
-    ):
-        if repeat_horizon_days is not None and repeat_horizon_days < 1:
-            raise ValueError("repeat_horizon_days must be at least 1")
+    def __init__(self, warehouse: Warehouse, first_by: str = "received_at"):
         self.warehouse = warehouse
         self._staging = SnapshotTable(warehouse.spark, warehouse.staging.path, _RANKED_STAGING)
         self._first_by = first_by
-        self._horizon = repeat_horizon_days
+
+    def seed(self, staged: DataFrame) -> None:
+        """Start staging from the newest of the given rows for each id, unless it exists."""
+        newest = best_per_key(staged.selectExpr("*", _AS_LOADED), ["evaluation_id"], _STORED_RANK)
+        self._staging.seed(newest, **_ONE_ROW_PER_ID)
+
+    def catch_up(self) -> None:
+        """Merge what the raw log holds already, and bring the derived tables up to date.
+
+        Among equal versions, a stored row comes first, then the raw log's, then later arrivals.
+        """
+        offered = staging_from_raw(self.warehouse.raw.read()).selectExpr("*", _AS_LOADED)
+        self._merge(offered, newest_wins(precedence="0"))
+        update_derived(self.warehouse)
 
     def consume(self, arrivals: DataFrame) -> None:
         """Quarantine the rejected arrivals, take the others through the four stages, and audit.
@@ -62,7 +72,7 @@ class Consumer:
         spark = self.warehouse.spark
         with Scratch(spark) as scratch:
             routed = scratch.materialize(route(arrivals, ALL_FIELDS))
-            events = log_entries.distinct_events(routed)
+            events = scratch.materialize(log_entries.distinct_events(routed))
             outcomes: list[Outcome] = []
             try:
                 concurrently(
@@ -80,7 +90,7 @@ class Consumer:
     def append_raw(self, events: DataFrame) -> None:
         """Log the events that are new."""
         raw = self.warehouse.raw
-        raw.append(log_entries.new_raw_entries(events, self._known(raw)))
+        raw.append(log_entries.new_raw_entries(events, raw))
 
     def merge_staging(self, accepted: DataFrame) -> None:
         """Offer every accepted arrival to staging.
@@ -91,7 +101,7 @@ class Consumer:
         precedence = f"coalesce({earliness(self._first_by)}, -{_HIGHEST_PRECEDENCE}) AS precedence"
         versions = accepted.selectExpr(*ALL_FIELDS, precedence)
         newest = best_per_key(versions, ["evaluation_id"], [*VERSION, "precedence"])
-        merge_into(self._staging, as_staging_rows(newest, "precedence"), _MERGE_RULE)
+        self._merge(as_staging_rows(newest, "precedence"), _MERGE_RULE)
 
     def refresh_analytics(self) -> None:
         """Bring the detail, daily and KPI tables up to date."""
@@ -117,14 +127,17 @@ class Consumer:
 
     def _quarantine(self, routed: DataFrame) -> None:
         quarantine = self.warehouse.quarantine
-        quarantine.append(log_entries.new_quarantine_entries(routed, self._known(quarantine)))
+        quarantine.append(log_entries.new_quarantine_entries(routed, quarantine))
 
     def _audit(self, routed: DataFrame, events: DataFrame, outcomes: list[Outcome]) -> None:
         entries = log_entries.rejection_audits(routed)
         if outcomes:
             entries = entries.unionByName(log_entries.stage_audits(events, outcomes))
         audit = self.warehouse.audit
-        audit.append(log_entries.new_audit_entries(entries, self._known(audit)))
+        audit.append(log_entries.new_audit_entries(entries, audit))
 
-    def _known(self, log: LogTable) -> DataFrame:
-        return log.read(log.days()[-self._horizon :] if self._horizon else None)
+    def _merge(self, offered: DataFrame, rule: MergeRule) -> None:
+        staging = self._staging
+        if staging.days() and staging.version().notes != _ONE_ROW_PER_ID:
+            keep_one_per_key(staging, "evaluation_id", _STORED_RANK, **_ONE_ROW_PER_ID)
+        merge_into(staging, offered, rule, **_ONE_ROW_PER_ID)

@@ -153,3 +153,50 @@ REPLAY_QUARANTINE = f"""
     FROM {routed(_PROCESSING_FAILURES)} q ANTI JOIN raw_events r ON {same_event('q', 'r')}
     WHERE fault IS NULL WINDOW event AS (PARTITION BY {_EVENT})
     QUALIFY row_number() OVER (event ORDER BY quarantined_at) = 1"""
+
+_LOGS = {
+    "raw": ("raw_events", "published_at"),
+    "quarantine": ("quarantined_events", "quarantined_at"),
+    "audit": ("audit_log", "created_at"),
+}
+COMPACT_LOGS = " UNION ALL ".join(
+    f"""SELECT '{name}' AS table_name, {instant}::DATE AS partition_date, count(*) AS row_count,
+        count(DISTINCT entry) AS distinct_rows,
+        min({instant}) AS first_at, max({instant}) AS last_at
+    FROM {source} entry GROUP BY ALL"""
+    for name, (source, instant) in _LOGS.items()
+)
+
+READ_DATE_RANGE = """
+    SELECT table_name, row_time::DATE AS partition_date, row_time, record_id, status
+    FROM (
+        SELECT unnest(['staging', 'detail', 'features']) AS table_name,
+            update_timestamp AS row_time, evaluation_id AS record_id, status
+        FROM staged_evaluations
+        UNION ALL SELECT 'online', update_timestamp, evaluation_id, NULL FROM staged_evaluations
+        UNION ALL SELECT 'raw', published_at, entity_id, NULL FROM raw_events
+        UNION ALL SELECT 'quarantine', quarantined_at, entity_id, NULL FROM quarantined_events
+        UNION ALL SELECT 'audit', created_at, entity_id, status FROM audit_log)
+    WHERE partition_date BETWEEN '2025-04-27' AND '2025-05-03'"""
+
+
+def _layer_totals(phase: str, staging: str) -> str:
+    ids, approved = "count(DISTINCT evaluation_id)", "count(*) FILTER (status = 'APPROVED')"
+    logs = " UNION ALL ".join(
+        f"SELECT '{name}', count(*), count(DISTINCT entity_id), NULL FROM {source}"
+        for name, (source, _) in _LOGS.items()
+    )
+    return f"""SELECT '{phase}' AS phase, * FROM (
+        SELECT unnest(['staging', 'detail', 'features']) AS table_name, count(*) AS row_count,
+            {ids} AS distinct_ids, {approved} AS approved FROM {staging}
+        UNION ALL SELECT 'training', count(*), {ids}, {approved}
+            FROM {staging} WHERE decision_approved IN ('S', 'N')
+        UNION ALL SELECT 'online', count(*), {ids}, NULL FROM {staging}
+        UNION ALL SELECT 'kpis', 1, NULL, {approved} FROM {staging}
+        UNION ALL SELECT 'daily', (SELECT count(*) FROM (SELECT DISTINCT {DAILY_GROUP}
+            FROM {staging})), NULL, {approved} FROM {staging}
+        UNION ALL {logs})"""
+
+
+QUERY_LAYERS_IN_SQL = f"""{_MERGE}
+    {_layer_totals('before', 'stored')} UNION ALL {_layer_totals('after', 'merged')}"""

@@ -29,7 +29,7 @@ def append_accepted(raw: LogTable, deliveries: DataFrame) -> DataFrame:
     with Scratch(raw.spark) as scratch:
         events = scratch.materialize(distinct_events(route(decode_deliveries(deliveries))))
         days = distinct_days(events, day_name("received_at"))
-        return raw.append_and_read(new_raw_entries(events, raw.read()), days)
+        return raw.append_and_read(new_raw_entries(events, raw), days)
 
 
 def append_rejected(quarantine: LogTable, deliveries: DataFrame) -> DataFrame:
@@ -37,7 +37,7 @@ def append_rejected(quarantine: LogTable, deliveries: DataFrame) -> DataFrame:
     with Scratch(quarantine.spark) as scratch:
         rejected = scratch.materialize(route(decode_deliveries(deliveries)).where(REJECTED))
         days = distinct_days(rejected, day_name("received_at"))
-        return quarantine.append_and_read(new_quarantine_entries(rejected, quarantine.read()), days)
+        return quarantine.append_and_read(new_quarantine_entries(rejected, quarantine), days)
 
 
 def without_repeats(raw: DataFrame) -> DataFrame:

@@ -1,15 +1,20 @@
 """Looks at tables after a load."""
 
 from collections.abc import Mapping
+from datetime import date
 from functools import partial, reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from creditweir.functions.evaluation import APPROVED
 from creditweir.functions.json_values import json_object
 from creditweir.operators.grouping import aggregate
 from creditweir.session import concurrently
 from creditweir.sources.tables import Table
+from creditweir.sources.warehouse import Warehouse
+
+_FILTERED_BY_DATE = ("raw", "staging", "quarantine", "audit", "detail", "features", "online")
 
 
 def partition_report(tables: Mapping[str, Table]) -> DataFrame:
@@ -27,6 +32,42 @@ def partition_report(tables: Mapping[str, Table]) -> DataFrame:
     )
 
 
+def layer_totals(warehouse: Warehouse, phase: str) -> DataFrame:
+    """Each table's current rows, distinct ids and approvals, labelled with the ``phase``.
+
+    Where the layers are in step, staging and the tables derived from it agree in these.
+    """
+
+    def totals(name: str, table: Table) -> str:
+        columns, record_id = table.layout.schema.names, _record_id(table)
+        approved = "NULL"
+        if "total_approved" in columns:
+            approved = "coalesce(sum(total_approved), 0)"
+        elif record_id == "evaluation_id" and "status" in columns:
+            approved = f"count_if({APPROVED})"
+        ids = f"count(DISTINCT {record_id})" if record_id else "NULL"
+        return f"""SELECT '{phase}' AS phase, '{name}' AS table_name, count(*) AS row_count,
+            {ids} AS distinct_ids, {approved} AS approved FROM {name}"""
+
+    return warehouse.sql(" UNION ALL ".join(totals(*table) for table in warehouse.tables().items()))
+
+
+def records_between(warehouse: Warehouse, first: date, last: date) -> DataFrame:
+    """Time, id and status of the rows that the dashboards' tables hold for those UTC dates."""
+
+    def records(name: str) -> DataFrame:
+        table = warehouse.tables()[name]
+        return table.read_dates(first, last).selectExpr(
+            f"'{name}' AS table_name",
+            f"to_date({table.layout.partition_by}) AS partition_date",
+            f"{table.layout.partition_by} AS row_time",
+            f"{_record_id(table)} AS record_id",
+            "status" if "status" in table.layout.schema.names else "string(NULL) AS status",
+        )
+
+    return reduce(DataFrame.union, map(records, _FILTERED_BY_DATE))
+
+
 def preview(spark: SparkSession, tables: Mapping[str, DataFrame], size: int = 1000) -> DataFrame:
     """Any ``size`` rows of every table, numbered and rendered as JSON objects.
 
@@ -46,3 +87,8 @@ def preview(spark: SparkSession, tables: Mapping[str, DataFrame], size: int = 10
     samples = concurrently(spark, *(partial(sample, *table) for table in tables.items()))
     # In one chunk, because Spark stops reading an Arrow table at its first empty chunk.
     return spark.createDataFrame(pa.concat_tables(samples).combine_chunks())
+
+
+def _record_id(table: Table) -> str | None:
+    """The column that names a row's evaluation, if there is one."""
+    return next((n for n in ("evaluation_id", "entity_id") if n in table.layout.schema.names), None)

@@ -62,26 +62,39 @@ def feature_rows(staging: DataFrame) -> DataFrame:
     return staging.selectExpr(*feature_items(schemas.FEATURES.names))
 
 
-def training_rows(staging: DataFrame) -> DataFrame:
+def training_rows(features: DataFrame) -> DataFrame:
     """The labelled feature rows. ``status`` and ``decision_approved`` give the label away."""
-    return feature_rows(staging).where("target_approved IS NOT NULL")
+    return features.where("target_approved IS NOT NULL")
 
 
-def online_rows(staging: DataFrame) -> DataFrame:
+def online_rows(features: DataFrame) -> DataFrame:
     """The feature columns that a model may see at inference time."""
-    return staging.selectExpr(*feature_items(schemas.ONLINE.names))
+    return features.select(*schemas.ONLINE.names)
 
 
-Layer = dict[str, Derivation]
-ANALYTICS: Layer = {"detail": detail_rows, "daily": daily_rows, "kpis": kpi_row}
-ML: Layer = {"features": feature_rows, "training": training_rows, "online": online_rows}
+def derived_rows(staging: DataFrame) -> dict[str, DataFrame]:
+    """What each of the six tables holds for the given staging rows, by name."""
+    features = feature_rows(staging)
+    return {
+        **{name: derive(staging) for name, derive in _FROM_STAGING.items()},
+        "features": features,
+        **{name: derive(features) for name, derive in _FROM_FEATURES.items()},
+    }
 
 
-def rebuild_layer(warehouse: Warehouse, layer: Layer, staging: DataFrame) -> None:
-    """Replace each table of the layer with what follows from the given staging rows."""
-    tables = warehouse.tables()
-    writes = [partial(tables[name].replace, derive(staging)) for name, derive in layer.items()]
-    concurrently(warehouse.spark, *writes)
+_FROM_STAGING = {"detail": detail_rows, "daily": daily_rows, "kpis": kpi_row}
+_FROM_FEATURES = {"training": training_rows, "online": online_rows}
+
+
+def rebuild_analytics(warehouse: Warehouse, staging: DataFrame) -> None:
+    """Replace the detail, daily and KPI tables with what follows from the given staging rows."""
+    _replace_all(warehouse, _FROM_STAGING, staging)
+
+
+def rebuild_ml(warehouse: Warehouse, staging: DataFrame) -> None:
+    """Replace the feature table, and then the training and online tables with what it holds."""
+    warehouse.features.replace(feature_rows(staging))
+    _replace_all(warehouse, _FROM_FEATURES, warehouse.features.read())
 
 
 def update_analytics(warehouse: Warehouse) -> None:
@@ -96,14 +109,31 @@ def update_analytics(warehouse: Warehouse) -> None:
 
 def update_ml(warehouse: Warehouse) -> None:
     """Bring the ML layer up to date, reading only the days of staging that changed."""
-    tables, staging = warehouse.tables(), warehouse.staging
-    updates = [partial(follow, tables[name], staging, derive) for name, derive in ML.items()]
+    tables, features = warehouse.tables(), warehouse.features
+    follow(features, warehouse.staging, feature_rows)
+    updates = [partial(follow, tables[n], features, derive) for n, derive in _FROM_FEATURES.items()]
     concurrently(warehouse.spark, *updates)
 
 
+def update_derived(warehouse: Warehouse) -> None:
+    """Bring both layers up to date, side by side."""
+    updates = [partial(update, warehouse) for update in (update_analytics, update_ml)]
+    concurrently(warehouse.spark, *updates)
+
+
+def kpi_sums(warehouse: Warehouse) -> SnapshotTable:
+    """A helper table of sums per day, from which the KPIs over all days are put together."""
+    return SnapshotTable(warehouse.spark, f"{warehouse.root}/kpi_sums", Layout(schemas.DAILY_SUMS))
+
+
+def _replace_all(warehouse: Warehouse, derivations: dict[str, Derivation], rows: DataFrame) -> None:
+    tables = warehouse.tables()
+    writes = [partial(tables[name].replace, derive(rows)) for name, derive in derivations.items()]
+    concurrently(warehouse.spark, *writes)
+
+
 def _update_kpis(warehouse: Warehouse) -> None:
-    """The KPIs span all days, so they are put together from a helper table of sums per day."""
-    sums = SnapshotTable(warehouse.spark, f"{warehouse.root}/kpi_sums", Layout(schemas.DAILY_SUMS))
+    sums = kpi_sums(warehouse)
     follow(sums, warehouse.staging, _daily_sums, "reference_date")
     follow(warehouse.kpis, sums, _kpi_row_from_sums)
 

@@ -5,24 +5,26 @@ Each reads its input tables from ``data_dir``. Those that write keep their table
 to is loaded from ``data_dir`` on the first run; later runs go on from what is stored.
 """
 
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from creditweir.events.routing import ACCEPTED, decode_deliveries, route
 from creditweir.events.versions import flatten
-from creditweir.plans import ingestion, inspection, layers, recovery, staging
+from creditweir.plans import ingestion, inspection, layers, maintenance, recovery, staging
 from creditweir.plans.consumer import Consumer
 from creditweir.session import concurrently
 from creditweir.sources import schemas
 from creditweir.sources.inputs import (
     BASE_TABLES,
     land_deliveries,
+    load_base_tables,
     read_landed_deliveries,
     read_table,
     read_texts,
 )
-from creditweir.sources.scratch import output_folder
+from creditweir.sources.scratch import Scratch, output_folder
 from creditweir.sources.tables import SnapshotTable
 from creditweir.sources.warehouse import DAILY_BY_DAY, Warehouse
 
@@ -72,12 +74,14 @@ def analytics_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ml_training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature rows that have a label."""
-    return layers.training_rows(read_table(spark, data_dir, "staged_evaluations"))
+    staged = read_table(spark, data_dir, "staged_evaluations")
+    return layers.training_rows(layers.feature_rows(staged))
 
 
 def ml_online_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Inference inputs for every staged evaluation."""
-    return layers.online_rows(read_table(spark, data_dir, "staged_evaluations"))
+    staged = read_table(spark, data_dir, "staged_evaluations")
+    return layers.online_rows(layers.feature_rows(staged))
 
 
 def merge_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,10 +97,9 @@ def inspect_layer_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     A derived table is shown as stored if ``data_dir`` is a warehouse that has it.
     """
     base = {name: read_table(spark, data_dir, source) for source, name in BASE_TABLES.items()}
-    derivations = layers.ANALYTICS | layers.ML
-    derived = {name: derive(base["staging"]) for name, derive in derivations.items()}
+    derived = layers.derived_rows(base["staging"])
     tables = Warehouse(spark, data_dir).tables()
-    stored = {name: tables[name].read() for name in derivations if tables[name].exists()}
+    stored = {name: tables[name].read() for name in derived if tables[name].exists()}
     return inspection.preview(spark, base | derived | stored)
 
 
@@ -104,15 +107,47 @@ def create_base_tables(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Create and load raw, staging, quarantine and audit afresh, and report their partitions."""
-    tables = Warehouse(spark, output_folder(spark, output_dir)).base_tables()
+    warehouse = Warehouse(spark, output_folder(spark, output_dir))
+    load_base_tables(warehouse, data_dir, afresh=True)
+    return inspection.partition_report(warehouse.base_tables())
+
+
+def compact_logs(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Load the three logs afresh in six-hour parts, compact them, and report each day's files."""
+    logs = Warehouse(spark, output_folder(spark, output_dir)).logs()
+
+    def load_in_quarters(source: str, name: str) -> None:
+        rows, log = read_table(spark, data_dir, source), logs[name]
+        log.create()
+        for quarter in range(4):
+            log.append(rows.where(f"hour({log.layout.partition_by}) div 6 = {quarter}"))
+
+    loads = [partial(load_in_quarters, s, name) for s, name in BASE_TABLES.items() if name in logs]
+    concurrently(spark, *loads)
+    return maintenance.compact_and_report(spark, logs)
 
-    def create_and_load(source: str, name: str) -> None:
-        rows = read_table(spark, data_dir, source)
-        tables[name].create()
-        tables[name].replace(rows)
 
-    concurrently(spark, *(partial(create_and_load, *names) for names in BASE_TABLES.items()))
-    return inspection.partition_report(tables)
+def query_layers_in_sql(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Store all ten tables afresh, and reconcile them in SQL before and after a merge."""
+    warehouse = _fresh_warehouse(spark, data_dir, output_dir)
+    before = inspection.layer_totals(warehouse, "before")
+    staging.merge_raw(warehouse.staging, warehouse.raw.read())
+    layers.update_derived(warehouse)
+    return before.union(inspection.layer_totals(warehouse, "after"))
+
+
+def read_date_range(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    first_date: date = date(2025, 4, 27),
+    last_date: date = date(2025, 5, 3),
+) -> DataFrame:
+    """Store the tables afresh, and list the rows that the daily ones hold for a range of dates."""
+    warehouse = _fresh_warehouse(spark, data_dir, output_dir)
+    return inspection.records_between(warehouse, first_date, last_date)
 
 
 def ingest_raw_events(
@@ -120,9 +155,10 @@ def ingest_raw_events(
 ) -> DataFrame:
     """Land the deliveries as JSON lines and append the new valid events in them to raw."""
     warehouse = _seeded_warehouse(spark, data_dir, output_dir, "raw")
-    deliveries = read_texts(spark, data_dir, "push_deliveries")
-    landed = land_deliveries(deliveries, f"{warehouse.root}/landing")
-    return ingestion.append_accepted(warehouse.raw, read_landed_deliveries(spark, landed))
+    with Scratch(spark) as scratch:
+        landing = scratch.new_path()
+        land_deliveries(read_texts(spark, data_dir, "push_deliveries"), landing)
+        return ingestion.append_accepted(warehouse.raw, read_landed_deliveries(spark, landing))
 
 
 def quarantine_rejected_messages(
@@ -177,15 +213,14 @@ def refresh_analytics(
 ) -> DataFrame:
     """Rebuild the detail, daily and KPI tables, and return the daily one."""
     warehouse = Warehouse(spark, output_folder(spark, output_dir))
-    staged = read_table(spark, data_dir, "staged_evaluations")
-    layers.rebuild_layer(warehouse, layers.ANALYTICS, staged)
+    layers.rebuild_analytics(warehouse, read_table(spark, data_dir, "staged_evaluations"))
     return warehouse.daily.read()
 
 
 def refresh_ml(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rebuild the feature, training and online tables, and return the features."""
     warehouse = Warehouse(spark, output_folder(spark, output_dir))
-    layers.rebuild_layer(warehouse, layers.ML, read_table(spark, data_dir, "staged_evaluations"))
+    layers.rebuild_ml(warehouse, read_table(spark, data_dir, "staged_evaluations"))
     return warehouse.features.read()
 
 
@@ -219,11 +254,13 @@ def _seeded_warehouse(
 ) -> Warehouse:
     """The warehouse, with each named base table loaded from its input unless it exists."""
     warehouse = Warehouse(spark, output_folder(spark, output_dir))
+    load_base_tables(warehouse, data_dir, *names)
+    return warehouse
 
-    def seed(source: str, name: str) -> None:
-        table = warehouse.tables()[name]
-        if name in names and not table.exists():
-            table.replace(read_table(spark, data_dir, source))
 
-    concurrently(spark, *(partial(seed, source, name) for source, name in BASE_TABLES.items()))
+def _fresh_warehouse(spark: SparkSession, data_dir: str, output_dir: str | None) -> Warehouse:
+    """The warehouse, with the base tables loaded afresh and the others derived from them."""
+    warehouse = Warehouse(spark, output_folder(spark, output_dir))
+    load_base_tables(warehouse, data_dir, afresh=True)
+    layers.update_derived(warehouse)
     return warehouse

@@ -18,8 +18,11 @@ from creditweir.operators.merge import merge_with_changes
 from creditweir.session import concurrently
 from creditweir.sources import schemas
 from creditweir.sources.scratch import Scratch, materialize
+from creditweir.sources.tables import Layout, SnapshotTable
 from creditweir.sources.warehouse import Warehouse
 
+_RECOVERED = Layout(schemas.struct(schemas.RAW, failures="bigint"))
+
 
 def backfill(warehouse: Warehouse, outbox: DataFrame) -> DataFrame:
     """Load the outbox events that neither log holds; return the rows that changed staging.
@@ -39,7 +42,7 @@ def backfill(warehouse: Warehouse, outbox: DataFrame) -> DataFrame:
         changes = merge_with_changes(warehouse.staging, offered, STRICTLY_NEWER, materialize)
 
         valid = routed.where(ACCEPTED).withColumnRenamed("received_at", "published_at")
-        invalid = log_entries.new_quarantine_entries(routed, quarantine)
+        invalid = log_entries.new_quarantine_entries(routed, warehouse.quarantine)
         concurrently(
             warehouse.spark,
             lambda: warehouse.raw.append(valid),
@@ -52,21 +55,29 @@ def replay_failures(warehouse: Warehouse, quarantine: DataFrame) -> DataFrame:
     """Append to raw, audit and return the sound events that a processing failure kept out of it.
 
     Each text is validated again. Malformed and invalid messages are never retried, and the
-    quarantine keeps all its rows. The events reach staging with the next merge from raw. A run
-    that stops between its two appends leaves a gap that the audit reconciliation reports.
+    quarantine keeps all its rows. The events reach staging with the next merge from raw. They
+    are written down before either append, so the next run finishes one that stops in between.
     """
     failed = quarantine.where("error_stage = 'processing'").selectExpr(
         "event_id AS message_id", "quarantined_at", "payload AS body"
     )
     checked = route(receive_messages(failed, received_at="quarantined_at"))
     sound = log_entries.distinct_events(checked, failures="count(*)")
+    replay = SnapshotTable(warehouse.spark, f"{warehouse.root}/last_replay", _RECOVERED)
+
+    def written_down() -> DataFrame:
+        return replay.read().selectExpr(log_entries.event_key(), "*")
+
     with Scratch(warehouse.spark) as scratch:
-        candidates = scratch.materialize(sound)
-        recovered = materialize(log_entries.new_raw_entries(candidates, warehouse.raw.read()))
+        unlogged = log_entries.new_raw_entries(scratch.materialize(sound), warehouse.raw)
+        recovered = new = scratch.materialize(unlogged)
+        if replay.version().notes.get("unfinished"):
+            left_over = unseen(written_down(), new, "event_key")
+            recovered = new.unionByName(left_over, allowMissingColumns=True)
+        replay.replace(recovered, unfinished=1)
+        warehouse.raw.append(new.withColumn("published_at", F.current_timestamp()))
 
-    warehouse.raw.append(recovered.withColumn("published_at", F.current_timestamp()))
-    entries = log_entries.stage_audits(recovered, [Outcome.success("raw_insert")])
-    warehouse.audit.append(log_entries.new_audit_entries(entries, warehouse.audit.read()))
-    return recovered.selectExpr(
-        *schemas.HEADERS.names, "payload", "published_at AS first_failed_at", "failures"
-    )
+    entries = log_entries.stage_audits(written_down(), [Outcome.success("raw_insert")])
+    warehouse.audit.append(log_entries.new_audit_entries(entries, warehouse.audit))
+    replay.annotate(unfinished=0)
+    return replay.read().withColumnRenamed("published_at", "first_failed_at")

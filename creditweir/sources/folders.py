@@ -2,9 +2,20 @@
 
 import fnmatch
 import uuid
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
+# The folders that this process made up a name for. Nothing else is ever removed.
+_own_folders: set[str] = set()
+
+
+class Usage(NamedTuple):
+    """A number of files and their total size."""
+
+    files: int
+    bytes: int
+
 
 class Folder:
     """A folder on a local disk, HDFS or an object store."""
@@ -29,6 +40,34 @@ class Folder:
         names = (path.rpartition("/")[2] for path in listing.split(","))
         return sorted(fnmatch.filter(names, pattern.rpartition("/")[2]))
 
+    def new_name(self, label: str) -> str:
+        """An unused name for a subfolder, which this run may remove again."""
+        name = f"{label}-{uuid.uuid4().hex[:20]}"
+        _own_folders.add(f"{self.path}/{name}")
+        return name
+
+    def remove_own(self, name: str) -> bool:
+        """Remove a subfolder, or a part of one, if this run made it; tell whether it did."""
+        if f"{self.path}/{name.partition('/')[0]}" not in _own_folders:
+            return False
+        self._files.delete(self._at(name), True)
+        _own_folders.discard(f"{self.path}/{name}")
+        return True
+
+    def make(self, name: str) -> None:
+        """Create a subfolder unless it exists."""
+        self._files.mkdirs(self._at(name))
+
+    def move(self, name: str, new_name: str) -> None:
+        """Rename a file or subfolder; fail if the new name is taken."""
+        if self.contains(new_name) or not self._files.rename(self._at(name), self._at(new_name)):
+            raise FileExistsError(f"{self.path}/{new_name} was written by another job")
+
+    def usage(self, *names: str) -> Usage:
+        """The files in the given subfolders together."""
+        found = [self._files.getContentSummary(self._at(name)) for name in names]
+        return Usage(sum(s.getFileCount() for s in found), sum(s.getLength() for s in found))
+
     def row_groups(self, name: str) -> int | None:
         """The number of row groups in a Parquet file; none if the name is not a file's."""
         if not self._files.isFile(self._at(name)):
@@ -50,14 +89,13 @@ class Folder:
 
     def publish(self, name: str, content: bytes) -> None:
         """Make a new file appear with its whole content; fail if the name is taken."""
-        draft = self._at(f"_draft-{uuid.uuid4().hex}")
-        stream = self._files.create(draft, False)
+        draft = f"_draft-{uuid.uuid4().hex}"
+        stream = self._files.create(self._at(draft), False)
         try:
             stream.write(content)
         finally:
             stream.close()
-        if self.contains(name) or not self._files.rename(draft, self._at(name)):
-            raise FileExistsError(f"{self.path}/{name} was written by another job")
+        self.move(draft, name)
 
     def read_text(self, name: str) -> str:
         """Like ``read``, for UTF-8."""

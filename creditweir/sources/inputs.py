@@ -4,12 +4,14 @@ A data folder holds each table as a Parquet file or folder ``<name>.parquet``. T
 warehouse serves as a data folder too, for the four base tables that it has.
 """
 
-import uuid
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
 
 from creditweir.functions.json_values import TIMESTAMP_FORMAT
-from creditweir.session import configure
+from creditweir.session import concurrently, configure
 from creditweir.sources import schemas
 from creditweir.sources.folders import Folder
 from creditweir.sources.tables import LogTable, Table
@@ -48,21 +50,43 @@ def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """An input table as a stream that also picks up the files added to it later."""
-    reader = configure(spark).readStream.schema(INPUT_SCHEMAS[name])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    else:
-        cores = spark.sparkContext.defaultParallelism
-        reader = reader.option("maxBytesPerTrigger", cores * _BATCH_BYTES_PER_CORE)
-    # Spark would skip a file whose modification time lies a week before the newest one's.
-    reader = reader.option("maxFileAge", "36500d")
-
+    reader = file_stream(spark, INPUT_SCHEMAS[name], files_per_batch)
     stored = _in_warehouse(spark, data_dir, name)
     # A stream refuses the path of a single file, but takes a pattern that matches it.
     path = stored.location() if isinstance(stored, LogTable) else f"{data_dir}/{{{name}.parquet}}"
     return reader.parquet(path, recursiveFileLookup=True)
 
 
+def file_stream(
+    spark: SparkSession, schema: StructType, files_per_batch: int | None = None
+) -> DataStreamReader:
+    """A reader of files of any age, in micro-batches of bounded size."""
+    reader = configure(spark).readStream.schema(schema)
+    # Spark would skip a file whose modification time lies a week before the newest one's.
+    reader = reader.option("maxFileAge", "36500d")
+    if files_per_batch:
+        return reader.option("maxFilesPerTrigger", files_per_batch)
+    cores = spark.sparkContext.defaultParallelism
+    return reader.option("maxBytesPerTrigger", cores * _BATCH_BYTES_PER_CORE)
+
+
+def load_base_tables(
+    warehouse: Warehouse, data_dir: str, *names: str, afresh: bool = False
+) -> None:
+    """Load the named base tables, by default all: afresh, or else unless they exist."""
+
+    def load(source: str, table: Table) -> None:
+        if afresh or not table.exists():
+            rows = read_table(warehouse.spark, data_dir, source)
+            if afresh:
+                table.create()
+            table.replace(rows)
+
+    tables = warehouse.base_tables()
+    wanted = {source: name for source, name in BASE_TABLES.items() if name in names or not names}
+    concurrently(warehouse.spark, *(partial(load, s, tables[name]) for s, name in wanted.items()))
+
+
 def read_texts(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Like ``read_table``, for a job that goes on to parse the table's JSON."""
     return spread(read_table(spark, data_dir, name), data_dir, name)
@@ -73,11 +97,9 @@ def stream_texts(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spread(stream_table(spark, data_dir, name), data_dir, name)
 
 
-def land_deliveries(deliveries: DataFrame, landing_dir: str) -> str:
-    """Write push records as JSON lines, values unchanged, to a new subfolder, and return it."""
-    folder = f"{landing_dir}/{uuid.uuid4().hex}"
+def land_deliveries(deliveries: DataFrame, folder: str) -> None:
+    """Write push records as JSON lines, values unchanged, to a new folder."""
     deliveries.write.json(folder, timestampFormat=TIMESTAMP_FORMAT)
-    return folder
 
 
 def read_landed_deliveries(spark: SparkSession, folder: str) -> DataFrame:

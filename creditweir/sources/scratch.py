@@ -6,11 +6,15 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from creditweir.session import is_local
+from creditweir.sources.folders import Folder
+
+_STEP = "step"
 
 
 def fresh_folder(spark: SparkSession, label: str) -> str:
     """A new, unused path below ``spark.checkpoint.dir``."""
-    return f"{_shared_root(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
+    shared = _shared_folder(spark)
+    return f"{shared.path}/{shared.new_name(label)}"
 
 
 def output_folder(spark: SparkSession, requested: str | None) -> str:
@@ -21,11 +25,18 @@ def output_folder(spark: SparkSession, requested: str | None) -> str:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once, now, and return them as a written table without lineage.
 
-    The table stays, since the caller's result may still read it. Use ``Scratch`` for results that
-    are only needed for a while.
+    The table stays until ``release_intermediates``, since the caller's result may still read it.
+    Use ``Scratch`` for results that are only needed for a while.
     """
     spark = rows.sparkSession
-    return _write_and_read(spark, rows, fresh_folder(spark, "step"))
+    return _write_and_read(spark, rows, fresh_folder(spark, _STEP))
+
+
+def release_intermediates(spark: SparkSession) -> None:
+    """Remove the tables that ``materialize`` wrote in this run, once no result needs them."""
+    shared = _shared_folder(spark)
+    for name in shared.names(f"{_STEP}-*"):
+        shared.remove_own(name)
 
 
 class Scratch:
@@ -33,29 +44,35 @@ class Scratch:
 
     def __init__(self, spark: SparkSession):
         self._spark = spark
-        self._folder = fresh_folder(spark, "scratch")
+        self._shared = _shared_folder(spark)
+        self._name = self._shared.new_name("scratch")
 
     def __enter__(self) -> "Scratch":
         return self
 
     def __exit__(self, *_exception) -> None:
-        own_folder = self._spark._jvm.org.apache.hadoop.fs.Path(self._folder)
-        own_folder.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(own_folder, True)
+        self._shared.remove_own(self._name)
 
     def new_path(self) -> str:
         """An unused path that is removed when the block ends."""
-        return f"{self._folder}/{uuid.uuid4().hex}"
+        return f"{self._shared.path}/{self._name}/{uuid.uuid4().hex}"
 
-    def materialize(self, rows: DataFrame) -> DataFrame:
+    def materialize(self, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Compute the rows once, now; the returned table is valid until the block ends."""
-        return _write_and_read(self._spark, rows, self.new_path())
+        return _write_and_read(self._spark, rows, self.new_path(), partition_by)
 
 
-def _write_and_read(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path, compression="zstd")
+def _write_and_read(
+    spark: SparkSession, rows: DataFrame, path: str, partition_by: str | None = None
+) -> DataFrame:
+    rows.write.parquet(path, partitionBy=partition_by, compression="zstd")
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def _shared_folder(spark: SparkSession) -> Folder:
+    return Folder(spark, _shared_root(spark).rstrip("/"))
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()

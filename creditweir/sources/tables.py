@@ -2,7 +2,7 @@
 
 Overwriting a Parquet folder destroys it first. Here Spark writes to a new folder, and a small
 version file, published last, says which folder holds each day. A write that fails leaves the
-table as it was. Nothing is ever deleted, and each table has one writer at a time.
+table as it was. Each table has one writer at a time.
 """
 
 import json
@@ -11,18 +11,20 @@ import secrets
 import uuid
 from collections.abc import Collection
 from dataclasses import asdict, dataclass, field
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from creditweir.sources.folders import Folder
+from creditweir.sources import schemas
+from creditweir.sources.folders import Folder, Usage
 
 logger = logging.getLogger(__name__)
 
 _DAY_COLUMN = "partition_date"
 _NULL_DAY = "__HIVE_DEFAULT_PARTITION__"
-# Enough that few days share one, so that adaptive execution can split and pack single days.
-_DAY_BUCKETS = 1024
+_TARGET_FILE_BYTES = 128 * 2**20
 # On a local disk Hadoop would add a checksum file to each data file. Parquet has its own checksums.
 _NO_CHECKSUM_FILES = {
     "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
@@ -32,11 +34,16 @@ _NO_CHECKSUM_FILES = {
 
 @dataclass(frozen=True)
 class Layout:
-    """A table's columns, the column whose UTC date partitions it, and its sort order in files."""
+    """A table's columns, the column whose UTC date partitions it, and each day's sort order.
+
+    ``digest`` is a string expression that is stored with every row but hidden from ordinary reads.
+    It lets a job recognise a long text without reading it.
+    """
 
     schema: StructType
     partition_by: str | None = None
     cluster_by: tuple[str, ...] = ()
+    digest: str | None = None
 
 
 @dataclass(frozen=True)
@@ -87,44 +94,75 @@ class Table:
 
     def days(self) -> list[str]:
         """The names of the days that hold rows, oldest first."""
-        return sorted(self._day_folders(self.version()))
+        return sorted(self._day_places(self.version()))
 
     def read(
         self, days: Collection[str] | None = None, version: Version | None = None
     ) -> DataFrame:
         """The rows of the given days, by default all. Other days are not even listed."""
-        return self._read_paths(self._paths(version or self.version(), days))
+        return self._read(self._places(version or self.version(), days))
+
+    def read_dates(self, first: date, last: date) -> DataFrame:
+        """The rows of the UTC dates from ``first`` to ``last``, from those days' files alone."""
+        if not self.layout.partition_by:
+            raise ValueError(f"{self.path} is not partitioned by day")
+        return self.read({day for day in self.days() if str(first) <= day <= str(last)})
+
+    def read_with_digest(self) -> DataFrame:
+        """All rows, with the layout's ``digest`` as a further column."""
+        schema = schemas.struct(self.layout.schema, digest="string")
+        return self._read(self._places(self.version()), schema)
+
+    def usage(self) -> dict[str, Usage]:
+        """The data files of each day."""
+        places = self._day_places(self.version())
+        return {day: self._home.usage(*names) for day, names in places.items()}
 
     def create(self) -> None:
         """Start the table afresh, without rows."""
         number = self._current_number() + 1
-        self._publish(Version(number, _new_folder(number)))
+        self._publish(Version(number, self._new_folder(number)))
 
     def replace(self, rows: DataFrame, **notes: int | None) -> None:
         """Make ``rows`` the table's content. ``notes`` are published together with them."""
         number = self._current_number() + 1
-        folder = self._write(rows, _new_folder(number))
+        folder = self._write(rows, self._new_folder(number))
         self._publish(Version(number, folder, self._list_days(folder), notes))
 
-    def seed(self, rows: DataFrame) -> None:
+    def seed(self, rows: DataFrame, **notes: int | None) -> None:
         """Load the rows that the table starts with, unless it exists already."""
         if not self.exists():
-            self.replace(rows)
+            self.replace(rows, **notes)
 
     def superseded_folders(self) -> list[str]:
         """Folders of earlier versions and failed writes, which a retention policy may remove."""
-        current = self.version()
-        live_days = self._day_folders(current)
+        return [f"{self.path}/{name}" for name in self._superseded(0)]
+
+    def remove_superseded(self, keep_versions: int = 0) -> None:
+        """Remove the superseded folders that this run wrote; those of other runs stay.
+
+        The ``keep_versions`` before the current one are spared, for queries that still read them.
+        """
+        for name in self._superseded(keep_versions):
+            self._home.remove_own(name)
+
+    def _superseded(self, keep_versions: int) -> list[str]:
+        current = self._current_number()
+        kept = [self.version(n) for n in range(max(current - keep_versions, 1), current + 1)]
+        live = {(day, home) for version in kept for day, home in version.day_folders.items()}
+        whole, homes = {version.folder for version in kept}, {home for _, home in live}
         unused = []
         for folder in self._home.names("v[0-9]*"):
-            if folder == current.folder or int(folder[1:].partition("-")[0]) > current.number:
+            if folder in whole or int(folder[1:].partition("-")[0]) > current:
                 continue
-            if folder not in live_days.values():
+            if folder in homes:
+                unused += [_place(*place) for place in self._list_days(folder).items() - live]
+            else:
                 unused.append(folder)
-                continue
-            replaced = [day for day in self._list_days(folder) if live_days.get(day) != folder]
-            unused += [f"{folder}/{_DAY_COLUMN}={day}" for day in replaced]
-        return [f"{self.path}/{folder}" for folder in unused]
+        return unused
+
+    def _new_folder(self, number: int) -> str:
+        return self._home.new_name(f"v{number}")
 
     def _current_number(self) -> int:
         """Lists the versions once. From then on a long-running job only looks for newer ones."""
@@ -134,56 +172,73 @@ class Table:
         self._last_seen = number
         return number
 
-    def _day_folders(self, version: Version) -> dict[str, str]:
-        return version.day_folders
+    def _day_places(self, version: Version) -> dict[str, set[str]]:
+        return {day: {_place(day, folder)} for day, folder in version.day_folders.items()}
 
     def _list_days(self, folder: str | None) -> dict[str, str]:
         names = self._home.names(f"{folder}/{_DAY_COLUMN}=*") if folder else []
         return {name.partition("=")[2]: folder for name in names}
 
-    def _paths(self, version: Version, days: Collection[str] | None) -> list[str]:
-        if not self.layout.partition_by:
+    def _places(self, version: Version, days: Collection[str] | None = None) -> list[str]:
+        """The subfolders that hold the given days."""
+        in_one_folder = set(version.day_folders.values()) == {version.folder}
+        if not self.layout.partition_by or (days is None and in_one_folder):
             written = version.folder and self._home.contains(version.folder)
-            return [f"{self.path}/{version.folder}"] if written else []
-        stored = self._day_folders(version)
-        if days is None and set(stored.values()) == {version.folder}:
-            return [f"{self.path}/{version.folder}"]
-        return [
-            f"{self.path}/{folder}/{_DAY_COLUMN}={day}"
-            for day, folder in stored.items()
-            if days is None or day in days
-        ]
-
-    def _read_paths(self, paths: list[str]) -> DataFrame:
-        if not paths:
-            return no_rows(self.spark, self.layout.schema)
-        return self.spark.read.schema(self.layout.schema).parquet(*paths, recursiveFileLookup=True)
-
-    def _write(self, rows: DataFrame, folder: str) -> str:
-        """Add the rows to a folder. Rebalancing splits heavy days and packs light ones."""
+            return [version.folder] if written else []
+        stored = self._day_places(version)
+        return [name for day in stored if days is None or day in days for name in stored[day]]
+
+    def _read(self, places: list[str], schema: StructType | None = None, **options) -> DataFrame:
+        schema = schema or self.layout.schema
+        if not places:
+            return no_rows(self.spark, schema)
+        paths = [f"{self.path}/{name}" for name in places]
+        return self.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True, **options)
+
+    def _write(
+        self, rows: DataFrame, folder: str, prefix: str = "part", unsplit_days: Collection[str] = ()
+    ) -> str:
+        """Add the rows to a folder, in files whose names begin with ``prefix``."""
         layout = self.layout
-        rows = rows.selectExpr(*layout.schema.names)
+        digest = [f"{layout.digest} AS digest"] if layout.digest else []
+        rows = rows.selectExpr(*layout.schema.names, *digest)
         if layout.partition_by:
-            writer = (
-                rows.selectExpr("*", f"to_date({layout.partition_by}) AS {_DAY_COLUMN}")
-                .hint("rebalance", _DAY_BUCKETS, _DAY_COLUMN)
-                .sortWithinPartitions(_DAY_COLUMN, *layout.cluster_by)
-                .write.partitionBy(_DAY_COLUMN)
-            )
+            writer = self._clustered(rows, unsplit_days).write.partitionBy(_DAY_COLUMN)
         else:
             writer = rows.write
-        # An attempt id of its own keeps this write from committing what a killed one left behind.
-        writer = writer.option("mapreduce.job.application.attempt.id", secrets.randbelow(2**31))
-        writer.options(**_NO_CHECKSUM_FILES).parquet(f"{self.path}/{folder}", mode="append")
+        options = _NO_CHECKSUM_FILES | {
+            "mapreduce.output.basename": prefix,
+            # An id of its own keeps this write from committing what a killed one left behind.
+            "mapreduce.job.application.attempt.id": secrets.randbelow(2**31),
+        }
+        writer.options(**options).parquet(f"{self.path}/{folder}", mode="append")
         return folder
 
+    def _clustered(self, rows: DataFrame, unsplit_days: Collection[str]) -> DataFrame:
+        """Sort across tasks, so that the files of a heavy day cover separate ranges.
+
+        Rows that agree in all cluster columns are split by the partition that they come from.
+        Unlike a random salt, that is the same when a lost task runs again.
+        """
+        day = f"to_date({self.layout.partition_by}) AS {_DAY_COLUMN}"
+        ranges = [*self.layout.cluster_by, "_origin"]
+        if unsplit_days:
+            may_split = ~F.expr(day_name(_DAY_COLUMN)).isin(*unsplit_days)
+            ranges = [F.when(may_split, F.col(name)) for name in ranges]
+        return (
+            rows.selectExpr("*", day, "spark_partition_id() AS _origin")
+            .repartitionByRange(_DAY_COLUMN, *ranges)
+            .drop("_origin")
+            .sortWithinPartitions(_DAY_COLUMN, *self.layout.cluster_by)
+        )
+
     def _publish(self, version: Version) -> None:
         self._home.publish_text(_version_file(version.number), json.dumps(asdict(version)))
         logger.info("%s is at version %d", self.path, version.number)
 
 
 class LogTable(Table):
-    """A table that only grows: one date-partitioned Parquet folder that files are added to."""
+    """A table that only grows. Files are added to the version's folder until it is compacted."""
 
     def append(self, rows: DataFrame) -> None:
         """Add rows without touching a stored file."""
@@ -195,16 +250,44 @@ class LogTable(Table):
 
     def location(self) -> str:
         """A pattern for the log's day folders, for streams and other readers of plain Parquet."""
-        return f"{self.path}/{self.version().folder}/{_DAY_COLUMN}=*"
+        version = self.version()
+        sealed = [_place(*at) for at in version.day_folders.items() if at[1] != version.folder]
+        return f"{self.path}/{{{','.join([_place('*', version.folder), *sealed])}}}"
 
     def append_and_read(self, rows: DataFrame, days: Collection[str]) -> DataFrame:
         """Append rows that lie within the given days, and read back just the files this added."""
-        earlier = set(self.read(days).inputFiles())
-        self.append(rows)
-        return self._read_paths(sorted(set(self.read(days).inputFiles()) - earlier))
-
-    def _day_folders(self, version: Version) -> dict[str, str]:
-        return self._list_days(version.folder)
+        if not self.exists():
+            self.create()
+        version, prefix = self.version(), f"part-{uuid.uuid4().hex}"
+        self._write(rows, version.folder, prefix)
+        return self._read(self._places(version, days), pathGlobFilter=f"{prefix}*")
+
+    def compact(self, target_file_bytes: int = _TARGET_FILE_BYTES) -> set[str]:
+        """Rewrite the days that appends have left in too many files, and return their names.
+
+        The new files take effect in one step, and no row changes. Streams that read this log must
+        be stopped first. They get the rows of the rewritten days once more.
+        """
+        current, usage = self.version(), self.usage()
+        places = self._day_places(current)
+        needed = {day: -(-used.bytes // target_file_bytes) for day, used in usage.items()}
+        appended = self._list_days(current.folder)
+        fragmented = {d for d in appended if len(places[d]) > 1 or usage[d].files > needed[d]}
+        if fragmented:
+            number = current.number + 1
+            light = [day for day in fragmented if needed[day] <= 1]
+            folder = self._new_folder(number)
+            self._write(self.read(fragmented), folder, unsplit_days=light)
+            sealed = current.day_folders | appended | self._list_days(folder)
+            self._publish(Version(number, self._new_folder(number), sealed))
+        self.remove_superseded()
+        return fragmented
+
+    def _day_places(self, version: Version) -> dict[str, set[str]]:
+        places = super()._day_places(version)
+        for day, folder in self._list_days(version.folder).items():
+            places.setdefault(day, set()).add(_place(day, folder))
+        return places
 
 
 class SnapshotTable(Table):
@@ -213,7 +296,7 @@ class SnapshotTable(Table):
     def replace_days(self, rows: DataFrame, days: Collection[str], **notes: int | None) -> None:
         """Make ``rows`` the content of the given days. Those that get no rows disappear."""
         current = self.version()
-        folder = self._write(rows, _new_folder(current.number + 1)) if days else None
+        folder = self._write(rows, self._new_folder(current.number + 1)) if days else None
         written = self._list_days(folder)
         if strays := written.keys() - set(days):
             raise ValueError(f"rows lie outside the days to replace: {sorted(strays)}")
@@ -237,5 +320,5 @@ def _version_file(number: int) -> str:
     return f"_version-{number:010d}.json"
 
 
-def _new_folder(number: int) -> str:
-    return f"v{number}-{uuid.uuid4().hex[:12]}"
+def _place(day: str, folder: str) -> str:
+    return f"{folder}/{_DAY_COLUMN}={day}"

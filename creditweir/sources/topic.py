@@ -6,6 +6,8 @@ from pyspark.sql.streaming import DataStreamWriter
 from creditweir.functions.json_values import TIMESTAMP_FORMAT
 from creditweir.session import configure
 from creditweir.sources import schemas
+from creditweir.sources.folders import Folder
+from creditweir.sources.inputs import file_stream
 
 
 class Topic:
@@ -30,6 +32,8 @@ class Topic:
         """All committed messages."""
         return self._spark.read.json(self._messages, schema=schemas.TOPIC_MESSAGE)
 
-    def subscribe(self) -> DataFrame:
-        """The committed messages as a stream."""
-        return self._spark.readStream.json(self._messages, schema=schemas.TOPIC_MESSAGE)
+    def subscribe(self, files_per_batch: int | None = None) -> DataFrame:
+        """The committed messages as a stream. A backlog comes in micro-batches of bounded size."""
+        # With the folder of the sink's commit log in place, a reader may come before the publisher.
+        Folder(self._spark, self._messages).make("_spark_metadata")
+        return file_stream(self._spark, schemas.TOPIC_MESSAGE, files_per_batch).json(self._messages)

@@ -1,13 +1,21 @@
 """The ten tables that the consumer maintains, and how each is laid out."""
 
-from pyspark.sql import SparkSession
+import re
+import threading
+from collections.abc import Collection
+
+from pyspark.sql import DataFrame, SparkSession
 
 from creditweir.session import configure
 from creditweir.sources import schemas
 from creditweir.sources.tables import Layout, LogTable, SnapshotTable, Table
 
-RAW = Layout(schemas.RAW, "published_at", ("event_type", "entity_id"))
-QUARANTINE = Layout(schemas.QUARANTINE, "quarantined_at", ("error_stage", "entity_id"))
+TEXT_DIGEST = "sha2(payload, 256)"
+# Only an event without an id is told from others by its text.
+EVENT_DIGEST = f"if(event_id IS NULL, {TEXT_DIGEST}, NULL)"
+
+RAW = Layout(schemas.RAW, "published_at", ("event_type", "entity_id"), EVENT_DIGEST)
+QUARANTINE = Layout(schemas.QUARANTINE, "quarantined_at", ("error_stage", "entity_id"), TEXT_DIGEST)
 AUDIT = Layout(schemas.AUDIT, "created_at", ("status", "stage", "entity_id"))
 STAGING = Layout(schemas.STAGING, "update_timestamp", ("issuer_id", "document", "status"))
 DETAIL = Layout(schemas.DETAIL, "update_timestamp", ("issuer_id", "status", "store_state"))
@@ -17,6 +25,9 @@ KPIS = Layout(schemas.KPIS)
 FEATURES = Layout(schemas.FEATURES, "update_timestamp", ("issuer_id", "store_state", "status"))
 ONLINE = Layout(schemas.ONLINE, "update_timestamp", ("issuer_id", "document"))
 
+# View names belong to the session, which several warehouses and threads may share.
+_view_names = threading.Lock()
+
 
 class Warehouse:
     """The tables below one root folder. A table that was never written reads as empty."""
@@ -43,6 +54,22 @@ class Warehouse:
         """The four tables that cannot be derived from another."""
         return {name: getattr(self, name) for name in ("raw", "staging", "quarantine", "audit")}
 
+    def logs(self) -> dict[str, LogTable]:
+        """The three tables that only grow."""
+        return {name: table for name, table in vars(self).items() if isinstance(table, LogTable)}
+
+    def register_views(self, names: Collection[str] | None = None) -> None:
+        """Make the tables, by default all ten, temporary views of their contents as of now."""
+        for name, table in self.tables().items():
+            if names is None or name in names:
+                table.read().createOrReplaceTempView(name)
+
+    def sql(self, query: str) -> DataFrame:
+        """Answer a query over the tables' names from their current contents."""
+        with _view_names:
+            self.register_views(re.findall(r"\w+", query.lower()))
+            return self.spark.sql(query)
+
     def create_missing(self) -> None:
         """Create the base tables that do not exist yet, and leave the others alone."""
         for table in self.base_tables().values():

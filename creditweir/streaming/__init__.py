@@ -1,7 +1,7 @@
 """Structured Streaming jobs.
 
 Each job gives a ``DataStreamWriter`` that has its sink and checkpoint set. Pass it to
-``runner.drain`` to work off what has arrived, or start it with a trigger to keep it running.
+``runner.run`` to work off what has arrived, or to keep it running.
 
 A job class keeps its tables and its progress below the ``root`` folder that it is given.
 

@@ -7,7 +7,7 @@ from creditweir.events.versions import flatten
 from creditweir.functions.evaluation import HAS_DOCUMENT
 from creditweir.functions.temporal import MINUTE_SECONDS, slot_of
 from creditweir.operators.grouping import aggregate
-from creditweir.operators.joins import look_up
+from creditweir.operators.joins import matching
 from creditweir.sources import schemas
 from creditweir.sources.scratch import Scratch
 from creditweir.sources.tables import Layout, LogTable, SnapshotTable, day_name, distinct_days
@@ -31,13 +31,15 @@ _SLOT_KEY = ["document", "slot"]
 class BorrowerBursts:
     """Sessions of a borrower's requests, at most 30 minutes apart, with two or more evaluations.
 
-    A late request can extend a session or join two, so all requests are kept, and the sessions
-    that a micro-batch touches are counted again.
+    A late request can extend a session or join two, so all requests are kept, by day. The sessions
+    that a micro-batch touches are counted again, from the days that they reach.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self._root = root
-        self._requests = LogTable(spark, f"{root}/burst_requests", Layout(_REQUEST))
+        self._requests = LogTable(
+            spark, f"{root}/burst_requests", Layout(_REQUEST, "creation_timestamp", ("document",))
+        )
         self._bursts = SnapshotTable(
             spark, f"{root}/bursts", Layout(_BURST, "burst_start", ("document",))
         )
@@ -47,7 +49,7 @@ class BorrowerBursts:
         requests = flatten(raw, _REQUEST.names, keep=()).where(
             f"evaluation_id IS NOT NULL AND creation_timestamp IS NOT NULL AND {HAS_DOCUMENT}"
         )
-        return each_batch(requests, self._root, "bursts", self._apply)
+        return each_batch(requests, self._root, "bursts", self._apply, [self._bursts])
 
     def read(self) -> DataFrame:
         """All bursts so far, open ones included."""
@@ -56,12 +58,7 @@ class BorrowerBursts:
     def _apply(self, requests: DataFrame, _batch_id: int) -> None:
         with Scratch(self._bursts.spark) as scratch:
             new = scratch.materialize(requests.distinct())
-            borrowers = new.select("document").distinct()
-            earlier = look_up(self._requests.read(), borrowers, ["document"], "left_semi")
-            marked = earlier.selectExpr("*", "false AS is_new").union(new.selectExpr("*", "true"))
-            slotted = _with_slot(marked, "creation_timestamp")
-
-            slots = scratch.materialize(_slots_of_touched_sessions(slotted))
+            slotted, slots = self._touched_sessions(new, scratch)
             recounted = aggregate(
                 slotted.join(slots, _SLOT_KEY),
                 ["document", "burst_start", "burst_end"],
@@ -76,6 +73,32 @@ class BorrowerBursts:
             self._bursts.replace_days(untouched.unionByName(recounted), days)
             self._requests.append(new)
 
+    def _touched_sessions(self, new: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
+        """The requests around the new ones, with their slots, and the slots of their sessions.
+
+        Ever more days are read until no session comes near a stored day that was left out.
+        """
+        stored, days, reach = set(self._requests.days()), set(), 1
+        slots = _with_slot(new, "creation_timestamp")
+        while True:
+            days |= stored and stored & _days_around(slots, reach)
+            earlier = matching(self._requests.read(days), new, ["document"])
+            marked = earlier.selectExpr("*", "false AS is_new").union(new.selectExpr("*", "true"))
+            slotted = _with_slot(marked, "creation_timestamp")
+            slots = scratch.materialize(_slots_of_touched_sessions(slotted))
+            if days == stored or stored & _days_around(slots, 1) <= days:
+                return slotted, slots
+            reach *= 16
+
+
+def _days_around(slots: DataFrame, reach: int) -> set[str]:
+    """The days that lie within ``reach`` slots of the given ones."""
+    first, last = (
+        f"to_date(timestamp_seconds((slot + {by}) * {_GAP_SECONDS}))" for by in (-reach, reach)
+    )
+    spans = slots.selectExpr(f"{first} AS first", f"{last} AS last").distinct()
+    return distinct_days(spans.selectExpr("explode(sequence(first, last)) AS day"), day_name("day"))
+
 
 def _with_slot(rows: DataFrame, instant: str) -> DataFrame:
     return rows.selectExpr("*", f"{slot_of(instant, _GAP_SECONDS)} AS slot")

@@ -4,26 +4,72 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from creditweir.events.routing import UNREADABLE_TIMESTAMP
+from creditweir.events.routing import UNREADABLE_TIMESTAMP, decode_deliveries
+from creditweir.events.versions import VERSION
 from creditweir.operators.grouping import aggregate
+from creditweir.operators.joins import look_up
 from creditweir.plans.consumer import Consumer
+from creditweir.plans.layers import kpi_sums
 from creditweir.sources import schemas
+from creditweir.sources.folders import Folder
+from creditweir.sources.inputs import stream_table
 from creditweir.sources.warehouse import Warehouse
-from creditweir.streaming.runner import drain, each_batch
+from creditweir.streaming.runner import drain, each_batch, running
 
+_REPLAY_POLL_SECONDS = 0.05
 _DRILL_ERROR = "recovery drill: the staging merge was made to fail"
 
 
 def consumer_stream(consumer: Consumer, arrivals: DataFrame, source: str) -> DataStreamWriter:
     """Run the consumer on every micro-batch. Progress is kept per named ``source``."""
+    warehouse = consumer.warehouse
     return each_batch(
         arrivals,
-        consumer.warehouse.root,
+        warehouse.root,
         f"consumer-{source}",
         lambda batch, _batch_id: consumer.consume(batch),
+        [*warehouse.tables().values(), kpi_sums(warehouse)],
     )
 
 
+def standing_consumer(warehouse: Warehouse, data_dir: str) -> DataStreamWriter:
+    """Catch up with the warehouse's raw log, then consume the deliveries that come to a folder."""
+    consumer = Consumer(warehouse)
+    consumer.catch_up()
+    arrivals = decode_deliveries(stream_table(warehouse.spark, data_dir, "push_deliveries"))
+    return consumer_stream(consumer, arrivals, "deliveries")
+
+
+def consume_day_by_day(warehouse: Warehouse, deliveries: DataFrame) -> None:
+    """Let one running consumer meet the deliveries as they were received, a UTC day at a time."""
+    inbox = Folder(warehouse.spark, f"{warehouse.root}/inbox")
+    waiting = inbox.new_name("deliveries")
+    by_day = deliveries.selectExpr("*", "to_date(received_at) AS day").hint("rebalance", "day")
+    by_day.write.parquet(f"{inbox.path}/{waiting}", partitionBy="day")
+    inbox.make(f"push_deliveries.parquet/{waiting}")
+    with running(standing_consumer(warehouse, inbox.path), _REPLAY_POLL_SECONDS) as query:
+        for day in inbox.names(f"{waiting}/day=*"):
+            inbox.move(f"{waiting}/{day}", f"push_deliveries.parquet/{waiting}/{day}")
+            # The first wait may end with a look for input that began before the move.
+            query.processAllAvailable()
+            query.processAllAvailable()
+    inbox.remove_own(waiting)
+
+
+def evaluation_ledger(warehouse: Warehouse) -> DataFrame:
+    """Each staged evaluation with its label and its number of rows in raw and in the quarantine."""
+    shown = ["evaluation_id", "issuer_id", "status", *VERSION, "source_uuid"]
+    raw, quarantine = (
+        log.read().selectExpr("entity_id AS evaluation_id", f"{log is warehouse.raw} AS is_raw")
+        for log in (warehouse.raw, warehouse.quarantine)
+    )
+    counted = {"raw_rows": "count_if(is_raw)", "quarantine_rows": "count_if(NOT is_raw)"}
+    counts = aggregate(raw.union(quarantine), ["evaluation_id"], **counted)
+    labels = warehouse.features.read().select("evaluation_id", "target_approved")
+    labelled = look_up(warehouse.staging.read().select(*shown), labels, ["evaluation_id"], "left")
+    return look_up(labelled, counts, ["evaluation_id"], "left").fillna(0, list(counted))
+
+
 class _ConsumerWithFailingMerge(Consumer):
     def merge_staging(self, accepted: DataFrame) -> None:
         if not accepted.isEmpty():

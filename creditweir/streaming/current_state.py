@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from creditweir.events.versions import ALL_FIELDS, VERSION, VERSIONED_ID, newest_in_raw, newest_wins
 from creditweir.functions.temporal import earliness
+from creditweir.operators.bloom import thin
 from creditweir.operators.grouping import best_per_key
 from creditweir.operators.incremental import follow
 from creditweir.operators.merge import merge_into
@@ -54,7 +55,7 @@ class EvaluationState:
 
     def writer(self, raw: DataFrame) -> DataStreamWriter:
         """Apply a stream of raw rows."""
-        return each_batch(payloads(raw), self._root, "evaluation_state", self._apply)
+        return each_batch(payloads(raw), self._root, "evaluation_state", self._apply, [self._table])
 
     def read(self) -> DataFrame:
         """The current state."""
@@ -74,7 +75,8 @@ class EvaluationState:
             def rivals(stored: DataFrame) -> DataFrame:
                 return stored.join(ids, "evaluation_id", "left_semi").unionByName(streamed)
 
-            days = distinct_days(rivals(table.read()), day_name("update_timestamp"))
+            likely = thin(table.read(), ids, ["evaluation_id"])
+            days = distinct_days(rivals(likely), day_name("update_timestamp"))
             stored = table.read(days)
             rank = [*VERSION, "origin = 'stored'", earliness("known_since")]
             winners = best_per_key(
@@ -100,7 +102,7 @@ class OnlineFeatures:
 
     def writer(self, raw: DataFrame) -> DataStreamWriter:
         """Apply a stream of raw rows."""
-        return each_batch(payloads(raw), self._root, "live_online", self._apply)
+        return each_batch(payloads(raw), self._root, "live_online", self._apply, [self._table])
 
     def read(self) -> DataFrame:
         """The features to serve."""
@@ -134,7 +136,8 @@ class DailyAnalytics:
 
     def writer(self, raw: DataFrame) -> DataStreamWriter:
         """Apply a stream of raw rows."""
-        return each_batch(payloads(raw), self._root, "live_daily", self._apply)
+        tables = [self._evaluations, self._daily]
+        return each_batch(payloads(raw), self._root, "live_daily", self._apply, tables)
 
     def read(self) -> DataFrame:
         """The current daily table."""

@@ -14,7 +14,7 @@ from creditweir.events.versions import flatten
 from creditweir.functions.evaluation import PENDING
 from creditweir.operators.grouping import aggregate
 from creditweir.operators.incremental import follow
-from creditweir.operators.joins import look_up
+from creditweir.operators.joins import look_up, matching
 from creditweir.operators.merge import MergeRule, merge_into
 from creditweir.sources import schemas
 from creditweir.sources.scratch import Scratch
@@ -31,7 +31,11 @@ _WAIT_CHANGED = MergeRule(
     "evaluation_id", "NOT (new.opened_at = old.opened_at AND new.decided_at <=> old.decided_at)"
 )
 _MATCH = schemas.struct(event_id="string", due_at="timestamp", first_published_at="timestamp")
-_MATCH_CHANGED = MergeRule("event_id", "NOT new.first_published_at <=> old.first_published_at")
+_MATCHES = Layout(schemas.struct(_MATCH, filed_at="timestamp"), "filed_at", ("event_id",))
+_MATCH_CHANGED = MergeRule(
+    "event_id",
+    "NOT (new.due_at <=> old.due_at AND new.first_published_at <=> old.first_published_at)",
+)
 
 
 class DecisionTimeouts:
@@ -51,7 +55,8 @@ class DecisionTimeouts:
 
     def writer(self, raw: DataFrame) -> DataStreamWriter:
         """Apply a stream of raw rows."""
-        return each_batch(flatten(raw, STATUS_FIELDS), self._root, "decision_alerts", self._apply)
+        versions, tables = flatten(raw, STATUS_FIELDS), [self._waits, self._alerts]
+        return each_batch(versions, self._root, "decision_alerts", self._apply, tables)
 
     def read(self) -> DataFrame:
         """The alerts that stand."""
@@ -61,8 +66,7 @@ class DecisionTimeouts:
         with Scratch(self._waits.spark) as scratch:
             versions = scratch.materialize(versions)
             new = versions.where(STATUS_MARK).drop("published_at")
-            touched = new.select("evaluation_id").distinct()
-            earlier = look_up(self._marks.read(), touched, ["evaluation_id"], "left_semi")
+            earlier = matching(self._marks.read(), new, ["evaluation_id"])
             waits = scratch.materialize(opening_and_decision(earlier.unionByName(new)))
             due = waits.selectExpr("*", f"opened_at + {_DECISION_ALLOWANCE} AS due_at")
             merge_into(self._waits, due, _WAIT_CHANGED)
@@ -86,30 +90,25 @@ class DeliveryCheck:
     """Whether each outbox event reached the raw log within ten minutes.
 
     A stream-stream outer join needs watermarks, and either side may be ahead by any margin here.
-    So both streams feed one aggregation per event id, whose state waits for the other side.
+    So both streams feed one stored row per event id, which waits for the other side.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self._root = root
-        self._matches = SnapshotTable(spark, f"{root}/delivery_matches", Layout(_MATCH, "due_at"))
+        self._matches = SnapshotTable(spark, f"{root}/delivery_matches", _MATCHES)
 
     def writer(self, outbox: DataFrame, raw: DataFrame) -> DataStreamWriter:
         """Apply a stream of outbox rows and a stream of raw rows."""
         sent = outbox.selectExpr("event_id", f"event_timestamp + {_DELIVERY_ALLOWANCE} AS due_at")
         arrived = raw.select("event_id", "published_at")
-        events = aggregate(
-            sent.unionByName(arrived, allowMissingColumns=True),
-            ["event_id"],
-            due_at="min(due_at)",
-            first_published_at="min(published_at)",
-            last_published_at="max(published_at)",
-        )
-        return each_batch(events, self._root, "delivery_matches", self._apply)
+        events = sent.unionByName(arrived, allowMissingColumns=True)
+        return each_batch(events, self._root, "delivery_matches", self._apply, [self._matches])
 
     def read(self) -> DataFrame:
         """The state of every outbox event that has a timestamp."""
-        return self._matches.read().selectExpr(
-            "*",
+        sent = self._matches.read().where("due_at IS NOT NULL")
+        return sent.selectExpr(
+            *_MATCH.names,
             f"""CASE WHEN first_published_at <= due_at THEN 'on_time'
                 WHEN first_published_at > due_at THEN 'late'
                 WHEN {_instant(_stream_time(self._matches))} > due_at THEN 'overdue'
@@ -119,9 +118,13 @@ class DeliveryCheck:
     def _apply(self, events: DataFrame, _batch_id: int) -> None:
         with Scratch(self._matches.spark) as scratch:
             events = scratch.materialize(events)
-            now = _advanced_time(self._matches, events, "last_published_at")
-            sent = events.where("due_at IS NOT NULL")
-            merge_into(self._matches, sent, _MATCH_CHANGED, stream_time=now)
+            now = _advanced_time(self._matches, events, "published_at")
+            new = events.where("event_id IS NOT NULL").toDF(*_MATCH.names)
+            stored = matching(self._matches.read().drop("filed_at"), new, ["event_id"])
+            earliest = {name: f"min({name})" for name in ("due_at", "first_published_at")}
+            known = aggregate(stored.union(new), ["event_id"], **earliest)
+            filed = known.selectExpr("*", "coalesce(due_at, first_published_at) AS filed_at")
+            merge_into(self._matches, filed, _MATCH_CHANGED, stream_time=now)
 
 
 def _marks_worth_keeping(marks: DataFrame, waits: DataFrame) -> DataFrame:

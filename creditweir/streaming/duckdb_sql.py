@@ -12,11 +12,13 @@ from creditweir.events.duckdb_sql import (
     NEWEST_IN_RAW,
     ONLINE_COLUMNS,
     OPENINGS_AND_DECISIONS,
+    RAW_VERSIONS,
     VALID_OUTBOX_VERSIONS,
     VOLUMES,
     json_value,
     newest,
 )
+from creditweir.plans.duckdb_sql import INGEST_RAW_EVENTS, QUARANTINE_REJECTED_MESSAGES
 from creditweir.sources.schemas import PAYLOAD_FIELDS
 
 _STORED = f"SELECT {FIELD_NAMES}, 'stored' AS origin, ingested_at AS since FROM staged_evaluations"
@@ -42,6 +44,24 @@ CONSUME_DELIVERIES = f"""
         {_STORED} UNION ALL SELECT {FIELD_NAMES}, 'stream', received_at FROM {ACCEPTED_DELIVERIES})
     SELECT {FIELD_NAMES} FROM {newest('candidates', _STORED_FIRST)}"""
 
+CONSUME_CONTINUOUSLY = f"""
+    WITH candidates AS (
+        SELECT {FIELD_NAMES}, 1 AS origin, ingested_at AS since FROM staged_evaluations
+        UNION ALL SELECT {FIELD_NAMES}, 2, published_at FROM {RAW_VERSIONS}
+        UNION ALL SELECT {FIELD_NAMES}, 3, received_at FROM {ACCEPTED_DELIVERIES}),
+    logged AS (
+        SELECT entity_id FROM raw_events UNION ALL SELECT entity_id FROM ({INGEST_RAW_EVENTS})),
+    rejected AS (
+        SELECT entity_id FROM quarantined_events
+        UNION ALL SELECT entity_id FROM ({QUARANTINE_REJECTED_MESSAGES}))
+    SELECT evaluation_id, issuer_id, status, update_timestamp, source_timestamp, source_uuid,
+        list_position(['N', 'S'], decision_approved)::BIGINT - 1 AS target_approved,
+        (SELECT count(*) FROM logged WHERE entity_id IS NOT DISTINCT FROM evaluation_id)
+            AS raw_rows,
+        (SELECT count(*) FROM rejected WHERE entity_id IS NOT DISTINCT FROM evaluation_id)
+            AS quarantine_rows
+    FROM {newest('candidates', _STORED_FIRST)}"""
+
 # For deliveries that arrive in one micro-batch, which is then the one that fails.
 CONSUME_WITH_RESTART = f"""
     WITH accepted AS {ACCEPTED_DELIVERIES}

@@ -43,7 +43,7 @@ class ErrorRate:
         )
         entries = audit.selectExpr("audit_id", "created_at", f"CASE {cases} END AS counter")
         counted = entries.where("counter IS NOT NULL")
-        return each_batch(counted, self._root, "error_rate", self._apply)
+        return each_batch(counted, self._root, "error_rate", self._apply, [self._windows])
 
     def read(self) -> DataFrame:
         """Every window with a counted entry, open ones included, and its share of errors."""

@@ -2,6 +2,7 @@
 
 Tables and progress are kept below ``output_dir``, by default a new folder in the cluster's
 checkpoint folder. Called again with the same folder, a job reads only the files added since.
+Given ``poll_seconds``, it looks for new files that often and runs until it is stopped.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,55 +14,75 @@ from creditweir.events.envelopes import (
     webhook_outcomes,
 )
 from creditweir.events.routing import decode_deliveries, receive_messages
-from creditweir.events.versions import VERSION, newest_per_evaluation
+from creditweir.events.versions import VERSION
 from creditweir.models import approval
 from creditweir.models.store import ModelStore
 from creditweir.plans.consumer import Consumer
-from creditweir.sources.inputs import read_table, stream_table, stream_texts
+from creditweir.sources.inputs import load_base_tables, read_table, stream_table, stream_texts
 from creditweir.sources.scratch import output_folder
 from creditweir.sources.topic import Topic
 from creditweir.sources.warehouse import Warehouse
 from creditweir.streaming.bursts import BorrowerBursts
-from creditweir.streaming.consumer import consumer_stream, event_ledger, recovery_drill
+from creditweir.streaming.consumer import (
+    consume_day_by_day,
+    consumer_stream,
+    evaluation_ledger,
+    event_ledger,
+    recovery_drill,
+)
 from creditweir.streaming.current_state import DailyAnalytics, EvaluationState, OnlineFeatures
 from creditweir.streaming.deadlines import DecisionTimeouts, DeliveryCheck
 from creditweir.streaming.deduplication import UniqueMessages
 from creditweir.streaming.error_rate import ErrorRate
-from creditweir.streaming.runner import drain
+from creditweir.streaming.runner import Poll, run
 from creditweir.streaming.scoring import ApprovalScores
 
 
-def outbox_to_topic(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def outbox_to_topic(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, poll_seconds: Poll = None
+) -> DataFrame:
     """Publish one envelope per outbox row, and return the topic with the headers read back."""
     topic = Topic(spark, output_folder(spark, output_dir), "outbox")
-    drain(topic.writer(outbox_messages(stream_texts(spark, data_dir, "outbox_events"))))
+    messages = outbox_messages(stream_texts(spark, data_dir, "outbox_events"))
+    run([topic.writer(messages)], poll_seconds)
     return envelope_headers(topic.read())
 
 
 def publish_webhooks(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, poll_seconds: Poll = None
 ) -> DataFrame:
     """Publish every webhook body that is non-empty JSON, and return each request's outcome."""
     topic = Topic(spark, output_folder(spark, output_dir), "webhooks")
     # Listed first, so that a request which arrives during the run is not reported as rejected.
     requests = read_table(spark, data_dir, "webhook_requests")
-    drain(topic.writer(webhook_messages(stream_texts(spark, data_dir, "webhook_requests"))))
+    messages = webhook_messages(stream_texts(spark, data_dir, "webhook_requests"))
+    run([topic.writer(messages)], poll_seconds)
     return webhook_outcomes(requests, topic.read())
 
 
 def consume_deliveries(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, poll_seconds: Poll = None
 ) -> DataFrame:
     """Consume the deliveries into all ten tables on top of the staged rows; return staging."""
     warehouse = Warehouse(spark, output_folder(spark, output_dir))
+    consumer = Consumer(warehouse)
     if not warehouse.staging.exists():
-        staged = read_table(spark, data_dir, "staged_evaluations")
-        warehouse.staging.replace(newest_per_evaluation(staged, "ingested_at"))
+        consumer.seed(read_table(spark, data_dir, "staged_evaluations"))
     arrivals = decode_deliveries(stream_texts(spark, data_dir, "push_deliveries"))
-    drain(consumer_stream(Consumer(warehouse), arrivals, "deliveries"))
+    run([consumer_stream(consumer, arrivals, "deliveries")], poll_seconds)
     return warehouse.staging.read()
 
 
+def consume_continuously(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Feed the deliveries day by day to one consumer that runs on top of the stored history."""
+    warehouse = Warehouse(spark, output_folder(spark, output_dir))
+    load_base_tables(warehouse, data_dir)
+    consume_day_by_day(warehouse, read_table(spark, data_dir, "push_deliveries"))
+    return evaluation_ledger(warehouse)
+
+
 def consume_with_restart(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -73,95 +94,96 @@ def consume_with_restart(
 
 
 def outbox_to_layers(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, poll_seconds: Poll = None
 ) -> DataFrame:
     """Run the whole flow, from outbox over topic to all ten tables, and return the daily one."""
     warehouse = Warehouse(spark, output_folder(spark, output_dir))
     warehouse.create_missing()
     topic = Topic(spark, warehouse.root, "outbox")
-    drain(topic.writer(outbox_messages(stream_texts(spark, data_dir, "outbox_events"))))
+    messages = outbox_messages(stream_texts(spark, data_dir, "outbox_events"))
     consumer = Consumer(warehouse, first_by="event_timestamp")
-    drain(consumer_stream(consumer, receive_messages(topic.subscribe()), "outbox"))
+    consuming = consumer_stream(consumer, receive_messages(topic.subscribe()), "outbox")
+    run([topic.writer(messages), consuming], poll_seconds)
     return warehouse.daily.read()
 
 
 def stream_late_event_upsert(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, poll_seconds: Poll = None
 ) -> DataFrame:
     """Apply out-of-order events to the staged state, and return the evaluations that had any."""
     state = EvaluationState(spark, output_folder(spark, output_dir))
     state.seed(read_table(spark, data_dir, "staged_evaluations"))
-    drain(state.writer(stream_texts(spark, data_dir, "raw_events")))
+    run([state.writer(stream_texts(spark, data_dir, "raw_events"))], poll_seconds)
     shown = ("evaluation_id", "document", "issuer_id", "status", *VERSION, "source_uuid")
     return state.read().where("arrivals > 0").selectExpr(*shown, "origin", "arrivals")
 
 
 def stream_daily_analytics(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, poll_seconds: Poll = None
 ) -> DataFrame:
     """Keep the daily table live from the event stream."""
     daily = DailyAnalytics(spark, output_folder(spark, output_dir))
-    drain(daily.writer(stream_texts(spark, data_dir, "raw_events")))
+    run([daily.writer(stream_texts(spark, data_dir, "raw_events"))], poll_seconds)
     return daily.read()
 
 
 def stream_online_features(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, poll_seconds: Poll = None
 ) -> DataFrame:
     """Keep the inference table fresh from the event stream."""
     features = OnlineFeatures(spark, output_folder(spark, output_dir))
-    drain(features.writer(stream_texts(spark, data_dir, "raw_events")))
+    run([features.writer(stream_texts(spark, data_dir, "raw_events"))], poll_seconds)
     return features.read()
 
 
 def stream_dedup_deliveries(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, poll_seconds: Poll = None
 ) -> DataFrame:
     """Pass on each delivered message once."""
     messages = UniqueMessages(spark, output_folder(spark, output_dir))
-    drain(messages.writer(stream_table(spark, data_dir, "push_deliveries")))
+    run([messages.writer(stream_table(spark, data_dir, "push_deliveries"))], poll_seconds)
     return messages.read()
 
 
 def stream_error_rate(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, poll_seconds: Poll = None
 ) -> DataFrame:
     """Count accepted events and errors in sliding one-hour windows."""
     windows = ErrorRate(spark, output_folder(spark, output_dir))
-    drain(windows.writer(stream_table(spark, data_dir, "audit_log")))
+    run([windows.writer(stream_table(spark, data_dir, "audit_log"))], poll_seconds)
     return windows.read()
 
 
 def stream_delivery_check(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, poll_seconds: Poll = None
 ) -> DataFrame:
     """Mark each outbox event as on time, late, overdue or still waiting."""
     check = DeliveryCheck(spark, output_folder(spark, output_dir))
     outbox = stream_table(spark, data_dir, "outbox_events")
-    drain(check.writer(outbox, stream_table(spark, data_dir, "raw_events")))
+    run([check.writer(outbox, stream_table(spark, data_dir, "raw_events"))], poll_seconds)
     return check.read()
 
 
 def stream_borrower_bursts(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, poll_seconds: Poll = None
 ) -> DataFrame:
     """Detect borrowers who request several evaluations in quick succession."""
     bursts = BorrowerBursts(spark, output_folder(spark, output_dir))
-    drain(bursts.writer(stream_texts(spark, data_dir, "raw_events")))
+    run([bursts.writer(stream_texts(spark, data_dir, "raw_events"))], poll_seconds)
     return bursts.read()
 
 
 def stream_decision_timeouts(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, poll_seconds: Poll = None
 ) -> DataFrame:
     """Raise an alert for each evaluation that stays undecided for more than a day."""
     timeouts = DecisionTimeouts(spark, output_folder(spark, output_dir))
-    drain(timeouts.writer(stream_texts(spark, data_dir, "raw_events")))
+    run([timeouts.writer(stream_texts(spark, data_dir, "raw_events"))], poll_seconds)
     return timeouts.read()
 
 
 def stream_approval_scoring(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, poll_seconds: Poll = None
 ) -> DataFrame:
     """Score arriving evaluations with a model that the first run trains on staging and saves."""
     root = output_folder(spark, output_dir)
@@ -169,5 +191,5 @@ def stream_approval_scoring(
     if not store.exists():
         store.save(approval.train(read_table(spark, data_dir, "staged_evaluations")))
     scores = ApprovalScores(spark, root)
-    drain(scores.writer(stream_texts(spark, data_dir, "raw_events"), store.load()))
+    run([scores.writer(stream_texts(spark, data_dir, "raw_events"), store.load())], poll_seconds)
     return scores.read()

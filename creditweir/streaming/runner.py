@@ -1,24 +1,42 @@
 """Starting and stopping streams."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from creditweir.sources.tables import Table
 
+Poll = float | None
+
+# A stream frees its old copies this often, and spares as many versions for queries under way.
+KEPT_BATCHES = 20
+
 
 def each_batch(
-    stream: DataFrame, root: str, job: str, apply: Callable[[DataFrame, int], None]
+    stream: DataFrame,
+    root: str,
+    job: str,
+    apply: Callable[[DataFrame, int], None],
+    rewrites: Sequence[Table] = (),
 ) -> DataStreamWriter:
     """Hand every micro-batch and its number to ``apply``, and keep progress below ``root``.
 
-    After a failure the last batch comes again, so ``apply`` must be safe to repeat.
+    After a failure the last batch comes again, so ``apply`` must be safe to repeat. ``rewrites``
+    names the tables in which it leaves superseded copies.
     """
+
+    def apply_and_tidy(batch: DataFrame, batch_id: int) -> None:
+        apply(batch, batch_id)
+        if (batch_id + 1) % KEPT_BATCHES == 0:
+            for table in rewrites:
+                table.remove_superseded(KEPT_BATCHES)
+
     return (
         stream.writeStream.outputMode("update")
         .option("checkpointLocation", f"{root}/progress/{job}")
-        .foreachBatch(apply)
+        .foreachBatch(apply_and_tidy)
     )
 
 
@@ -31,6 +49,31 @@ def drain(writer: DataStreamWriter) -> None:
         query.stop()
 
 
+@contextmanager
+def running(writer: DataStreamWriter, poll_seconds: float) -> Iterator[StreamingQuery]:
+    """Keep a stream going for the length of a ``with`` block, looking for input that often."""
+    query = writer.trigger(processingTime=f"{round(1000 * poll_seconds)} milliseconds").start()
+    try:
+        yield query
+    finally:
+        query.stop()
+
+
+def run(writers: Sequence[DataStreamWriter], poll_seconds: Poll = None) -> None:
+    """Drain the streams in turn or, given ``poll_seconds``, keep them all going.
+
+    They then run until the process is interrupted, or one of them fails or is stopped.
+    """
+    if poll_seconds is None:
+        for writer in writers:
+            drain(writer)
+        return
+    with ExitStack() as streams:
+        queries = [streams.enter_context(running(writer, poll_seconds)) for writer in writers]
+        while not any(query.awaitTermination(1) for query in queries):
+            continue
+
+
 def already_counted(table: Table, batch_id: int) -> bool:
     """Whether the table's last write noted this batch, which must then not be added again."""
     return table.version().notes.get("batch_id") == batch_id

@@ -36,7 +36,7 @@ class ApprovalScores:
             rows = scored.selectExpr(*_LAYOUT.schema.names)
             merge_into(self._table, rows, NEWEST_THEN_EARLIEST)
 
-        return each_batch(payloads(raw), self._root, "approval_scores", apply)
+        return each_batch(payloads(raw), self._root, "approval_scores", apply, [self._table])
 
     def read(self) -> DataFrame:
         """The current scores."""

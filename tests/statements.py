@@ -14,6 +14,7 @@ SQL = {
     batch.analytics_detail: batch_sql.ANALYTICS_DETAIL,
     batch.analytics_kpis: batch_sql.ANALYTICS_KPIS,
     batch.backfill_from_outbox: batch_sql.BACKFILL_FROM_OUTBOX,
+    batch.compact_logs: batch_sql.COMPACT_LOGS,
     batch.consume_batch_with_audit: batch_sql.CONSUME_BATCH_WITH_AUDIT,
     batch.create_base_tables: batch_sql.CREATE_BASE_TABLES,
     batch.decode_push_messages: batch_sql.DECODE_PUSH_MESSAGES,
@@ -26,11 +27,14 @@ SQL = {
     batch.ml_online_features: batch_sql.ML_ONLINE_FEATURES,
     batch.ml_training_rows: batch_sql.ML_TRAINING_ROWS,
     batch.quarantine_rejected_messages: batch_sql.QUARANTINE_REJECTED_MESSAGES,
+    batch.query_layers_in_sql: batch_sql.QUERY_LAYERS_IN_SQL,
+    batch.read_date_range: batch_sql.READ_DATE_RANGE,
     batch.rebuild_staging_from_raw: batch_sql.REBUILD_STAGING_FROM_RAW,
     batch.refresh_analytics: batch_sql.REFRESH_ANALYTICS,
     batch.refresh_ml: batch_sql.REFRESH_ML,
     batch.replay_quarantine: batch_sql.REPLAY_QUARANTINE,
     batch.route_messages: batch_sql.ROUTE_MESSAGES,
+    streaming.consume_continuously: streaming_sql.CONSUME_CONTINUOUSLY,
     streaming.consume_deliveries: streaming_sql.CONSUME_DELIVERIES,
     streaming.consume_with_restart: streaming_sql.CONSUME_WITH_RESTART,
     streaming.outbox_to_layers: streaming_sql.OUTBOX_TO_LAYERS,

@@ -6,10 +6,12 @@ from collections import Counter, defaultdict
 import pytest
 
 from creditweir import Warehouse
-from creditweir.plans import queries
+from creditweir.plans import layers, queries
 from creditweir.sources.inputs import read_table
+from creditweir.sources.tables import LogTable
+from tests.made_up import at
 from tests.statements import SQL
-from tests.support import assert_same_rows, records, run_sql
+from tests.support import add_rows, assert_same_rows, records, run_sql
 
 
 @pytest.mark.parametrize(
@@ -79,6 +81,56 @@ def test_replay_logs_and_audits_each_event_once(spark, awkward_dir, awkward_tabl
     assert_same_rows(records(warehouse.audit.read()), expected)
 
 
+@pytest.mark.parametrize("log", ["raw", "audit"])
+def test_a_rerun_finishes_an_interrupted_replay(spark, awkward_dir, tmp_path, monkeypatch, log):
+    append = LogTable.append
+
+    def append_or_fail(table, rows):
+        if table.path.endswith(log):
+            raise OSError("made to fail")
+        append(table, rows)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(LogTable, "append", append_or_fail)
+        queries.replay_quarantine(spark, awkward_dir, str(tmp_path))
+    recovered = records(queries.replay_quarantine(spark, awkward_dir, str(tmp_path)))
+
+    assert_same_rows(recovered, run_sql(awkward_dir, SQL[queries.replay_quarantine]))
+    warehouse = Warehouse(spark, str(tmp_path))
+    added = warehouse.raw.read().count() - read_table(spark, awkward_dir, "raw_events").count()
+    assert added == warehouse.audit.read().count() == len(recovered)
+
+
+def test_a_failed_feature_write_leaves_all_ml_tables(spark, awkward_dir, tmp_path):
+    queries.refresh_ml(spark, awkward_dir, str(tmp_path))
+    warehouse = Warehouse(spark, str(tmp_path))
+    # Only the feature table needs this column of a row without a label.
+    failing = read_table(spark, awkward_dir, "staged_evaluations").selectExpr(
+        "* EXCEPT (store_id)",
+        "if(decision_approved IS NULL, raise_error('made to fail'), store_id) AS store_id",
+    )
+    with pytest.raises(Exception, match="made to fail"):
+        layers.rebuild_ml(warehouse, failing)
+    tables = (warehouse.features, warehouse.training, warehouse.online)
+    assert [table.version().number for table in tables] == [1, 1, 1]
+
+
+def test_an_escape_elsewhere_changes_no_backfilled_number(spark, tmp_path):
+    outbox = [
+        {
+            "event_id": str(n),
+            "event_timestamp": at(),
+            "payload": f"""{{"id": "{n}", "document": "{letter}", "issuer_id": 1.50, "status": null,
+                "datastream_metadata": {{"source_timestamp": 612.0}}}}""",
+        }
+        for n, letter in enumerate(["é", r"\u00e9"])
+    ]
+    others = dict.fromkeys(["raw_events", "quarantined_events", "staged_evaluations"], ())
+    rows = queries.backfill_from_outbox(spark, add_rows(tmp_path, outbox_events=outbox, **others))
+    expected = {"document": "é", "issuer_id": "1.50", "source_timestamp": None}
+    assert_same_rows(records(rows), [expected] * 2)
+
+
 def test_preview_shows_up_to_a_thousand_whole_rows_of_each_table(spark, sample_dir):
     shown = defaultdict(list)
     for row in records(queries.inspect_layer_tables(spark, sample_dir)):

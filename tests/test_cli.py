@@ -21,3 +21,17 @@ def test_a_job_keeps_its_tables_and_saves_its_result(spark, awkward_dir, tmp_pat
 def test_a_model_takes_a_cutoff_and_shows_its_rows(awkward_dir, capsys):
     main(["daily_volume_forecast", awkward_dir, "--cutoff=2025-06-01"])
     assert "2025-06-0" in capsys.readouterr().out
+
+
+@pytest.mark.usefixtures("spark")
+def test_a_stored_warehouse_is_queried_and_maintained(awkward_dir, tmp_path, capsys):
+    def shown(command, *arguments):
+        main([command, str(tmp_path), *arguments])
+        return capsys.readouterr().out
+
+    main(["create_base_tables", awkward_dir, f"--output-dir={tmp_path}"])
+    capsys.readouterr()
+    assert "440|" in shown("sql", "SELECT count(*) FROM staging")
+    assert "not json" in shown("read_dates", "raw", "2025-03-28", "2025-03-28")
+    assert "files_after" in shown("compact")
+    assert "folder" in shown("superseded_folders")

@@ -2,12 +2,16 @@
 
 import pytest
 
+from creditweir import Warehouse
 from creditweir.analytics import queries as analytics
-from creditweir.events.versions import flatten
+from creditweir.events.log_entries import event_key, new_audit_entries, new_raw_entries
+from creditweir.events.versions import STRICTLY_NEWER, flatten
+from creditweir.operators import bloom
 from creditweir.operators.grouping import aggregate, best_per_key
-from creditweir.operators.joins import broadcast_if_few, look_up, unseen
+from creditweir.operators.joins import broadcast_if_few, look_up
+from creditweir.operators.merge import plan_merge
 from creditweir.operators.running import Running, by_minute, with_running
-from creditweir.sources import scratch
+from creditweir.sources import schemas
 from creditweir.sources.inputs import read_table
 
 
@@ -50,11 +54,48 @@ def test_the_best_row_is_chosen_before_the_shuffle(skewed):
     assert "partial_max" in before_shuffle
 
 
-def test_a_small_batch_is_checked_against_a_large_log_without_shuffling_it(spark):
-    batch = scratch.materialize(spark.range(5).selectExpr("-id AS key"))
-    log = spark.range(3_000_000).selectExpr("id div 2 AS key")
-    before_narrowing = final_plan(unseen(batch, log, "key")).partition("LeftSemi")[2]
-    assert "Range" in before_narrowing and "hashpartitioning" not in before_narrowing
+def shuffled_rows(rows):
+    """How many rows all exchanges of the plan wrote while it ran."""
+
+    def written(node):
+        kind = node.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec":
+            return written(node.executedPlan())
+        if kind.endswith("QueryStageExec"):
+            return written(node.plan())
+        own = node.metrics().get("shuffleRecordsWritten")
+        below = sum(written(node.children().apply(i)) for i in range(node.children().size()))
+        return below + (own.get().value() if own.isDefined() else 0)
+
+    rows.collect()
+    return written(rows._jdf.queryExecution().executedPlan())
+
+
+def test_a_batch_meets_the_stored_tables_without_shuffling_them(spark, settings, tmp_path):
+    def rows(first, count, schema):
+        ids = [f"string(id) AS {key}" for key in ("event_id", "audit_id", "evaluation_id")]
+        return spark.range(first, first + count).selectExpr(*ids).to(schema)
+
+    settings("spark.sql.autoBroadcastJoinThreshold", "-1")
+    warehouse = Warehouse(spark, str(tmp_path))
+    for table in (warehouse.raw, warehouse.audit, warehouse.staging):
+        table.replace(rows(0, 200_000, table.layout.schema))
+    events = rows(-500, 1000, schemas.RAW).selectExpr("*", event_key())
+    for new in (
+        new_raw_entries(events, warehouse.raw),
+        new_audit_entries(rows(-500, 1000, schemas.AUDIT), warehouse.audit),
+        plan_merge(warehouse.staging, rows(-500, 1000, schemas.STAGING), STRICTLY_NEWER),
+    ):
+        assert new.count() == 500
+        assert 0 < shuffled_rows(new) < 6000
+
+
+def test_a_crowded_filter_still_passes_every_wanted_key(spark, monkeypatch):
+    monkeypatch.setattr(bloom, "_WORDS", 200)
+    keys = spark.range(20_000).selectExpr("string(nullif(id, 0)) AS key", "id < 1000 AS wanted")
+    thinned = bloom.thin(keys, keys.where("wanted"), ["key"])
+    passed = dict(thinned.groupBy("wanted").count().collect())
+    assert passed[True] == 1000 and passed[False] < 400
 
 
 def test_only_a_counted_small_side_is_marked_for_broadcast(skewed):

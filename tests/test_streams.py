@@ -2,6 +2,8 @@
 
 import random
 import re
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -9,10 +11,11 @@ import pytest
 from creditweir import Warehouse
 from creditweir.events.routing import decode_deliveries
 from creditweir.plans import duckdb_sql as batch_sql
-from creditweir.plans.layers import daily_rows
+from creditweir.plans.layers import daily_rows, derived_rows
+from creditweir.plans.queries import create_base_tables
 from creditweir.sources.inputs import stream_table
-from creditweir.streaming import queries
-from creditweir.streaming.consumer import event_ledger, recovery_drill
+from creditweir.streaming import queries, runner
+from creditweir.streaming.consumer import event_ledger, recovery_drill, standing_consumer
 from tests.made_up import at, delivery, envelope, payload, raw_row
 from tests.statements import SQL
 from tests.support import add_rows, assert_same_rows, by_key, records, run_sql
@@ -88,6 +91,55 @@ def test_the_consumer_resumes_without_losing_or_doubling(spark, awkward_tables,
     assert_same_rows(records(warehouse.daily.read()), records(daily_rows(staging)))
 
 
+def assert_layers_follow_staging(warehouse):
+    for name, rows in derived_rows(warehouse.staging.read()).items():
+        stored = warehouse.tables()[name].read()
+        assert_same_rows(records(stored), records(rows.drop("generated_at")))
+
+
+def test_the_consumer_leaves_one_row_per_id_in_tables_of_another_job(spark, awkward_dir, tmp_path):
+    create_base_tables(spark, awkward_dir, str(tmp_path))
+    staging = queries.consume_deliveries(spark, awkward_dir, str(tmp_path))
+    assert_same_rows(records(staging), run_sql(awkward_dir, SQL[queries.consume_deliveries]))
+    assert_layers_follow_staging(Warehouse(spark, str(tmp_path)))
+
+
+def test_a_running_consumer_takes_ten_batches_tidies_up_and_resumes(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(runner, "KEPT_BATCHES", 2)
+    warehouse = Warehouse(spark, f"{tmp_path}/out")
+
+    def consume(numbers):
+        with runner.running(standing_consumer(warehouse, f"{tmp_path}/in"), 0.05) as query:
+            for n in numbers:
+                content = payload(update_timestamp=at(seconds=n), decision_approved="S")
+                add_rows(tmp_path / "in", push_deliveries=[delivery(n, envelope(str(n), content))])
+                while warehouse.audit.read().count() < 4 * n:
+                    query.processAllAvailable()
+
+    consume(range(1, 10))
+    consume([10])
+    sizes = {name: table.read().count() for name, table in warehouse.tables().items()}
+    assert sizes == dict.fromkeys(sizes, 1) | {"raw": 10, "audit": 40, "quarantine": 0}
+    assert records(warehouse.staging.read())[0]["update_timestamp"] == at(seconds=10)
+    assert_layers_follow_staging(warehouse)
+    assert len(list(tmp_path.glob("out/staging/v*"))) == 3
+
+
+def test_polling_streams_run_side_by_side_until_one_is_stopped(spark, awkward_tables, tmp_path):
+    data_dir, warehouse = f"{tmp_path}/in", Warehouse(spark, f"{tmp_path}/out")
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(queries.outbox_to_layers, spark, data_dir, warehouse.root, 0.1)
+        while len(spark.streams.active) < 2 and not job.done():
+            time.sleep(0.1)
+        add_rows(data_dir, outbox_events=awkward_tables["outbox_events"])
+        while not warehouse.audit.days() and not job.done():
+            time.sleep(0.1)
+        for query in spark.streams.active[:1]:
+            query.stop()
+        assert_same_rows(records(job.result()), run_sql(data_dir, SQL[queries.outbox_to_layers]))
+    assert not spark.streams.active
+
+
 def test_the_whole_flow_logs_each_outbox_row_once(spark, awkward_tables, tmp_path):
     feed = Feed(spark, queries.outbox_to_layers, tmp_path)
     outbox = awkward_tables["outbox_events"]
@@ -168,3 +220,6 @@ def test_a_late_request_joins_two_bursts_across_midnight(spark, tmp_path):
         (at(minutes=150), at(minutes=155), 2),
     ]
     assert bursts_after(120) == [(at(minutes=80), at(minutes=155), 5)]
+    # Sessions longer than a day are counted whole, too.
+    assert bursts_after(*range(180, 6000, 30))[0][2] == 199
+    assert bursts_after(6000) == [(at(minutes=80), at(minutes=6000), 200)]

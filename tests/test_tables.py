@@ -1,3 +1,4 @@
+from datetime import date
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -7,7 +8,7 @@ import pytest
 from creditweir import Warehouse
 from creditweir.monitoring.queries import audit_reconciliation
 from creditweir.plans.queries import create_base_tables, merge_change_feed
-from creditweir.sources import schemas, scratch
+from creditweir.sources import folders, schemas, scratch
 from creditweir.sources.folders import Folder
 from creditweir.sources.tables import Layout, LogTable, SnapshotTable
 from creditweir.streaming.queries import stream_error_rate
@@ -50,6 +51,22 @@ def test_rows_are_partitioned_by_utc_day_and_sorted_within_files(table):
     assert names(table.read(["2025-04-02", "2030-01-01"])) == "d"
 
 
+@pytest.mark.parametrize("name", ["string(id % 1000)", "'all alike'"])
+def test_a_heavy_day_is_split_into_files_of_separate_ranges(spark, table, settings, name):
+    settings("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    rows = spark.range(80_000, numPartitions=8)
+    table.replace(rows.selectExpr(f"{name} AS name", "timestamp_seconds(0) AS happened_at"))
+    stored = sorted(pq.ParquetFile(file).read()["name"].to_pylist() for file in files(table))
+    assert max(map(len, stored)) <= 20_000
+    assert sum(stored, []) == sorted(sum(stored, []))
+
+
+def test_a_range_of_dates_opens_only_its_days(table):
+    rows = table.read_dates(date(2025, 4, 2), date(9999, 1, 1))
+    assert names(rows) == "d" and len(rows.inputFiles()) == 1
+    assert names(table.read_dates(date(2020, 1, 1), date(2025, 3, 31))) == ""
+
+
 def test_a_failed_write_leaves_the_table_as_it_was(spark, table):
     failing = events(spark, x=1, y=2).selectExpr(
         "if(name = 'y', raise_error('made to fail'), name) AS name", "happened_at"
@@ -85,6 +102,59 @@ def test_superseded_folders_hold_all_old_files_and_no_current_one(spark, table):
     assert listed == before - files(table)
 
 
+def test_only_old_copies_of_this_run_are_removed(spark, table, monkeypatch):
+    def on_disk():
+        return set(Path(table.path).rglob("*.parquet"))
+
+    of_an_earlier_run = files(table)
+    monkeypatch.setattr(folders, "_own_folders", set())
+    for name in "xyz":
+        table.replace(events(spark, **{name: 1}))
+    table.remove_superseded(keep_versions=1)
+    assert names(table.read(version=table.version(3))) == "y"
+    assert len(on_disk() - of_an_earlier_run) == 2
+    table.remove_superseded()
+    assert on_disk() == of_an_earlier_run | files(table)
+
+
+def test_compaction_rewrites_fragmented_days_only_and_survives_a_failure(
+    spark, tmp_path, monkeypatch
+):
+    def fail(_version):
+        raise OSError("made to fail")
+
+    log = LogTable(spark, str(tmp_path), LAYOUT)
+    log.append(events(spark, b=1, c=2))
+    log.append(events(spark, b=1, a=1))
+    before = files(log)
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(log, "_publish", fail)
+        log.compact()
+    assert names(log.read()) == "abbc"
+
+    assert log.compact() == {"2025-04-01"}
+    assert names(log.read()) == "abbc" and len(before & files(log)) == 1
+    assert set(tmp_path.rglob("*.parquet")) == files(log) and len(files(log)) == 2
+    assert log.compact() == set()
+
+    log.append(events(spark, d=2, e=3))
+    assert names(log.read()) == names(spark.read.parquet(log.location(), recursiveFileLookup=True))
+    assert log.compact() == {"2025-04-02"}
+    assert names(log.read()) == "abbcde"
+
+
+def test_sql_joins_the_tables_and_sees_their_current_rows(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path))
+    warehouse.raw.append(frame(spark, [{"entity_id": "a"}], schemas.RAW))
+    query = "SELECT status AS name FROM Staging JOIN raw ON entity_id = evaluation_id"
+    for status in ("old", "new"):
+        row = {"evaluation_id": "a", "status": status}
+        warehouse.staging.replace(frame(spark, [row], schemas.STAGING))
+        assert names(warehouse.sql(query)) == status
+    for name, table in warehouse.tables().items():
+        assert warehouse.sql(f"FROM {name}").schema == table.layout.schema
+
+
 def test_a_log_grows_and_tells_what_was_added(spark, tmp_path):
     log = LogTable(spark, str(tmp_path), LAYOUT)
     log.append(events(spark, a=1))
@@ -142,6 +212,10 @@ def test_scratch_lies_in_the_checkpoint_folder_and_removes_only_its_own(spark):
     assert not temporary.exists()
     assert kept.count() == 3
 
+    (shared / "step-of-another-run").mkdir()
+    scratch.release_intermediates(spark)
+    assert list(shared.glob("step-*")) == [shared / "step-of-another-run"]
+
 
 def test_a_cluster_without_a_shared_folder_is_refused(spark, monkeypatch):
     monkeypatch.setattr(spark.conf, "get", lambda _name, default: default)
