@@ -1,8 +1,10 @@
 """Toxicity scores from a linear model over character n-grams, scaled by naive Bayes evidence.
 
-Each n-gram's feature is multiplied by the log ratio of how often toxic and clean texts hold it. The
+An n-gram's count is multiplied by the log ratio of its counts in toxic and in clean texts. The
 regression's penalty then favours the n-grams that naive Bayes trusts (Wang and Manning, "Baselines
-and Bigrams", 2012). Characters, unlike words, also catch inflected and misspelled insults.
+and Bigrams", 2012). Characters, unlike words, also catch inflected and misspelled insults. Counts
+are taken per 1,000 characters, or else a few long examples would make all their n-grams look
+telling.
 """
 
 from typing import NamedTuple
@@ -57,8 +59,8 @@ def train_toxicity_model(
     docs: DataFrame,
     labels: DataFrame,
     max_examples: int = 20_000,
-    max_features: int = 2048,
-    penalty: float = 3.0,
+    max_features: int = 1024,
+    penalty: float = 0.5,
 ) -> ToxicityModel:
     """Fit on the whole texts of the documents that ``labels`` marks as ``toxic`` 1 or 0.
 
@@ -99,8 +101,9 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.3
     shared = prepare(docs.sparkSession).sparkContext.broadcast(_feature_numbers(model.buckets))
 
     def score(texts: pa.Array) -> dict:
-        features, values = _scaled_features(texts, shared.value, model.ratios)
-        log_odds = features.sums(values * model.weights[features.values]) + model.intercept
+        features, rates = _gram_rates(texts, shared.value)
+        evidence = rates * (model.ratios * model.weights)[features.values]
+        log_odds = features.sums(evidence) + model.intercept
         scores = np.exp(-np.logaddexp(0, -log_odds))
         return {"score": scores, "predicted": (scores >= threshold).astype(np.int32)}
 
@@ -123,29 +126,29 @@ def _examples(docs: DataFrame, known: DataFrame, sizes: dict, taken: dict) -> Da
 def _telling_grams(
     examples: DataFrame, max_features: int, scratch: Scratch
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The buckets with the greatest chi-squared between the classes, and their log-count ratios."""
+    """The buckets that correlate most with the label, and their log-count ratios."""
 
     def count(batches: Batches) -> Batches:
-        holders = np.zeros((2, 2**_BUCKET_BITS), np.int32)
+        # For each bucket: its rates added up in clean texts and in toxic ones, and their squares.
+        sums = np.zeros((2**_BUCKET_BITS, 3))
         for batch in batches:
             for part in text_slices(batch["text"], _STEP):
-                grams, _ = _gram_counts(batch["text"][part])
+                grams, rates = _gram_rates(batch["text"][part])
                 labels = np.asarray(batch["label"][part], np.int64)[grams.owners()]
-                cells, texts = tally(labels << _BUCKET_BITS | grams.values)
-                holders.ravel()[cells] += texts
-        seen = np.flatnonzero(holders.any(axis=0))
-        yield pa.record_batch([seen, *holders[:, seen]], ["bucket", "clean", "toxic"])
-
-    per_task = examples.mapInArrow(count, "bucket long, clean int, toxic int")
-    counts = scratch.materialize(
-        aggregate(per_task, ["bucket"], clean="sum(clean)", toxic="sum(toxic)")
-    )
+                np.add.at(sums.ravel(), 3 * grams.values + labels, rates)
+                np.add.at(sums.ravel(), 3 * grams.values + 2, rates**2)
+        seen = np.flatnonzero(sums[:, 2])
+        yield pa.record_batch([seen, *sums[seen].T], ["bucket", *totals])
+
+    totals = {name: f"sum({name})" for name in ("clean", "toxic", "squares")}
+    per_task = examples.mapInArrow(count, "bucket long, clean double, toxic double, squares double")
+    counts = scratch.materialize(aggregate(per_task, ["bucket"], **totals))
     share = counts.agg(F.sum("toxic") / F.sum(F.col("clean") + F.col("toxic"))).first()[0]
     clean, toxic = F.col("clean"), F.col("toxic")
-    chi_squared = (toxic - (clean + toxic) * share) ** 2 / (clean + toxic)
-    # Smoothed by two texts that are split like all others, so that a rare n-gram says little.
+    strength = F.round((toxic - (clean + toxic) * share) ** 2 / (F.col("squares") + 1), 6)
+    # Smoothed by two counts that are split like all others, so that a rare n-gram says little.
     ratio = F.log((toxic / share + 2) / (clean / (1 - share) + 2)).alias("ratio")
-    best = counts.orderBy(chi_squared.desc(), "bucket").limit(max_features).select("bucket", ratio)
+    best = counts.orderBy(strength.desc(), "bucket").limit(max_features).select("bucket", ratio)
     buckets, ratios = zip(*best.collect())
     return np.array(buckets), np.array(ratios)
 
@@ -157,12 +160,12 @@ def _vectors(examples: DataFrame, buckets: np.ndarray, ratios: np.ndarray) -> Da
         numbers = _feature_numbers(buckets)
         for batch in batches:
             for part in text_slices(batch["text"], _STEP):
-                features, values = _scaled_features(batch["text"][part], numbers, ratios)
+                features, rates = _gram_rates(batch["text"][part], numbers)
                 sparse = {
                     "type": np.zeros(len(features), np.int8),
                     "size": np.full(len(features), len(buckets)),
                     "indices": list_array(features),
-                    "values": list_array(features, values),
+                    "values": list_array(features, rates * ratios[features.values]),
                 }
                 vectors = as_arrow(sparse, vector_type)
                 yield batch[part].select(["label", "weight"]).append_column("features", vectors)
@@ -178,13 +181,11 @@ def _feature_numbers(buckets: np.ndarray) -> np.ndarray:
     return numbers
 
 
-def _scaled_features(
-    texts: pa.Array, numbers: np.ndarray, ratios: np.ndarray
-) -> tuple[Ragged, np.ndarray]:
-    """Each text's features, valued by their damped rate per 1,000 characters times their ratio."""
-    features, counts = _gram_counts(texts, numbers)
+def _gram_rates(texts: pa.Array, numbers: np.ndarray | None = None) -> tuple[Ragged, np.ndarray]:
+    """Like ``_gram_counts``, per 1,000 characters."""
+    grams, counts = _gram_counts(texts, numbers)
     chars = pc.utf8_length(texts).to_numpy() + _PRIOR_CHARS
-    return features, np.log1p(1000 * counts / chars[features.owners()]) * ratios[features.values]
+    return grams, 1000 * counts / chars[grams.owners()]
 
 
 def _gram_counts(texts: pa.Array, numbers: np.ndarray | None = None) -> tuple[Ragged, np.ndarray]:
