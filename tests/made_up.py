@@ -87,6 +87,10 @@ class AwkwardTables:
             "quarantined_events": self._with_copies([self._quarantined_row(n) for n in range(80)]),
             "audit_log": self._with_copies([self._audit_row(number) for number in range(700)]),
         }
+        # Entries on both sides of the midnights that begin 27 April and end 3 May.
+        midnights = [at(days=day, hours=2, microseconds=off) for day in (26, 33) for off in (-1, 0)]
+        for number, instant in enumerate(midnights, 700):
+            self.tables["audit_log"].append(self._audit_row(number) | {"created_at": instant})
 
     def _pick(self, *values):
         return self._random.choice(values)
