@@ -41,7 +41,8 @@ def drop_common_lines(docs: DataFrame, min_documents: int = 10, min_chars: int =
 def _rebuilt(docs: DataFrame, min_documents: int, min_chars: int) -> DataFrame:
     rows = identified(docs)
     lines = F.split(F.coalesce("text", F.lit("")), "\n")
-    losses = _common_positions(rows, lines, min_documents, min_chars)
+    # The positions grow with the corpus and are far larger in memory than on disk: no broadcast.
+    losses = _common_positions(rows, lines, min_documents, min_chars).hint("merge")
     dropped = F.coalesce("positions", F.array())
 
     def reassemble(all_lines: Column) -> Column:
