@@ -37,13 +37,15 @@ class Layout:
     """A table's columns, the column whose UTC date partitions it, and each day's sort order.
 
     ``digest`` is a string expression that is stored with every row but hidden from ordinary reads.
-    It lets a job recognise a long text without reading it.
+    It lets a job recognise a long text without reading it. A table that ``inherits_order`` takes
+    its rows from files that are laid out alike, and so is written without a shuffle.
     """
 
     schema: StructType
     partition_by: str | None = None
     cluster_by: tuple[str, ...] = ()
     digest: str | None = None
+    inherits_order: bool = False
 
 
 @dataclass(frozen=True)
@@ -217,20 +219,23 @@ class Table:
     def _clustered(self, rows: DataFrame, unsplit_days: Collection[str]) -> DataFrame:
         """Sort across tasks, so that the files of a heavy day cover separate ranges.
 
+        Days are taken in hashed order, or one task would open the files of all the light old ones.
         Rows that agree in all cluster columns are split by the partition that they come from.
         Unlike a random salt, that is the same when a lost task runs again.
         """
-        day = f"to_date({self.layout.partition_by}) AS {_DAY_COLUMN}"
-        ranges = [*self.layout.cluster_by, "_origin"]
-        if unsplit_days:
-            may_split = ~F.expr(day_name(_DAY_COLUMN)).isin(*unsplit_days)
-            ranges = [F.when(may_split, F.col(name)) for name in ranges]
-        return (
-            rows.selectExpr("*", day, "spark_partition_id() AS _origin")
-            .repartitionByRange(_DAY_COLUMN, *ranges)
-            .drop("_origin")
-            .sortWithinPartitions(_DAY_COLUMN, *self.layout.cluster_by)
-        )
+        layout = self.layout
+        rows = rows.selectExpr("*", f"to_date({layout.partition_by}) AS {_DAY_COLUMN}")
+        if not layout.inherits_order:
+            ranges = [*layout.cluster_by, "_origin"]
+            if unsplit_days:
+                may_split = ~F.expr(day_name(_DAY_COLUMN)).isin(*unsplit_days)
+                ranges = [F.when(may_split, F.col(name)) for name in ranges]
+            rows = (
+                rows.selectExpr("*", "spark_partition_id() AS _origin")
+                .repartitionByRange(F.xxhash64(_DAY_COLUMN), *ranges)
+                .drop("_origin")
+            )
+        return rows.sortWithinPartitions(_DAY_COLUMN, *layout.cluster_by)
 
     def _publish(self, version: Version) -> None:
         self._home.publish_text(_version_file(version.number), json.dumps(asdict(version)))

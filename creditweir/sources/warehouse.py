@@ -3,6 +3,7 @@
 import re
 import threading
 from collections.abc import Collection
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,6 +24,7 @@ DAILY = Layout(schemas.DAILY)
 DAILY_BY_DAY = Layout(schemas.DAILY, "reference_date", ("issuer_id", "store_state", "store_city"))
 KPIS = Layout(schemas.KPIS)
 FEATURES = Layout(schemas.FEATURES, "update_timestamp", ("issuer_id", "store_state", "status"))
+TRAINING = replace(FEATURES, inherits_order=True)
 ONLINE = Layout(schemas.ONLINE, "update_timestamp", ("issuer_id", "document"))
 
 # View names belong to the session, which several warehouses and threads may share.
@@ -43,7 +45,7 @@ class Warehouse:
         self.daily = SnapshotTable(spark, f"{root}/daily", DAILY)
         self.kpis = SnapshotTable(spark, f"{root}/kpis", KPIS)
         self.features = SnapshotTable(spark, f"{root}/features", FEATURES)
-        self.training = SnapshotTable(spark, f"{root}/training", FEATURES)
+        self.training = SnapshotTable(spark, f"{root}/training", TRAINING)
         self.online = SnapshotTable(spark, f"{root}/online", ONLINE)
 
     def tables(self) -> dict[str, Table]:

@@ -103,5 +103,6 @@ def test_landing_as_json_lines_changes_no_value(spark, awkward_tables, tmp_path)
     deliveries = awkward_tables["push_deliveries"] + [
         delivery(999, data="é\n\\", publish_time=START.replace(microsecond=123456))
     ]
-    folder = land_deliveries(frame(spark, deliveries, schemas.DELIVERY), str(tmp_path))
+    folder = f"{tmp_path}/landing"
+    land_deliveries(frame(spark, deliveries, schemas.DELIVERY), folder)
     assert_same_rows(records(read_landed_deliveries(spark, folder)), deliveries)
