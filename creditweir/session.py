@@ -22,7 +22,7 @@ _REQUIRED = {
     "spark.sql.session.timeZone": "UTC",
     # A JSON object may repeat a key; the last value counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
-    # Adaptive execution splits the partition of a hot join key or of a heavy day.
+    # Adaptive execution splits the partition of a hot join key.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
 }
@@ -35,19 +35,12 @@ _PREFERRED = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # The JVM only interprets longer methods, which the widest projections would otherwise become.
     "spark.sql.codegen.hugeMethodLimit": "8000",
-    # State is kept without a watermark, so it must not have to fit on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 _PREFERRED_ON_ONE_MACHINE = {
     # One machine lists daily folders faster by itself than with one task per folder.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
     # Opening a file costs more than filling it with a small day, so such writes use every core.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k",
-    # With few cores, a heavy day is worth splitting well before it reaches the default size.
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
 }
 _CONFIGURED = "spark.creditweir.configured"
 _MAX_CONCURRENT_ACTIONS = 8

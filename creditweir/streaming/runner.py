@@ -33,11 +33,8 @@ def each_batch(
             for table in rewrites:
                 table.remove_superseded(KEPT_BATCHES)
 
-    return (
-        stream.writeStream.outputMode("update")
-        .option("checkpointLocation", f"{root}/progress/{job}")
-        .foreachBatch(apply_and_tidy)
-    )
+    writer = stream.writeStream.option("checkpointLocation", f"{root}/progress/{job}")
+    return writer.foreachBatch(apply_and_tidy)
 
 
 def drain(writer: DataStreamWriter) -> None:
