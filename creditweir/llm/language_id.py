@@ -61,7 +61,7 @@ def train_language_models(
     )
     with Scratch(spark) as scratch:
         counts = scratch.materialize(aggregate(all_orders, ["lang", "gram"], n="sum(n)"))
-        table = _most_frequent(counts, max_grams).toArrow()
+        table = _most_frequent(counts, max_grams).select("lang", "gram", "n").toArrow()
     trees = {}
     for lang in sorted(table["lang"].unique().to_pylist()):
         own = table.filter(pc.equal(table["lang"], lang))
