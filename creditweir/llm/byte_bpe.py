@@ -6,6 +6,7 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 import tiktoken
 from pyspark import Broadcast
@@ -25,6 +26,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # run of white space, and between a letter or digit and punctuation.
 _SAFE_BOUNDARY = regex.compile(r"(?<=\S)(?=\s)|(?<=[\p{L}\p{N}])(?=\p{P})")
 _CHUNK_CHARS = 2**15
+_BYTES_PER_STEP = 2**18
 _TOKENS_PER_STEP = 2**18
 
 
@@ -86,20 +88,27 @@ class ByteBpe:
         )
 
 
-def encode_texts(docs: DataFrame, rank_file: str = MULTILINGUAL_RANKS) -> DataFrame:
+def encode_texts(
+    docs: DataFrame, rank_file: str = MULTILINGUAL_RANKS, verify: bool = False
+) -> DataFrame:
     """Add ``token_ids`` and ``n_tokens`` of each row's whole ``text``, without special tokens.
 
     A null or empty text has no ids. A long text is encoded in chunks that end at safe boundaries,
     which gives the same ids as encoding it at once. Repeated rows are encoded one by one.
+
+    ``verify`` decodes the ids in the same pass, and adds whether they are ``lossless``.
     """
     bpe = _broadcast(docs, rank_file)
 
     def encode(texts: pa.Array) -> dict:
         ids = Ragged.from_lists([bpe.value.encode(text) for text in texts.to_pylist()])
-        return {"token_ids": list_array(ids), "n_tokens": ids.lengths}
+        fields = {"token_ids": list_array(ids), "n_tokens": ids.lengths}
+        if verify:
+            fields["lossless"] = pc.equal(bpe.value.decode(ids).to_binary(), texts)
+        return fields
 
-    encoded = batched(encode, "token_ids array<int>, n_tokens bigint", 2**18)
-    return with_fields(docs, encoded(whole_text()))
+    schema = "token_ids array<int>, n_tokens long" + ", lossless boolean" * verify
+    return with_fields(docs, batched(encode, schema, _BYTES_PER_STEP)(whole_text()))
 
 
 def decode_ids(rows: DataFrame, rank_file: str = MULTILINGUAL_RANKS) -> DataFrame:

@@ -145,9 +145,11 @@ class _Meter:
 
     @cached_property
     def _caches(self) -> tuple[WordCache, WordCache]:
+        # Without a reference back to the meter, they are freed as soon as a worker drops it.
+        pieces, bpe = self._pieces, self._bpe
         return (
-            WordCache(lambda words: self._pieces.encode(words, num_threads=1)),
-            WordCache(lambda words: list(map(self._bpe.encode, words))),
+            WordCache(lambda words: pieces.encode(words, num_threads=1)),
+            WordCache(lambda words: list(map(bpe.encode, words))),
         )
 
 
