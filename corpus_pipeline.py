@@ -7,7 +7,7 @@ were given, extra ones included. An empty table passes through every stage.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditweir.llm.byte_bpe import decode_ids, encode_texts
+from creditweir.llm.byte_bpe import encode_texts
 from creditweir.llm.decontamination import drop_contaminated
 from creditweir.llm.fertility import drop_low_quality
 from creditweir.llm.inputs import read_corpus_table, read_documents
@@ -33,7 +33,10 @@ def remove_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the least ``doc_id`` of each group of near duplicates; texts without words all stay."""
+    """Keep the least ``doc_id`` of each group of near duplicates, and a repeated row once.
+
+    Texts without words form one group. Null texts all stay.
+    """
     return JaccardJoin().one_per_class(docs)
 
 
@@ -44,10 +47,7 @@ def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's ``token_ids``, and whether decoding them gives its text back (null: empty)."""
-    lossless = F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")
-    return decode_ids(encode_texts(docs)).select(
-        "doc_id", "n_tokens", "token_ids", lossless.alias("lossless")
-    )
+    return encode_texts(docs, verify=True).select("doc_id", "n_tokens", "token_ids", "lossless")
 
 
 STAGES = [
