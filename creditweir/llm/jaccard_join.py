@@ -2,12 +2,13 @@
 
 1. Documents with the same words become one text, so that copies cost nothing further.
 2. An LSH forest over the texts' signatures connects likely partners into candidate groups.
-3. Only the texts in such groups are read again. Each group is compared exactly, in tiles.
+3. Only the texts in such groups are read again. Each group is compared exactly, in tiles,
+   except for the pairs within a crowd that is proven similar as a whole.
 
 A link is therefore never false, and is missed only if the forest connects its ends by no path.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,17 +19,18 @@ from pyspark.sql import functions as F
 
 from creditweir.llm.arrays import Ragged, unite
 from creditweir.llm.columns import IDENTITY, identified, with_fields
+from creditweir.llm.crowds import crowd_cores
 from creditweir.llm.lsh_forest import Forest
 from creditweir.llm.shingles import hashed_shingles, jaccard_matrix, shingle_sets
 from creditweir.llm.tasks import Batches, batched, prepare, whole_text
-from creditweir.llm.tiles import map_tiles
+from creditweir.llm.tiles import in_blocks, map_tiles
 from creditweir.operators.bloom import thin
 from creditweir.operators.components import connected_components
 from creditweir.operators.grouping import aggregate
 from creditweir.operators.joins import broadcast_if_few, look_up
 from creditweir.sources.scratch import Scratch, materialize
 
-_SIGNATURE = "wording binary, size long, labels binary, sketch binary"
+_SIGNATURE = "wording binary, size long, labels binary, sketch array<long>"
 _SIGNING_BYTES = 2**20
 
 
@@ -36,9 +38,10 @@ _SIGNING_BYTES = 2**20
 class JaccardJoin:
     """Links documents whose sets of ``shingle_words`` words reach the forest's threshold.
 
-    Case and the kind of white space make no difference. A null or empty text has no shingles and
-    no links. Every row is a document, so repeated rows are copies of each other. Where the least
-    ``doc_id`` is chosen, null counts as the greatest and a hash of the text breaks a tie.
+    Case and the kind of white space make no difference. Texts without words are copies of each
+    other, and a null text has no links. Every row is a document, so repeated rows are copies of
+    each other. Where the least ``doc_id`` is chosen, null counts as the greatest and a hash of the
+    text breaks a tie.
 
     A task compares blocks of about ``block_texts`` texts or ``block_shingles`` shingles at a time.
     """
@@ -81,18 +84,18 @@ class JaccardJoin:
         """
         with Scratch(prepare(docs.sparkSession)) as scratch:
             texts = self._distinct_texts(self._signed(docs, scratch), scratch)
-            id_type = texts.schema["first"].dataType["doc_id"].dataType.simpleString()
+            candidates = self._candidates(docs, texts, scratch)
+            blocks = self._in_blocks(candidates.withColumn("settled", F.lit(False)))
+            id_type = candidates.schema["doc_id"].dataType.simpleString()
             schema = f"left_id {id_type}, right_id {id_type}, jaccard double"
-            return materialize(self._verified(docs, texts, scratch, self._list_pairs, schema))
+            return materialize(map_tiles(blocks, ["block"], self._list_pairs, schema))
 
     def _verdicts(self, docs: DataFrame) -> DataFrame:
         """Each row's identity, its class's ``leader`` and its ``n_links``."""
         with Scratch(prepare(docs.sparkSession)) as scratch:
             signed = self._signed(docs, scratch)
             texts = self._distinct_texts(signed, scratch)
-            schema = "text_id long, partner long, links long"
-            verified = self._verified(docs, texts, scratch, self._summarise, schema)
-            found = scratch.materialize(verified)
+            found = self._link_counts(self._candidates(docs, texts, scratch), scratch)
             roots = connected_components(found.select("text_id", "partner").distinct(), scratch)
             linked = scratch.materialize(
                 texts.join(aggregate(found, ["text_id"], links="sum(links)"), "text_id", "left")
@@ -116,18 +119,19 @@ class JaccardJoin:
             )
 
     def _signed(self, docs: DataFrame, scratch: Scratch) -> DataFrame:
-        """Each ``row``'s signature and ``wording``, a digest of its words; null without words."""
+        """Each ``row``'s signature and ``wording``, a digest of its words; null without a text."""
 
         def sign(texts: pa.Array) -> dict:
             shingles = hashed_shingles(texts, self.shingle_words)
-            contents = np.asarray(shingles.to_binary())
-            wordings = [xxhash.xxh3_128_digest(own) if own else None for own in contents]
+            wordings = list(map(xxhash.xxh3_128_digest, np.asarray(shingles.to_binary())))
             return self.forest.sign(shingles) | {"wording": wordings, "size": shingles.lengths}
 
         signer = batched(sign, _SIGNATURE, _SIGNING_BYTES)
         row = "struct(doc_id IS NULL AS unknown, doc_id, fingerprint) AS row"
         rows = identified(docs).selectExpr(row, "text")
-        return scratch.materialize(with_fields(rows, signer(whole_text())).drop("text"))
+        signed = with_fields(rows, signer(whole_text()))
+        wording = "if(text IS NULL, NULL, wording) AS wording"
+        return scratch.materialize(signed.selectExpr("* EXCEPT (text, wording)", wording))
 
     def _distinct_texts(self, signed: DataFrame, scratch: Scratch) -> DataFrame:
         """One row per wording. Its ``text_id`` is arbitrary, and fixed by being written."""
@@ -139,25 +143,39 @@ class JaccardJoin:
         )
         return scratch.materialize(texts.withColumn("text_id", F.monotonically_increasing_id()))
 
-    def _verified(
-        self, docs: DataFrame, texts: DataFrame, scratch: Scratch, report: Callable, schema: str
-    ) -> DataFrame:
-        """What ``report`` makes of the tiles of the forest's candidate groups."""
-        stars = connected_components(self.forest.links(texts), scratch)
+    def _candidates(self, docs: DataFrame, texts: DataFrame, scratch: Scratch) -> DataFrame:
+        """The texts that the forest connects with another, each with its ``group`` and content."""
+        stars = connected_components(self.forest.links(texts, scratch), scratch)
         grouped = stars.union(stars.select("root", "root").distinct()).toDF("text_id", "group")
         members = scratch.materialize(
             grouped.join(texts, "text_id").select("text_id", "group", "size", "copies", "first.*")
         )
-        load = f"greatest(count(*) / {self.block_texts}, sum(size) / {self.block_shingles})"
-        blocks = aggregate(members, ["group"], blocks=f"least(ceil({load}), count(*))")
-        contents = (
-            thin(identified(docs), members, IDENTITY)
-            .select(*IDENTITY, whole_text().alias("text"))
-            .transform(look_up, look_up(members, blocks, ["group"]), IDENTITY)
-            .select("text_id", "doc_id", "group", "blocks", "copies", "text")
-            .distinct()
+        likely = thin(identified(docs), members, IDENTITY).withColumn("text", whole_text())
+        found = look_up(likely, members, IDENTITY)
+        return scratch.materialize(
+            found.select("text_id", "doc_id", "group", "size", "copies", "text").distinct()
         )
-        return map_tiles(contents, ["block"], report, schema)
+
+    def _in_blocks(self, candidates: DataFrame) -> DataFrame:
+        load = f"greatest(1 / {self.block_texts}, size / {self.block_shingles})"
+        return in_blocks(candidates, load)
+
+    def _link_counts(self, candidates: DataFrame, scratch: Scratch) -> DataFrame:
+        """Rows whose ``links`` add up to each text's, and whose ``partner`` connects its class."""
+        unsettled = self._in_blocks(candidates.withColumn("settled", F.lit(False)))
+        large = unsettled.where("blocks_met > 1")
+        cores = scratch.materialize(crowd_cores(large, self.shingle_words, self.forest.threshold))
+        marked = candidates.join(cores.withColumn("settled", F.lit(True)), "text_id", "left")
+        blocks = self._in_blocks(marked.fillna(False, "settled"))
+        schema = "text_id long, partner long, links long"
+        compared = map_tiles(blocks, ["block"], self._summarise, schema)
+
+        settled = candidates.join(cores, "text_id")
+        crowds = aggregate(settled, ["group"], partner="min(text_id)", total="sum(copies)")
+        proven = look_up(settled, crowds, ["group"]).selectExpr(
+            "text_id", "partner", "total - copies AS links"
+        )
+        return scratch.materialize(compared.union(proven))
 
     def _links(self, batch: pa.RecordBatch, tiles: Ragged) -> Iterator[tuple[np.ndarray, ...]]:
         """For each tile, the two rows and the similarity of every link that is its business."""

@@ -8,6 +8,7 @@ until the prefix is short enough for the target recall.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,10 +17,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creditweir.llm.arrays import Ragged, bounded_slices, ranges, runs, scramble, unite
-from creditweir.llm.tasks import Batches
-from creditweir.llm.tiles import map_tiles
+from creditweir.llm.tasks import Batches, list_array
+from creditweir.llm.tiles import in_blocks, map_tiles
 from creditweir.operators.grouping import aggregate
 from creditweir.operators.joins import look_up
+from creditweir.sources.scratch import Scratch
 
 _SHINGLES_PER_STEP = 2**15
 _PAIRS_PER_STEP = 2**17
@@ -64,9 +66,10 @@ class Forest:
             minima[:, filled[step]] = [np.minimum.reduceat(values * f, starts) for f in factors]
         labels = scramble(minima.T).astype(np.uint8)
         bits = np.pad(labels & 1, [(0, 0), (0, -count % 64)])
-        return {"labels": _binary(labels), "sketch": _binary(np.packbits(bits, axis=1))}
+        sketches = np.packbits(bits).view(np.int64).reshape(len(bits), -1)
+        return {"labels": _rows(labels).to_binary(), "sketch": list_array(_rows(sketches))}
 
-    def links(self, texts: DataFrame) -> DataFrame:
+    def links(self, texts: DataFrame, scratch: Scratch) -> DataFrame:
         """Pairs of ``text_id`` that connect the likely partners among the signed texts.
 
         A crowd of n near copies gives about n links per tree, not all its pairs.
@@ -78,19 +81,35 @@ class Forest:
         ]
         entries = texts.select("text_id", F.posexplode(F.array(*subtrees)).alias("tree", "group"))
         shared = aggregate(entries, ["group"], entries="count(*)").where("entries > 1")
-        members = look_up(entries, shared, ["group"]).join(texts, "text_id")
-        members = members.selectExpr(
-            "text_id",
-            "group",
-            "sketch",
-            f"substring(labels, tree * {self.depth} + 1, {self.depth}) AS label",
-            f"ceil(entries / {self.block_texts}) AS blocks",
+        label = f"substring(labels, tree * {self.depth} + 1, {self.depth}) AS label"
+        members = scratch.materialize(
+            look_up(entries, shared, ["group"])
+            .join(texts, "text_id")
+            .selectExpr("text_id", "group", "entries", "sketch", label)
+        )
+        members = self._with_pivots(members, scratch)
+        blocks = in_blocks(members.drop("partner"), f"1 / {self.block_texts}")
+        climbed = map_tiles(blocks, ["label"], self._climb, "text_id long, partner long")
+        return climbed.union(members.where("settled").select("text_id", "partner")).distinct()
+
+    def _with_pivots(self, members: DataFrame, scratch: Scratch) -> DataFrame:
+        """In a subtree too large for one task, settle the texts that resemble a typical one."""
+        crowded = members.where(f"entries > {self.block_texts}")
+        by_label = aggregate(
+            crowded, ["group", "label"], n="count(*)", text="min(struct(text_id, sketch))"
+        )
+        pivots = aggregate(by_label, ["group"], pivot="max(struct(n, text)).text")
+        by_word = "zip_with(sketch, pivot.sketch, (own, other) -> bit_count(own ^ other))"
+        differing = f"aggregate({by_word}, 0, (total, bits) -> total + bits)"
+        return look_up(members, scratch.materialize(pivots), ["group"], "left").selectExpr(
+            "* EXCEPT (entries, pivot)",
+            "pivot.text_id AS partner",
+            f"({differing} <= {self._max_differing_bits()}) IS TRUE AS settled",
         )
-        return map_tiles(members, ["label"], self._climb, "text_id long, partner long").distinct()
 
     def _climb(self, entries: pa.RecordBatch, tiles: Ragged) -> Batches:
-        labels = _matrix(entries["label"], np.uint8)
-        sketches = _matrix(entries["sketch"], np.uint64)
+        labels = Ragged.from_binary(entries["label"]).values.reshape(len(entries), -1)
+        sketches = np.asarray(entries["sketch"].flatten()).view(np.uint64).reshape(len(entries), -1)
         text_ids, text_of = np.unique(entries["text_id"], return_inverse=True)
         # The length of the prefix that each entry shares with the one before it defines the trie.
         matched = np.append(0, (labels[1:] == labels[:-1]).cumprod(axis=1).sum(axis=1))
@@ -118,7 +137,9 @@ class Forest:
         return bits * chance + _SKETCH_MARGIN * math.sqrt(bits * chance * (1 - chance))
 
 
-def _unconnected_pairs(entries: np.ndarray, node: np.ndarray, root: np.ndarray):
+def _unconnected_pairs(
+    entries: np.ndarray, node: np.ndarray, root: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """All pairs of the entries with the same node and different roots, in bounded steps."""
     entries = entries[np.lexsort((root[entries], node[entries]))]
     nodes, connected = runs(node[entries]), runs(node[entries], root[entries])
@@ -128,9 +149,5 @@ def _unconnected_pairs(entries: np.ndarray, node: np.ndarray, root: np.ndarray):
         yield np.repeat(entries[step], counts[step]), entries[ranges(firsts[step], counts[step])]
 
 
-def _binary(matrix: np.ndarray) -> pa.Array:
-    return Ragged.from_lengths(matrix.ravel(), [matrix.shape[1]] * len(matrix)).to_binary()
-
-
-def _matrix(column: pa.Array, item_type: type) -> np.ndarray:
-    return Ragged.from_binary(column).values.view(item_type).reshape(len(column), -1)
+def _rows(matrix: np.ndarray) -> Ragged:
+    return Ragged.from_lengths(matrix.ravel(), [matrix.shape[1]] * len(matrix))

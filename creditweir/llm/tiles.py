@@ -1,7 +1,8 @@
 """Share out the comparisons within groups of any size as tiles of bounded size.
 
-A group's members are hashed into blocks. A tile holds one block, or two different ones, and every
-two members meet in exactly one tile as its business: within the block, or across the two.
+A group's members are hashed into blocks. A tile compares one block with itself or with one other,
+so that two members meet exactly once. Members can be ``settled``: what they are to each other is
+known already, and they meet only the rest. A settled crowd then costs linear work.
 """
 
 from collections.abc import Callable, Sequence
@@ -11,10 +12,30 @@ from pyspark.sql import DataFrame
 
 from creditweir.llm.arrays import Ragged
 from creditweir.llm.tasks import Batches, whole_groups
+from creditweir.operators.grouping import aggregate
+from creditweir.operators.joins import look_up
 
 _TILE = ["group", "low_block", "high_block"]
 
 
+def in_blocks(members: DataFrame, load: str) -> DataFrame:
+    """Give rows of ``text_id``, ``group`` and ``settled`` a ``block``, and the number they meet.
+
+    ``load`` is an expression for the share of a block that a member takes up. The open blocks are
+    numbered first, so that every member meets the blocks from 0 to ``blocks_met``, exclusive.
+    """
+
+    def needed(wanted: str) -> str:
+        return f"least(ceil(sum(if({wanted}, {load}, 0))), count_if({wanted}))"
+
+    counts = aggregate(members, ["group"], open=needed("NOT settled"), closed=needed("settled"))
+    return look_up(members, counts.where("open > 0"), ["group"]).selectExpr(
+        *members.columns,
+        "if(settled, open, 0) + pmod(xxhash64(text_id), if(settled, closed, open)) AS block",
+        "if(settled, open, open + closed) AS blocks_met",
+    )
+
+
 def map_tiles(
     members: DataFrame,
     order: Sequence[str],
@@ -23,16 +44,16 @@ def map_tiles(
 ) -> DataFrame:
     """Apply ``compute`` to batches of whole tiles, each sorted by ``order``, and to their bounds.
 
-    ``members`` has ``text_id``, ``group`` and the group's number of ``blocks``. The batches also
-    have each row's ``block``, and its tile's ``low_block`` and ``high_block``.
+    ``members`` comes from ``in_blocks``. Each row also has its tile's ``low_block`` and
+    ``high_block``.
     """
-    dealt = members.selectExpr(
-        "*", "pmod(xxhash64(text_id), blocks) AS block", "explode(sequence(0, blocks - 1)) AS other"
-    ).selectExpr("*", "least(block, other) AS low_block", "greatest(block, other) AS high_block")
+    dealt = members.selectExpr("*", "explode(sequence(0, blocks_met - 1)) AS other").selectExpr(
+        "*", "least(block, other) AS low_block", "greatest(block, other) AS high_block"
+    )
 
     def apply(batches: Batches) -> Batches:
         for batch, tiles in whole_groups(batches, _TILE):
             yield from compute(batch, tiles)
 
-    tiled = dealt.drop("blocks", "other").repartition(*_TILE).sortWithinPartitions(*_TILE, *order)
-    return tiled.mapInArrow(apply, schema)
+    tiled = dealt.drop("settled", "blocks_met", "other").repartition(*_TILE)
+    return tiled.sortWithinPartitions(*_TILE, *order).mapInArrow(apply, schema)

@@ -5,10 +5,11 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from creditweir.llm import queries
+from creditweir.llm import jaccard_join, lsh_forest, queries
 from creditweir.llm.jaccard_join import JaccardJoin
 from creditweir.llm.lsh_forest import Forest
 from creditweir.llm.shingles import hashed_shingles
+from creditweir.llm.tiles import map_tiles
 from tests.llm.corpus import ODD_TEXTS, documents, in_order, random_words, sample_rows
 from tests.support import records
 
@@ -18,7 +19,7 @@ IN_SMALL_TILES = JaccardJoin(Forest(block_texts=8), block_texts=7)
 def links_by_brute_force(texts):
     def shingles(text):
         words = (text or "").lower().encode().split()
-        return {tuple(words[i : i + 5]) for i in range(max(len(words) - 4, bool(words)))}
+        return {tuple(words[i : i + 5]) for i in range(max(len(words) - 4, text is not None))}
 
     sets = [(i, found) for i, found in enumerate(map(shingles, texts)) if found]
     for (i, a), (j, b) in itertools.combinations(sets, 2):
@@ -85,6 +86,23 @@ def test_pairs_of_different_texts_come_once_with_their_exact_similarity(spark, t
     assert sorted(found) == [link for link in links if not copies & set(link[:2])]
 
 
+def test_a_tight_crowd_is_counted_exactly_without_being_compared_in_pairs(spark, monkeypatch):
+    base, dealt_rows = random_words(5, 120), []
+    crowd = [[*base[: n % 120], f"edit{n}", *base[n % 120 + 1 :]] for n in range(600)]
+    texts = [" ".join(words) for words in (*crowd, base[:100], base[:85] + random_words(6, 20))]
+
+    def counting(members, *arguments):
+        dealt_rows.append(members.groupBy().sum("blocks_met").first()[0])
+        return map_tiles(members, *arguments)
+
+    for module in (lsh_forest, jaccard_join):
+        monkeypatch.setattr(module, "map_tiles", counting)
+    join = JaccardJoin(Forest(block_texts=20), block_texts=20)
+    assert outcomes(join.classes(documents(spark, texts))) == classes_by_brute_force(texts)
+    in_the_forest, compared = dealt_rows
+    assert in_the_forest < 2 * 32 * len(texts) and compared < 2 * len(texts)
+
+
 def test_one_row_of_each_class_stays_whatever_its_id_length_and_columns(spark):
     long = random_words(3, 200_000)
     rows = [
@@ -98,6 +116,8 @@ def test_one_row_of_each_class_stays_whatever_its_id_length_and_columns(spark):
         (5, " ".join(long), True),
         (6, " ".join(long[9000:]), False),
         (7, " ".join(long[:100_000] + random_words(4, 100_000)), True),
+        (8, " \n", False),
+        (9, None, True),
     ]
     ids, contents, stays = zip(*rows)
     clashing = dict.fromkeys(["fingerprint", "doc", "row", "n_links", "leads"], stays)
