@@ -1,48 +1,33 @@
-"""Check digits of account and identity numbers, as column expressions."""
+"""Check digits of account and identity numbers, as SQL expressions."""
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 
-
-def digits_of(text: Column) -> Column:
-    """The text without everything but its digits."""
-    return F.regexp_replace(text, "[^0-9]", "")
-
-
-def passes_luhn(digits: Column) -> Column:
+def passes_luhn(digits: str) -> str:
     """The check of payment cards: every second digit from the right counts double, digit-summed."""
-    doubled = F.lit([0, 2, 4, 6, 8, 1, 3, 5, 7, 9])
-    terms = F.transform(
-        _values(F.reverse(digits)), lambda d, i: F.when(i % 2 == 1, doubled[d]).otherwise(d)
-    )
-    return _total(terms) % 10 == 0
+    term = "if(place % 2 = 1, digit * 2 % 10 + digit div 5, digit)"
+    return f"{_total(f'reverse({digits})', term)} % 10 = 0"
 
 
-def passes_mod_97(iban: Column) -> Column:
+def passes_mod_97(iban: str) -> str:
     """The check of bank accounts (ISO 7064), for capitals and digits without spaces."""
-    rotated = F.concat(F.substr(iban, F.lit(5)), F.left(iban, F.lit(4)))
-
-    def append(remainder: Column, value: Column) -> Column:
-        return (remainder * F.when(value > 9, 100).otherwise(10) + value) % 97
-
-    return F.aggregate(_values(rotated), F.lit(0), append) == 1
+    rotated = _values(f"concat(substr({iban}, 5), left({iban}, 4))")
+    return f"aggregate({rotated}, 0, (rest, n) -> (rest * if(n > 9, 100, 10) + n) % 97) = 1"
 
 
-def passes_mod_11(digits: Column) -> Column:
+def passes_mod_11(digits: str) -> str:
     """The two check digits of a Brazilian taxpayer number (CPF) of eleven digits."""
 
-    def checks_out(count: int) -> Column:
-        leading = _values(F.left(digits, F.lit(count)))
-        total = _total(F.transform(leading, lambda d, i: d * (count + 1 - i)))
-        return (total * 10 % 11 % 10).cast("string") == F.substring(digits, count + 1, 1)
+    def checks_out(count: int) -> str:
+        total = _total(f"left({digits}, {count})", f"digit * ({count + 1} - place)")
+        return f"string({total} * 10 % 11 % 10) = substr({digits}, {count + 1}, 1)"
 
-    return checks_out(9) & checks_out(10) & ~digits.rlike(r"^(.)\1*$")
+    return rf"{checks_out(9)} AND {checks_out(10)} AND {digits} NOT RLIKE r'^(.)\1*$'"
 
 
-def _values(text: Column) -> Column:
+def _values(text: str) -> str:
     """The characters as numbers: 0 to 9 for digits, 10 to 35 for letters."""
-    return F.transform(F.split(text, ""), lambda char: F.conv(char, 36, 10).cast("int"))
+    return f"transform(split({text}, ''), symbol -> int(conv(symbol, 36, 10)))"
 
 
-def _total(terms: Column) -> Column:
-    return F.aggregate(terms, F.lit(0), lambda total, term: total + term)
+def _total(digits: str, term: str) -> str:
+    """The sum of a term over each ``digit`` and its ``place``, counted from 0."""
+    return f"aggregate(transform({_values(digits)}, (digit, place) -> {term}), 0L, (a, b) -> a + b)"

@@ -1,7 +1,5 @@
 """Column expressions that the text operators share."""
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,24 +21,29 @@ def unpacked(rows: DataFrame) -> DataFrame:
     return rows.select(*(F.col("doc")[name].alias(name) for name in kept), "added.*")
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with the value computed once, even if the body loops over an array."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
+def let(body: str, **values: str) -> str:
+    """A SQL expression with names for values, each of which may use the names before it.
+
+    Unlike a column of an earlier projection, a value is computed once even if the body loops.
+    """
+    for name, value in reversed(values.items()):
+        body = f"transform(array({value}), {name} -> {body})[0]"
+    return body
 
 
-def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
-    """An array's running sums, maxima or the like, in n log n steps by doubling a stride."""
+def running(array: str, combine: str) -> str:
+    """A named array's running sums or the like, in n log n steps by doubling a stride.
 
-    def widen(partial: Column, stride: Column) -> Column:
-        return F.transform(
-            partial, lambda x, i: F.when(i < stride, x).otherwise(combine(partial[i - stride], x))
-        )
+    ``combine`` is a template for two operands, such as ``{} + {}``.
+    """
+    strides = f"transform(sequence(0, int(log2(size({array}) + 1))), n -> shiftleft(1, n))"
+    widened = f"(x, n) -> if(n < stride, x, {combine.format('so_far[n - stride]', 'x')})"
+    return f"aggregate({strides}, {array}, (so_far, stride) -> transform(so_far, {widened}))"
 
-    def scan(array: Column) -> Column:
-        powers = F.sequence(F.lit(0), F.floor(F.log2(F.size(array) + 1)))
-        return F.aggregate(F.transform(powers, lambda p: F.pow(2, p).cast("int")), array, widen)
 
-    return let(values, scan)
+def quoted(text: str) -> str:
+    """The text as a SQL literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
 def identified(docs: DataFrame) -> DataFrame:

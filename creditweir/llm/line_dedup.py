@@ -6,15 +6,16 @@ loses.
 
 import string
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from creditweir.llm.columns import IDENTITY, identified, let, unpacked
+from creditweir.llm.columns import IDENTITY, identified, let, quoted, unpacked
 from creditweir.operators.grouping import aggregate
 from creditweir.operators.joins import look_up
 from creditweir.session import configure
 from creditweir.sources.scratch import Scratch, materialize
 
+_LINES = r"split(coalesce(text, ''), '\n')"
 _WHITE_SPACE = " \t\n\x0b\x0c\r"
 
 
@@ -40,34 +41,29 @@ def drop_common_lines(docs: DataFrame, min_documents: int = 10, min_chars: int =
 
 def _rebuilt(docs: DataFrame, min_documents: int, min_chars: int) -> DataFrame:
     rows = identified(docs)
-    lines = F.split(F.coalesce("text", F.lit("")), "\n")
     # The positions grow with the corpus and are far larger in memory than on disk: no broadcast.
-    losses = _common_positions(rows, lines, min_documents, min_chars).hint("merge")
-    dropped = F.coalesce("positions", F.array())
-
-    def reassemble(all_lines: Column) -> Column:
-        kept = F.array_except(F.sequence(F.lit(0), F.size(all_lines) - 1), dropped)
-        return F.struct(
-            F.array_join(F.transform(kept, lambda i: all_lines[i]), "\n").alias("kept_text"),
-            F.size(all_lines).cast("long").alias("n_lines"),
-            F.size(dropped).cast("long").alias("n_dropped"),
-        )
-
-    return look_up(rows, losses, IDENTITY, "left").withColumn("added", let(lines, reassemble))
+    losses = _common_positions(rows, min_documents, min_chars).hint("merge")
+    reassembled = let(
+        r"""struct(array_join(transform(kept, i -> lines[i]), '\n') AS kept_text,
+            bigint(size(lines)) AS n_lines, bigint(size(lines) - size(kept)) AS n_dropped)""",
+        lines=_LINES,
+        kept="array_except(sequence(0, size(lines) - 1), coalesce(positions, array()))",
+    )
+    return look_up(rows, losses, IDENTITY, "left").withColumn("added", F.expr(reassembled))
 
 
-def _common_positions(
-    rows: DataFrame, lines: Column, min_documents: int, min_chars: int
-) -> DataFrame:
+def _common_positions(rows: DataFrame, min_documents: int, min_chars: int) -> DataFrame:
     """The ``positions`` of the common lines, for each document that has any."""
-
-    def hashed(key: Column) -> Column:
-        # 128 bits, since 64 would confuse some of a trillion lines.
-        halves = F.struct(F.xxhash64(key).alias("low"), F.xxhash64(F.lit(1), key).alias("high"))
-        return F.when(F.length(F.left(key, F.lit(min_chars))) >= min_chars, halves)
-
-    hashes = F.transform(lines, lambda line: let(_key(line), hashed))
-    exploded = rows.select(*IDENTITY, F.posexplode(hashes).alias("position", "hash"))
+    # 128 bits, since 64 would confuse some of a trillion lines.
+    digest = "struct(xxhash64(key) AS low, xxhash64(1, key) AS high)"
+    hashed = let(
+        f"if(length(left(key, {min_chars})) >= {min_chars}, {digest}, NULL)",
+        stripped=f"btrim(line, {quoted(_WHITE_SPACE)})",
+        key=_lower_a_to_z("stripped"),
+    )
+    exploded = rows.selectExpr(
+        *IDENTITY, f"posexplode(transform({_LINES}, line -> {hashed})) AS (position, hash)"
+    )
     halves = ["low", "high"]
     with Scratch(configure(rows.sparkSession)) as scratch:
         occurrences = scratch.materialize(
@@ -79,10 +75,7 @@ def _common_positions(
         return materialize(aggregate(found, IDENTITY, positions="collect_set(position)"))
 
 
-def _key(line: Column) -> Column:
-    def lowered(text: Column) -> Column:
-        # Lower-casing is much faster than translating, and the same on plain ASCII.
-        translated = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
-        return F.when(F.octet_length(text) == F.length(text), F.lower(text)).otherwise(translated)
-
-    return let(F.btrim(line, F.lit(_WHITE_SPACE)), lowered)
+def _lower_a_to_z(text: str) -> str:
+    """Lower-casing is much faster than translating, and the same on plain ASCII."""
+    translated = f"translate({text}, '{string.ascii_uppercase}', '{string.ascii_lowercase}')"
+    return f"if(octet_length({text}) = length({text}), lower({text}), {translated})"

@@ -4,14 +4,14 @@ A pattern proposes spans, a validator confirms them, and the words around a span
 score. Kinds that are ambiguous by their form alone reach the threshold only with such words.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from creditweir.llm.checksums import digits_of, passes_luhn, passes_mod_11, passes_mod_97
-from creditweir.llm.columns import let, running, with_fields
+from creditweir.llm.checksums import passes_luhn, passes_mod_11, passes_mod_97
+from creditweir.llm.columns import let, quoted, running, with_fields
 
 CONTEXT_CHARS = 40
 CONTEXT_BONUS = 0.3
@@ -24,103 +24,93 @@ class Recognizer(NamedTuple):
     """How one kind of personal data is found.
 
     ``pattern`` matches no empty text. ``context`` lists supporting words as pattern alternatives.
-    ``clues`` are strings of which every match holds one; a text without any is not searched.
+    ``confirm`` is a SQL predicate over the ``match`` and its ``digits``. ``clue`` is a cheap
+    pattern that every match holds; a text without it is not searched.
     """
 
     kind: str
     pattern: str
-    confirm: Callable[[Column], Column]
     score: float
     context: str
-    clues: Sequence[str] = tuple("0123456789")
-
-
-def _always(_match: Column) -> Column:
-    return F.lit(True)
-
-
-def _is_address(match: Column) -> Column:
-    return F.forall(F.split(match, r"\."), lambda part: part.try_cast("int") <= 255)
-
-
-def _has_digits(fewest: int, most: int, check=_always) -> Callable[[Column], Column]:
-    def confirm(digits: Column) -> Column:
-        return F.when(F.length(digits).between(fewest, most), check(digits))
-
-    return lambda match: let(digits_of(match), confirm)
-
-
-def _is_iban(match: Column) -> Column:
-    compact = F.replace(match, F.lit(" "))
-    return (F.length(compact) >= 15) & passes_mod_97(compact)
-
-
-def _is_issued(social_security_number: Column) -> Column:
-    return ~social_security_number.rlike("^(000|666|9)|-00-|0000$")
-
-
-def _is_mixed(match: Column) -> Column:
-    return match.rlike("[0-9]") & match.rlike("[A-Za-z]")
+    confirm: str = "true"
+    clue: str = "[0-9]"
 
 
 _CARD_WORDS = "card|visa|mastercard|amex|credit|debit|karte|kreditkarte|carte|tarjeta|cartão"
 _PHONE_WORDS = "phone|telephone|tel|call|mobile|cell|fax|telefon|téléphone|teléfono|telefone"
+_GROUPED_DIGITS = r"[0-9](?:[\x20-]?[0-9])++"
 
-# Possessive quantifiers and look-behinds change no match here. They keep the search linear, and
-# off the stack, in a very long run of digits or letters.
+# Possessive quantifiers, and look-behinds that skip the inside of a run, keep the search linear and
+# off the stack however long a run of digits or letters is.
 RECOGNIZERS = (
     Recognizer(
         "email",
         r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
-        _always,
-        0.9,
-        "e-?mail|mailto|contact|courriel|correo",
-        clues=["@"],
+        score=0.9,
+        context="e-?mail|mailto|contact|courriel|correo",
+        clue="@",
     ),
     Recognizer(
-        "ip", r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}", _is_address, 0.7, "ip|ipv4|host|client|server"
+        "ip",
+        r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}",
+        score=0.7,
+        context="ip|ipv4|host|client|server",
+        confirm="forall(split(match, '[.]'), part -> try_cast(part AS INT) <= 255)",
     ),
     Recognizer(
-        "card", r"[0-9](?:[\x20-]?[0-9])++", _has_digits(16, 19, passes_luhn), 0.8, _CARD_WORDS
+        "card",
+        _GROUPED_DIGITS,
+        score=0.8,
+        context=_CARD_WORDS,
+        confirm=f"length(digits) >= 16 AND length(digits) <= 19 AND {passes_luhn('digits')}",
     ),
     Recognizer(
-        "phone", r"\+[0-9][\x20().0-9-]+[0-9]", _has_digits(8, 15), 0.7, _PHONE_WORDS, clues=["+"]
+        "phone",
+        r"\+[0-9][\x20().0-9-]+[0-9]",
+        score=0.7,
+        context=_PHONE_WORDS,
+        confirm="length(digits) >= 8 AND length(digits) <= 15",
     ),
     Recognizer(
         "iban",
         r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b",
-        _is_iban,
-        0.9,
-        "iban|account|bank|konto|compte|cuenta|conta",
+        score=0.9,
+        context="iban|account|bank|konto|compte|cuenta|conta",
+        confirm="length(replace(match, ' ')) >= 15 AND " + passes_mod_97("replace(match, ' ')"),
     ),
     Recognizer(
         "short_card",
-        r"[0-9](?:[\x20-]?[0-9])++",
-        _has_digits(13, 15, passes_luhn),
-        0.4,
-        _CARD_WORDS,
+        _GROUPED_DIGITS,
+        score=0.4,
+        context=_CARD_WORDS,
+        confirm=f"length(digits) IN (13, 14, 15) AND {passes_luhn('digits')}",
     ),
     Recognizer(
         "local_phone",
         r"(?<![0-9+(])(?<![0-9][ .-])(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}\b",
-        _always,
-        0.3,
-        _PHONE_WORDS,
+        score=0.3,
+        context=_PHONE_WORDS,
     ),
     Recognizer(
         "cpf",
         r"\b[0-9]{3}\.?[0-9]{3}\.?[0-9]{3}-?[0-9]{2}\b",
-        _has_digits(11, 11, passes_mod_11),
-        0.4,
-        "cpf|documento|contribuinte|taxpayer",
+        score=0.4,
+        context="cpf|documento|contribuinte|taxpayer",
+        confirm=passes_mod_11("digits"),
+    ),
+    Recognizer(
+        "ssn",
+        r"\b[0-9]{3}-[0-9]{2}-[0-9]{4}\b",
+        score=0.3,
+        context="ssn|social security",
+        confirm="match NOT RLIKE '^(000|666|9)|-00-|0000$'",
     ),
-    Recognizer("ssn", r"\b[0-9]{3}-[0-9]{2}-[0-9]{4}\b", _is_issued, 0.3, "ssn|social security"),
     Recognizer(
         "secret",
         r"(?<![A-Za-z0-9_-])[A-Za-z0-9_-]{20,}+",
-        _is_mixed,
-        0.2,
-        "token|secret|password|passwd|bearer|(?:api|access)[ _-]?key",
+        score=0.2,
+        context="token|secret|password|passwd|bearer|(?:api|access)[ _-]?key",
+        confirm="digits != '' AND match RLIKE '[A-Za-z]'",
     ),
 )
 
@@ -136,10 +126,14 @@ def find_personal_data(
     ip, card, phone or iban. A null or empty text has no spans. Repeated rows are searched one by
     one.
     """
-    text = F.col("text").cast("string")
-    by_kind = F.array_compact(F.array(*(_spans(text, recognizer) for recognizer in recognizers)))
-    spans = F.filter(F.flatten(by_kind), lambda span: span["score"] >= min_score)
-    return with_fields(docs, F.struct(spans.alias("spans")))
+    clues = sorted({recognizer.clue for recognizer in recognizers})
+    by_kind = (f"if(has_clue[{clues.index(r.clue)}], {_spans(r)}, NULL)" for r in recognizers)
+    proposed = let(
+        f"flatten(array_compact(array({', '.join(by_kind)})))",
+        has_clue=f"array({', '.join(f'text RLIKE {quoted(clue)}' for clue in clues)})",
+    )
+    spans = f"filter({proposed}, span -> span.score >= {min_score}D)"
+    return with_fields(docs, F.expr(f"struct({spans} AS spans)"))
 
 
 def redact(found: DataFrame) -> DataFrame:
@@ -147,71 +141,49 @@ def redact(found: DataFrame) -> DataFrame:
 
     Spans that overlap give one tag, that of the first. A null text stays null.
     """
-
-    def rewrite(chars: Column, spans: Column, reached: Column) -> Column:
-        def between(start: Column, end: Column) -> Column:
-            return F.array_join(F.transform(F.sequence(start, end - 1), lambda i: chars[i]), "")
-
-        def up_to_and_with(span: Column, i: Column) -> Column:
-            done = F.coalesce(F.get(reached, i - 1), F.lit(0))
-            gap = F.when(span["start"] > done, between(done, span["start"]))
-            return F.when(span["start"] >= done, F.concat_ws("", gap, span["tag"]))
-
-        rest = F.substr("text", F.element_at(reached, -1) + 1)
-        return F.concat(F.array_join(F.transform(spans, up_to_and_with), ""), rest)
-
-    def tagged(span: Column) -> Column:
-        tag = F.format_string("<%s>", F.upper(span["kind"]))
-        return F.struct(span["start"].alias("start"), span["end"].alias("end"), tag.alias("tag"))
-
-    def replace(spans: Column) -> Column:
-        return let(
-            running(spans["end"], F.greatest),
-            lambda reached: let(F.split("text", ""), lambda chars: rewrite(chars, spans, reached)),
-        )
-
-    replaced = let(F.sort_array(F.transform("spans", tagged)), replace)
-    return found.withColumn("redacted", F.coalesce(F.when(F.size("spans") > 0, replaced), "text"))
-
-
-def _spans(text: Column, recognizer: Recognizer) -> Column:
+    gap = "transform(sequence(done, span.start - 1), place -> symbols[place])"
+    up_to_and_with = let(
+        f"if(span.start >= done, concat_ws('', if(span.start > done, {gap}, NULL), span.tag), '')",
+        done="coalesce(get(reached, i - 1), 0)",
+    )
+    pieces = f"transform(ordered, (span, i) -> {up_to_and_with})"
+    tagged = "struct(span.start AS start, span.end AS end, '<' || upper(span.kind) || '>' AS tag)"
+    replaced = let(
+        f"concat_ws('', {pieces}, substr(text, element_at(reached, -1) + 1))",
+        symbols="split(text, '')",
+        ordered=f"sort_array(transform(spans, span -> {tagged}))",
+        reached=running("ordered.end", "greatest({}, {})"),
+    )
+    return found.withColumn("redacted", F.expr(f"if(size(spans) > 0, {replaced}, text)"))
+
+
+def _spans(recognizer: Recognizer) -> str:
     """Every match, with a null score unless confirmed; null if there is none.
 
     Spark reports no positions of matches. They follow from the lengths of the matches and of the
     gaps between them, which also hold the context.
     """
-
-    def locate(matches: Column, gaps: Column) -> Column:
-        def describe(match: Column, i: Column, end: Column) -> Column:
-            score = F.when(recognizer.confirm(match), _score(recognizer, gaps[i], gaps[i + 1]))
-            return F.struct(
-                F.lit(recognizer.kind).alias("kind"),
-                (end - F.length(match)).alias("start"),
-                end.alias("end"),
-                score.alias("score"),
-            )
-
-        steps = F.transform(matches, lambda match, i: F.length(gaps[i]) + F.length(match))
-        return let(
-            running(steps, lambda a, b: a + b),
-            lambda ends: F.transform(matches, lambda match, i: describe(match, i, ends[i])),
-        )
-
-    def if_any(matches: Column) -> Column:
-        gaps = F.split(text, recognizer.pattern)
-        return F.when(F.size(matches) > 0, let(gaps, lambda bound: locate(matches, bound)))
-
-    has_clue = F.exists(F.lit(list(recognizer.clues)), lambda clue: text.contains(clue))
-    return F.when(has_clue, let(F.regexp_extract_all(text, F.lit(recognizer.pattern), 0), if_any))
-
-
-def _score(recognizer: Recognizer, before: Column, after: Column) -> Column:
-    reach = F.lit(CONTEXT_CHARS)
-    nearby = F.concat_ws(" ", F.right(before, reach), F.left(after, reach))
-
-    def mentions(words: str) -> Column:
-        return nearby.rlike(rf"(?iu)(?<!\p{{L}})(?:{words})(?!\p{{L}})").cast("int")
-
-    bonus = CONTEXT_BONUS * mentions(recognizer.context)
-    penalty = DOUBT_PENALTY * mentions(DOUBT_WORDS)
-    return F.least(F.round(recognizer.score + bonus - penalty, 2), F.lit(1.0))
+    pattern = quoted(recognizer.pattern)
+    confirmed = let(recognizer.confirm, digits="regexp_replace(match, '[^0-9]', '')")
+    span = f"""struct({quoted(recognizer.kind)} AS kind, ends[i] - length(match) AS start,
+        ends[i] AS end, if({confirmed}, {_score(recognizer)}, NULL) AS score)"""
+    located = let(
+        f"transform(matches, (match, i) -> {span})",
+        gaps=f"split(text, {pattern})",
+        steps="transform(matches, (match, i) -> length(gaps[i]) + length(match))",
+        ends=running("steps", "{} + {}"),
+    )
+    matches = f"regexp_extract_all(text, {pattern}, 0)"
+    return let(f"if(size(matches) > 0, {located}, NULL)", matches=matches)
+
+
+def _score(recognizer: Recognizer) -> str:
+    nearby = f"concat(right(gaps[i], {CONTEXT_CHARS}), ' ', left(gaps[i + 1], {CONTEXT_CHARS}))"
+
+    def mentions(words: str) -> str:
+        whole_word = quoted(rf"(?iu)(?<!\p{{L}})(?:{words})(?!\p{{L}})")
+        return f"int({nearby} RLIKE {whole_word})"
+
+    bonus = f"{CONTEXT_BONUS} * {mentions(recognizer.context)}"
+    penalty = f"{DOUBT_PENALTY} * {mentions(DOUBT_WORDS)}"
+    return f"double(least({recognizer.score} + {bonus} - {penalty}, 1))"

@@ -99,7 +99,7 @@ def test_redaction_replaces_overlapping_spans_once(spark):
 
 def test_rows_stay_apart_and_no_python_or_shuffle_is_planned(spark):
     docs = documents(spark, ["a@b.cd"] * 2, [None] * 2, spans=[1, 1], doc=[2, 2], added=[3, 3])
-    result = find_personal_data(docs)
+    result = find_personal_data(docs.selectExpr("*", "0 AS match", "0 AS digits", "0 AS i"))
     assert [(len(r["spans"]), r["doc"], r["added"]) for r in in_order(result)] == [(1, 2, 3)] * 2
     assert not re.search("Python|Exchange", result._jdf.queryExecution().executedPlan().toString())
     assert find_personal_data(docs.limit(0)).count() == 0
