@@ -2,6 +2,7 @@
 
 import io
 import sys
+import threading
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from importlib import resources
@@ -26,6 +27,7 @@ BATCH_BYTES = 4 * 2**20
 
 _PACKAGE = __package__.partition(".")[0]
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_sending = threading.Lock()
 
 
 def prepare(spark: SparkSession) -> SparkSession:
@@ -34,10 +36,11 @@ def prepare(spark: SparkSession) -> SparkSession:
     limit = spark.conf.get(_BATCH_SETTING, str(BATCH_BYTES * 9 // 10))
     configure(spark).conf.set(_BATCH_SETTING, limit)
     name = f"{_PACKAGE}.zip"
-    if not any(path.endswith(f"/{name}") for path in spark.sparkContext.listFiles):
-        folder = Folder(spark, fresh_folder(spark, "library"))
-        folder.publish(name, _zipped_library())
-        spark.sparkContext.addPyFile(f"{folder.path}/{name}")
+    with _sending:
+        if not any(path.endswith(f"/{name}") for path in spark.sparkContext.listFiles):
+            folder = Folder(spark, fresh_folder(spark, "library"))
+            folder.publish(name, _zipped_library())
+            spark.sparkContext.addPyFile(f"{folder.path}/{name}")
     return spark
 
 
