@@ -11,11 +11,10 @@ from pyspark.sql import functions as F
 
 from creditweir.llm.arrays import tally
 from creditweir.llm.shingles import hashed_shingles
-from creditweir.operators.joins import look_up
 
 
 def crowd_cores(texts: DataFrame, shingle_words: int, threshold: float) -> DataFrame:
-    """Of rows of ``text_id``, ``group``, ``block`` and ``text``, the ids near their group's centre.
+    """Of texts as ``tiles.in_blocks`` deals them, the ids of those near their group's centre.
 
     The centre is the set of shingles that most texts of the group's first block hold. A poor centre
     only leaves more texts to be compared in pairs.
@@ -28,7 +27,8 @@ def crowd_cores(texts: DataFrame, shingle_words: int, threshold: float) -> DataF
     def centre(block: pa.Table) -> pa.Table:
         shingles, holders = tally(np.concatenate(sets(block["text"].combine_chunks())))
         common = shingles[2 * holders > len(block)]
-        return pa.table({"group": block["group"][:1], "centre": [common.tobytes()]})
+        shared = {"group": block["group"][:1], "blocks": block["blocks_met"][:1]}
+        return pa.table(shared | {"centre": [common.tobytes()]})
 
     def similarity(own: np.ndarray, centre: bytes) -> float:
         other = np.frombuffer(centre, np.uint64)
@@ -40,6 +40,7 @@ def crowd_cores(texts: DataFrame, shingle_words: int, threshold: float) -> DataF
         return pa.array(map(similarity, sets(batch), centres.to_pylist()), pa.float64())
 
     first_blocks = texts.where("block = 0").groupBy("group")
-    centres = first_blocks.applyInArrow(centre, "group long, centre binary")
+    centres = first_blocks.applyInArrow(centre, "group long, blocks long, centre binary")
     is_near = closeness("text", "centre") > (1 + threshold) / 2
-    return look_up(texts, centres, ["group"]).where(is_near).select("text_id")
+    per_block = centres.selectExpr("group", "centre", "explode(sequence(0, blocks - 1)) AS block")
+    return texts.join(per_block, ["group", "block"]).where(is_near).select("text_id")

@@ -85,7 +85,7 @@ class JaccardJoin:
         with Scratch(prepare(docs.sparkSession)) as scratch:
             texts = self._distinct_texts(self._signed(docs, scratch), scratch)
             candidates = self._candidates(docs, texts, scratch)
-            blocks = self._in_blocks(candidates.withColumn("settled", F.lit(False)))
+            blocks = self._in_blocks(candidates)
             id_type = candidates.schema["doc_id"].dataType.simpleString()
             schema = f"left_id {id_type}, right_id {id_type}, jaccard double"
             return materialize(map_tiles(blocks, ["block"], self._list_pairs, schema))
@@ -156,17 +156,19 @@ class JaccardJoin:
             found.select("text_id", "doc_id", "group", "size", "copies", "text").distinct()
         )
 
-    def _in_blocks(self, candidates: DataFrame) -> DataFrame:
+    def _in_blocks(self, candidates: DataFrame, settled: DataFrame | None = None) -> DataFrame:
+        """Blocks are assigned without the contents, which must never gather by group."""
+        settled = candidates.limit(0) if settled is None else settled
+        marks = settled.selectExpr("text_id", "true AS settled")
+        members = candidates.drop("text").join(marks, "text_id", "left").fillna(False, "settled")
         load = f"greatest(1 / {self.block_texts}, size / {self.block_shingles})"
-        return in_blocks(candidates, load)
+        return in_blocks(members, load).join(candidates.select("text_id", "text"), "text_id")
 
     def _link_counts(self, candidates: DataFrame, scratch: Scratch) -> DataFrame:
         """Rows whose ``links`` add up to each text's, and whose ``partner`` connects its class."""
-        unsettled = self._in_blocks(candidates.withColumn("settled", F.lit(False)))
-        large = unsettled.where("blocks_met > 1")
+        large = self._in_blocks(candidates).where("blocks_met > 1")
         cores = scratch.materialize(crowd_cores(large, self.shingle_words, self.forest.threshold))
-        marked = candidates.join(cores.withColumn("settled", F.lit(True)), "text_id", "left")
-        blocks = self._in_blocks(marked.fillna(False, "settled"))
+        blocks = self._in_blocks(candidates, cores)
         schema = "text_id long, partner long, links long"
         compared = map_tiles(blocks, ["block"], self._summarise, schema)
 
