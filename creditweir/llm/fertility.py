@@ -54,6 +54,9 @@ _MEASURES = """n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines
     byte_fallback_share double, token_entropy double"""
 _ENTROPY_TOKENS = 64
 _TOKENS_PER_STEP = 2**15
+# Half the usual sizes, as a worker holds the tokens of two vocabularies.
+_BATCH_BYTES = 2**21
+_CACHE_BYTES = 2**25
 
 
 def judge_quality(
@@ -80,7 +83,7 @@ def judge_quality(
     spark = prepare(docs.sparkSession)
     files = (read_vocabulary(spark, file) for file in (piece_model, rank_file))
     meter = spark.sparkContext.broadcast(_Meter(*files))
-    measure = batched(lambda texts: meter.value.measure(texts), _MEASURES)
+    measure = batched(lambda texts: meter.value.measure(texts), _MEASURES, _BATCH_BYTES)
     repetitive = f"100 * n_repeat_words > {MAX_REPEATED_PERCENT} * n_words"
     keys = ["lang", "script"] if "lang" in docs.columns else ["script"]
     return (
@@ -148,8 +151,8 @@ class _Meter:
         # Without a reference back to the meter, they are freed as soon as a worker drops it.
         pieces, bpe = self._pieces, self._bpe
         return (
-            WordCache(lambda words: pieces.encode(words, num_threads=1)),
-            WordCache(lambda words: list(map(bpe.encode, words))),
+            WordCache(lambda words: pieces.encode(words, num_threads=1), _CACHE_BYTES),
+            WordCache(lambda words: list(map(bpe.encode, words)), _CACHE_BYTES),
         )
 
 
