@@ -1,7 +1,14 @@
-"""Prove that the texts of a crowd are all similar to each other, without comparing them in pairs.
+"""Prove that the texts of a crowd are all linked, or that none are, without comparing pairs.
 
-Jaccard distance obeys the triangle inequality. Texts that lie within half the allowed distance of
-one centre therefore lie within the allowed distance of each other.
+Each proof gives every text a fraction. The similarity of two texts is bounded by the mediant of
+their fractions, which lies between the two, so one test per text decides all pairs.
+
+- A text that lacks m of a centre's c shingles and adds e others gets (c - 2m) / (c + 2e). Texts
+  whose fractions reach the threshold are all linked.
+- A text of n shingles, p of which no other text holds, gets (n - p) / (n + p). No two texts whose
+  fractions miss the threshold are linked.
+
+Both bounds are exact for pages that fill the same slots of a template with values of their own.
 """
 
 import numpy as np
@@ -9,12 +16,53 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from creditweir.llm.arrays import tally
+from creditweir.llm.arrays import Ragged, tally
 from creditweir.llm.shingles import hashed_shingles
+from creditweir.llm.tasks import list_array
+from creditweir.operators.grouping import aggregate
+from creditweir.operators.joins import look_up
+from creditweir.sources.scratch import Scratch
+
 
+def settle_crowds(
+    texts: DataFrame, shingle_words: int, threshold: float, scratch: Scratch
+) -> DataFrame:
+    """Of texts as ``tiles.in_blocks`` deals them, the ``text_id`` of those that need not meet.
+
+    Where most of a group lies near its centre, those texts are settled as ``linked`` with each
+    other. In any other group, the texts with much of their own are settled as not linked.
+    """
+    at_least = "try_divide(held - lacked, held + lacked + 2L * size(extras))"
+    measured = scratch.materialize(
+        _against_centres(texts, shingle_words).selectExpr(
+            "text_id",
+            "group",
+            "extras",
+            "held + size(extras) AS shingles",
+            f"({at_least} >= {threshold}D) IS TRUE AS near",
+        )
+    )
+    majorities = aggregate(measured, ["group"], linked="2 * count_if(near) >= count(*)")
+    judged = look_up(measured, majorities, ["group"])
+    linked = judged.where("linked AND near").select("text_id", "linked")
+    return scratch.materialize(linked.union(_loners(judged.where("NOT linked"), threshold)))
 
-def crowd_cores(texts: DataFrame, shingle_words: int, threshold: float) -> DataFrame:
-    """Of texts as ``tiles.in_blocks`` deals them, the ids of those near their group's centre.
+
+def _loners(texts: DataFrame, threshold: float) -> DataFrame:
+    """Of whole groups, the texts with too many shingles of their own to be linked to each other."""
+    extras = texts.selectExpr("text_id", "shingles", "explode(extras) AS shingle")
+    by_shingle = aggregate(
+        extras, ["shingle"], holders="count(*)", text_id="min(text_id)", shingles="min(shingles)"
+    )
+    return (
+        aggregate(by_shingle.where("holders = 1"), ["text_id", "shingles"], own="count(*)")
+        .where(f"(shingles - own) / (shingles + own) < {threshold}D")
+        .selectExpr("text_id", "false AS linked")
+    )
+
+
+def _against_centres(texts: DataFrame, shingle_words: int) -> DataFrame:
+    """How many of its group's centre each text has ``held`` and ``lacked``, and its ``extras``.
 
     The centre is the set of shingles that most texts of the group's first block hold. A poor centre
     only leaves more texts to be compared in pairs.
@@ -22,7 +70,8 @@ def crowd_cores(texts: DataFrame, shingle_words: int, threshold: float) -> DataF
 
     def sets(batch: pa.Array) -> list[np.ndarray]:
         shingles = hashed_shingles(batch, shingle_words)
-        return [tally(own)[0] for own in np.split(shingles.values, shingles.starts[1:])]
+        by_text = np.split(shingles.values.view(np.int64), shingles.starts[1:])
+        return [tally(own)[0] for own in by_text]
 
     def centre(block: pa.Table) -> pa.Table:
         shingles, holders = tally(np.concatenate(sets(block["text"].combine_chunks())))
@@ -30,17 +79,20 @@ def crowd_cores(texts: DataFrame, shingle_words: int, threshold: float) -> DataF
         shared = {"group": block["group"][:1], "blocks": block["blocks_met"][:1]}
         return pa.table(shared | {"centre": [common.tobytes()]})
 
-    def similarity(own: np.ndarray, centre: bytes) -> float:
-        other = np.frombuffer(centre, np.uint64)
-        common = len(np.intersect1d(own, other, assume_unique=True))
-        return common / (len(own) + len(other) - common)
-
-    @F.arrow_udf("double")
-    def closeness(batch: pa.Array, centres: pa.Array) -> pa.Array:
-        return pa.array(map(similarity, sets(batch), centres.to_pylist()), pa.float64())
+    @F.arrow_udf("held long, lacked long, extras array<long>")
+    def deviation(batch: pa.Array, centres: pa.Array) -> pa.Array:
+        held, lacked, extras = [], [], []
+        for own, stored in zip(sets(batch), centres.to_pylist()):
+            central = np.frombuffer(stored, np.int64)
+            extras.append(np.setdiff1d(own, central, assume_unique=True))
+            held.append(len(own) - len(extras[-1]))
+            lacked.append(len(central) - held[-1])
+        listed = list_array(Ragged.from_lengths(np.concatenate(extras), list(map(len, extras))))
+        return pa.StructArray.from_arrays([held, lacked, listed], ["held", "lacked", "extras"])
 
     first_blocks = texts.where("block = 0").groupBy("group")
     centres = first_blocks.applyInArrow(centre, "group long, blocks long, centre binary")
-    is_near = closeness("text", "centre") > (1 + threshold) / 2
     per_block = centres.selectExpr("group", "centre", "explode(sequence(0, blocks - 1)) AS block")
-    return texts.join(per_block, ["group", "block"]).where(is_near).select("text_id")
+    return texts.join(per_block, ["group", "block"]).select(
+        "text_id", "group", F.inline(F.array(deviation("text", "centre")))
+    )

@@ -3,7 +3,7 @@
 1. Documents with the same words become one text, so that copies cost nothing further.
 2. An LSH forest over the texts' signatures connects likely partners into candidate groups.
 3. Only the texts in such groups are read again. Each group is compared exactly, in tiles,
-   except for the pairs within a crowd that is proven similar as a whole.
+   except for the pairs within a crowd that is proven similar, or dissimilar, as a whole.
 
 A link is therefore never false, and is missed only if the forest connects its ends by no path.
 """
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from creditweir.llm.arrays import Ragged, unite
 from creditweir.llm.columns import IDENTITY, identified, with_fields
-from creditweir.llm.crowds import crowd_cores
+from creditweir.llm.crowds import settle_crowds
 from creditweir.llm.lsh_forest import Forest
 from creditweir.llm.shingles import hashed_shingles, jaccard_matrix, shingle_sets
 from creditweir.llm.tasks import Batches, batched, prepare, whole_text
@@ -85,7 +85,8 @@ class JaccardJoin:
         with Scratch(prepare(docs.sparkSession)) as scratch:
             texts = self._distinct_texts(self._signed(docs, scratch), scratch)
             candidates = self._candidates(docs, texts, scratch)
-            blocks = self._in_blocks(candidates)
+            unlinked = self._settled(candidates, scratch).where("NOT linked")
+            blocks = self._in_blocks(candidates, unlinked)
             id_type = candidates.schema["doc_id"].dataType.simpleString()
             schema = f"left_id {id_type}, right_id {id_type}, jaccard double"
             return materialize(map_tiles(blocks, ["block"], self._list_pairs, schema))
@@ -164,17 +165,21 @@ class JaccardJoin:
         load = f"greatest(1 / {self.block_texts}, size / {self.block_shingles})"
         return in_blocks(members, load).join(candidates.select("text_id", "text"), "text_id")
 
+    def _settled(self, candidates: DataFrame, scratch: Scratch) -> DataFrame:
+        """In groups of several blocks, the texts whose links with each other are known."""
+        large = self._in_blocks(candidates).where("blocks_met > 1")
+        return settle_crowds(large, self.shingle_words, self.forest.threshold, scratch)
+
     def _link_counts(self, candidates: DataFrame, scratch: Scratch) -> DataFrame:
         """Rows whose ``links`` add up to each text's, and whose ``partner`` connects its class."""
-        large = self._in_blocks(candidates).where("blocks_met > 1")
-        cores = scratch.materialize(crowd_cores(large, self.shingle_words, self.forest.threshold))
-        blocks = self._in_blocks(candidates, cores)
+        settled = self._settled(candidates, scratch)
+        blocks = self._in_blocks(candidates, settled)
         schema = "text_id long, partner long, links long"
         compared = map_tiles(blocks, ["block"], self._summarise, schema)
 
-        settled = candidates.join(cores, "text_id")
-        crowds = aggregate(settled, ["group"], partner="min(text_id)", total="sum(copies)")
-        proven = look_up(settled, crowds, ["group"]).selectExpr(
+        cores = candidates.join(settled.where("linked"), "text_id")
+        crowds = aggregate(cores, ["group"], partner="min(text_id)", total="sum(copies)")
+        proven = look_up(cores, crowds, ["group"]).selectExpr(
             "text_id", "partner", "total - copies AS links"
         )
         return scratch.materialize(compared.union(proven))

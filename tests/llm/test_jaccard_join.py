@@ -56,6 +56,20 @@ def texts():
     return found
 
 
+@pytest.fixture
+def dealt_rows(monkeypatch):
+    """The number of rows that are dealt to tiles, first in the forest and then for comparison."""
+    counts = []
+
+    def counting(members, *arguments):
+        counts.append(members.groupBy().sum("blocks_met").first()[0] or 0)
+        return map_tiles(members, *arguments)
+
+    for module in (lsh_forest, jaccard_join):
+        monkeypatch.setattr(module, "map_tiles", counting)
+    return counts
+
+
 def test_the_prefix_is_shortened_until_the_target_recall():
     assert [Forest(target_recall=r).shortest_prefix() for r in (0.8, 0.99, 0.9999)] == [12, 9, 6]
     with pytest.raises(ValueError):
@@ -86,23 +100,32 @@ def test_pairs_of_different_texts_come_once_with_their_exact_similarity(spark, t
     assert sorted(found) == [link for link in links if not copies & set(link[:2])]
 
 
-def test_a_tight_crowd_is_counted_exactly_without_being_compared_in_pairs(spark, monkeypatch):
-    base, dealt_rows = random_words(5, 120), []
+def test_a_tight_crowd_is_counted_exactly_without_being_compared_in_pairs(spark, dealt_rows):
+    base = random_words(5, 120)
     crowd = [[*base[: n % 120], f"edit{n}", *base[n % 120 + 1 :]] for n in range(600)]
     texts = [" ".join(words) for words in (*crowd, base[:100], base[:85] + random_words(6, 20))]
-
-    def counting(members, *arguments):
-        dealt_rows.append(members.groupBy().sum("blocks_met").first()[0])
-        return map_tiles(members, *arguments)
-
-    for module in (lsh_forest, jaccard_join):
-        monkeypatch.setattr(module, "map_tiles", counting)
     join = JaccardJoin(Forest(block_texts=20), block_texts=20)
     assert outcomes(join.classes(documents(spark, texts))) == classes_by_brute_force(texts)
     in_the_forest, compared = dealt_rows
     assert in_the_forest < 2 * 32 * len(texts) and compared < 2 * len(texts)
 
 
+def test_templates_at_and_below_the_threshold_are_not_compared_in_pairs(spark, dealt_rows):
+    def pages(template, slots, count):
+        filled = [f"value{{0}}-{i}" if i in slots else word for i, word in enumerate(template)]
+        return list(map(" ".join(filled).format, range(count)))
+
+    at_the_threshold = pages(random_words(7, 94), {20, 50}, 250)
+    below = pages(random_words(8, 130), {20, 50, 80}, 250)
+    # These two have little of their own, and so must be compared with all pages of the template.
+    exceptions = [" ".join(random_words(8, 130)), f"{below[0]} again"]
+    texts = at_the_threshold + below + exceptions
+    result = outcomes(JaccardJoin(block_texts=20).classes(documents(spark, texts)))
+    assert result == classes_by_brute_force(texts)
+    assert result[0] == (0, 249) and result[250] == (250, 1) and result[251] == (251, 0)
+    assert dealt_rows[-1] < len(texts)
+
+
 def test_one_row_of_each_class_stays_whatever_its_id_length_and_columns(spark):
     long = random_words(3, 200_000)
     rows = [
