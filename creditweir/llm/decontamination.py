@@ -4,6 +4,9 @@ Every task cuts its documents into shards, builds a suffix array for each, and b
 suffix of every item. No document is shuffled. The items are streamed past each shard in blocks from
 the shared folder, so they need not fit into any one machine's memory.
 
+The search costs the size of the benchmark once per shard. For a benchmark of many megabytes, raise
+``shard_bytes`` towards its size, as far as the memory of a Python worker allows.
+
 Words are runs of digits, letters and characters beyond ASCII, with A to Z in lower case.
 """
 

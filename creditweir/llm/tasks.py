@@ -61,7 +61,7 @@ def batched(
     arrow_type = to_arrow_type(sql_type)
 
     def evaluate(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
+        for texts in _joined(batches, batch_bytes) if batch_bytes > BATCH_BYTES else batches:
             for part in text_slices(texts, batch_bytes):
                 yield as_arrow(compute(texts[part]), arrow_type)
 
@@ -123,6 +123,19 @@ def whole_groups(batches: Batches, keys: Sequence[str]) -> Iterator[tuple[pa.Rec
     yield from map(with_groups, unfinished)
 
 
+def _joined(batches: Iterator[pa.Array], limit: int) -> Iterator[pa.Array]:
+    """Consecutive batches as one array, for as long as they fit into ``limit`` bytes."""
+    waiting, size = [], 0
+    for texts in batches:
+        if waiting and size + texts.nbytes > limit:
+            yield pa.concat_arrays(waiting)
+            waiting, size = [], 0
+        waiting.append(texts)
+        size += texts.nbytes
+    if waiting:
+        yield pa.concat_arrays(waiting)
+
+
 def _zipped_library() -> bytes:
     content, folders = io.BytesIO(), [(_PACKAGE, resources.files(_PACKAGE))]
     with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:

@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 from creditweir.llm import duckdb_sql, queries
 from creditweir.llm.decontamination import drop_contaminated, find_contamination, longest_matches
 from creditweir.llm.suffix_arrays import sort_suffixes
+from creditweir.llm.tasks import BATCH_BYTES, batched, prepare
 from tests.llm.corpus import ODD_TEXTS, benchmark, corpus_sql, documents, in_order, random_words
 from tests.support import assert_same_rows, by_key, records
 
@@ -39,7 +40,7 @@ def test_suffixes_are_sorted(symbols):
     assert sort_suffixes(np.array(symbols)).tolist() == expected
 
 
-@pytest.mark.parametrize("shard_bytes", [50, 2**20])
+@pytest.mark.parametrize("shard_bytes", [50, 2**20, 2**24])
 def test_hits_equal_brute_force(spark, shard_bytes):
     texts, items = [*ODD_TEXTS, *tangled_texts(0, 60, 30)], [*ODD_TEXTS, *tangled_texts(1, 12, 12)]
     found = find_contamination(
@@ -58,6 +59,12 @@ def test_hits_equal_brute_force(spark, shard_bytes):
         assert {m["start"] + k for m in row["matches"] for k in range(m["length"])} == hit
 
 
+def test_a_shard_can_be_larger_than_the_batches_that_spark_sends(spark):
+    texts = prepare(spark).range(0, 25, 1, 1).selectExpr("repeat(string(id % 10), 1000000) AS text")
+    shard_size = batched(lambda shard: [len(shard)] * len(shard), "long", 3 * BATCH_BYTES)
+    assert [size for (size,) in texts.select(shard_size("text")).collect()] == [12] * 24 + [1]
+
+
 def test_longest_matches_across_shards_equal_brute_force(spark):
     texts, items = [None, *tangled_texts(2, 30, 20)], [*tangled_texts(3, 10, 15), "unseen", None]
     result = longest_matches(documents(spark, texts), benchmark(spark, items), shard_bytes=80)
