@@ -7,6 +7,7 @@ names only files that finished tasks wrote, and is complete once it has its ``sh
 from collections.abc import Iterator
 from datetime import datetime, timezone
 from functools import partial
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -54,6 +55,7 @@ def write_archive(
     min_revisit_bytes: int = 0,
     bytes_per_file: int = 2**29,
     lines_per_block: int = 1000,
+    records_per_file: int = 50_000,
 ) -> None:
     """Write a record for each row of ``page_id``, ``url`` and ``html`` to a new folder.
 
@@ -61,6 +63,9 @@ def write_archive(
     is a response and the others revisit it. A null id counts as the greatest, and the URL breaks a
     tie; rows that are equal throughout give equal records. A null html is an empty payload, and a
     missing URL is ``about:blank``. Records are dated ``captured_at``, by default now.
+
+    A file ends after ``bytes_per_file`` or ``records_per_file``. The latter bounds a task's memory,
+    as it holds the places of a file's records until the file is whole, and revisits are tiny.
     """
     spark = prepare(pages.sparkSession)
     target = Folder(spark, folder)
@@ -80,7 +85,9 @@ def write_archive(
         first="min(struct(page_id IS NULL AS unknown, page_id, url))",
         copies="count(*)",
     )
-    write = partial(_write_files, f"{target.uri()}/warc", f"{moment:%FT%TZ}", bytes_per_file)
+    write = partial(
+        _write_files, f"{target.uri()}/warc", f"{moment:%FT%TZ}", bytes_per_file, records_per_file
+    )
     with Scratch(spark) as scratch:
         repeated = scratch.materialize(groups.where("copies > 1").drop("copies"))
         records = look_up(described, repeated, ["content"], "left")
@@ -113,9 +120,9 @@ def fetch_pages(urls: DataFrame, folder: str, match: Match = "exact") -> DataFra
     )
 
 
-def _write_files(uri: str, date: str, bytes_per_file: int, batches: Batches) -> Batches:
+def _write_files(uri: str, date: str, max_bytes: int, max_pages: int, batches: Batches) -> Batches:
     pages = rows_of(batches)
-    while written := _write_file(uri, date, bytes_per_file, pages):
+    while written := _write_file(uri, date, max_bytes, islice(pages, max_pages)):
         yield from in_batches(written, _WRITTEN)
 
 

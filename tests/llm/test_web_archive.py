@@ -124,6 +124,15 @@ def test_small_payloads_and_repeated_rows_are_all_responses(spark, tmp_path):
     assert [row["record_type"] for row in fetched] == ["response"] * 4 + ["revisit"]
 
 
+def test_many_tiny_revisits_are_cut_into_files_and_all_come_back(spark, tmp_path):
+    pages = page_table(spark, [(n, f"example.org/{n}", "same") for n in range(100)])
+    write_archive(pages, str(tmp_path), records_per_file=7)
+    files = [gzip.decompress(file.read_bytes()) for file in tmp_path.glob("warc/*")]
+    assert max(content.count(b"\nWARC-Target-URI") for content in files) == 7
+    fetched = by_key(fetch_pages(pages, str(tmp_path)), "page_id")
+    assert [fetched[n]["refers_to"] for n in range(100)] == [None] + [0] * 99
+
+
 def test_an_empty_archive_finds_nothing_and_is_not_overwritten(spark, tmp_path):
     write_archive(page_table(spark, []), str(tmp_path))
     assert fetch_pages(url_table(spark, "example.org"), str(tmp_path)).count() == 0
