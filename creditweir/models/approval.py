@@ -86,8 +86,11 @@ class _Fold(NamedTuple):
     training_share: float
 
 
-def backtest(staging: DataFrame) -> DataFrame:
-    """Monthly retraining replayed: each month measured with a model of all months before it."""
+def backtest(staging: DataFrame, fits_at_once: int = 3) -> DataFrame:
+    """Monthly retraining replayed: each month measured with a model of all months before it.
+
+    Every running fit caches its training rows, so ``fits_at_once`` bounds the memory in use.
+    """
     spark = staging.sparkSession
     labelled = staging.where(f"update_timestamp IS NOT NULL AND {LABEL} IS NOT NULL").selectExpr(
         *STAGING_COLUMNS, f"{UPDATE_MONTH} AS test_month"
@@ -97,7 +100,8 @@ def backtest(staging: DataFrame) -> DataFrame:
         folds = _folds(by_month)
         if not folds:
             return no_rows(spark, _BACKTEST)
-        months = concurrently(spark, *(partial(_predict, by_month, fold) for fold in folds))
+        fits = [partial(_predict, by_month, fold) for fold in folds]
+        months = concurrently(spark, *fits, at_once=fits_at_once)
         predictions = materialize(reduce(DataFrame.union, months))
     losses = aggregate(
         predictions,

@@ -76,12 +76,14 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
-def concurrently(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
+def concurrently(
+    spark: SparkSession, *actions: Callable[[], T], at_once: int = _MAX_CONCURRENT_ACTIONS
+) -> list[T]:
     """Run independent actions side by side and return their results in order.
 
     All actions come to an end before the first failure is raised, so nothing is still writing
     while the caller handles it.
     """
-    with ThreadPoolExecutor(_MAX_CONCURRENT_ACTIONS) as pool:
+    with ThreadPoolExecutor(at_once) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [action.result() for action in running]
