@@ -8,7 +8,7 @@ from creditweir.functions.temporal import earliness, elapsed_ms
 from creditweir.operators.distributions import describe_integers
 from creditweir.operators.grouping import aggregate, best_per_key, named
 from creditweir.operators.joins import look_up
-from creditweir.operators.running import Running, by_minute, with_running
+from creditweir.operators.running import Running, along_time
 from creditweir.sources.scratch import materialize
 
 STATUS_FIELDS = ("evaluation_id", "update_timestamp", "status")
@@ -45,16 +45,16 @@ def transitions(raw: DataFrame) -> DataFrame:
 
 def _with_successor(raw: DataFrame, fields: list[str], **measures: Running) -> DataFrame:
     """One row per evaluation and update time, with the next such row as ``successor``."""
-    versions = best_per_key(
-        flatten(raw, [*VERSIONED_ID, *fields]).where(DATED_VERSION),
-        ["evaluation_id", "update_timestamp"],
-        ["source_timestamp", earliness("published_at")],
-    )
-    return with_running(
-        versions,
-        ["evaluation_id"],
-        ["update_timestamp"],
-        by_minute("update_timestamp"),
+
+    def newest(versions: DataFrame) -> DataFrame:
+        rank = ["source_timestamp", earliness("published_at")]
+        return best_per_key(versions, ["evaluation_id", "update_timestamp"], rank)
+
+    return along_time(
+        materialize(flatten(raw, [*VERSIONED_ID, *fields]).where(DATED_VERSION)),
+        "evaluation_id",
+        "update_timestamp",
+        newest,
         successor=Running("min", f"struct(update_timestamp, {', '.join(fields)})", "after"),
         **measures,
     )

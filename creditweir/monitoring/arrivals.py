@@ -6,7 +6,7 @@ from creditweir.events.versions import DATED_VERSION, flatten
 from creditweir.functions.temporal import DAY_SECONDS, HOUR_SECONDS, MINUTE_SECONDS, elapsed_ms
 from creditweir.operators.grouping import aggregate, columns, named, sketch_in_parts
 from creditweir.operators.joins import look_up
-from creditweir.operators.running import Running, by_minute, with_running
+from creditweir.operators.running import Running, along_time
 from creditweir.sources.scratch import materialize
 
 _LAG_MS = elapsed_ms("event_timestamp", "published_at")
@@ -43,14 +43,11 @@ def _overtaken(raw: DataFrame) -> DataFrame:
     flat = flatten(raw, ["evaluation_id", "update_timestamp"], keep=["published_at", "event_type"])
     versions = materialize(flat.where(DATED_VERSION))
     arrival = ["evaluation_id", "published_at"]
-    arrivals = aggregate(
-        versions, arrival, oldest="min(update_timestamp)", newest="max(update_timestamp)"
-    )
-    behind = with_running(
-        arrivals,
-        ["evaluation_id"],
-        ["published_at"],
-        by_minute("published_at"),
+    extremes = {"oldest": "min(update_timestamp)", "newest": "max(update_timestamp)"}
+    behind = along_time(
+        versions,
+        *arrival,
+        lambda rows: aggregate(rows, arrival, **extremes),
         already_known=Running("max", "newest"),
     ).where("already_known > oldest")
     return look_up(versions, behind, arrival).where("already_known > update_timestamp")

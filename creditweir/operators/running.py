@@ -15,9 +15,11 @@ from pyspark.sql import DataFrame
 
 from creditweir.functions.temporal import MINUTE_SECONDS, slot_of
 from creditweir.operators.grouping import aggregate, named
+from creditweir.operators.hot_keys import Method, by_key_size
 from creditweir.sources.scratch import materialize
 
 _ROWS_PER_SLICE = 2048
+_MAX_UNSLICED_ROWS = 10_000
 _COMBINED = {
     "sum": "coalesce({0}, 0) + coalesce({1}, 0)",
     "min": "least({0}, {1})",
@@ -99,6 +101,26 @@ def with_running_unsliced(
     return rows.selectExpr("*", *named(**windows))
 
 
+def along_time(
+    rows: DataFrame, key: str, instant: str, one_per_instant: Method, **measures: Running
+) -> DataFrame:
+    """Reduce a stored table to one row per key and instant, and add the measures in time order.
+
+    An ordinary key has about as many minutes as rows, so slicing it would gain nothing. It takes
+    a single shuffle for both steps, and only the keys that are counted as hot are cut by minute.
+    """
+
+    def ordinary(small: DataFrame) -> DataFrame:
+        together = one_per_instant(small.repartition(key))
+        return with_running_unsliced(together, [key], [instant], **measures)
+
+    def hot(large: DataFrame) -> DataFrame:
+        distinct = one_per_instant(large)
+        return with_running(distinct, [key], [instant], by_minute(instant), **measures)
+
+    return by_key_size(rows, key, _MAX_UNSLICED_ROWS, ordinary, hot)
+
+
 def _with_position(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """Add a number that rises along the order. It is written down, as range bounds are sampled."""
     ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)

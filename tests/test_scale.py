@@ -6,13 +6,17 @@ from creditweir import Warehouse
 from creditweir.analytics import queries as analytics
 from creditweir.events.log_entries import event_key, new_audit_entries, new_raw_entries
 from creditweir.events.versions import STRICTLY_NEWER, flatten
-from creditweir.operators import bloom
+from creditweir.monitoring import queries as monitoring
+from creditweir.operators import bloom, running
 from creditweir.operators.grouping import aggregate, best_per_key
 from creditweir.operators.joins import broadcast_if_few, look_up
 from creditweir.operators.merge import plan_merge
 from creditweir.operators.running import Running, by_minute, with_running
+from creditweir.plans import queries as batch
 from creditweir.sources import schemas
 from creditweir.sources.inputs import read_table
+from tests.losses import losing_machines
+from tests.support import assert_same_rows, records
 
 
 def final_plan(rows):
@@ -122,3 +126,28 @@ def test_a_filter_on_a_payload_field_does_not_parse_again(spark, sample_dir):
 )
 def test_branches_of_a_report_share_one_scan(spark, sample_dir, query):
     assert final_plan(query(spark, sample_dir)).count("FileScan") == 1
+
+
+def test_the_history_of_ordinary_evaluations_takes_one_shuffle(spark, awkward_dir):
+    plan = final_plan(analytics.evaluation_version_history(spark, awkward_dir))
+    assert plan.count("Exchange") == 1
+
+
+@pytest.mark.parametrize(
+    "query", [analytics.evaluation_version_history, monitoring.late_event_report]
+)
+def test_slicing_the_hot_evaluations_changes_no_row(spark, awkward_dir, monkeypatch, query):
+    unsliced = records(query(spark, awkward_dir))
+    monkeypatch.setattr(running, "_MAX_UNSLICED_ROWS", 5)
+    sliced = query(spark, awkward_dir)
+    assert "_slice" in sliced._jdf.queryExecution().analyzed().toString()
+    assert_same_rows(records(sliced), unsliced)
+
+
+def test_lost_tasks_and_shuffles_change_no_stored_row(spark, awkward_dir):
+    def rebuilt():
+        return records(batch.rebuild_staging_from_raw(spark, awkward_dir).drop("ingested_at"))
+
+    undisturbed = rebuilt()
+    with losing_machines(spark, every=1):
+        assert_same_rows(rebuilt(), undisturbed)
