@@ -9,6 +9,12 @@ from pyspark.sql import SparkSession
 # The folders that this process made up a name for. Nothing else is ever removed.
 _own_folders: set[str] = set()
 
+# On a local disk Hadoop would add a checksum file to each data file. Parquet has its own checksums.
+NO_CHECKSUM_FILES = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
+
 
 class Usage(NamedTuple):
     """A number of files and their total size."""

@@ -6,7 +6,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from creditweir.session import is_local
-from creditweir.sources.folders import Folder
+from creditweir.sources.folders import NO_CHECKSUM_FILES, Folder
 
 _STEP = "step"
 
@@ -65,7 +65,8 @@ class Scratch:
 def _write_and_read(
     spark: SparkSession, rows: DataFrame, path: str, partition_by: str | None = None
 ) -> DataFrame:
-    rows.write.parquet(path, partitionBy=partition_by, compression="zstd")
+    writer = rows.write.options(**NO_CHECKSUM_FILES)
+    writer.parquet(path, partitionBy=partition_by, compression="zstd")
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -18,18 +18,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from creditweir.sources import schemas
-from creditweir.sources.folders import Folder, Usage
+from creditweir.sources.folders import NO_CHECKSUM_FILES, Folder, Usage
 
 logger = logging.getLogger(__name__)
 
 _DAY_COLUMN = "partition_date"
 _NULL_DAY = "__HIVE_DEFAULT_PARTITION__"
 _TARGET_FILE_BYTES = 128 * 2**20
-# On a local disk Hadoop would add a checksum file to each data file. Parquet has its own checksums.
-_NO_CHECKSUM_FILES = {
-    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
-    "fs.file.impl.disable.cache": "true",
-}
 
 
 @dataclass(frozen=True)
@@ -208,7 +203,7 @@ class Table:
             writer = self._clustered(rows, unsplit_days).write.partitionBy(_DAY_COLUMN)
         else:
             writer = rows.write
-        options = _NO_CHECKSUM_FILES | {
+        options = NO_CHECKSUM_FILES | {
             "mapreduce.output.basename": prefix,
             # An id of its own keeps this write from committing what a killed one left behind.
             "mapreduce.job.application.attempt.id": secrets.randbelow(2**31),
