@@ -43,3 +43,26 @@ def follow(
         target.replace(other_days.unionByName(derive(source.read(days, current))), **notes)
     else:
         target.replace(derive(source.read(version=current)), **notes)
+
+
+def follow_rows(target: SnapshotTable, source: SnapshotTable, derive: Derivation) -> None:
+    """Like ``follow``, for a ``derive`` that maps or drops single rows and keeps key and day.
+
+    Days that the source only corrected are not rewritten: the target derives the corrections.
+    """
+    current = source.version()
+    reflected = target.version().notes.get("source_version")
+    if reflected is None:
+        days = {*current.day_folders, *target.days()}
+    elif source.days_changed(reflected, current):
+        days = source.days_rewritten(reflected, current)
+    else:
+        target.annotate(source_version=current.number)
+        return
+
+    if corrections := source.corrections(version=current):
+        corrections = corrections._replace(
+            withdrawn=derive(corrections.withdrawn), added=derive(corrections.added)
+        )
+    rows = derive(source.read(days, current.uncorrected()))
+    target.replace_days(rows, days, corrections, source_version=current.number)

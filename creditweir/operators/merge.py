@@ -1,5 +1,6 @@
 """Conditional upserts: insert new keys, replace outdated rows whole, delete nothing."""
 
+from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -8,9 +9,21 @@ from pyspark.sql import functions as F
 
 from creditweir.operators.bloom import thin
 from creditweir.operators.grouping import aggregate, best_per_key
-from creditweir.operators.joins import look_up
+from creditweir.operators.joins import broadcast_if_few, look_up
 from creditweir.sources.scratch import Scratch
-from creditweir.sources.tables import SnapshotTable, day_name, distinct_days
+from creditweir.sources.tables import (
+    Corrections,
+    SnapshotTable,
+    day_name,
+    distinct_days,
+    on_days,
+    rows_per_day,
+)
+
+# A day is rewritten once its corrections exceed this share of its rows.
+_MAX_CORRECTED_SHARE = 0.2
+# Every read broadcasts the corrected keys. Beyond this many, the most corrected days are rewritten.
+_MAX_CORRECTIONS = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -58,7 +71,7 @@ def plan_merge(table: SnapshotTable, offered: DataFrame, rule: MergeRule) -> Dat
 def apply_merge(
     table: SnapshotTable, changes: DataFrame, rule: MergeRule, **notes: int | None
 ) -> None:
-    """Rewrite the days that the result of ``plan_merge`` touches, and only those."""
+    """Change the days that the result of ``plan_merge`` touches, and only those."""
     days = distinct_days(changes, "explode(touched_days)")
     if not days:
         table.annotate(**notes)
@@ -68,14 +81,19 @@ def apply_merge(
         for action in ("insert", "update")
     )
     replacements = updates.selectExpr("*", "struct(*) AS _row").alias("new")
+    touched = changes.selectExpr(rule.key, "explode(touched_days) AS _day")
+    stored = table.read(days).selectExpr("*", f"{day_name(table.layout.partition_by)} AS _day")
     revised = (
-        table.read(days)
+        thin(stored, touched, [rule.key, "_day"])
+        .drop("_day")
         .alias("old")
         .join(replacements, rule.same_key() & F.expr(rule.replaces), "left")
-        .selectExpr("coalesce(new._row, struct(old.*)) AS _row")
-        .select("_row.*")
+        .selectExpr("struct(old.*) AS _before", "coalesce(new._row, struct(old.*)) AS _after")
     )
-    table.replace_days(revised.unionByName(inserts), days, **notes)
+    with Scratch(table.spark) as scratch:
+        revised = scratch.materialize(revised)
+        added = revised.select("_after.*").unionByName(inserts)
+        _exchange_rows(table, rule.key, revised.select("_before.*"), added, **notes)
 
 
 def merge_with_changes(
@@ -107,13 +125,52 @@ def keep_one_per_key(
 ) -> None:
     """Reduce each repeated key, null included, to its row of greatest ``rank``.
 
-    Only the days that hold such keys are rewritten.
+    Only the days that hold such keys change.
     """
     copies = aggregate(table.read(), [key], copies="count(*)")
     with Scratch(table.spark) as scratch:
         repeated = scratch.materialize(copies.where("copies > 1").select(key))
         rivals = look_up(thin(table.read(), repeated, [key]), repeated, [key], "left_semi")
         rivals = scratch.materialize(rivals)
-        days = distinct_days(rivals, day_name(table.layout.partition_by))
-        single = look_up(table.read(days), repeated, [key], "left_anti")
-        table.replace_days(single.unionByName(best_per_key(rivals, [key], rank)), days, **notes)
+        _exchange_rows(table, key, rivals, best_per_key(rivals, [key], rank), **notes)
+
+
+def _exchange_rows(
+    table: SnapshotTable, key: str, withdrawn: DataFrame, added: DataFrame, **notes: int | None
+) -> None:
+    """Take rows out and put others in. Days that change much are rewritten, the rest corrected.
+
+    ``withdrawn`` must hold every stored row that shares key and day with a row of either kind.
+    """
+    column = table.layout.partition_by
+    changed = rows_per_day(withdrawn.unionByName(added), column)
+    pending = Counter(table.version().corrected_days) + Counter(changed)
+    corrected = _worth_correcting(table, pending)
+    rewritten = pending.keys() - corrected.keys()
+    is_corrected, is_rewritten = on_days(column, corrected), on_days(column, rewritten)
+
+    leaving = broadcast_if_few(
+        withdrawn.where(is_rewritten), sum(changed.get(day, 0) for day in rewritten)
+    )
+    rows = table.without(table.read(rewritten), leaving, key).unionByName(added.where(is_rewritten))
+
+    # All tasks pick out the new corrections, however few then write them.
+    withdrawn, added = (new.where(is_corrected).hint("rebalance") for new in (withdrawn, added))
+    if earlier := table.corrections(corrected):
+        added = added.unionByName(table.without(earlier.added, F.broadcast(withdrawn), key))
+        withdrawn = withdrawn.unionByName(earlier.withdrawn)
+    is_news = corrected.keys() & changed.keys()
+    corrections = Corrections(key, withdrawn, added, corrected) if is_news else None
+    table.replace_days(rows, rewritten, corrections, **notes)
+
+
+def _worth_correcting(table: SnapshotTable, pending: dict[str, int]) -> dict[str, int]:
+    """Of the numbers of changed rows by day, those too small to rewrite the day for."""
+    stored = table.read(pending, table.version().uncorrected())
+    sizes = rows_per_day(stored, table.layout.partition_by)
+    chosen, room = {}, _MAX_CORRECTIONS
+    for share, day in sorted((pending[day] / size, day) for day, size in sizes.items()):
+        if share <= _MAX_CORRECTED_SHARE and pending[day] <= room:
+            chosen[day] = pending[day]
+            room -= pending[day]
+    return chosen

@@ -15,7 +15,7 @@ from creditweir.functions.evaluation import (
     VOLUMES,
 )
 from creditweir.operators.grouping import aggregate, named
-from creditweir.operators.incremental import Derivation, follow
+from creditweir.operators.incremental import Derivation, follow, follow_rows
 from creditweir.session import concurrently
 from creditweir.sources import schemas
 from creditweir.sources.tables import Layout, SnapshotTable
@@ -101,7 +101,7 @@ def update_analytics(warehouse: Warehouse) -> None:
     """Bring the analytics layer up to date, reading only the days of staging that changed."""
     concurrently(
         warehouse.spark,
-        partial(follow, warehouse.detail, warehouse.staging, detail_rows),
+        partial(follow_rows, warehouse.detail, warehouse.staging, detail_rows),
         partial(follow, warehouse.daily, warehouse.staging, daily_rows, "reference_date"),
         partial(_update_kpis, warehouse),
     )
@@ -110,8 +110,8 @@ def update_analytics(warehouse: Warehouse) -> None:
 def update_ml(warehouse: Warehouse) -> None:
     """Bring the ML layer up to date, reading only the days of staging that changed."""
     tables, features = warehouse.tables(), warehouse.features
-    follow(features, warehouse.staging, feature_rows)
-    updates = [partial(follow, tables[n], features, derive) for n, derive in _FROM_FEATURES.items()]
+    follow_rows(features, warehouse.staging, feature_rows)
+    updates = [partial(follow_rows, tables[n], features, f) for n, f in _FROM_FEATURES.items()]
     concurrently(warehouse.spark, *updates)
 
 

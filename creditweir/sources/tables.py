@@ -3,6 +3,9 @@
 Overwriting a Parquet folder destroys it first. Here Spark writes to a new folder, and a small
 version file, published last, says which folder holds each day. A write that fails leaves the
 table as it was. Each table has one writer at a time.
+
+Late events change a few rows of nearly every day. Those changes can be kept in one small table of
+corrections, which reads join with the days' files.
 """
 
 import json
@@ -10,13 +13,15 @@ import logging
 import secrets
 import uuid
 from collections.abc import Collection
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from creditweir.session import concurrently
 from creditweir.sources import schemas
 from creditweir.sources.folders import NO_CHECKSUM_FILES, Folder, Usage
 
@@ -25,6 +30,8 @@ logger = logging.getLogger(__name__)
 _DAY_COLUMN = "partition_date"
 _NULL_DAY = "__HIVE_DEFAULT_PARTITION__"
 _TARGET_FILE_BYTES = 128 * 2**20
+_FILE_OPTIONS = NO_CHECKSUM_FILES | {"compression": "zstd"}
+_CORRECTIONS_PER_FILE = 50_000
 
 
 @dataclass(frozen=True)
@@ -45,12 +52,34 @@ class Layout:
 
 @dataclass(frozen=True)
 class Version:
-    """One published state of a table. Number 0 stands for a table that was never written."""
+    """One published state of a table. Number 0 stands for a table that was never written.
+
+    ``corrected_days`` counts each day's corrections. A count only grows until the day is rewritten.
+    """
 
     number: int = 0
     folder: str | None = None
     day_folders: dict[str, str] = field(default_factory=dict)
     notes: dict[str, int | None] = field(default_factory=dict)
+    corrected_days: dict[str, int] = field(default_factory=dict)
+    correction_folder: str | None = None
+    correction_key: str | None = None
+
+    def uncorrected(self) -> "Version":
+        """The state that the days' own files hold."""
+        return replace(self, corrected_days={})
+
+
+class Corrections(NamedTuple):
+    """The rows taken out of some days and those put in, with their joint number for each day.
+
+    A row of a day's files no longer counts if any of these rows has its ``key`` and its day.
+    """
+
+    key: str
+    withdrawn: DataFrame
+    added: DataFrame
+    per_day: dict[str, int]
 
 
 def day_name(column: str) -> str:
@@ -58,6 +87,11 @@ def day_name(column: str) -> str:
     return f"coalesce(string(to_date({column})), '{_NULL_DAY}')"
 
 
+def on_days(column: str, days: Collection[str]) -> str:
+    """A condition for a timestamp or date to belong to one of the named days."""
+    return f"{day_name(column)} IN ({', '.join(map(repr, sorted(days)))})" if days else "false"
+
+
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty table that the optimizer knows to be empty, so that joins with it fall away."""
     return spark.range(0).limit(0).to(schema)
@@ -68,6 +102,12 @@ def distinct_days(rows: DataFrame, day: str) -> set[str]:
     return {row[0] for row in rows.selectExpr(day).distinct().collect()}
 
 
+def rows_per_day(rows: DataFrame, column: str) -> dict[str, int]:
+    """How many rows each day of a timestamp or date column has, by the day's name."""
+    counts = rows.groupBy(F.to_date(column).alias("day")).count()
+    return dict(counts.selectExpr(day_name("day"), "count").collect())
+
+
 class Table:
     """What logs and snapshots share: reading, creating and replacing as a whole."""
 
@@ -91,7 +131,8 @@ class Table:
 
     def days(self) -> list[str]:
         """The names of the days that hold rows, oldest first."""
-        return sorted(self._day_places(self.version()))
+        version = self.version()
+        return sorted({*self._day_places(version), *version.corrected_days})
 
     def read(
         self, days: Collection[str] | None = None, version: Version | None = None
@@ -100,7 +141,7 @@ class Table:
         return self._read(self._places(version or self.version(), days))
 
     def read_dates(self, first: date, last: date) -> DataFrame:
-        """The rows of the UTC dates from ``first`` to ``last``, from those days' files alone."""
+        """The rows of the UTC dates from ``first`` to ``last``. No other day is opened."""
         if not self.layout.partition_by:
             raise ValueError(f"{self.path} is not partitioned by day")
         return self.read({day for day in self.days() if str(first) <= day <= str(last)})
@@ -148,6 +189,7 @@ class Table:
         kept = [self.version(n) for n in range(max(current - keep_versions, 1), current + 1)]
         live = {(day, home) for version in kept for day, home in version.day_folders.items()}
         whole, homes = {version.folder for version in kept}, {home for _, home in live}
+        whole |= {version.correction_folder for version in kept if version.corrected_days}
         unused = []
         for folder in self._home.names("v[0-9]*"):
             if folder in whole or int(folder[1:].partition("-")[0]) > current:
@@ -203,7 +245,7 @@ class Table:
             writer = self._clustered(rows, unsplit_days).write.partitionBy(_DAY_COLUMN)
         else:
             writer = rows.write
-        options = NO_CHECKSUM_FILES | {
+        options = _FILE_OPTIONS | {
             "mapreduce.output.basename": prefix,
             # An id of its own keeps this write from committing what a killed one left behind.
             "mapreduce.job.application.attempt.id": secrets.randbelow(2**31),
@@ -291,30 +333,110 @@ class LogTable(Table):
 
 
 class SnapshotTable(Table):
-    """A table whose rows change. A change rewrites the days that it touches."""
+    """A table whose rows change. A change rewrites the days that it touches, or corrects them."""
 
-    def replace_days(self, rows: DataFrame, days: Collection[str], **notes: int | None) -> None:
-        """Make ``rows`` the content of the given days. Those that get no rows disappear."""
+    def read(
+        self, days: Collection[str] | None = None, version: Version | None = None
+    ) -> DataFrame:
+        """The rows of the given days, by default all, with their corrections applied."""
+        version = version or self.version()
+        stored, corrections = super().read(days, version), self.corrections(days, version)
+        if not corrections:
+            return stored
+        outdated = F.broadcast(corrections.withdrawn.union(corrections.added))
+        return self.without(stored, outdated, corrections.key).union(corrections.added)
+
+    def corrections(
+        self, days: Collection[str] | None = None, version: Version | None = None
+    ) -> Corrections | None:
+        """The corrections to the given days, by default to all, if there are any."""
+        version = version or self.version()
+        per_day = {d: n for d, n in version.corrected_days.items() if days is None or d in days}
+        if not per_day:
+            return None
+        schema = schemas.struct(self.layout.schema, _withdrawn="boolean")
+        rows = self._read([version.correction_folder], schema)
+        rows = rows.where(on_days(self.layout.partition_by, per_day))
+        withdrawn, added = (
+            rows.where(kind).drop("_withdrawn") for kind in ("_withdrawn", "NOT _withdrawn")
+        )
+        return Corrections(version.correction_key, withdrawn, added, per_day)
+
+    def without(self, rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
+        """The rows that share ``key`` and day with none of the others; nulls match each other."""
+        day = f"to_date({self.layout.partition_by})"
+        taken = others.selectExpr(f"{key} AS _key", f"{day} AS _date")
+        return rows.join(taken, F.expr(f"{key} <=> _key AND {day} <=> _date"), "left_anti")
+
+    def replace_days(
+        self,
+        rows: DataFrame,
+        days: Collection[str],
+        corrections: Corrections | None = None,
+        **notes: int | None,
+    ) -> None:
+        """Make ``rows`` the content of the given days. Those that get no rows disappear.
+
+        Other days keep their corrections, unless ``corrections`` take the place of them all. These
+        must be few enough to broadcast their keys.
+        """
         current = self.version()
-        folder = self._write(rows, self._new_folder(current.number + 1)) if days else None
+        number = current.number + 1
+        folder, corrected = concurrently(
+            self.spark,
+            lambda: self._write(rows, self._new_folder(number)) if days else None,
+            lambda: self._with_corrections(current, days, corrections),
+        )
         written = self._list_days(folder)
         if strays := written.keys() - set(days):
             raise ValueError(f"rows lie outside the days to replace: {sorted(strays)}")
         kept = {day: home for day, home in current.day_folders.items() if day not in days}
         logger.info("%s: %d days written, %d kept", self.path, len(written), len(kept))
-        self._publish(Version(current.number + 1, folder, kept | written, notes))
+        homes = kept | written
+        self._publish(
+            replace(corrected, number=number, folder=folder, day_folders=homes, notes=notes)
+        )
 
     def annotate(self, **notes: int | None) -> None:
         """Change the notes and keep the rows."""
         current = self.version()
         if notes != current.notes:
-            self._publish(Version(current.number + 1, current.folder, current.day_folders, notes))
+            self._publish(replace(current, number=current.number + 1, notes=notes))
 
-    def days_changed(self, since: int, until: Version) -> set[str]:
+    def days_rewritten(self, since: int, until: Version) -> set[str]:
         """The days that were written or emptied after version number ``since``."""
         before = self.version(since).day_folders
         return {day for day, _ in before.items() ^ until.day_folders.items()}
 
+    def days_changed(self, since: int, until: Version) -> set[str]:
+        """The days that were written, emptied or corrected after version number ``since``."""
+        before = self.version(since).corrected_days
+        corrected = {day for day, _ in before.items() ^ until.corrected_days.items()}
+        return corrected | self.days_rewritten(since, until)
+
+    def _with_corrections(
+        self, current: Version, rewritten: Collection[str], corrections: Corrections | None
+    ) -> Version:
+        """Write the given corrections, or else keep those of the days that are not rewritten."""
+        if not corrections:
+            kept = {d: n for d, n in current.corrected_days.items() if d not in rewritten}
+            return replace(current, corrected_days=kept)
+        names, folder = self.layout.schema.names, self._new_folder(current.number + 1)
+        (
+            corrections.withdrawn.selectExpr(*names, "true AS _withdrawn")
+            .union(corrections.added.selectExpr(*names, "false"))
+            .coalesce(1 + sum(corrections.per_day.values()) // _CORRECTIONS_PER_FILE)
+            .sortWithinPartitions(F.to_date(self.layout.partition_by), *self.layout.cluster_by)
+            .write.options(**_FILE_OPTIONS)
+            .parquet(f"{self.path}/{folder}")
+        )
+        return replace(
+            current,
+            corrected_days=corrections.per_day,
+            correction_folder=folder,
+            correction_key=corrections.key,
+        )
+
 
 def _version_file(number: int) -> str:
     return f"_version-{number:010d}.json"

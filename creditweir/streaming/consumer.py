@@ -45,7 +45,7 @@ def consume_day_by_day(warehouse: Warehouse, deliveries: DataFrame) -> None:
     inbox = Folder(warehouse.spark, f"{warehouse.root}/inbox")
     waiting = inbox.new_name("deliveries")
     by_day = deliveries.selectExpr("*", "to_date(received_at) AS day").hint("rebalance", "day")
-    by_day.write.parquet(f"{inbox.path}/{waiting}", partitionBy="day")
+    by_day.write.parquet(f"{inbox.path}/{waiting}", partitionBy="day", compression="zstd")
     inbox.make(f"push_deliveries.parquet/{waiting}")
     with running(standing_consumer(warehouse, inbox.path), _REPLAY_POLL_SECONDS) as query:
         for day in inbox.names(f"{waiting}/day=*"):
