@@ -48,7 +48,8 @@ def follow(
 def follow_rows(target: SnapshotTable, source: SnapshotTable, derive: Derivation) -> None:
     """Like ``follow``, for a ``derive`` that maps or drops single rows and keeps key and day.
 
-    Days that the source only corrected are not rewritten: the target derives the corrections.
+    Days that the source only corrected are not rewritten: the target derives the corrections. Of
+    the others, only those that the source spreads over several files are shuffled.
     """
     current = source.version()
     reflected = target.version().notes.get("source_version")
@@ -64,5 +65,6 @@ def follow_rows(target: SnapshotTable, source: SnapshotTable, derive: Derivation
         corrections = corrections._replace(
             withdrawn=derive(corrections.withdrawn), added=derive(corrections.added)
         )
-    rows = derive(source.read(days, current.uncorrected()))
-    target.replace_days(rows, days, corrections, source_version=current.number)
+    whole, stored = source.days_in_one_file(days), current.uncorrected()
+    spread, gathered = (derive(source.read(some, stored)) for some in (days - whole, whole))
+    target.replace_days(spread, days, corrections, gathered, source_version=current.number)

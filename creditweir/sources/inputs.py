@@ -80,7 +80,8 @@ def load_base_tables(
             rows = read_table(warehouse.spark, data_dir, source)
             if afresh:
                 table.create()
-            table.replace(rows)
+            # The derived tables take a day that staging holds in one file without a shuffle.
+            table.replace(rows, table.light_days(rows) if table is warehouse.staging else ())
 
     tables = warehouse.base_tables()
     wanted = {source: name for source, name in BASE_TABLES.items() if name in names or not names}

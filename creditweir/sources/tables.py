@@ -32,6 +32,7 @@ _NULL_DAY = "__HIVE_DEFAULT_PARTITION__"
 _TARGET_FILE_BYTES = 128 * 2**20
 _FILE_OPTIONS = NO_CHECKSUM_FILES | {"compression": "zstd"}
 _CORRECTIONS_PER_FILE = 50_000
+_MAX_LIGHT_DAY_ROWS = 500_000
 
 
 @dataclass(frozen=True)
@@ -151,20 +152,35 @@ class Table:
         schema = schemas.struct(self.layout.schema, digest="string")
         return self._read(self._places(self.version()), schema)
 
-    def usage(self) -> dict[str, Usage]:
-        """The data files of each day."""
+    def usage(self, days: Collection[str] | None = None) -> dict[str, Usage]:
+        """The data files of each of the given days, by default all."""
         places = self._day_places(self.version())
-        return {day: self._home.usage(*names) for day, names in places.items()}
+        return {d: self._home.usage(*places[d]) for d in places if days is None or d in days}
+
+    def days_in_one_file(self, days: Collection[str]) -> set[str]:
+        """Those of the given days that lie in a single file, small enough for one task to read."""
+        usage = self.usage(days).items()
+        return {day for day, used in usage if used.files == 1 and used.bytes < _TARGET_FILE_BYTES}
+
+    def light_days(self, rows: DataFrame) -> set[str]:
+        """The days on which the given rows are few enough for one task to write."""
+        counts = rows_per_day(rows, self.layout.partition_by)
+        return {day for day, count in counts.items() if count <= _MAX_LIGHT_DAY_ROWS}
 
     def create(self) -> None:
         """Start the table afresh, without rows."""
         number = self._current_number() + 1
         self._publish(Version(number, self._new_folder(number)))
 
-    def replace(self, rows: DataFrame, **notes: int | None) -> None:
-        """Make ``rows`` the table's content. ``notes`` are published together with them."""
+    def replace(
+        self, rows: DataFrame, unsplit_days: Collection[str] = (), **notes: int | None
+    ) -> None:
+        """Make ``rows`` the table's content. ``notes`` are published together with them.
+
+        Each of the ``unsplit_days`` gets a single file.
+        """
         number = self._current_number() + 1
-        folder = self._write(rows, self._new_folder(number))
+        folder = self._write(rows, self._new_folder(number), unsplit_days=unsplit_days)
         self._publish(Version(number, folder, self._list_days(folder), notes))
 
     def seed(self, rows: DataFrame, **notes: int | None) -> None:
@@ -235,16 +251,26 @@ class Table:
         return self.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True, **options)
 
     def _write(
-        self, rows: DataFrame, folder: str, prefix: str = "part", unsplit_days: Collection[str] = ()
+        self,
+        rows: DataFrame,
+        folder: str,
+        prefix: str = "part",
+        unsplit_days: Collection[str] = (),
+        gathered: DataFrame | None = None,
     ) -> str:
         """Add the rows to a folder, in files whose names begin with ``prefix``."""
         layout = self.layout
         digest = [f"{layout.digest} AS digest"] if layout.digest else []
-        rows = rows.selectExpr(*layout.schema.names, *digest)
+        stored = [*layout.schema.names, *digest]
         if layout.partition_by:
-            writer = self._clustered(rows, unsplit_days).write.partitionBy(_DAY_COLUMN)
+            stored.append(f"to_date({layout.partition_by}) AS {_DAY_COLUMN}")
+            rows = self._in_ranges(rows.selectExpr(*stored), unsplit_days)
+            if gathered is not None:
+                rows = rows.union(gathered.selectExpr(*stored))
+            rows = rows.sortWithinPartitions(_DAY_COLUMN, *layout.cluster_by)
+            writer = rows.write.partitionBy(_DAY_COLUMN)
         else:
-            writer = rows.write
+            writer = rows.selectExpr(*stored).write
         options = _FILE_OPTIONS | {
             "mapreduce.output.basename": prefix,
             # An id of its own keeps this write from committing what a killed one left behind.
@@ -253,26 +279,22 @@ class Table:
         writer.options(**options).parquet(f"{self.path}/{folder}", mode="append")
         return folder
 
-    def _clustered(self, rows: DataFrame, unsplit_days: Collection[str]) -> DataFrame:
-        """Sort across tasks, so that the files of a heavy day cover separate ranges.
+    def _in_ranges(self, rows: DataFrame, unsplit_days: Collection[str]) -> DataFrame:
+        """Deal the rows to tasks, so that the files of a heavy day cover separate ranges.
 
         Days are taken in hashed order, or one task would open the files of all the light old ones.
         Rows that agree in all cluster columns are split by the partition that they come from.
         Unlike a random salt, that is the same when a lost task runs again.
         """
-        layout = self.layout
-        rows = rows.selectExpr("*", f"to_date({layout.partition_by}) AS {_DAY_COLUMN}")
-        if not layout.inherits_order:
-            ranges = [*layout.cluster_by, "_origin"]
-            if unsplit_days:
-                may_split = ~F.expr(day_name(_DAY_COLUMN)).isin(*unsplit_days)
-                ranges = [F.when(may_split, F.col(name)) for name in ranges]
-            rows = (
-                rows.selectExpr("*", "spark_partition_id() AS _origin")
-                .repartitionByRange(F.xxhash64(_DAY_COLUMN), *ranges)
-                .drop("_origin")
-            )
-        return rows.sortWithinPartitions(_DAY_COLUMN, *layout.cluster_by)
+        if self.layout.inherits_order:
+            return rows
+        is_whole = f"{on_days(_DAY_COLUMN, unsplit_days)} AS _whole"
+        ranges = [F.expr(f"if(_whole, NULL, {n})") for n in (*self.layout.cluster_by, "_origin")]
+        return (
+            rows.selectExpr("*", "spark_partition_id() AS _origin", is_whole)
+            .repartitionByRange(F.xxhash64(_DAY_COLUMN), *ranges)
+            .drop("_origin", "_whole")
+        )
 
     def _publish(self, version: Version) -> None:
         self._home.publish_text(_version_file(version.number), json.dumps(asdict(version)))
@@ -373,18 +395,21 @@ class SnapshotTable(Table):
         rows: DataFrame,
         days: Collection[str],
         corrections: Corrections | None = None,
+        gathered: DataFrame | None = None,
         **notes: int | None,
     ) -> None:
         """Make ``rows`` the content of the given days. Those that get no rows disappear.
 
         Other days keep their corrections, unless ``corrections`` take the place of them all. These
-        must be few enough to broadcast their keys.
+        must be few enough to broadcast their keys. ``gathered`` are further rows, of days that each
+        lie within one partition already. They are sorted there and need no shuffle.
         """
         current = self.version()
         number = current.number + 1
-        folder, corrected = concurrently(
+        folder = self._new_folder(number) if days else None
+        _, corrected = concurrently(
             self.spark,
-            lambda: self._write(rows, self._new_folder(number)) if days else None,
+            lambda: folder and self._write(rows, folder, gathered=gathered),
             lambda: self._with_corrections(current, days, corrections),
         )
         written = self._list_days(folder)

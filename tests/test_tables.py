@@ -7,14 +7,16 @@ import pytest
 
 from creditweir import Warehouse
 from creditweir.monitoring.queries import audit_reconciliation
+from creditweir.plans.layers import update_derived
 from creditweir.plans.queries import create_base_tables, merge_change_feed
-from creditweir.sources import folders, schemas, scratch
+from creditweir.sources import folders, schemas, scratch, tables
 from creditweir.sources.folders import Folder
+from creditweir.sources.inputs import load_base_tables
 from creditweir.sources.tables import Layout, LogTable, SnapshotTable
 from creditweir.streaming.queries import stream_error_rate
 from tests.made_up import at
 from tests.statements import SQL
-from tests.support import assert_same_rows, frame, records, run_sql
+from tests.support import add_rows, assert_same_rows, frame, records, run_sql
 
 EVENTS = schemas.struct(name="string", happened_at="timestamp")
 LAYOUT = Layout(EVENTS, "happened_at", ("name",))
@@ -61,6 +63,35 @@ def test_a_heavy_day_is_split_into_files_of_separate_ranges(spark, table, settin
     assert sum(stored, []) == sorted(sum(stored, []))
 
 
+def test_derived_tables_shuffle_only_the_heavy_days(spark, tmp_path, settings, monkeypatch):
+    def counting(rows, *ranges):
+        shuffled.append(rows.count())
+        return by_range(rows, *ranges)
+
+    def statuses(table, day):
+        found = [file for file in files(table) if file.parent.name.endswith(day)]
+        return sorted(pq.ParquetFile(file).read()["status"].to_pylist() for file in found)
+
+    settings("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    monkeypatch.setattr(tables, "_MAX_LIGHT_DAY_ROWS", 300, raising=False)
+    staged = [
+        {"document": str(n), "status": str(n % 7), "update_timestamp": at(days=1 + (n >= 300))}
+        for n in range(700)
+    ]
+    warehouse = Warehouse(spark, f"{tmp_path}/out")
+    load_base_tables(warehouse, add_rows(tmp_path / "in", staged_evaluations=staged), "staging")
+    frames, shuffled = type(spark.range(0)), []
+    by_range = frames.repartitionByRange
+    monkeypatch.setattr(frames, "repartitionByRange", counting)
+    update_derived(warehouse)
+
+    assert shuffled == [400, 400, 400]
+    for table in (warehouse.detail, warehouse.features):
+        assert statuses(table, "04-01") == [sorted(row["status"] for row in staged[:300])]
+        heavy = statuses(table, "04-02")
+        assert len(heavy) > 1 and sum(heavy, []) == sorted(row["status"] for row in staged[300:])
+
+
 def test_a_range_of_dates_opens_only_its_days(table):
     rows = table.read_dates(date(2025, 4, 2), date(9999, 1, 1))
     assert names(rows) == "d" and len(rows.inputFiles()) == 1
