@@ -12,8 +12,10 @@ from creditweir.events.versions import (
     newest_per_evaluation,
 )
 from creditweir.functions.evaluation import AVERAGES, VOLUMES
+from creditweir.operators.bloom import thin
 from creditweir.operators.grouping import aggregate
 from creditweir.operators.incremental import follow
+from creditweir.operators.joins import unseen
 from creditweir.operators.merge import merge_into, merge_with_changes
 from creditweir.plans.layers import DAILY_GROUP, daily_rows
 from creditweir.sources import schemas
@@ -35,9 +37,12 @@ def merge_raw(staging: SnapshotTable, raw: DataFrame) -> None:
 
 
 def change_feed(raw: DataFrame, staging: DataFrame) -> DataFrame:
-    """What merging the log would do to each stored row that it has a version for."""
+    """What merging the log would do to each stored row that it has a version for.
+
+    Staging is only scanned. Of its rows, little more than those with an id in the log are shuffled.
+    """
     new = materialize(newest_in_raw(raw, ALL_FIELDS)).alias("new")
-    old = staging.alias("old")
+    old = thin(staging, new, ["evaluation_id"]).alias("old")
     differing = ", ".join(f"if(old.{name} <=> new.{name}, NULL, '{name}')" for name in ALL_FIELDS)
     # An outer join could not split a hot stored id, so matches and inserts are joined apart.
     matched = old.join(new, STRICTLY_NEWER.same_key()).selectExpr(
@@ -49,8 +54,7 @@ def change_feed(raw: DataFrame, staging: DataFrame) -> DataFrame:
         "new.update_timestamp AS new_update_timestamp",
         f"if({STRICTLY_NEWER.replaces}, concat_ws(',', {differing}), NULL) AS changed_columns",
     )
-    stored_ids = staging.select("evaluation_id").distinct()
-    inserted = new.join(stored_ids, "evaluation_id", "left_anti").selectExpr(
+    inserted = unseen(new, staging, "evaluation_id").selectExpr(
         "evaluation_id",
         "'insert' AS merge_action",
         "status AS new_status",

@@ -13,10 +13,12 @@ from creditweir.operators.joins import broadcast_if_few, look_up
 from creditweir.operators.merge import plan_merge
 from creditweir.operators.running import Running, by_minute, with_running
 from creditweir.plans import queries as batch
+from creditweir.plans.staging import change_feed
 from creditweir.sources import schemas
 from creditweir.sources.inputs import read_table
 from tests.losses import losing_machines
-from tests.support import assert_same_rows, records
+from tests.made_up import START, raw_row
+from tests.support import assert_same_rows, frame, records
 
 
 def final_plan(rows):
@@ -94,6 +96,15 @@ def test_a_batch_meets_the_stored_tables_without_shuffling_them(spark, settings,
         assert 0 < shuffled_rows(new) < 6000
 
 
+def test_the_change_feed_shuffles_only_stored_rows_that_the_log_names(spark, settings):
+    settings("spark.sql.autoBroadcastJoinThreshold", "-1")
+    stored = spark.range(200_000).selectExpr("string(id) AS evaluation_id").to(schemas.STAGING)
+    raw = [raw_row(str(n), START, evaluation_id=str(n)) for n in range(-20, 80)]
+    feed = change_feed(frame(spark, raw, schemas.RAW), stored)
+    assert dict(feed.groupBy("merge_action").count().collect()) == {"insert": 20, "keep": 80}
+    assert 0 < shuffled_rows(feed) < 1000
+
+
 def test_a_crowded_filter_still_passes_every_wanted_key(spark, monkeypatch):
     monkeypatch.setattr(bloom, "_WORDS", 200)
     keys = spark.range(20_000).selectExpr("string(nullif(id, 0)) AS key", "id < 1000 AS wanted")
