Scan staging once per merge in consume_continuously

Symptom: Every merge read staging three times: its keys, all columns of the touched days, and those days again to count their rows.
Evidence: Over 0.1 GB, up to the end of the fourth instalment, finding and sizing the changes read 6.73 million rows of staging, 2.45 million of them only to count.
Fix: A key's only row is withdrawn by key and day without being read, and a day's size comes from its Parquet footers. Stored rows are fetched only where a key may repeat.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 3270 -> 3184 s, shuffle 4.99 -> 4.62 GB, spill 0.00 -> 0.00 GB, read 15.11 -> 8.64 GB, longest task 11 -> 14 s, peak JVM execution memory of a task 252 -> 285 MB; at 6 GB of input CPU 10398 -> 10151 s, shuffle 30.55 -> 29.72 GB, spill 0.00 -> 0.00 GB, read 93.42 -> 52.76 GB, longest task 34 -> 42 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 3355 -> 2625 s, shuffle 5.01 -> 4.64 GB, spill 0.00 -> 0.00 GB, read 15.06 -> 8.63 GB, longest task 10 -> 13 s, peak JVM execution memory of a task 252 -> 285 MB.

@@ -62,9 +62,7 @@ def follow_rows(target: SnapshotTable, source: SnapshotTable, derive: Derivation
         return
 
     if corrections := source.corrections(version=current):
-        corrections = corrections._replace(
-            withdrawn=derive(corrections.withdrawn), added=derive(corrections.added)
-        )
+        corrections = corrections._replace(added=derive(corrections.added))
     whole, stored = source.days_in_one_file(days), current.uncorrected()
     spread, gathered = (derive(source.read(some, stored)) for some in (days - whole, whole))
     target.replace_days(spread, days, corrections, gathered, source_version=current.number)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from creditweir.operators.bloom import thin
 from creditweir.operators.grouping import aggregate, best_per_key
-from creditweir.operators.joins import broadcast_if_few, look_up
+from creditweir.operators.joins import broadcast_if_few, look_up, matching
 from creditweir.sources.scratch import Scratch
 from creditweir.sources.tables import (
     Corrections,
@@ -47,8 +47,11 @@ def plan_merge(table: SnapshotTable, offered: DataFrame, rule: MergeRule) -> Dat
     """The offered rows, at most one per key, that would change the table.
 
     ``merge_action`` is 'insert' or 'update', and ``touched_days`` names the partitions that the row
-    enters and that the rows it replaces leave. Of the table, only the rule's columns are read,
-    and only the rows that may have an offered key are shuffled.
+    enters and that the rows it replaces leave. ``shares_key`` tells whether the table may then hold
+    the key more than once. If not, ``replaced_at`` is the partition column of the row it replaces.
+
+    Of the table, only the rule's columns are read, and only the rows that may have an offered key
+    are shuffled.
     """
     day_column = table.layout.partition_by
     rivals = thin(table.read(), offered, [rule.key])
@@ -56,12 +59,16 @@ def plan_merge(table: SnapshotTable, offered: DataFrame, rule: MergeRule) -> Dat
         rivals.alias("old").join(offered.alias("new"), rule.same_key()),
         [f"new.{rule.key} AS {rule.key}"],
         _vacated=f"collect_set({day_name('old.' + day_column)}) FILTER (WHERE {rule.replaces})",
+        _rivals="count(*)",
+        replaced_at=f"max(old.{day_column})",
     )
+    matches_nothing = "false" if rule.null_keys_match else f"{rule.key} IS NULL"
     return (
         look_up(offered, matches, [rule.key], "left")
         .where("_vacated IS NULL OR size(_vacated) > 0")
         .selectExpr(
-            "* EXCEPT (_vacated)",
+            "* EXCEPT (_vacated, _rivals)",
+            f"coalesce(_rivals > 1, {matches_nothing}) AS shares_key",
             "if(_vacated IS NULL, 'insert', 'update') AS merge_action",
             f"array_append(coalesce(_vacated, array()), {day_name(day_column)}) AS touched_days",
         )
@@ -71,29 +78,22 @@ def plan_merge(table: SnapshotTable, offered: DataFrame, rule: MergeRule) -> Dat
 def apply_merge(
     table: SnapshotTable, changes: DataFrame, rule: MergeRule, **notes: int | None
 ) -> None:
-    """Change the days that the result of ``plan_merge`` touches, and only those."""
-    days = distinct_days(changes, "explode(touched_days)")
-    if not days:
-        table.annotate(**notes)
-        return
-    inserts, updates = (
-        changes.where(f"merge_action = '{action}'").to(table.layout.schema)
-        for action in ("insert", "update")
-    )
-    replacements = updates.selectExpr("*", "struct(*) AS _row").alias("new")
-    touched = changes.selectExpr(rule.key, "explode(touched_days) AS _day")
-    stored = table.read(days).selectExpr("*", f"{day_name(table.layout.partition_by)} AS _day")
-    revised = (
-        thin(stored, touched, [rule.key, "_day"])
-        .drop("_day")
-        .alias("old")
-        .join(replacements, rule.same_key() & F.expr(rule.replaces), "left")
-        .selectExpr("struct(old.*) AS _before", "coalesce(new._row, struct(old.*)) AS _after")
-    )
+    """Change the days that the result of ``plan_merge`` touches, and only those.
+
+    A key's only row is withdrawn by key and day, unread. Stored rows are looked at again only where
+    they share a key, since some of them may have to stay.
+    """
+    column = table.layout.partition_by
+    added = changes.where("merge_action = 'insert' OR NOT shares_key").to(table.layout.schema)
     with Scratch(table.spark) as scratch:
-        revised = scratch.materialize(revised)
-        added = revised.select("_after.*").unionByName(inserts)
-        _exchange_rows(table, rule.key, revised.select("_before.*"), added, **notes)
+        contested = scratch.materialize(changes.where("merge_action = 'update' OR shares_key"))
+        single, sharing = contested.where("NOT shares_key"), contested.where("shares_key")
+        withdrawn = single.selectExpr(rule.key, f"replaced_at AS {column}")
+        if days := distinct_days(sharing, "explode(touched_days)"):
+            revised = scratch.materialize(_revisions(table, days, sharing, rule))
+            withdrawn = withdrawn.union(revised.select("_before.*"))
+            added = added.unionByName(revised.select("_after.*"))
+        _exchange_rows(table, rule.key, withdrawn, added, **notes)
 
 
 def merge_with_changes(
@@ -135,15 +135,41 @@ def keep_one_per_key(
         _exchange_rows(table, key, rivals, best_per_key(rivals, [key], rank), **notes)
 
 
+def _revisions(
+    table: SnapshotTable, days: set[str], changes: DataFrame, rule: MergeRule
+) -> DataFrame:
+    """The stored rows that share key and day with a change, and what becomes of each."""
+    column = table.layout.partition_by
+    updates = changes.where("merge_action = 'update'").to(table.layout.schema)
+    replacements = updates.selectExpr("*", "struct(*) AS _row").alias("new")
+    touched = changes.selectExpr(rule.key, "explode(touched_days) AS _day")
+    stored = table.read(days).selectExpr("*", f"{day_name(column)} AS _day")
+    return (
+        matching(stored, touched, [rule.key, "_day"])
+        .drop("_day")
+        .alias("old")
+        .join(replacements, rule.same_key() & F.expr(rule.replaces), "left")
+        .selectExpr(
+            f"struct(old.{rule.key}, old.{column}) AS _before",
+            "coalesce(new._row, struct(old.*)) AS _after",
+        )
+    )
+
+
 def _exchange_rows(
     table: SnapshotTable, key: str, withdrawn: DataFrame, added: DataFrame, **notes: int | None
 ) -> None:
     """Take rows out and put others in. Days that change much are rewritten, the rest corrected.
 
-    ``withdrawn`` must hold every stored row that shares key and day with a row of either kind.
+    ``withdrawn`` must name every stored row that shares key and day with a row of either kind. Only
+    its key and partition column are used.
     """
     column = table.layout.partition_by
-    changed = rows_per_day(withdrawn.unionByName(added), column)
+    withdrawn = withdrawn.select(key, column)
+    changed = rows_per_day(withdrawn.union(added.select(key, column)), column)
+    if not changed:
+        table.annotate(**notes)
+        return
     pending = Counter(table.version().corrected_days) + Counter(changed)
     corrected = _worth_correcting(table, pending)
     rewritten = pending.keys() - corrected.keys()
@@ -166,8 +192,7 @@ def _exchange_rows(
 
 def _worth_correcting(table: SnapshotTable, pending: dict[str, int]) -> dict[str, int]:
     """Of the numbers of changed rows by day, those too small to rewrite the day for."""
-    stored = table.read(pending, table.version().uncorrected())
-    sizes = rows_per_day(stored, table.layout.partition_by)
+    sizes = table.rows_in_files(pending)
     chosen, room = {}, _MAX_CORRECTIONS
     for share, day in sorted((pending[day] / size, day) for day, size in sizes.items()):
         if share <= _MAX_CORRECTED_SHARE and pending[day] <= room:

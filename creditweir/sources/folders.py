@@ -81,6 +81,15 @@ class Folder:
         reader = self._apache.parquet.hadoop.ParquetFileReader
         return reader.readFooter(self._files.getConf(), self._at(name)).getBlocks().size()
 
+    def row_count(self, name: str) -> int:
+        """The number of rows in a subfolder's Parquet files, as their footers state it."""
+        reader, conf = self._apache.parquet.hadoop.ParquetFileReader, self._files.getConf()
+        total = 0
+        for file in self.names(f"{name}/*.parquet"):
+            groups = reader.readFooter(conf, self._at(f"{name}/{file}")).getBlocks()
+            total += sum(groups.get(n).getRowCount() for n in range(groups.size()))
+        return total
+
     def uri(self) -> str:
         """The folder's full address, which means the same on every machine."""
         return self._files.makeQualified(self._to_path(self.path)).toUri().toASCIIString()

@@ -15,6 +15,7 @@ import uuid
 from collections.abc import Collection
 from dataclasses import asdict, dataclass, field, replace
 from datetime import date
+from functools import lru_cache
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,6 +34,7 @@ _TARGET_FILE_BYTES = 128 * 2**20
 _FILE_OPTIONS = NO_CHECKSUM_FILES | {"compression": "zstd"}
 _CORRECTIONS_PER_FILE = 50_000
 _MAX_LIGHT_DAY_ROWS = 500_000
+_REMEMBERED_FOLDERS = 10_000
 
 
 @dataclass(frozen=True)
@@ -74,7 +76,8 @@ class Version:
 class Corrections(NamedTuple):
     """The rows taken out of some days and those put in, with their joint number for each day.
 
-    A row of a day's files no longer counts if any of these rows has its ``key`` and its day.
+    A row of a day's files no longer counts if any of these rows has its ``key`` and its day. So
+    ``withdrawn`` has just two columns, the key and the one that partitions the table.
     """
 
     key: str
@@ -357,6 +360,11 @@ class LogTable(Table):
 class SnapshotTable(Table):
     """A table whose rows change. A change rewrites the days that it touches, or corrects them."""
 
+    def __init__(self, spark: SparkSession, path: str, layout: Layout):
+        super().__init__(spark, path, layout)
+        # A published folder never changes, so a stream need not count it again in every batch.
+        self._row_count = lru_cache(_REMEMBERED_FOLDERS)(self._home.row_count)
+
     def read(
         self, days: Collection[str] | None = None, version: Version | None = None
     ) -> DataFrame:
@@ -365,8 +373,14 @@ class SnapshotTable(Table):
         stored, corrections = super().read(days, version), self.corrections(days, version)
         if not corrections:
             return stored
-        outdated = F.broadcast(corrections.withdrawn.union(corrections.added))
-        return self.without(stored, outdated, corrections.key).union(corrections.added)
+        key, withdrawn, added, _ = corrections
+        outdated = F.broadcast(withdrawn.union(added.select(*withdrawn.columns)))
+        return self.without(stored, outdated, key).union(added)
+
+    def rows_in_files(self, days: Collection[str]) -> dict[str, int]:
+        """How many rows the files of each given day hold, corrections aside. No row is read."""
+        homes = self.version().day_folders
+        return {day: self._row_count(_place(day, homes[day])) for day in days if day in homes}
 
     def corrections(
         self, days: Collection[str] | None = None, version: Version | None = None
@@ -377,12 +391,11 @@ class SnapshotTable(Table):
         if not per_day:
             return None
         schema = schemas.struct(self.layout.schema, _withdrawn="boolean")
-        rows = self._read([version.correction_folder], schema)
-        rows = rows.where(on_days(self.layout.partition_by, per_day))
-        withdrawn, added = (
-            rows.where(kind).drop("_withdrawn") for kind in ("_withdrawn", "NOT _withdrawn")
-        )
-        return Corrections(version.correction_key, withdrawn, added, per_day)
+        key, column = version.correction_key, self.layout.partition_by
+        rows = self._read([version.correction_folder], schema).where(on_days(column, per_day))
+        withdrawn = rows.where("_withdrawn").select(key, column)
+        added = rows.where("NOT _withdrawn").drop("_withdrawn")
+        return Corrections(key, withdrawn, added, per_day)
 
     def without(self, rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
         """The rows that share ``key`` and day with none of the others; nulls match each other."""
@@ -448,7 +461,8 @@ class SnapshotTable(Table):
             return replace(current, corrected_days=kept)
         names, folder = self.layout.schema.names, self._new_folder(current.number + 1)
         (
-            corrections.withdrawn.selectExpr(*names, "true AS _withdrawn")
+            corrections.withdrawn.to(self.layout.schema)
+            .selectExpr(*names, "true AS _withdrawn")
             .union(corrections.added.selectExpr(*names, "false"))
             .coalesce(1 + sum(corrections.per_day.values()) // _CORRECTIONS_PER_FILE)
             .sortWithinPartitions(F.to_date(self.layout.partition_by), *self.layout.cluster_by)

@@ -1,6 +1,8 @@
 """Small tables for tests, and comparisons of results."""
 
+import json
 import math
+import tempfile
 import uuid
 from pathlib import Path
 
@@ -44,6 +46,30 @@ def by_key(result, key):
     return keyed
 
 
+def rows_read(spark, action):
+    """How many rows tasks read from files while the action ran, going by Spark's event log."""
+    jvm, context = spark._jvm, spark.sparkContext._jsc.sc()
+    conf = context.getConf()
+    for option in ("compress", "rolling.enabled"):
+        conf.set(f"spark.eventLog.{option}", "false")
+    with tempfile.TemporaryDirectory() as folder:
+        log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+            "events", jvm.scala.Option.empty(), jvm.java.net.URI(Path(folder).as_uri()), conf
+        )
+        log.start()
+        context.listenerBus().waitUntilEmpty()
+        context.addSparkListener(log)
+        try:
+            action()
+            context.listenerBus().waitUntilEmpty()
+        finally:
+            context.removeSparkListener(log)
+            log.stop()
+        events = map(json.loads, Path(folder, "events").read_bytes().splitlines())
+    tasks = (event["Task Metrics"] for event in events if "Task Metrics" in event)
+    return sum(task["Input Metrics"]["Records Read"] for task in tasks)
+
+
 def run_sql(data_dir, sql):
     """The rows that DuckDB computes over the input tables in the folder."""
     with duckdb.connect() as connection:

@@ -7,12 +7,12 @@ import pytest
 
 from creditweir import Warehouse
 from creditweir.events.versions import STRICTLY_NEWER
-from creditweir.operators import merge
+from creditweir.operators import bloom, merge
 from creditweir.operators.merge import keep_one_per_key, merge_into
 from creditweir.plans.layers import derived_rows, update_derived
 from creditweir.sources import schemas
 from tests.made_up import START, at
-from tests.support import assert_same_rows, frame, records
+from tests.support import assert_same_rows, frame, records, rows_read
 
 DAYS = (1, 2, 3, None)
 
@@ -110,3 +110,39 @@ def test_corrections_keep_null_and_repeated_keys_until_asked_to_reduce_them(spar
     keep_one_per_key(table, "evaluation_id", ["source_timestamp"])
     assert_same_rows(records(table.read()), [*HISTORY, row(None, 1, 2), row("a", 2, 9)])
     assert rows_on_disk(table.path) - before < 50
+
+
+def test_a_merge_that_only_corrects_days_scans_them_once(spark, warehouse):
+    changes = [row(f"{day}-0", day, 2) for day in (1, 2, 3)]
+    read = rows_read(spark, lambda: offer(warehouse.staging, *changes))
+    assert len(HISTORY) <= read < 1.25 * len(HISTORY)
+    assert_same_rows(records(warehouse.staging.read()), history_with(*changes))
+
+
+def test_single_repeated_and_null_keys_change_in_one_merge(spark, warehouse, monkeypatch):
+    # So crowded a filter passes rows of other keys too.
+    monkeypatch.setattr(bloom, "_WORDS", 1)
+    monkeypatch.setattr(bloom, "_BITS_PER_KEY", 1)
+    monkeypatch.setattr(merge, "_MAX_CORRECTED_SHARE", 10)
+    table = warehouse.staging
+    twice = [row(f"twice-{n}", 1, source) for n in range(60) for source in (1, 9)]
+    table.replace(frame(spark, [*HISTORY, *twice, row(None, 1)], schemas.STAGING))
+
+    single = [row(f"1-{n}", 1, 5) for n in range(30)]
+    between = [row(f"twice-{n}", 1, 5) for n in range(60)]
+    offer(table, *single, *between, row(None, 1, 5))
+    expected = [*history_with(*single), *between, *twice[1::2], row(None, 1), row(None, 1, 5)]
+    assert_same_rows(records(table.read()), expected)
+
+    version = table.version()
+    offer(table)
+    assert table.version() == version
+
+
+def test_a_corrected_row_leaves_the_training_table_with_its_label(spark, warehouse):
+    labelled = [stored | {"decision_approved": "S"} for stored in HISTORY]
+    warehouse.staging.replace(frame(spark, labelled, schemas.STAGING))
+    offer(warehouse.staging, row("1-0", 1, 2), row("2-0", 3))
+    update_derived(warehouse)
+    assert warehouse.training.read().count() == len(HISTORY) - 2
+    assert_layers_in_step(warehouse)
