Store withdrawn and added corrections apart in consume_continuously

Symptom: Both kinds of correction shared their files, so a read of one kind also read the other and dropped it.
Evidence: Over 0.1 GB, up to the end of the fourth instalment, each of the four row-level derived tables read 145,478 rows to derive its corrections.
Fix: Each kind has a folder of its own. Corrections that are stored together are still read as before.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 3270 -> 3184 s, shuffle 4.99 -> 4.62 GB, spill 0.00 -> 0.00 GB, read 15.11 -> 8.64 GB, longest task 11 -> 14 s, peak JVM execution memory of a task 252 -> 285 MB; at 6 GB of input CPU 10398 -> 10151 s, shuffle 30.55 -> 29.72 GB, spill 0.00 -> 0.00 GB, read 93.42 -> 52.76 GB, longest task 34 -> 42 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 3355 -> 2625 s, shuffle 5.01 -> 4.64 GB, spill 0.00 -> 0.00 GB, read 15.06 -> 8.63 GB, longest task 10 -> 13 s, peak JVM execution memory of a task 252 -> 285 MB.

@@ -392,9 +392,15 @@ class SnapshotTable(Table):
             return None
         schema = schemas.struct(self.layout.schema, _withdrawn="boolean")
         key, column = version.correction_key, self.layout.partition_by
-        rows = self._read([version.correction_folder], schema).where(on_days(column, per_day))
-        withdrawn = rows.where("_withdrawn").select(key, column)
-        added = rows.where("NOT _withdrawn").drop("_withdrawn")
+
+        def of_kind(kind: str) -> DataFrame:
+            own = f"{version.correction_folder}/kind={kind}"
+            # Older tables hold both kinds in the same files.
+            place = own if self._home.contains(own) else version.correction_folder
+            return self._read([place], schema).where(on_days(column, per_day))
+
+        withdrawn = of_kind("withdrawn").where("_withdrawn").select(key, column)
+        added = of_kind("added").where("NOT _withdrawn").drop("_withdrawn")
         return Corrections(key, withdrawn, added, per_day)
 
     def without(self, rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
@@ -460,14 +466,16 @@ class SnapshotTable(Table):
             kept = {d: n for d, n in current.corrected_days.items() if d not in rewritten}
             return replace(current, corrected_days=kept)
         names, folder = self.layout.schema.names, self._new_folder(current.number + 1)
+        day = F.to_date(self.layout.partition_by)
         (
             corrections.withdrawn.to(self.layout.schema)
             .selectExpr(*names, "true AS _withdrawn")
             .union(corrections.added.selectExpr(*names, "false"))
             .coalesce(1 + sum(corrections.per_day.values()) // _CORRECTIONS_PER_FILE)
-            .sortWithinPartitions(F.to_date(self.layout.partition_by), *self.layout.cluster_by)
+            .selectExpr("*", "if(_withdrawn, 'withdrawn', 'added') AS kind")
+            .sortWithinPartitions("kind", day, *self.layout.cluster_by)
             .write.options(**_FILE_OPTIONS)
-            .parquet(f"{self.path}/{folder}")
+            .parquet(f"{self.path}/{folder}", partitionBy="kind")
         )
         return replace(
             current,

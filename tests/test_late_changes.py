@@ -1,5 +1,6 @@
 """A few changes to many stored days: the rows are right, and the days are not written again."""
 
+from dataclasses import replace
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -146,3 +147,20 @@ def test_a_corrected_row_leaves_the_training_table_with_its_label(spark, warehou
     update_derived(warehouse)
     assert warehouse.training.read().count() == len(HISTORY) - 2
     assert_layers_in_step(warehouse)
+
+
+def test_one_kind_of_correction_is_read_without_the_other(spark, warehouse):
+    offer(warehouse.staging, row("1-0", 1, 2), row("2-0", 3), row("new", 3))
+    corrections = warehouse.staging.corrections()
+    assert rows_read(spark, corrections.withdrawn.collect) == 2
+    assert rows_read(spark, corrections.added.collect) == 3
+
+
+def test_corrections_that_share_their_files_are_still_applied(spark, warehouse):
+    table, changes = warehouse.staging, [row("1-0", 1, 2), row("2-0", 3), row(None, None)]
+    offer(table, *changes)
+    version = table.version()
+    both = spark.read.parquet(f"{table.path}/{version.correction_folder}").drop("kind")
+    both.coalesce(1).write.parquet(f"{table.path}/together")
+    rows = table.read(version=replace(version, correction_folder="together"))
+    assert_same_rows(records(rows), history_with(*changes))
