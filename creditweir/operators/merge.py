@@ -15,6 +15,7 @@ from creditweir.sources.tables import (
     Corrections,
     SnapshotTable,
     day_name,
+    days_within,
     distinct_days,
     on_days,
     rows_per_day,
@@ -24,6 +25,8 @@ from creditweir.sources.tables import (
 _MAX_CORRECTED_SHARE = 0.2
 # Every read broadcasts the corrected keys. Beyond this many, the most corrected days are rewritten.
 _MAX_CORRECTIONS = 1_000_000
+# A rewritten day stays in one file up to this size, which is that of a file of corrections.
+_MAX_UNSPLIT_ROWS = 50_000
 
 
 @dataclass(frozen=True)
@@ -187,7 +190,9 @@ def _exchange_rows(
         withdrawn = withdrawn.unionByName(earlier.withdrawn)
     is_news = corrected.keys() & changed.keys()
     corrections = Corrections(key, withdrawn, added, corrected) if is_news else None
-    table.replace_days(rows, rewritten, corrections, **notes)
+    at_most = Counter(table.rows_in_files(rewritten)) + Counter({d: pending[d] for d in rewritten})
+    small = days_within(at_most, _MAX_UNSPLIT_ROWS)
+    table.replace_days(rows, rewritten, corrections, unsplit_days=small, **notes)
 
 
 def _worth_correcting(table: SnapshotTable, pending: dict[str, int]) -> dict[str, int]:

@@ -12,10 +12,10 @@ import json
 import logging
 import secrets
 import uuid
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 from dataclasses import asdict, dataclass, field, replace
 from datetime import date
-from functools import lru_cache
+from functools import lru_cache, partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -86,6 +86,10 @@ class Corrections(NamedTuple):
     per_day: dict[str, int]
 
 
+class AllDays(tuple[str, ...]):
+    """Every day of a write in which none needs splitting, the largest first."""
+
+
 def day_name(column: str) -> str:
     """An expression for the name of the daily partition that a timestamp or date belongs to."""
     return f"coalesce(string(to_date({column})), '{_NULL_DAY}')"
@@ -112,6 +116,12 @@ def rows_per_day(rows: DataFrame, column: str) -> dict[str, int]:
     return dict(counts.selectExpr(day_name("day"), "count").collect())
 
 
+def days_within(counts: Mapping[str, int], most: int) -> Collection[str]:
+    """The days that have ``most`` rows or fewer, as ``AllDays`` if that leaves none out."""
+    days = sorted((day for day in counts if counts[day] <= most), key=lambda d: (-counts[d], d))
+    return AllDays(days) if days and len(days) == len(counts) else days
+
+
 class Table:
     """What logs and snapshots share: reading, creating and replacing as a whole."""
 
@@ -165,10 +175,9 @@ class Table:
         usage = self.usage(days).items()
         return {day for day, used in usage if used.files == 1 and used.bytes < _TARGET_FILE_BYTES}
 
-    def light_days(self, rows: DataFrame) -> set[str]:
+    def light_days(self, rows: DataFrame) -> Collection[str]:
         """The days on which the given rows are few enough for one task to write."""
-        counts = rows_per_day(rows, self.layout.partition_by)
-        return {day for day, count in counts.items() if count <= _MAX_LIGHT_DAY_ROWS}
+        return days_within(rows_per_day(rows, self.layout.partition_by), _MAX_LIGHT_DAY_ROWS)
 
     def create(self) -> None:
         """Start the table afresh, without rows."""
@@ -288,9 +297,17 @@ class Table:
         Days are taken in hashed order, or one task would open the files of all the light old ones.
         Rows that agree in all cluster columns are split by the partition that they come from.
         Unlike a random salt, that is the same when a lost task runs again.
+
+        To find ranges, Spark computes all rows one more time and samples them. Where no day is to
+        be split, the days are instead dealt to the tasks in turn.
         """
         if self.layout.inherits_order:
             return rows
+        if isinstance(unsplit_days, AllDays):
+            tasks = min(len(unsplit_days), int(self.spark.conf.get("spark.sql.shuffle.partitions")))
+            dates = ", ".join(map(_date_literal, unsplit_days))
+            turn = F.expr(f"int(array_position(array({dates}), {_DAY_COLUMN}))")
+            return rows.repartitionById(tasks, turn)
         is_whole = f"{on_days(_DAY_COLUMN, unsplit_days)} AS _whole"
         ranges = [F.expr(f"if(_whole, NULL, {n})") for n in (*self.layout.cluster_by, "_origin")]
         return (
@@ -415,20 +432,23 @@ class SnapshotTable(Table):
         days: Collection[str],
         corrections: Corrections | None = None,
         gathered: DataFrame | None = None,
+        unsplit_days: Collection[str] = (),
         **notes: int | None,
     ) -> None:
         """Make ``rows`` the content of the given days. Those that get no rows disappear.
 
         Other days keep their corrections, unless ``corrections`` take the place of them all. These
         must be few enough to broadcast their keys. ``gathered`` are further rows, of days that each
-        lie within one partition already. They are sorted there and need no shuffle.
+        lie within one partition already. They are sorted there and need no shuffle. Each of the
+        ``unsplit_days`` gets a single file.
         """
         current = self.version()
         number = current.number + 1
         folder = self._new_folder(number) if days else None
+        write = partial(self._write, rows, unsplit_days=unsplit_days, gathered=gathered)
         _, corrected = concurrently(
             self.spark,
-            lambda: folder and self._write(rows, folder, gathered=gathered),
+            lambda: folder and write(folder),
             lambda: self._with_corrections(current, days, corrections),
         )
         written = self._list_days(folder)
@@ -485,6 +505,10 @@ class SnapshotTable(Table):
         )
 
 
+def _date_literal(day: str) -> str:
+    return "date(NULL)" if day == _NULL_DAY else f"DATE '{day}'"
+
+
 def _version_file(number: int) -> str:
     return f"_version-{number:010d}.json"
 

@@ -164,3 +164,12 @@ def test_corrections_that_share_their_files_are_still_applied(spark, warehouse):
     both.coalesce(1).write.parquet(f"{table.path}/together")
     rows = table.read(version=replace(version, correction_folder="together"))
     assert_same_rows(records(rows), history_with(*changes))
+
+
+def test_a_merge_splits_only_the_large_days_that_it_rewrites(warehouse, settings, monkeypatch):
+    settings("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    monkeypatch.setattr(merge, "_MAX_UNSPLIT_ROWS", 120, raising=False)
+    new = [row(f"new-{day}-{n}", day) | {"document": str(n)} for day in (3, 4) for n in range(90)]
+    offer(warehouse.staging, *new)
+    assert warehouse.staging.days_in_one_file(["2025-04-03", "2025-04-04"]) == {"2025-04-04"}
+    assert_same_rows(records(warehouse.staging.read()), history_with(*new))

@@ -16,7 +16,7 @@ from creditweir.sources.tables import Layout, LogTable, SnapshotTable
 from creditweir.streaming.queries import stream_error_rate
 from tests.made_up import at
 from tests.statements import SQL
-from tests.support import add_rows, assert_same_rows, frame, records, run_sql
+from tests.support import add_rows, assert_same_rows, frame, records, rows_read, run_sql
 
 EVENTS = schemas.struct(name="string", happened_at="timestamp")
 LAYOUT = Layout(EVENTS, "happened_at", ("name",))
@@ -92,6 +92,16 @@ def test_derived_tables_shuffle_only_the_heavy_days(spark, tmp_path, settings, m
         assert len(heavy) > 1 and sum(heavy, []) == sorted(row["status"] for row in staged[300:])
 
 
+@pytest.mark.parametrize("days", [[], [None], [1], [None, *range(1, 20)]])
+def test_light_days_are_written_without_sampling_them(spark, table, days):
+    given = {f"{day}-{n}": day for day in days for n in (3, 1, 2)}
+    rows = scratch.materialize(events(spark, **given))
+    light = table.light_days(rows)
+    assert rows_read(spark, lambda: table.replace(rows, light)) == len(given)
+    stored = [pq.ParquetFile(file).read()["name"].to_pylist() for file in files(table)]
+    assert sorted(stored) == sorted([f"{day}-{n}" for n in (1, 2, 3)] for day in days)
+
+
 def test_a_range_of_dates_opens_only_its_days(table):
     rows = table.read_dates(date(2025, 4, 2), date(9999, 1, 1))
     assert names(rows) == "d" and len(rows.inputFiles()) == 1
