@@ -46,6 +46,11 @@ KPI_SUMS = {
     **{f"sum_{name}": f"sum(double({value}))" for name, value in AVERAGED.items()},
     **{f"count_{name}": f"count({value})" for name, value in AVERAGED.items()},
 }
+# Spelled like this, the averages share their aggregates with the sums, which then cost nothing.
+AVERAGES_BESIDE_SUMS = {
+    f"avg_{name}": f"try_divide(sum(double({value})), count({value}))"
+    for name, value in AVERAGED.items()
+}
 KPIS_FROM_SUMS = {
     **{name: f"coalesce(sum({name}), 0)" for name in VOLUMES},
     "approval_rate": "try_divide(sum(total_approved), sum(total_evaluations))",

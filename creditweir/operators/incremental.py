@@ -16,6 +16,7 @@ def follow(
     derive: Derivation,
     day_column: str | None = None,
     also_days: Collection[str] = (),
+    summary: SnapshotTable | None = None,
     **notes: int | None,
 ) -> None:
     """Make ``target`` equal to ``derive(source)``.
@@ -24,25 +25,35 @@ def follow(
     missed. A day of the target must depend on the same day of the source alone. An unpartitioned
     target names its ``day_column``; without one, or from an unpartitioned source, it is rebuilt
     whole. ``also_days`` are recomputed even if the source left them alone.
+
+    A ``summary`` is a table that follows the same source and names each row's day in a column
+    ``day``. If given, ``derive`` gets its rows, and the target goes as far as the summary has come.
     """
-    current = source.version()
+
+    def derived(days: Collection[str] | None = None) -> DataFrame:
+        if summary is None:
+            return derive(source.read(days, current))
+        rows = summary.read()
+        return derive(rows if days is None else rows.where(F.col("day").isin(*days)))
+
+    current = source.version(summary.version().notes["source_version"] if summary else None)
     reflected = target.version().notes.get("source_version")
     notes["source_version"] = current.number
     has_no_days = not source.layout.partition_by
     if reflected is None or (has_no_days and source.version(reflected).folder != current.folder):
-        target.replace(derive(source.read(version=current)), **notes)
+        target.replace(derived(), **notes)
         return
 
     days = source.days_changed(reflected, current).union(also_days)
     if not days:
         target.annotate(**notes)
     elif target.layout.partition_by:
-        target.replace_days(derive(source.read(days, current)), days, **notes)
+        target.replace_days(derived(days), days, **notes)
     elif day_column:
         other_days = target.read().where(~F.expr(day_name(day_column)).isin(*days))
-        target.replace(other_days.unionByName(derive(source.read(days, current))), **notes)
+        target.replace(other_days.unionByName(derived(days)), **notes)
     else:
-        target.replace(derive(source.read(version=current)), **notes)
+        target.replace(derived(), **notes)
 
 
 def follow_rows(target: SnapshotTable, source: SnapshotTable, derive: Derivation) -> None:

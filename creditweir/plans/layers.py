@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from creditweir.functions.evaluation import (
     AVERAGES,
+    AVERAGES_BESIDE_SUMS,
     CALENDAR_FEATURES,
     DURATION_MS,
     KPI_SUMS,
@@ -18,7 +19,7 @@ from creditweir.operators.grouping import aggregate, named
 from creditweir.operators.incremental import Derivation, follow, follow_rows
 from creditweir.session import concurrently
 from creditweir.sources import schemas
-from creditweir.sources.tables import Layout, SnapshotTable
+from creditweir.sources.tables import Layout, SnapshotTable, day_name
 from creditweir.sources.warehouse import Warehouse
 
 _UPDATE_DAY = "to_date(update_timestamp) AS reference_date"
@@ -35,6 +36,9 @@ _COMPUTED_FEATURES = {
     "evaluation_duration_ms": DURATION_MS,
     **CALENDAR_FEATURES,
 }
+# Updates store the sums behind each daily group's averages too. Readers do not see those columns.
+_SUM_COLUMNS = schemas.pick(schemas.DAILY_SUMS, *(name for name in KPI_SUMS if name not in VOLUMES))
+_DAILY_WITH_SUMS = Layout(schemas.struct(schemas.DAILY, _SUM_COLUMNS, day="string"))
 
 
 def detail_rows(staging: DataFrame) -> DataFrame:
@@ -42,9 +46,9 @@ def detail_rows(staging: DataFrame) -> DataFrame:
     return staging.selectExpr("*", f"{DURATION_MS} AS evaluation_duration_ms")
 
 
-def daily_rows(staging: DataFrame) -> DataFrame:
-    """Volumes and averages per update day, issuer, state, city and status."""
-    return aggregate(staging, DAILY_GROUP, **VOLUMES, **AVERAGES)
+def daily_rows(staging: DataFrame, **measures: str) -> DataFrame:
+    """Volumes, averages and any other ``measures`` per update day, issuer, state, city, status."""
+    return aggregate(staging, DAILY_GROUP, **(VOLUMES | AVERAGES | measures))
 
 
 def kpi_row(staging: DataFrame) -> DataFrame:
@@ -102,8 +106,7 @@ def update_analytics(warehouse: Warehouse) -> None:
     concurrently(
         warehouse.spark,
         partial(follow_rows, warehouse.detail, warehouse.staging, detail_rows),
-        partial(follow, warehouse.daily, warehouse.staging, daily_rows, "reference_date"),
-        partial(_update_kpis, warehouse),
+        lambda: _update_kpis(warehouse, _updated_daily(warehouse)),
     )
 
 
@@ -132,14 +135,24 @@ def _replace_all(warehouse: Warehouse, derivations: dict[str, Derivation], rows:
     concurrently(warehouse.spark, *writes)
 
 
-def _update_kpis(warehouse: Warehouse) -> None:
+def _updated_daily(warehouse: Warehouse) -> SnapshotTable:
+    """Bring the daily table up to date, and return it with its sums."""
+    daily = SnapshotTable(warehouse.spark, warehouse.daily.path, _DAILY_WITH_SUMS)
+    lacking_sums = () if "with_sums" in daily.version().notes else warehouse.staging.days()
+    measures = KPI_SUMS | AVERAGES_BESIDE_SUMS | {"day": day_name("update_timestamp")}
+    derive = partial(daily_rows, **measures)
+    follow(daily, warehouse.staging, derive, "reference_date", lacking_sums, with_sums=1)
+    return daily
+
+
+def _update_kpis(warehouse: Warehouse, daily: SnapshotTable) -> None:
     sums = kpi_sums(warehouse)
-    follow(sums, warehouse.staging, _daily_sums, "reference_date")
+    follow(sums, warehouse.staging, _daily_sums, "reference_date", summary=daily)
     follow(warehouse.kpis, sums, _kpi_row_from_sums)
 
 
-def _daily_sums(staging: DataFrame) -> DataFrame:
-    return aggregate(staging, [_UPDATE_DAY], **KPI_SUMS)
+def _daily_sums(daily: DataFrame) -> DataFrame:
+    return aggregate(daily, ["reference_date"], **{name: f"sum({name})" for name in KPI_SUMS})
 
 
 def _kpi_row_from_sums(sums: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from creditweir import Warehouse
 from creditweir.events.versions import STRICTLY_NEWER
 from creditweir.operators import bloom, merge
 from creditweir.operators.merge import keep_one_per_key, merge_into
-from creditweir.plans.layers import derived_rows, update_derived
+from creditweir.plans.layers import daily_rows, derived_rows, update_analytics, update_derived
 from creditweir.sources import schemas
 from tests.made_up import START, at
 from tests.support import assert_same_rows, frame, records, rows_read
@@ -173,3 +173,37 @@ def test_a_merge_splits_only_the_large_days_that_it_rewrites(warehouse, settings
     offer(warehouse.staging, *new)
     assert warehouse.staging.days_in_one_file(["2025-04-03", "2025-04-04"]) == {"2025-04-04"}
     assert_same_rows(records(warehouse.staging.read()), history_with(*new))
+
+
+def test_daily_table_and_kpis_share_one_scan_of_staging(spark, warehouse):
+    # The other scan is the detail table's.
+    assert rows_read(spark, lambda: update_analytics(warehouse)) < 2.1 * len(HISTORY)
+    assert records(warehouse.kpis.read())[0]["total_evaluations"] == len(HISTORY)
+
+
+def test_kpis_weigh_odd_rows_rightly_even_if_the_daily_table_lacked_its_sums(spark, warehouse):
+    scored = [
+        row(None, None, status=None) | {"bvs_score": 900, "conventional_score": 0.5},
+        *[row("twice", 1, status="APPROVED") | {"bvs_score": 100}] * 2,
+        row("overflow", 2) | {"bvs_score": 7, "conventional_score": float("inf")},
+    ]
+    staging = warehouse.staging
+    staging.replace(frame(spark, HISTORY + scored, schemas.STAGING))
+    warehouse.daily.replace(daily_rows(staging.read()), source_version=staging.version().number)
+    update_derived(warehouse)
+    assert_layers_in_step(warehouse)
+
+    offer(staging, row("overflow", 3), row("undated", None) | {"conventional_score": 0.25})
+    update_derived(warehouse)
+    assert records(warehouse.kpis.read())[0]["avg_conventional_score"] == 0.375
+    assert_layers_in_step(warehouse)
+
+
+def test_the_kpis_read_only_the_daily_groups_of_changed_days(spark, warehouse):
+    cities = [row(f"city-{n}", 30) | {"store_city": str(n)} for n in range(1000)]
+    warehouse.staging.replace(frame(spark, cities, schemas.STAGING))
+    update_analytics(warehouse)
+    offer(warehouse.staging, *(row(f"new-{day}", day) for day in (None, *range(1, 60, 4))))
+    # The daily table itself is copied once.
+    assert rows_read(spark, lambda: update_analytics(warehouse)) < 1.2 * len(cities)
+    assert records(warehouse.kpis.read())[0]["total_evaluations"] == 1016
